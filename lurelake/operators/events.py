@@ -7,6 +7,9 @@ columns, such as ``seq`` and ``file_name``, through.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +27,12 @@ ROUTES = {
     "session.closed": "closed",
 }
 
+LOGIN_KINDS = ("login_failed", "login_success")
+
+# SQL conditions on an event's kind.
 IS_VALID = "kind NOT IN ('malformed', 'invalid')"
 IS_ROUTED = "kind NOT IN ('malformed', 'invalid', 'unrouted')"
-IS_LOGIN = "kind IN ('login_failed', 'login_success')"
+IS_LOGIN = f"kind IN {LOGIN_KINDS}"
 IS_COMMAND = "kind = 'command'"
 IS_CLOSE = "kind = 'closed'"
 
@@ -93,6 +99,18 @@ def valid_events(lines: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
     return classify_lines(lines, prefix).where(IS_VALID)
 
 
+def events_of_kinds(lines: DataFrame, kinds: Collection[str], prefix: str = EVENT_PREFIX) -> DataFrame:
+    """The valid events of some routed ``kinds``, parsing only the lines that could be one.
+
+    A JSON string either spells an event type out or holds a ``\\u`` escape, so searching the raw
+    line for those two loses nothing, and costs far less than parsing (Palkar et al., 2018).
+    """
+    line = F.col("line")
+    names = (line.contains(name) for name, kind in ROUTES.items() if kind in kinds)
+    likely = lines.where(reduce(or_, names, line.contains("\\u")))
+    return classify_lines(likely, prefix).where(F.col("kind").isin(*kinds))
+
+
 def ingest_counts(lines: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
     """Per file: its lines by outcome, and the time span of its valid events."""
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from lurelake.session import materialize
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 48
 
+Prefilter = Callable[[DataFrame], DataFrame]
+
 
 def with_known_country(attackers: DataFrame) -> DataFrame:
     """Show a null country as Unknown. Empty text stays a country of its own."""
@@ -40,15 +44,19 @@ def join_aggregated(
     return many.join(one.hint("rebalance"), key, how)
 
 
-def prefilter(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """Cut ``tables`` down to the rows that match ``keys``, a single text column, if that is cheap.
+def unfiltered(table: DataFrame) -> DataFrame:
+    return table
+
+
+def prefilter(keys: DataFrame) -> Prefilter:
+    """A filter that cuts tables down to the rows matching ``keys``, one text column, if it is cheap.
 
-    The keys are measured first. Within :data:`BROADCAST_BYTES` they are broadcast, and the tables
-    shrink at the scan. Otherwise the tables come back whole, for the caller's shuffle join.
+    The keys are measured first. Within :data:`BROADCAST_BYTES` they are broadcast, and a table
+    shrinks at the scan. Otherwise the filter leaves it whole, for the caller's shuffle join.
     """
     (key,) = keys.columns
     keys = materialize(keys)
     size = keys.selectExpr(f"sum(octet_length({key}) + {_BYTES_PER_ENTRY})").first()[0] or 0
     if size > BROADCAST_BYTES:
-        return list(tables)
-    return [table.join(F.broadcast(keys), key, "left_semi") for table in tables]
+        return unfiltered
+    return lambda table: table.join(F.broadcast(keys), key, "left_semi")

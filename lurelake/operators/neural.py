@@ -29,6 +29,9 @@ from lurelake.session import materialize
 MODEL_NAME = "lstm_recursive"
 HELD_OUT_HOURS = 72
 
+# With this many training tasks, a few dozen series seldom queue up behind one another.
+_FEWEST_TASKS = 256
+
 
 @dataclass(frozen=True)
 class ForecastSettings:
@@ -185,12 +188,15 @@ def _per_series(
         rows = [{**key.to_pylist()[0], **row} for row in work(series.sort_by("hour_start"))]
         return pa.Table.from_pylist(rows, pa.schema([*key.schema, *produced]))
 
-    if keys:
-        # Training is heavy on little data. A fixed count keeps the tasks from being merged by size.
-        windows = windows.repartition(4 * windows.sparkSession.sparkContext.defaultParallelism, *keys)
     columns = from_arrow_schema(produced, prefer_timestamp_ntz=True)
     schema = StructType([*(windows.schema[key] for key in keys), *columns])
-    return windows.groupBy(*keys).applyInArrow(run, schema)
+    if not keys:
+        return windows.groupBy().applyInArrow(run, schema)
+    # Training is heavy on little data, so adaptive execution must not merge tasks by their size.
+    # It leaves a fixed count alone, and the hash keeps an earlier shuffle from standing in for it.
+    tasks = max(_FEWEST_TASKS, 4 * windows.sparkSession.sparkContext.defaultParallelism)
+    spread = windows.withColumn("_task", F.xxhash64(*keys)).repartition(tasks, "_task")
+    return spread.groupBy("_task", *keys).applyInArrow(run, schema)
 
 
 def _unpack(windows: pa.Table) -> tuple[np.ndarray, np.ndarray, int, int]:

@@ -109,18 +109,25 @@ def look_back(series: DataFrame, hours: int) -> DataFrame:
 
 
 def volume_windows(series: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """Each hour of a gap-free series that has ``length`` hours before it.
+    """Each row of a gap-free series that has ``length`` hours before it.
 
     ``volumes`` holds the volumes of those hours, oldest first, and then the hour's own.
     """
     require_between("length", length, 1)
-    return (
-        look_back(series, length + 1)
-        .groupBy(*keys, F.col("origin_hour").alias("hour_start"))
-        .agg(F.expr("sort_array(collect_list(struct(age, attack_volume)), false) AS volumes"))
-        .where(f"size(volumes) = {length + 1}")
-        .withColumn("volumes", F.col("volumes.attack_volume"))
-    )
+    if keys:
+        frame = Window.partitionBy(*keys).orderBy("hour_start").rowsBetween(-length, 0)
+        windows = series.withColumn("volumes", F.collect_list("attack_volume").over(frame))
+    else:
+        # A window function would draw the one series into one task.
+        oldest_first = "sort_array(collect_list(struct(age, attack_volume)), false).attack_volume"
+        own = (F.expr(f"max({name}) FILTER (WHERE age = 0) AS {name}") for name in series.columns)
+        windows = (
+            look_back(series, length + 1)
+            .groupBy("origin_hour")
+            .agg(*own, F.expr(f"{oldest_first} AS volumes"))
+            .drop("origin_hour")
+        )
+    return windows.where(f"size(volumes) = {length + 1}")
 
 
 def training_windows(
@@ -135,7 +142,7 @@ def training_windows(
     ranged = with_series_values(series, keys, low=f"min({volume})", high=f"max({volume})")
     scaled = "transform(volumes, volume -> (volume - low) / greatest(high - low, 1))"
     return (
-        volume_windows(ranged, [*keys, "low", "high"], length)
+        volume_windows(ranged, keys, length)
         .withColumn("volumes", F.expr(scaled))
         .selectExpr(
             *keys,

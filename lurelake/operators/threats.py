@@ -240,7 +240,7 @@ def _active_attackers(
     # table can be cut by time. Both can be cut to the sessions that the window names.
     started = window.restrict(sessions, "start_time").select("session_id")
     typing = window.restrict(commands, "event_time").select("session_id").distinct()
-    sessions, commands = prefilter(started.union(typing), sessions, commands)
+    sessions, commands = map(prefilter(started.union(typing)), (sessions, commands))
     last_commands = commands.groupBy("session_id").agg(F.expr("max(event_time) AS last_command"))
     activity = (
         sessions.join(last_commands, "session_id", "left")

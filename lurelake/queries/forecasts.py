@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelake.operators import baseline, entities, forecast_runs, geo, neural, series
+from lurelake.operators.events import valid_events
 from lurelake.plans import forecasting
 from lurelake.queries import LOG_NOW, STORE_NOW
-from lurelake.queries.ingest import log_events
 from lurelake.schemas import IP_RANGES
 from lurelake.session import materialize, staged
+from lurelake.sources.logs import read_log_table
 from lurelake.sources.store import Store
 from lurelake.sources.tables import read_plain
 
@@ -113,7 +114,8 @@ def forecast_accuracy(spark: SparkSession, folder: str, now: datetime = STORE_NO
 
 def log_to_country_forecast(spark: SparkSession, folder: str, now: datetime = LOG_NOW) -> DataFrame:
     """Each country's baseline forecast, straight from the raw log."""
-    with staged(spark, log_events(spark, folder).drop("file_name", "input_text")) as events:
+    parsed = valid_events(read_log_table(spark, folder)).drop("file_name", "input_text")
+    with staged(spark, parsed) as events:
         sessions = materialize(entities.build_sessions(events).select("session_id", "src_ip"))
         owners = sessions.select("src_ip").distinct()
         located = geo.lookup_country(owners, read_plain(spark, folder, IP_RANGES))

@@ -9,70 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 from lurelake.operators import entities, events
 from lurelake.plans import cycle, ingest
 from lurelake.queries import STORE_NOW
-from lurelake.schemas import (
-    ATTACKERS,
-    AUTH_ATTEMPTS,
-    COMMANDS,
-    GEO_RESPONSES,
-    IP_RANGES,
-    LOG_LINES,
-    Layout,
-)
+from lurelake.schemas import ATTACKERS, AUTH_ATTEMPTS, COMMANDS, GEO_RESPONSES, IP_RANGES, Layout
 from lurelake.session import staged
+from lurelake.sources.logs import read_log_table
 from lurelake.sources.store import Store
 from lurelake.sources.tables import read_plain
 
 
-def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw log, one row per line."""
-    return read_plain(spark, folder, LOG_LINES)
-
-
-def log_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The log's valid events with all their fields."""
-    return events.valid_events(log_lines(spark, folder))
-
-
 def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that ingest uses, from each line that is exactly one JSON object."""
-    return events.parse_log(log_lines(spark, folder).drop("file_name"))
+    return events.parse_log(read_log_table(spark, folder).drop("file_name"))
 
 
 def valid_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid event with its kind and parsed time, repeats included."""
-    return log_events(spark, folder).select("seq", "kind", "session_id", "src_ip", "event_time")
+    return _events(spark, folder).select("seq", "kind", "session_id", "src_ip", "event_time")
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every log file's routed, unrouted, invalid and malformed lines."""
-    return events.ingest_counts(log_lines(spark, folder))
+    return events.ingest_counts(read_log_table(spark, folder))
 
 
 def build_attackers(spark: SparkSession, folder: str) -> DataFrame:
     """The attackers of the log alone, neither located nor scored."""
-    attackers = entities.build_attackers(log_events(spark, folder))
+    attackers = entities.build_attackers(_events(spark, folder))
     return attackers.selectExpr("src_ip", "* EXCEPT (src_ip, isp)")
 
 
 def build_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions of the log alone."""
-    return entities.build_sessions(log_events(spark, folder))
+    return entities.build_sessions(_events(spark, folder))
 
 
 def build_auth_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct login attempts of the log alone."""
-    return entities.build_auth_attempts(log_events(spark, folder))
+    return entities.build_auth_attempts(_logins(spark, folder))
 
 
 def build_commands(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct commands of the log alone."""
-    return entities.build_commands(log_events(spark, folder)).drop("input_key")
+    return entities.build_commands(_commands(spark, folder)).drop("input_key")
 
 
 def merge_attackers(spark: SparkSession, folder: str) -> DataFrame:
     """The attackers after merging the log. Those that it added have no ``stored_id``."""
     store = Store(spark, folder).working_copy()
-    seen = log_events(spark, folder).select("src_ip", "event_time")
+    seen = _events(spark, folder).select("src_ip", "event_time")
     ingest.merge_attackers(store, seen, read_plain(spark, folder, IP_RANGES))
     return _with_stored_ids(store, ATTACKERS).selectExpr("src_ip", "* EXCEPT (src_ip)")
 
@@ -81,7 +64,7 @@ def merge_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions after merging the log, each marked as inserted, updated or unchanged."""
     store = Store(spark, folder).working_copy()
     needed = ["seq", "kind", "session_id", "src_ip", "event_time", "duration_seconds"]
-    with staged(spark, log_events(spark, folder).select(*needed)) as parsed:
+    with staged(spark, _events(spark, folder).select(*needed)) as parsed:
         ingest.merge_sessions(store, parsed)
     before = store.base.sessions.selectExpr("session_id", "struct(end_time, duration_seconds) AS old")
     return (
@@ -103,14 +86,14 @@ def merge_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def merge_auth_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """The login attempts after merging the log. Those that it added have no ``stored_id``."""
     store = Store(spark, folder).working_copy()
-    ingest.merge_auth_attempts(store, log_events(spark, folder))
+    ingest.merge_auth_attempts(store, _logins(spark, folder))
     return _with_stored_ids(store, AUTH_ATTEMPTS)
 
 
 def merge_commands(spark: SparkSession, folder: str) -> DataFrame:
     """The commands after merging the log. Those that it added have no ``stored_id``."""
     store = Store(spark, folder).working_copy()
-    ingest.merge_commands(store, log_events(spark, folder))
+    ingest.merge_commands(store, _commands(spark, folder))
     return _with_stored_ids(store, COMMANDS)
 
 
@@ -119,12 +102,24 @@ def ingest_enrich_score(spark: SparkSession, folder: str, now: datetime = STORE_
     store = Store(spark, folder).working_copy()
     ip_ranges = read_plain(spark, folder, IP_RANGES)
     responses = read_plain(spark, folder, GEO_RESPONSES)
-    cycle.ingest_enrich_score(store, log_lines(spark, folder), ip_ranges, responses, now)
+    cycle.ingest_enrich_score(store, read_log_table(spark, folder), ip_ranges, responses, now)
     return store.attackers.select(
         "src_ip", "country", "isp", "last_seen", "risk_score", "cluster_group"
     )
 
 
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    return events.valid_events(read_log_table(spark, folder))
+
+
+def _logins(spark: SparkSession, folder: str) -> DataFrame:
+    return events.events_of_kinds(read_log_table(spark, folder), events.LOGIN_KINDS)
+
+
+def _commands(spark: SparkSession, folder: str) -> DataFrame:
+    return events.events_of_kinds(read_log_table(spark, folder), ["command"])
+
+
 def _with_stored_ids(store: Store, layout: Layout) -> DataFrame:
     """A working copy's table, showing ids only for the base's rows. New ids lie above those."""
     (key,) = layout.key

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelake.operators.events import valid_events
-from lurelake.schemas import AUTH_ATTEMPTS, COMMANDS, FEATURES, IP_RANGES, LOG_LINES, SESSIONS
+from lurelake.schemas import AUTH_ATTEMPTS, COMMANDS, FEATURES, IP_RANGES, SESSIONS
 from lurelake.session import scratch_folder
+from lurelake.sources.logs import read_log_table
 from lurelake.sources.store import Store
 from lurelake.sources.tables import follow_plain, read_plain
 from lurelake.streaming import log_monitors, table_monitors
@@ -60,7 +61,7 @@ def stream_active_threats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_events(follow_plain(spark, folder, LOG_LINES))
+    return valid_events(read_log_table(spark, folder, as_stream=True))
 
 
 def _once(spark: SparkSession) -> dict:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelake.operators import clusters, entities, features, geo, sketches
+from lurelake.operators.events import valid_events
 from lurelake.operators.kmeans import fit_kmeans
 from lurelake.operators.numbering import top
 from lurelake.plans import scoring
 from lurelake.plans.scoring import Population
-from lurelake.queries.ingest import log_events
 from lurelake.schemas import CLUSTER_MODEL, FEATURES, IP_RANGES
 from lurelake.session import materialize, small_table
+from lurelake.sources.logs import read_log_table
 from lurelake.sources.models import load_model
 from lurelake.sources.store import Store
 from lurelake.sources.tables import read_plain
@@ -120,7 +121,7 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_to_risk_ranking(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
     """The hundred riskiest attackers, straight from the raw log."""
-    activity = entities.build_session_activity(log_events(spark, folder))
+    activity = entities.build_session_activity(valid_events(read_log_table(spark, folder)))
     scored = features.with_risk_scores(materialize(features.features_by(activity, "src_ip")))
     shown = ["risk_score", "total_sessions", "total_commands", "success_rate"]
     order = [F.desc("risk_score"), F.desc("total_sessions"), "src_ip"]

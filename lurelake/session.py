@@ -62,8 +62,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/lurelake-{label}-{uuid.uuid4().hex}"
+    """Make a folder of this run's own in the shared folder. It lasts until the JVM exits."""
+    folder = _unused_path(spark, label)
+    file_system, path = files.locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
     Unlike a checkpoint, the table is read by column and the planner knows its true size.
     """
-    folder = scratch_folder(spark, "staged")
+    folder = _unused_path(spark, "staged")
     try:
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
@@ -103,3 +107,7 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     columns = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/lurelake-{label}-{uuid.uuid4().hex}"

@@ -6,24 +6,23 @@ it is complete, so a reader never finds a result missing or half written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lurelake.sources.tables import REPLACE, live_writes, save_version
+from lurelake.sources.versions import REPLACE, live_writes, next_version, save_version
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "ignoreNullFields": "false"}
 
 
 def publish_json(rows: DataFrame, folder: str) -> str:
     """Publish one JSON object per row, with ISO times and explicit nulls. Returns the files' path."""
-    writer = rows.write.format("json").options(**_JSON_OPTIONS)
-    return save_version(rows.sparkSession, writer, folder, REPLACE).path
+    return _publish(rows.sparkSession, rows.write.format("json").options(**_JSON_OPTIONS), folder)
 
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
     """Publish ``rows`` as Parquet, and return the published table."""
     spark = rows.sparkSession
-    write = save_version(spark, rows.write.format("parquet"), folder, REPLACE)
-    return spark.read.schema(rows.schema).parquet(write.path)
+    path = _publish(spark, rows.write.format("parquet"), folder)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def published_path(spark: SparkSession, folder: str) -> str:
@@ -32,3 +31,7 @@ def published_path(spark: SparkSession, folder: str) -> str:
     if not writes:
         raise FileNotFoundError(f"Nothing has been published to {folder}.")
     return writes[-1].path
+
+
+def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
+    return save_version(writer, folder, REPLACE, next_version(live_writes(spark, folder))).path

@@ -35,3 +35,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there."""
     file_system, located = locate(spark, path)
     file_system.createNewFile(located)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes in a file, or in all files under a folder."""
+    file_system, located = locate(spark, path)
+    return file_system.getContentSummary(located).getLength()

@@ -1,8 +1,8 @@
-"""JSON-lines log files as rows of ``file_name``, ``line`` and arrival order.
+"""The log, from JSON-lines files or a table, as rows of ``seq``, ``file_name`` and ``line``.
 
-Arrival order decides which event opens and which closes a session. It is kept in ``seq``, a struct
-that sorts by file, then by split within the file, then by row within the split. Files can
-therefore be read in any number of parallel pieces, and nothing has to be sorted.
+``seq`` is the order of arrival, which decides what opens and what closes a session. For files it
+is a struct that sorts by file, then by split within the file, then by row within the split. Files
+can therefore be read in any number of parallel pieces, and nothing has to be sorted.
 """
 
 from __future__ import annotations
@@ -15,13 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lurelake.sources.tables import stream_options
+from lurelake.schemas import LOG_LINES
+from lurelake.sources import files
+from lurelake.sources.tables import follow_plain, plain_path, read_plain, stream_options
 
 ACTIVE_FILE = "honeypot.json"
 
 # Spark reports names in URL encoding, but with "+" standing for itself.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+# Spark does not cut a file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+
+def read_log_table(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
+    """The lines of the table ``log_lines`` under ``root``.
+
+    Parsing costs far more than reading. A table too small to give every core a split is therefore
+    dealt out first; a larger one is not shuffled.
+    """
+    lines = (follow_plain if as_stream else read_plain)(spark, root, LOG_LINES)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = files.size(spark, plain_path(root, LOG_LINES)) < cores * _SMALLEST_SPLIT_BYTES / 2
+    return lines.repartition(cores, "seq") if is_small else lines
+
 
 def read_log(spark: SparkSession, pattern: str, active_file: str = ACTIVE_FILE) -> DataFrame:
     """All lines of the matching files: rotated files by name as text, the active file last."""

@@ -1,81 +1,34 @@
-"""Parquet tables that change by ordinary Spark writes into fresh folders.
+"""Parquet tables: plain ones to read, and ones that take appends and upserts.
 
-Plain Parquet has no MERGE, and overwriting a folder loses it if the job dies halfway. So every
-write goes to ``<table>/version=<n>/write=<kind>-<token>`` and counts once Spark has marked it with
-``_SUCCESS``. A reader sees all of a write or none of it, and nothing is ever deleted. Each table
-takes one writer at a time.
+Parquet has no MERGE. An upsert therefore writes only its own rows, as a new version, and a read
+lets them take the place of older rows with the same key until the table is compacted.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurelake.functions.times import distinct_days, on_days
 from lurelake.operators.joins import join_aggregated
 from lurelake.schemas import Layout
-from lurelake.sources import files
+from lurelake.sources import files, versions
+from lurelake.sources.versions import APPEND, REPLACE, UPSERT, Write
 
-REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
-_WRITE_FOLDER = re.compile(r"(?P<path>.*/version=(?P<version>\d+)/write=(?P<kind>[a-z]+)-\w+)")
+class WriteConflict(RuntimeError):
+    """Another job changed the table between this job's read and its write. Run the job again."""
 
 
-class Write(NamedTuple):
-    version: int
-    kind: str
-    path: str
-
-
-def live_writes(spark: SparkSession, folder: str, before: int | None = None) -> list[Write]:
-    """The finished writes that make up a table, oldest first: its last replacement and what follows.
-
-    A version written twice, as by a replayed micro-batch, counts once.
-    """
-    by_version: dict[int, Write] = {}
-    for marker in files.matching(spark, f"{folder}/version=*/write=*/_SUCCESS"):
-        found = _WRITE_FOLDER.match(marker)
-        write = Write(int(found["version"]), found["kind"], found["path"])
-        if before is not None and write.version >= before:
-            continue
-        if write.version not in by_version or write.kind == REPLACE:
-            by_version[write.version] = write
-    writes = sorted(by_version.values())
-    start = max((at for at, write in enumerate(writes) if write.kind == REPLACE), default=0)
-    return writes[start:]
-
-
-def save_version(
-    spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str, version: int | None = None
-) -> Write:
-    """Run ``writer`` into a fresh folder for ``version``, by default the next one."""
-    if version is None:
-        version = max((write.version for write in live_writes(spark, folder)), default=-1) + 1
-    path = f"{folder}/version={version}/write={kind}-{uuid.uuid4().hex[:12]}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-    return Write(version, kind, path)
-
-
-def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Version folders that neither a new reader nor a restarted stream will open again.
-
-    A retention job may delete them once the readers that started earlier have finished.
-    """
-    writes = live_writes(spark, folder)
-    needed = live_writes(spark, folder, before=writes[-1].version) if writes else []
-    oldest = needed[0].version if needed else 0
-    versions = files.matching(spark, f"{folder}/version=*")
-    return [path for path in versions if int(path.rsplit("=", 1)[1]) < oldest]
+def plain_path(root: str, layout: Layout) -> str:
+    return f"{root}/{layout.name}.parquet"
 
 
 def read_plain(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     """Read the file or folder ``<root>/<name>.parquet``. Columns that it lacks are null."""
-    return spark.read.schema(layout.ddl).parquet(f"{root}/{layout.name}.parquet")
+    return spark.read.schema(layout.ddl).parquet(plain_path(root, layout))
 
 
 def follow_plain(
@@ -101,6 +54,9 @@ class Table:
     Until it is first replaced, it starts from the rows that ``origin`` returns, or else from a
     plain ``<root>/<name>.parquet``, or else from nothing.
 
+    A write follows the version that this object last read. If another job has taken that place, the
+    write is withdrawn with a :class:`WriteConflict`, so that neither job undoes the other's work.
+
     A stream passes its batch number as ``version`` when it writes and as ``before`` when it reads.
     A replayed batch then sees what it saw the first time, and its rows count once.
     """
@@ -117,6 +73,8 @@ class Table:
         self.layout = layout
         self.folder = f"{root}/{layout.name}"
         self._origin = origin
+        self._next_version: int | None = None
+        self._own_writes: list[Write] = []
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, with the day column if the table is partitioned.
@@ -144,7 +102,7 @@ class Table:
         Only the newest append that has rows is scanned.
         """
         highest = f"max({self.layout.key[0]})"
-        for write in reversed(live_writes(self.spark, self.folder)):
+        for write in reversed(versions.live_writes(self.spark, self.folder)):
             if write.kind != APPEND:
                 break
             if (found := self._load([write]).selectExpr(highest).first()[0]) is not None:
@@ -168,22 +126,57 @@ class Table:
         return self._load([write]).select(*self.layout.columns)
 
     def compact(self) -> None:
-        """Fold all appends and upserts into one folder, which makes reads a plain scan again."""
-        writes = live_writes(self.spark, self.folder)
+        """Fold all appends and upserts into one folder, which makes reads a plain scan again.
+
+        The folder takes the number of the newest version in it, so other jobs can go on writing.
+        """
+        writes = self._live_writes()
         if writes and writes[-1].kind != REPLACE:
-            self.replace(self.read(), writes[-1].version)
+            self.replace(self.read(before=versions.next_version(writes)), writes[-1].version)
+
+    def discard_own_writes(self, before: int) -> None:
+        """Delete the folders that this very object wrote and that version ``before`` does not need."""
+        needed = versions.live_writes(self.spark, self.folder, before + 1)
+        while needed and self._own_writes and self._own_writes[0].version < needed[0].version:
+            self._discard(self._own_writes[0])
+
+    def _discard(self, write: Write) -> None:
+        self._own_writes.remove(write)
+        file_system, path = files.locate(self.spark, write.path)
+        file_system.delete(path, True)
+        if not file_system.listStatus(path.getParent()):
+            file_system.delete(path.getParent(), False)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> Write:
+        if version is not None:
+            return self._save(rows, kind, version)
+        if self._next_version is None:
+            self._live_writes()
+        write = self._save(rows, kind, self._next_version)
+        if len(versions.finished_writes(self.spark, self.folder, write.version)) > 1:
+            self._discard(write)
+            raise WriteConflict(f"{self.folder} changed while this job was writing to it.")
+        self._next_version += 1
+        return write
+
+    def _save(self, rows: DataFrame, kind: str, version: int) -> Write:
         rows = self._with_day(self.layout.conform(rows))
         if days := self.layout.partition_columns:
             # Rebalancing merges small days into few files and splits a busy day over many tasks.
             writer = rows.hint("rebalance", *days).write.partitionBy(*days)
         else:
             writer = rows.write
-        return save_version(self.spark, writer.format("parquet"), self.folder, kind, version)
+        write = versions.save_version(writer.format("parquet"), self.folder, kind, version)
+        self._own_writes.append(write)
+        return write
+
+    def _live_writes(self, before: int | None = None) -> list[Write]:
+        writes = versions.live_writes(self.spark, self.folder, before)
+        self._next_version = versions.next_version(writes)
+        return writes
 
     def _rows(self, before: int | None) -> DataFrame | None:
-        writes = live_writes(self.spark, self.folder, before)
+        writes = self._live_writes(before)
         rows = None if writes and writes[0].kind == REPLACE else self._initial_rows()
         if added := [write for write in writes if write.kind != UPSERT]:
             loaded = self._load(added).drop("version", "write")
@@ -208,7 +201,7 @@ class Table:
     def _initial_rows(self) -> DataFrame | None:
         if self._origin is not None:
             return self._origin()
-        if files.exists(self.spark, f"{self.folder}.parquet"):
+        if files.exists(self.spark, plain_path(self.root, self.layout)):
             return self._with_day(read_plain(self.spark, self.root, self.layout))
         return None
 

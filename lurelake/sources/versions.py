@@ -1,0 +1,72 @@
+"""Output folders that change only by ordinary Spark writes into fresh subfolders.
+
+Overwriting a folder loses it if the job dies halfway, and breaks whoever is reading it. So every
+write goes to ``<folder>/version=<n>/write=<kind>-<token>`` and counts once Spark has marked it with
+``_SUCCESS``. A reader sees all of a write or none of it.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from lurelake.sources import files
+
+REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
+
+_WRITE_FOLDER = re.compile(r".*/version=(?P<version>\d+)/write=(?P<kind>[a-z]+)-\w+")
+
+
+class Write(NamedTuple):
+    version: int
+    kind: str
+    path: str
+
+    @classmethod
+    def at(cls, path: str) -> Write:
+        """The write that a folder, or a file within it, belongs to."""
+        found = _WRITE_FOLDER.match(path)
+        return cls(int(found["version"]), found["kind"], found[0])
+
+
+def save_version(writer: DataFrameWriter, folder: str, kind: str, version: int) -> Write:
+    """Run ``writer`` into a fresh subfolder for ``version``."""
+    path = f"{folder}/version={version}/write={kind}-{uuid.uuid4().hex[:12]}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    return Write(version, kind, path)
+
+
+def finished_writes(spark: SparkSession, folder: str, version: int | str = "*") -> list[Write]:
+    markers = files.matching(spark, f"{folder}/version={version}/write=*/_SUCCESS")
+    return sorted(map(Write.at, markers))
+
+
+def live_writes(spark: SparkSession, folder: str, before: int | None = None) -> list[Write]:
+    """The writes that make up the contents, oldest first: the last replacement and what follows.
+
+    A version that was written twice, as by a replayed micro-batch, counts once.
+    """
+    by_version: dict[int, Write] = {}
+    for write in finished_writes(spark, folder):
+        if write.version not in by_version or write.kind == REPLACE:
+            by_version[write.version] = write
+    writes = [write for write in by_version.values() if before is None or write.version < before]
+    start = max((at for at, write in enumerate(writes) if write.kind == REPLACE), default=0)
+    return writes[start:]
+
+
+def next_version(writes: list[Write]) -> int:
+    return writes[-1].version + 1 if writes else 0
+
+
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Subfolders that no new reader opens: replaced writes, and failed ones that were made anew.
+
+    A retention job may delete them once the readers that started earlier have finished.
+    """
+    live = live_writes(spark, folder)
+    found = map(Write.at, files.matching(spark, f"{folder}/version=*/write=*"))
+    return [old.path for old in found if old.version < next_version(live) and old not in live]

@@ -20,7 +20,8 @@ from lurelake.sources.tables import Table
 
 REFRESH_INTERVAL = "10 seconds"
 
-# A monitor compacts the tables that it upserts after this many micro-batches.
+# After this many micro-batches a monitor compacts the tables that it upserts. What a compaction
+# supersedes stays until the next one, for the readers that are still on it.
 COMPACT_EVERY = 100
 
 _STATE_SETTINGS = {
@@ -78,6 +79,7 @@ def start_monitor(
         if (number + 1) % COMPACT_EVERY == 0:
             for table in upserted:
                 table.compact()
+                table.discard_own_writes(before=number - COMPACT_EVERY)
 
     return start(stream, f"{folder}/checkpoint", handle_staged, follow)
 

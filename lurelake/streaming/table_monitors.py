@@ -193,4 +193,4 @@ def stream_active_threats(
         .groupBy("session_id", "hour_start")
         .agg(*totals, F.expr("max(ip_id) AS ip_id"))
     )
-    return Monitor(start_monitor(counts, folder, update, follow, [owned, output]), output)
+    return Monitor(start_monitor(counts, folder, update, follow, [owned, waiting, output]), output)
