@@ -25,6 +25,7 @@ from lurelake.sources.logs import ACTIVE_FILE, in_arrival_order, read_log
 from lurelake.sources.store import Store
 from lurelake.streaming import log_monitors
 from lurelake.streaming.ingest import LogSource, live_ingest, stream_events
+from lurelake.streaming.runner import Monitor
 
 Command = Callable[[Store, Namespace], None]
 Option = tuple[str, dict]
@@ -92,15 +93,17 @@ def _live_ingest(store: Store, args: Namespace) -> None:
 )
 def _monitor(store: Store, args: Namespace) -> None:
     """Keep a table under the store's monitors folder current from arriving log files."""
-    source = _log_source(args)
-    where = {"folder": f"{store.root}/monitors/{args.name}", "follow": not args.once}
+    source, folder = _log_source(args), f"{store.root}/monitors/{args.name}"
+
+    def job(lines: DataFrame, follow: bool) -> Monitor:
+        events = valid_events(in_arrival_order(lines), source.prefix)
+        lookups = [_ip_ranges(store, args)] if args.name == "attack_logs" else []
+        return getattr(log_monitors, f"stream_{args.name}")(events, *lookups, folder, follow)
+
     if args.name == "events":
-        monitor = stream_events(store.spark, source, **where)
+        monitor = stream_events(store.spark, source, folder, follow=not args.once)
     else:
-        lines = in_arrival_order(source.open(store.spark, f"{where['folder']}/checkpoint"))
-        lookups = [_ip_ranges(store, args)] if args.name == "attack_logs" else []
-        start = getattr(log_monitors, f"stream_{args.name}")
-        monitor = start(valid_events(lines, source.prefix), *lookups, **where)
+        monitor = source.start(store.spark, folder, job, follow=not args.once)
     print(f"{monitor.result().count()} rows in {monitor.output.folder}")
 
 

@@ -6,7 +6,7 @@ columns, such as ``seq`` and ``file_name``, through.
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Collection
 from functools import reduce
 from operator import or_
@@ -49,7 +49,7 @@ _FIELDS = {
 }
 
 _DECIMAL_TEXT = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_END_MARK = uuid.uuid4().hex[:16]
+_MARK = f"mark{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -132,22 +132,22 @@ def _decode(lines: DataFrame) -> DataFrame:
     """Add ``is_object`` and the fields, parsing each line once.
 
     ``from_json`` stops after the first value, so it would accept trailing junk and glued objects.
-    The line is therefore parsed as the first item of an array whose second item is a random mark:
-    the mark turns up in second place only if the line is exactly one value.
+    The line is therefore parsed as the first item of an array that a random mark opens and ends.
+    No line can forge the mark, so it turns up in second place only after exactly one value.
     """
-    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(f',{{"eventid":"{_END_MARK}"}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), "line", F.lit(f',{{"eventid":"{_MARK}"}}]}}'))
     item = ", ".join(f"`{key}`: string" for key in _FIELDS)
-    parsed = F.from_json(wrapped, f"items array<struct<{item}>>, corrupt string", _STRICT_JSON)
+    parsed = F.from_json(wrapped, f"{_MARK} array<struct<{item}>>, corrupt string", _STRICT_JSON)
+    first, second = (f"get(parsed.{_MARK}, {place})" for place in (0, 1))
+    is_object = f"parsed.corrupt IS NULL AND {first} IS NOT NULL AND {second}.eventid = '{_MARK}'"
     duration = F.col("duration")
-    number = F.when(duration.rlike(_DECIMAL_TEXT), duration.cast("double"))
     return (
         # A filter cannot move below a generator, where each of its terms would parse the line anew.
         lines.select("*", F.explode(F.array(parsed)).alias("parsed"))
         .selectExpr(
             "* EXCEPT (parsed)",
-            f"""(parsed.corrupt IS NULL AND get(parsed.items, 0) IS NOT NULL
-                 AND get(parsed.items, 1).eventid = '{_END_MARK}') IS TRUE AS is_object""",
-            *(f"get(parsed.items, 0).`{key}` AS {name}" for key, name in _FIELDS.items()),
+            f"({is_object}) IS TRUE AS is_object",
+            *(f"{first}.`{key}` AS {name}" for key, name in _FIELDS.items()),
         )
-        .withColumn("duration", number)
+        .withColumn("duration", F.when(duration.rlike(_DECIMAL_TEXT), duration.cast("double")))
     )

@@ -77,12 +77,8 @@ def auto_forecast(
     hourly = materialize(hourly if keys else hourly.withColumn("_series", F.lit(0)))
     long_enough = with_ages(hourly, now, series_keys).where(f"hours >= {settings.fewest_hours}")
     series = fill_hours(long_enough.select(*hourly.columns), now, series_keys)
-    paths = lstm_paths(series, series_keys, settings, train).alias("paths")
-    statistics = baseline.series_statistics(hourly, now, series_keys).alias("statistics")
-    same_series = [F.expr(f"statistics.{key} <=> paths.{key}") for key in series_keys]
-    both = statistics.join(paths, same_series, "left").select(
-        "statistics.*", "path", "training_error", "failure"
-    )
+    fits = lstm_paths(series, series_keys, settings, train)
+    both = _with_fits(baseline.series_statistics(hourly, now, keys), fits, keys)
     expected = baseline.expected_volumes(both, settings.horizon).withColumns(
         {
             "expected_volume": F.expr("coalesce(path[horizon_hours - 1], expected_volume)"),
@@ -174,6 +170,17 @@ def compare_models(
     return by_baseline.join(_per_series(windows, keys, predict, fields), [*keys, "hour_start"])
 
 
+def _with_fits(statistics: DataFrame, fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series' statistics beside its fit, if any. The one keyless series may even be empty."""
+    fit = "struct(path, training_error, failure)"
+    if keys:
+        fits = fits.select(F.struct(*keys).alias("_series"), F.expr(f"{fit} AS _fit"))
+        both = statistics.withColumn("_series", F.struct(*keys)).join(fits, "_series", "left")
+    else:
+        both = statistics.withColumn("_fit", fits.selectExpr(fit).scalar())
+    return both.select(*statistics.columns, "_fit.*")
+
+
 def _per_series(
     windows: DataFrame,
     keys: Sequence[str],

@@ -88,8 +88,11 @@ def approx_top_credentials(attempts: DataFrame, share: float = 0.001) -> DataFra
         )
     )
     return (
-        sketches.selectExpr(
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(attempts) AS total_attempts"
+        # Combining no sketches at all is an error, so an empty table must yield no group.
+        sketches.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(attempts) AS total_attempts"),
         )
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_attempts"

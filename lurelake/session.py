@@ -104,9 +104,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few local rows, such as a model's centers, as a DataFrame that needs no Python worker."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
+    columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def _unused_path(spark: SparkSession, label: str) -> str:

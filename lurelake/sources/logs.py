@@ -54,15 +54,18 @@ def follow_log(
     pattern: str,
     files_per_batch: int | None = None,
     active_file: str = ACTIVE_FILE,
+    skip_files: bool = False,
 ) -> DataFrame:
     """Stream the lines of matching files as they appear; the folder need not exist yet.
 
     Each path is read once, so a file must be complete when it appears. Files are ordered by
     modification time, and those of the same moment by rotation number with the active file last.
     Pass the stream, or one of its micro-batches, to :func:`in_arrival_order` to get ``seq``.
+
+    With ``skip_files`` the stream records files as seen without opening them.
     """
-    reader = spark.readStream.options(**stream_options(files_per_batch))
-    lines = _with_file_details(reader.text(pattern, lineSep="\n"))
+    text = spark.readStream.options(**stream_options(files_per_batch)).text(pattern, lineSep="\n")
+    lines = _with_file_details(text.where("_metadata.file_size < 0") if skip_files else text)
     split = F.struct(
         "modified",
         (F.col("file_name") == active_file).alias("is_active"),

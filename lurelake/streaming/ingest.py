@@ -7,8 +7,10 @@ folder, pass a ``file_pattern`` that leaves out the active file, such as ``honey
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lurelake.operators.events import EVENT_PREFIX, valid_events
 from lurelake.plans.ingest import ingest_log
 from lurelake.schemas import Layout
+from lurelake.sources import files
 from lurelake.sources.logs import ACTIVE_FILE, follow_log, in_arrival_order
 from lurelake.sources.store import Store
 from lurelake.sources.tables import Table
@@ -23,6 +26,8 @@ from lurelake.streaming import runner
 
 logger = logging.getLogger(__name__)
 
+Job = TypeVar("Job", runner.Monitor, "LiveIngest")
+
 EVENTS = Layout(
     "events",
     {
@@ -51,13 +56,23 @@ class LogSource:
     prefix: str = EVENT_PREFIX
     active_file: str = ACTIVE_FILE
 
-    def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The stream of lines for the job that owns ``checkpoint``."""
+    def start(
+        self, spark: SparkSession, folder: str, job: Callable[[DataFrame, bool], Job], follow: bool
+    ) -> Job:
+        """Call ``job(lines, follow)``, which starts a stream that keeps its checkpoint in ``folder``.
+
+        To begin at the end, the very first start runs the job once over a stream that only records
+        the files that are there. All that arrive later count, even while the job is stopped.
+        """
         # The braces make even a plain name a pattern, which need not match anything yet.
         pattern = f"{self.folder}/{{{self.file_pattern}}}"
-        lines = follow_log(spark, pattern, self.files_per_batch, self.active_file)
-        runner.set_start_position(lines, checkpoint, self.from_start)
-        return lines
+        lines = partial(follow_log, spark, pattern, self.files_per_batch, self.active_file)
+        marker = f"{folder}/_STARTED"
+        if not files.exists(spark, marker):
+            if not self.from_start and files.any_match(spark, pattern):
+                job(lines(skip_files=True), False).query.awaitTermination()
+            files.touch(spark, marker)
+        return job(lines(), follow)
 
 
 class LiveIngest(NamedTuple):
@@ -77,29 +92,34 @@ def live_ingest(
     store: Store,
     ip_ranges: DataFrame | None = None,
     follow: bool = True,
-    checkpoint: str | None = None,
+    folder: str | None = None,
 ) -> LiveIngest:
     """Keep attackers, sessions, login attempts and commands current from arriving log files.
 
     The store itself is the state. A micro-batch that fails is merged again at the next start, and
-    merging twice adds nothing. The ``checkpoint`` lies in the store unless given.
+    merging twice adds nothing. The position in the log is kept in ``folder``, or else in the store.
     """
-    checkpoint = checkpoint or f"{store.root}/checkpoints/live_ingest"
+    folder = folder or f"{store.root}/live_ingest"
     routed_by_batch: dict[int, int] = {}
 
     def merge(batch: DataFrame, number: int) -> None:
         lines = in_arrival_order(batch)
         routed_by_batch[number] = ingest_log(store, lines, ip_ranges, source.prefix)
 
-    lines = source.open(store.spark, checkpoint)
-    return LiveIngest(runner.start(lines, checkpoint, merge, follow), routed_by_batch)
+    def job(lines: DataFrame, follow: bool) -> LiveIngest:
+        return LiveIngest(runner.start(lines, folder, merge, follow), routed_by_batch)
+
+    return source.start(store.spark, folder, job, follow)
 
 
 def stream_events(
     spark: SparkSession, source: LogSource, folder: str, follow: bool = True
 ) -> runner.Monitor:
     """Append each valid event of the arriving log files, once, to a table under ``folder``."""
-    checkpoint = f"{folder}/checkpoint"
     output = Table(spark, folder, EVENTS)
-    events = EVENTS.conform(valid_events(source.open(spark, checkpoint), source.prefix))
-    return runner.Monitor(runner.start(events, checkpoint, output.append, follow), output)
+
+    def job(lines: DataFrame, follow: bool) -> runner.Monitor:
+        events = EVENTS.conform(valid_events(lines, source.prefix))
+        return runner.Monitor(runner.start(events, folder, output.append, follow), output)
+
+    return source.start(spark, folder, job, follow)

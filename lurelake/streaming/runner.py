@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lurelake.session import staged
-from lurelake.sources import files
 from lurelake.sources.tables import Table
 
 REFRESH_INTERVAL = "10 seconds"
@@ -47,16 +46,16 @@ class Monitor(NamedTuple):
         return self.output.layout.conform(self.output.read())
 
 
-def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, follow: bool) -> StreamingQuery:
+def start(stream: DataFrame, folder: str, handle: BatchHandler, follow: bool) -> StreamingQuery:
     """Call ``handle`` with the rows that each micro-batch adds or changes, and its number.
 
     Without ``follow`` the stream stops when it has read what is there. Started again with the same
-    ``checkpoint``, it resumes, repeating at most its last micro-batch.
+    ``folder``, it resumes, repeating at most its last micro-batch.
     """
     trigger = {"processingTime": REFRESH_INTERVAL} if follow else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     with _state_defaults(stream.sparkSession):
-        return writer.start(checkpointLocation=checkpoint)
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def start_monitor(
@@ -81,21 +80,7 @@ def start_monitor(
                 table.compact()
                 table.discard_own_writes(before=number - COMPACT_EVERY)
 
-    return start(stream, f"{folder}/checkpoint", handle_staged, follow)
-
-
-def set_start_position(lines: DataFrame, checkpoint: str, from_start: bool) -> None:
-    """At a stream's very first start, pass over the files that are already there if asked to.
-
-    A run that ignores its micro-batches records those files as seen without opening them. Files
-    that arrive after that count, even if the job is stopped at the time.
-    """
-    spark = lines.sparkSession
-    marker = f"{checkpoint}/_POSITIONED"
-    if not files.exists(spark, marker):
-        if not from_start:
-            start(lines, checkpoint, lambda batch, number: None, follow=False).awaitTermination()
-        files.touch(spark, marker)
+    return start(stream, folder, handle_staged, follow)
 
 
 def add_to_totals(totals: Table, additions: DataFrame, number: int) -> None:

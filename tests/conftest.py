@@ -1,9 +1,12 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
 from lurelake import Store, build_session
+from lurelake.sources.tables import Table
+from tests.samples import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +37,52 @@ def data_dir():
 def store(spark, tmp_path):
     """An empty store."""
     return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A small data folder of awkward rows. Tests must not change it."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture
+def odd_store(spark, odd_dir):
+    """A store that starts with the awkward rows."""
+    return Store(spark, odd_dir).working_copy()
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(values):
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A function that makes one write to a table raise, just before or just after it is saved."""
+
+    def arm(table_name, after_saving=False, on_write=1):
+        save, writes = Table._save, itertools.count(1)
+
+        def failing_save(table, *arguments):
+            if table.layout.name != table_name or next(writes) != on_write:
+                return save(table, *arguments)
+            if after_saving:
+                save(table, *arguments)
+            raise OSError("simulated crash")
+
+        monkeypatch.setattr(Table, "_save", failing_save)
+
+    return arm
