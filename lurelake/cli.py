@@ -20,7 +20,7 @@ from lurelake.plans import cycle, forecasting, geolocation, ingest, maintenance,
 from lurelake.queries.catalog import named_queries
 from lurelake.session import build_session
 from lurelake.sources.database import SETTINGS_PREFIX, Database
-from lurelake.sources.exports import publish_json
+from lurelake.sources.exports import publish_json, published_path
 from lurelake.sources.logs import ACTIVE_FILE, in_arrival_order, read_log
 from lurelake.sources.store import Store
 from lurelake.streaming import log_monitors
@@ -107,7 +107,11 @@ def _monitor(store: Store, args: Namespace) -> None:
     print(f"{monitor.result().count()} rows in {monitor.output.folder}")
 
 
-@command("lookup-queue", OUT, option("--batch-size", "addresses per request", type=int, default=100))
+@command(
+    "lookup-queue",
+    OUT,
+    option("--batch-size", "addresses per request", type=int, default=geo.LOOKUP_BATCH_SIZE),
+)
 def _lookup_queue(store: Store, args: Namespace) -> None:
     """Publish, as JSON, the addresses to ask a location service about."""
     queue = geo.lookup_batches(geo.geo_candidates(store.attackers), args.batch_size)
@@ -138,8 +142,8 @@ def _refit(store: Store, args: Namespace) -> None:
 def _cycle(store: Store, args: Namespace) -> None:
     """Ingest log files, geolocate and score, in that order."""
     lines = read_log(store.spark, args.pattern, args.active_file)
-    lookups = _ip_ranges(store, args), _responses(store, args)
-    print(cycle.ingest_enrich_score(store, lines, *lookups, args.now, args.model, args.event_prefix))
+    inputs = lines, _ip_ranges(store, args), _responses(store, args)
+    print(cycle.ingest_enrich_score(store, *inputs, args.now, args.model, args.event_prefix))
 
 
 @command(
@@ -181,7 +185,8 @@ def _export(store: Store, args: Namespace) -> None:
 def _dashboard(store: Store, args: Namespace) -> None:
     """Publish the tables of the ten monitoring panels."""
     period = Period.ending(args.now, args.minutes)
-    print(f"{len(publishing.refresh_dashboard(store, args.now, args.out, period))} panels published")
+    for panel in publishing.refresh_dashboard(store, args.now, args.out, period):
+        print(panel, published_path(store.spark, f"{args.out}/{panel}"))
 
 
 @command("check")

@@ -1 +1 @@
-"""Column expressions for addresses, times, exact rounding and forecast bands."""
+"""Column expressions, and the small network that forecasting tasks fit."""

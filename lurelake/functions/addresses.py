@@ -7,12 +7,14 @@ spelling of an address has the same key, and a network is simply a prefix of its
 from __future__ import annotations
 
 import ipaddress
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lurelake.functions.evaluation import evaluated_once
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _DOTTED = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _GROUP = rf"(?:{_DOTTED}\z|\p{{XDigit}}{{1,4}})"
@@ -76,7 +78,7 @@ def network_key(cidr: Column) -> Column:
         is_network = (length <= F.length(key)) & ~F.substr(key, length + 1).contains("1")
         return F.when(is_network, F.left(key, length))
 
-    return _evaluated_once(address_key(F.substring_index(cidr, "/", 1)), prefix)
+    return evaluated_once(address_key(F.substring_index(cidr, "/", 1)), prefix)
 
 
 def ip_version(text: Column) -> Column:
@@ -99,11 +101,6 @@ def _any(networks: Sequence[str]) -> str:
     return f"(?:{'|'.join(prefixes)})" if prefixes else "(?!)"
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _dotted_bits(text: Column) -> Column:
     octets = F.split(text, r"\.").cast("array<bigint>")
     return F.array_join(F.transform(octets, lambda octet: F.lpad(F.bin(octet), 8, "0")), "")
@@ -128,4 +125,4 @@ def _ipv6_bits(text: Column) -> Column:
             zeros >= 16, F.concat(head, F.repeat(F.lit("0"), zeros), tail)
         )
 
-    return _evaluated_once(F.transform(F.split(text, "::"), side_bits), joined)
+    return evaluated_once(F.transform(F.split(text, "::"), side_bits), joined)

@@ -30,9 +30,10 @@ class _Layer:
 
     def __init__(self, inputs: int, units: int, random: np.random.Generator, dtype: type):
         recurrent = np.linalg.qr(random.standard_normal((4 * units, units)))[0]
+        incoming = _glorot(random, 4 * units, inputs)
         bias = np.repeat([0, 0, 1, 0], units)[:, None]
         self.units = units
-        self.weights = np.hstack([recurrent, _glorot(random, 4 * units, inputs), bias]).astype(dtype)
+        self.weights = np.hstack([recurrent, incoming, bias]).astype(dtype)
 
     def forward(self, inputs: np.ndarray) -> np.ndarray:
         steps, _, samples = inputs.shape
@@ -80,7 +81,7 @@ class _Layer:
 
 
 class Network:
-    """Predicts the next scaled volume from a window of earlier ones. Equal seeds give equal fits."""
+    """Predicts the next scaled volume from those before it. Equal seeds give equal fits."""
 
     def __init__(self, seed: int, dtype: type = np.float32):
         self.random = np.random.default_rng(seed)
@@ -103,7 +104,8 @@ class Network:
     ) -> list[np.ndarray]:
         """The gradient of the mean squared error for each of ``parameters``."""
         states, masks = self._encode(histories, dropout)
-        errors = (2 / len(labels) * (self.head @ states[-1] + self.offset - labels)).astype(self.dtype)
+        misses = self.head @ states[-1] + self.offset - labels
+        errors = (2 / len(labels) * misses).astype(self.dtype)
         gradients = [states[-1] @ errors, errors.sum(keepdims=True)]
         upstream = np.zeros_like(states)
         upstream[-1] = np.outer(self.head, errors)

@@ -23,6 +23,17 @@ ANY_CASE = "UNICODE_CI_AI"
 ATTEMPT_KEY = ["session_id", "event_time", "username", "password", "is_success"]
 COMMAND_KEY = ["session_id", "event_time", "input_key"]
 
+# Within a session these columns of session_marks() identify an attempt or a command.
+ACTION_KEY = ["kind", "event_time", "username", "password", "input_key"]
+
+# A session's columns within the aggregates of session_ends().
+SESSION_FIELDS = [
+    "opening.src_ip",
+    "opening.start_time",
+    "closing.end_time",
+    "closing.duration_seconds",
+]
+
 _USERNAME = f"substring(coalesce(username, ''), 1, {USERNAME_LENGTH})"
 _PASSWORD = f"substring(coalesce(password, ''), 1, {PASSWORD_LENGTH})"
 _INPUT_KEY = f"substring(coalesce(input_text, ''), 1, {COMMAND_KEY_LENGTH})"
@@ -89,7 +100,7 @@ def build_auth_attempts(events: DataFrame, ignore_case: bool = False) -> DataFra
 
 
 def build_commands(events: DataFrame) -> DataFrame:
-    """The distinct commands, each with its ``input_key`` and the whole text of its first arrival."""
+    """The distinct commands, each with its ``input_key`` and its first arrival's whole text."""
     return (
         with_input_key(events.where(IS_COMMAND))
         .groupBy(*COMMAND_KEY)
@@ -114,13 +125,6 @@ def build_session_activity(events: DataFrame) -> DataFrame:
     )
 
 
-# Within a session these columns of session_marks() identify an attempt or a command.
-ACTION_KEY = ["kind", "event_time", "username", "password", "input_key"]
-
-# The session's columns within the aggregates of session_ends().
-SESSION_FIELDS = ["opening.src_ip", "opening.start_time", "closing.end_time", "closing.duration_seconds"]
-
-
 def session_marks(events: DataFrame) -> DataFrame:
     """What each routed event says about its session.
 

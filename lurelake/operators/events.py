@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurelake.functions.evaluation import with_column_once
 from lurelake.functions.times import parse_event_time
 
 EVENT_PREFIX = "honeypot."
@@ -49,11 +50,13 @@ _FIELDS = {
 }
 
 _DECIMAL_TEXT = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+
+# A key and value that no line can hold, since it is drawn at random.
 _MARK = f"mark{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": _MARK,
 }
 
 
@@ -85,10 +88,9 @@ def classify_lines(lines: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
                  WHEN duration IS NOT NULL THEN try_cast(round(duration) AS int)
                  WHEN NOT array_contains(json_object_keys(line), 'duration') THEN 0 END"""
     )
+    timed = with_column_once(_decode(lines), "event_time", parse_event_time(F.col("raw_timestamp")))
     return (
-        _decode(lines)
-        .withColumn("event_time", parse_event_time(F.col("raw_timestamp")))
-        .withColumn("kind", kind.otherwise("unrouted"))
+        with_column_once(timed, "kind", kind.otherwise("unrouted"))
         .withColumn("duration_seconds", duration)
         .drop("line", "is_object", "eventid", "raw_timestamp", "duration")
     )
@@ -99,7 +101,9 @@ def valid_events(lines: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
     return classify_lines(lines, prefix).where(IS_VALID)
 
 
-def events_of_kinds(lines: DataFrame, kinds: Collection[str], prefix: str = EVENT_PREFIX) -> DataFrame:
+def events_of_kinds(
+    lines: DataFrame, kinds: Collection[str], prefix: str = EVENT_PREFIX
+) -> DataFrame:
     """The valid events of some routed ``kinds``, parsing only the lines that could be one.
 
     A JSON string either spells an event type out or holds a ``\\u`` escape, so searching the raw
@@ -129,25 +133,28 @@ def ingest_counts(lines: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
 
 
 def _decode(lines: DataFrame) -> DataFrame:
-    """Add ``is_object`` and the fields, parsing each line once.
-
-    ``from_json`` stops after the first value, so it would accept trailing junk and glued objects.
-    The line is therefore parsed as the first item of an array that a random mark opens and ends.
-    No line can forge the mark, so it turns up in second place only after exactly one value.
-    """
-    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), "line", F.lit(f',{{"eventid":"{_MARK}"}}]}}'))
-    item = ", ".join(f"`{key}`: string" for key in _FIELDS)
-    parsed = F.from_json(wrapped, f"{_MARK} array<struct<{item}>>, corrupt string", _STRICT_JSON)
-    first, second = (f"get(parsed.{_MARK}, {place})" for place in (0, 1))
-    is_object = f"parsed.corrupt IS NULL AND {first} IS NOT NULL AND {second}.eventid = '{_MARK}'"
+    """Add ``is_object`` and the fields."""
+    schema = ", ".join(f"`{key}` string" for key in [*_FIELDS, _MARK])
+    parsed = lines.withColumns(
+        {"parsed": F.from_json("line", schema, _STRICT_JSON), "is_whole": _nothing_follows()}
+    )
+    is_object = F.expr(f"parsed IS NOT NULL AND parsed.{_MARK} IS NULL AND is_whole")
+    fields = (f"parsed.`{key}` AS {name}" for key, name in _FIELDS.items())
     duration = F.col("duration")
     return (
-        # A filter cannot move below a generator, where each of its terms would parse the line anew.
-        lines.select("*", F.explode(F.array(parsed)).alias("parsed"))
-        .selectExpr(
-            "* EXCEPT (parsed)",
-            f"({is_object}) IS TRUE AS is_object",
-            *(f"{first}.`{key}` AS {name}" for key, name in _FIELDS.items()),
-        )
+        with_column_once(parsed, "is_object", is_object)
+        .selectExpr("* EXCEPT (parsed, is_whole)", *fields)
         .withColumn("duration", F.when(duration.rlike(_DECIMAL_TEXT), duration.cast("double")))
     )
+
+
+def _nothing_follows() -> Column:
+    """Whether the object that a line starts with is all of it; ``from_json`` ignores the rest.
+
+    That is plain if no closing brace comes before the last byte. Any other line is parsed again as
+    the first item of an array, and the mark must then turn up as the second.
+    """
+    is_flat = F.expr("NOT contains(left(binary(line), octet_length(line) - 1), binary('}'))")
+    as_array = F.concat(F.lit("["), "line", F.lit(f',"{_MARK}"]'))
+    second_item = F.get(F.from_json(as_array, "array<string>", _STRICT_JSON), 1)
+    return is_flat | second_item.eqNullSafe(_MARK)

@@ -119,12 +119,13 @@ def with_risk_scores(features: DataFrame) -> DataFrame:
     )
     scores = (
         f"""coalesce(try_divide(log1p({count}) - _range.{count}.low,
-                                _range.{count}.high - _range.{count}.low), 0) AS {score}"""
-        for score, count in counts.items()
+                                _range.{count}.high - _range.{count}.low), 0) AS {name}"""
+        for name, count in counts.items()
     )
     blend = " + ".join(f"{part} * {weight}D" for part, weight in RISK_WEIGHTS.items())
+    score = f"(({blend}) * 100)"
     return (
         features.withColumn("_range", features.selectExpr(f"struct({extremes})").scalar())
         .selectExpr("* EXCEPT (_range)", *scores)
-        .withColumn("risk_score", F.expr(f"CAST(rint(({blend}) * 100 * 100) / 100 AS decimal(5,2))"))
+        .withColumn("risk_score", F.expr(f"CAST(rint({score} * 100) / 100 AS decimal(5,2))"))
     )

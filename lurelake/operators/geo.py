@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.functions.addresses import AddressPolicy, address_key, is_public_ip, network_key
+from lurelake.functions.evaluation import with_column_once
 from lurelake.functions.numbers import require_between
 from lurelake.functions.times import time_literal
 from lurelake.operators.numbering import number_rows
@@ -51,8 +52,8 @@ def lookup_country(addresses: DataFrame, ip_ranges: DataFrame | None) -> DataFra
     """
     if ip_ranges is None:
         return addresses.selectExpr("*", "string(NULL) AS network", f"'{UNKNOWN}' AS country")
-    ranges = ip_ranges.select(
-        "network", "country", F.explode(F.array(network_key(F.col("network")))).alias("_prefix")
+    ranges = with_column_once(
+        ip_ranges.select("network", "country"), "_prefix", network_key(F.col("network"))
     ).where("_prefix IS NOT NULL")
     # At most 33 IPv4 and 129 IPv6 entries, whatever the size of the range table.
     cuts = ranges.selectExpr(

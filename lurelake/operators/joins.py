@@ -49,7 +49,7 @@ def unfiltered(table: DataFrame) -> DataFrame:
 
 
 def prefilter(keys: DataFrame) -> Prefilter:
-    """A filter that cuts tables down to the rows matching ``keys``, one text column, if it is cheap.
+    """A filter that cuts a table down to the rows matching ``keys``, a single text column.
 
     The keys are measured first. Within :data:`BROADCAST_BYTES` they are broadcast, and a table
     shrinks at the scan. Otherwise the filter leaves it whole, for the caller's shuffle join.

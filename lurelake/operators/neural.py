@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lurelake.functions.bands import Thresholds
@@ -32,6 +32,10 @@ HELD_OUT_HOURS = 72
 # With this many training tasks, a few dozen series seldom queue up behind one another.
 _FEWEST_TASKS = 256
 
+_NOTE = """CASE WHEN path IS NOT NULL THEN 'LSTM forecast; bands follow its training error.'
+                WHEN failure IS NOT NULL THEN concat('Baseline, as training failed: ', failure)
+                ELSE 'Baseline, as the series is too short to train on.' END"""
+
 
 @dataclass(frozen=True)
 class ForecastSettings:
@@ -84,11 +88,7 @@ def auto_forecast(
             "expected_volume": F.expr("coalesce(path[horizon_hours - 1], expected_volume)"),
             "error_scale": F.expr("nvl2(path, greatest(training_error, 1), error_scale)"),
             "model_name": F.expr(f"nvl2(path, '{MODEL_NAME}', '{baseline.MODEL_NAME}')"),
-            "note": F.expr(
-                """CASE WHEN path IS NOT NULL THEN 'LSTM forecast; bands follow its training error.'
-                        WHEN failure IS NOT NULL THEN concat('Baseline, as training failed: ', failure)
-                        ELSE 'Baseline, as the series is too short to train on.' END"""
-            ),
+            "note": F.expr(_NOTE),
         }
     )
     return baseline.with_prediction(expected, settings.thresholds).select(
@@ -131,7 +131,7 @@ def lstm_paths(
         path = low + spread * recent[settings.window + 1 :]
         return [{"path": path, "training_error": error * spread}]
 
-    fields = {"path": pa.list_(pa.float64()), "training_error": pa.float64(), "failure": pa.string()}
+    fields = "path array<double>, training_error double, failure string"
     return _per_series(training_windows(series, keys, settings.window), keys, forecast, fields)
 
 
@@ -160,7 +160,7 @@ def compare_models(
     aged = with_ages(series, now, keys).where(f"hours >= {settings.fewest_hours + held_out}")
     marked = aged.selectExpr(*series.columns, f"age >= {held_out} AS for_training")
     windows = training_windows(marked, keys, settings.window, scale_on="for_training")
-    fields = {"hour_start": pa.timestamp("us"), "lstm_volume": pa.float64()}
+    fields = "hour_start timestamp_ntz, lstm_volume double"
     by_baseline = baseline.baseline_backtest(series, keys, hours=1).select(
         *keys,
         add_hours(F.col("origin_hour"), F.col("horizon_hours")).alias("hour_start"),
@@ -182,21 +182,17 @@ def _with_fits(statistics: DataFrame, fits: DataFrame, keys: Sequence[str]) -> D
 
 
 def _per_series(
-    windows: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[pa.Table], list[dict]],
-    fields: dict[str, pa.DataType],
+    windows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], list[dict]], fields: str
 ) -> DataFrame:
     """Run ``work`` on each series' windows in time order, and put the keys before its rows."""
-    produced = pa.schema(fields)
+    schema = StructType([*(windows.schema[key] for key in keys), *StructType.fromDDL(fields)])
+    arrow_schema = to_arrow_schema(schema)
 
     def run(series: pa.Table) -> pa.Table:
-        key = series.select(list(keys)).slice(0, 1)
-        rows = [{**key.to_pylist()[0], **row} for row in work(series.sort_by("hour_start"))]
-        return pa.Table.from_pylist(rows, pa.schema([*key.schema, *produced]))
+        key = {name: series[name][0].as_py() for name in keys}
+        rows = [{**key, **row} for row in work(series.sort_by("hour_start"))]
+        return pa.Table.from_pylist(rows, arrow_schema)
 
-    columns = from_arrow_schema(produced, prefer_timestamp_ntz=True)
-    schema = StructType([*(windows.schema[key] for key in keys), *columns])
     if not keys:
         return windows.groupBy().applyInArrow(run, schema)
     # Training is heavy on little data, so adaptive execution must not merge tasks by their size.

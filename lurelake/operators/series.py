@@ -100,7 +100,7 @@ def hourly_seasonality(hourly: DataFrame, now: datetime, keys: Sequence[str] = (
 
 
 def look_back(series: DataFrame, hours: int) -> DataFrame:
-    """Repeat each row for every ``origin_hour`` that has it among its last ``hours``, at its ``age``.
+    """Repeat each row, with its ``age``, for every ``origin_hour`` whose last ``hours`` hold it.
 
     Grouping by origin then gives sliding windows that are spread over all tasks.
     """
@@ -133,7 +133,7 @@ def volume_windows(series: DataFrame, keys: Sequence[str], length: int) -> DataF
 def training_windows(
     series: DataFrame, keys: Sequence[str] = (), length: int = WINDOW_HOURS, scale_on: str = "true"
 ) -> DataFrame:
-    """Pairs of a ``history`` of ``length`` hours and the next hour's ``label``, from gap-free series.
+    """From gap-free series, each ``history`` of ``length`` hours with the next as its ``label``.
 
     Volumes are scaled so that ``low`` is 0 and ``high`` is 1. These are the extremes of the hours
     that meet the SQL condition ``scale_on``, which keeps held-out hours out of the scaling.

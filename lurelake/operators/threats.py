@@ -129,7 +129,8 @@ def risk_clusters(
     attackers: DataFrame, sessions: DataFrame, period: Period, limit: int = 10
 ) -> DataFrame:
     """Clusters by the mean risk of all their attackers, with their sessions in the period."""
-    members = _with_sessions_in(period, attackers.where("cluster_group IS NOT NULL"), sessions, "left")
+    clustered = attackers.where("cluster_group IS NOT NULL")
+    members = _with_sessions_in(period, clustered, sessions, "left")
     clusters = members.groupBy("cluster_group").agg(
         F.expr("count(*) AS attacker_ips"),
         F.expr("coalesce(sum(sessions), 0) AS sessions"),

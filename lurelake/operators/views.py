@@ -58,7 +58,7 @@ def integrity_report(tables: Snapshot) -> DataFrame:
         ),
         "predictions": _tally(predictions, "created_at"),
         "attack_logs": _tally(attack_logs(attempts, sessions, attackers), "event_time"),
-        "ip_geolocation": _tally(ip_geolocation(attackers, sessions), "CAST(NULL AS timestamp_ntz)"),
+        "ip_geolocation": _tally(ip_geolocation(attackers, sessions), "NULL::timestamp_ntz"),
     }
     named = (part.selectExpr(f"'{name}' AS object_name", "*") for name, part in parts.items())
     return reduce(DataFrame.unionByName, named)

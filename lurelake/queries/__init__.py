@@ -1,10 +1,10 @@
 """Named queries: every report and job as one call that takes a session and a data folder.
 
 A data folder is a store that may also hold the inputs ``log_lines``, ``ip_ranges``,
-``geo_responses``, ``legacy_predictions`` and ``cluster_model``, each as ``<name>.parquet``. No query
-changes it. One that runs a writing job does so on a working copy and returns the outcome.
+``geo_responses``, ``legacy_predictions`` and ``cluster_model``, each as ``<name>.parquet``. No
+query changes it. One that runs a writing job does so on a working copy and returns the outcome.
 
-Where a result can be stated in SQL, ``sql/<name>.sql`` states it plainly, in DuckDB's dialect.
+Where a result can be stated in SQL, ``sql/<module>/<name>.sql`` states it for DuckDB.
 """
 
 from __future__ import annotations

@@ -65,7 +65,8 @@ def baseline_forecast_by_attacker(
     store = Store(spark, folder)
     hourly = series.hourly_counts_by_owner(store.auth_attempts, store.sessions, "ip_id")
     statistics = baseline.series_statistics(hourly, now, ["ip_id"])
-    return baseline.expected_volumes(statistics.join(store.attackers, "ip_id", "left_semi")).selectExpr(
+    known = statistics.join(store.attackers, "ip_id", "left_semi")
+    return baseline.expected_volumes(known).selectExpr(
         "ip_id",
         "horizon_hours",
         "hour_target",

@@ -66,7 +66,8 @@ def merge_sessions(spark: SparkSession, folder: str) -> DataFrame:
     needed = ["seq", "kind", "session_id", "src_ip", "event_time", "duration_seconds"]
     with staged(spark, _events(spark, folder).select(*needed)) as parsed:
         ingest.merge_sessions(store, parsed)
-    before = store.base.sessions.selectExpr("session_id", "struct(end_time, duration_seconds) AS old")
+    close = "struct(end_time, duration_seconds)"
+    before = store.base.sessions.selectExpr("session_id", f"{close} AS old")
     return (
         store.sessions.join(before, "session_id", "left")
         .join(store.attackers, "ip_id", "left")
@@ -76,9 +77,9 @@ def merge_sessions(spark: SparkSession, folder: str) -> DataFrame:
             "start_time",
             "end_time",
             "duration_seconds",
-            """CASE WHEN old IS NULL THEN 'inserted'
-                    WHEN old = struct(end_time, duration_seconds) THEN 'unchanged'
-                    ELSE 'updated' END AS outcome""",
+            f"""CASE WHEN old IS NULL THEN 'inserted'
+                     WHEN old = {close} THEN 'unchanged'
+                     ELSE 'updated' END AS outcome""",
         )
     )
 

@@ -62,9 +62,8 @@ def kmeans_clusters(
     if size := population.size:
         (fit,) = fit_kmeans(population.points, size, [min(count, size)])
         model = clusters.as_clusters(population.scaler, fit.centers)
-    return population.capped.select("ip_id", clusters.nearest_cluster(model).alias("nearest")).selectExpr(
-        "ip_id", "nearest.cluster_group", "sqrt(nearest.squared) AS distance"
-    )
+    placed = population.capped.withColumn("nearest", clusters.nearest_cluster(model))
+    return placed.selectExpr("ip_id", "nearest.cluster_group", "sqrt(nearest.squared) AS distance")
 
 
 def select_cluster_count(spark: SparkSession, folder: str) -> DataFrame:

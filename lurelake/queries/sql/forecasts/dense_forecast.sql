@@ -12,7 +12,8 @@ WITH targets AS (
            greatest(0, 0.4 * recent + 0.25 * ewma + 0.25 * coalesce(seasonal, recent)
                        + 0.1 * overall_mean + trend / sqrt(horizon_hours)) AS expected_volume,
            round_even(expected_volume, 0)::BIGINT AS p,
-           greatest(1, round_even(error_scale * (1 + 0.12 * sqrt(horizon_hours)), 0))::BIGINT AS spread
+           greatest(1, round_even(error_scale * (1 + 0.12 * sqrt(horizon_hours)), 0))::BIGINT
+               AS spread
     FROM targets t
     LEFT JOIN seasons s ON s.series = t.series AND s.hour_of_day = hour(t.hour_target)
 )

@@ -2,7 +2,8 @@
 WITH scaled AS (
     SELECT hour_start,
            coalesce((attack_volume - min(attack_volume) OVER ())
-                    / nullif(max(attack_volume) OVER () - min(attack_volume) OVER (), 0), 0) AS label
+                    / nullif(max(attack_volume) OVER () - min(attack_volume) OVER (), 0),
+                    0) AS label
     FROM hourly_volume
 )
 SELECT hour_start,

@@ -11,7 +11,8 @@ WITH texts AS (
            list_transform(
                string_split(
                    if(tail IS NULL, address,
-                      left(address, -length(dotted)) || printf('%x:%x', tail // 65536, tail % 65536)),
+                      left(address, -length(dotted))
+                      || printf('%x:%x', tail // 65536, tail % 65536)),
                    '::'),
                lambda side: if(side = '', [], string_split(side, ':'))) AS halves
     FROM texts
@@ -28,7 +29,8 @@ FROM texts
 WHERE address = dotted AND tail IS NOT NULL
 UNION ALL
 SELECT address, 6,
-       list_reduce(list_transform(words, lambda word: try_cast('0x' || word AS USMALLINT)::UHUGEINT),
-                   lambda total, word: total * 65536::UHUGEINT + word)
+       list_reduce(
+           list_transform(words, lambda word: try_cast('0x' || word AS USMALLINT)::UHUGEINT),
+           lambda total, word: total * 65536::UHUGEINT + word)
 FROM expanded
 WHERE regexp_full_match(array_to_string(words, ':'), '[0-9a-fA-F]{1,4}(:[0-9a-fA-F]{1,4}){7}')

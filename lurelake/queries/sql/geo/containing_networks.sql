@@ -6,7 +6,8 @@ WITH addresses AS (${address_values}),
      ),
      networks AS (
          SELECT n.*, ip_version, value AS first_value,
-                try_cast(regexp_extract(network, '^[^/]+/(\d{1,3})$', 1) AS INTEGER) AS prefix_length,
+                try_cast(regexp_extract(network, '^[^/]+/(\d{1,3})$', 1) AS INTEGER)
+                    AS prefix_length,
                 if(ip_version = 4, 32, 128) - prefix_length AS host_bits,
                 CASE WHEN host_bits >= 0
                      THEN ~0::UHUGEINT >> (128 - host_bits)::UHUGEINT END AS host_mask

@@ -25,7 +25,7 @@ WITH objects AS (
     FROM fields
 )
 SELECT *,
-       CASE WHEN has_duration THEN try_cast(round(duration) AS INTEGER) ELSE 0 END AS logged_seconds,
+       if(has_duration, try_cast(round(duration) AS INTEGER), 0) AS logged_seconds,
        CASE WHEN NOT is_object THEN 'malformed'
             WHEN coalesce(eventid, '') = '' OR coalesce(session_id, '') = ''
                  OR coalesce(src_ip, '') = '' OR event_time IS NULL THEN 'invalid'

@@ -1,7 +1,8 @@
 -- uses: last_hour_sessions
 WITH totals AS (
     SELECT cluster_group, count(*) AS attacker_ips,
-           sum((SELECT count(*) FROM last_hour_sessions s WHERE s.ip_id = a.ip_id))::BIGINT AS sessions,
+           sum((SELECT count(*) FROM last_hour_sessions s WHERE s.ip_id = a.ip_id))::BIGINT
+               AS sessions,
            sum(risk_score * 100) / count(risk_score) AS mean_cents, max(risk_score) AS max_risk
     FROM attackers a
     WHERE cluster_group IS NOT NULL

@@ -2,7 +2,7 @@
 WITH members AS (
     SELECT f.*, s.cluster_group, a.cluster_group AS previous_group,
            coalesce(a.country, 'Unknown') AS home,
-           count(*) OVER (PARTITION BY s.cluster_group, coalesce(a.country, 'Unknown')) AS compatriots
+           count(*) OVER (PARTITION BY s.cluster_group, home) AS compatriots
     FROM score_attackers_saved_model s
     JOIN attackers a USING (ip_id)
     JOIN attacker_features f USING (ip_id)

@@ -7,15 +7,18 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lurelake.schemas import Layout
 from lurelake.session import runs_locally
 
 SETTINGS_PREFIX = "spark.lurelake.jdbc."
 
+# Names that existing databases give to two of the columns.
+COLUMN_ALIASES = {"timestamp": "event_time", "input": "input_text"}
+
 _IN_MEMORY_URL = "jdbc:derby:memory:lurelake;create=true"
-_BATCH_ROWS = "10000"
+_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 _WRITE_ATTEMPTS = 3
 
 
@@ -44,7 +47,9 @@ class Database:
         }
         if "url" not in options and not runs_locally(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
-        return cls(options.pop("url", _IN_MEMORY_URL), options)
+        url = options.pop("url", _IN_MEMORY_URL)
+        connections = int(options.pop("numPartitions", cls.connections))
+        return cls(url, options, connections)
 
     def write(self, layout: Layout, rows: DataFrame) -> None:
         """Replace the table with ``rows``.
@@ -54,48 +59,46 @@ class Database:
         """
         rows = layout.conform(rows)
         expected = rows.count()
-        writer = rows.write.format("jdbc").options(
-            **self._settings(), dbtable=layout.name, numPartitions=self.connections
-        )
+        settings = self._settings(dbtable=layout.name, numPartitions=str(self.connections))
         for _ in range(_WRITE_ATTEMPTS):
-            writer.save(mode="overwrite")
+            rows.write.save(format="jdbc", mode="overwrite", **settings)
             if self._ask(rows.sparkSession, layout, "COUNT(*)")[0] == expected:
                 return
         raise RuntimeError(f"Table {layout.name} does not hold the {expected} rows written to it.")
 
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
-        """Read the table in parallel ranges of its numeric key, or else of its first time column."""
+        """Read the table in parallel ranges of its numeric key, or else of its first time."""
         key = layout.key[0]
         times = (name for name, kind in layout.columns.items() if kind == "timestamp_ntz")
-        column = key if layout.columns[key] == "bigint" else next(times)
-        column = self._quote(column)
+        column = self._quote(key if layout.columns[key] == "bigint" else next(times))
         low, high = self._ask(spark, layout, f"MIN({column})", f"MAX({column})")
-        ranges = _ranges(column, low, high, self.connections)
-        rows = spark.read.jdbc(self.url, layout.name, predicates=ranges, properties=self._settings())
-        return layout.conform(rows)
+        ranges = None if low is None else _ranges(column, low, high, self.connections)
+        settings = self._settings()
+        rows = spark.read.jdbc(self.url, layout.name, predicates=ranges, properties=settings)
+        return layout.conform(rows.withColumnsRenamed(COLUMN_ALIASES))
 
-    def _ask(self, spark: SparkSession, layout: Layout, *aggregates: str) -> tuple:
+    def _ask(self, spark: SparkSession, layout: Layout, *aggregates: str) -> Row:
         """Have the database itself compute ``aggregates`` over a table."""
         listed = ", ".join(f"{aggregate} AS a{at}" for at, aggregate in enumerate(aggregates))
-        query = f"SELECT {listed} FROM {layout.name}"
-        return spark.read.load(format="jdbc", query=query, **self._settings()).collect()[0]
+        settings = self._settings(query=f"SELECT {listed} FROM {layout.name}")
+        (answer,) = spark.read.load(format="jdbc", **settings).collect()
+        return answer
 
-    def _settings(self) -> dict[str, str]:
-        defaults = {"batchsize": _BATCH_ROWS, "fetchsize": _BATCH_ROWS, "preferTimestampNTZ": "true"}
-        return {**defaults, **self.options, "url": self.url}
+    def _settings(self, **more: str) -> dict[str, str]:
+        return {**_DEFAULT_OPTIONS, **self.options, "url": self.url, **more}
 
     def _quote(self, column: str) -> str:
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return f"{mark}{column}{mark}"
 
 
-def _ranges(column: str, low: int | datetime | None, high: int | datetime | None, count: int) -> list[str]:
+def _ranges(column: str, low: int | datetime, high: int | datetime, count: int) -> list[str] | None:
     """SQL conditions that split a table by ``column``, each row meeting exactly one.
 
     Spark's own range partitioning does not accept a TIMESTAMP_NTZ column.
     """
-    if low is None or count < 2:
-        return ["1 = 1"]
+    if count < 2:
+        return None
     cuts = sorted({low + (high - low) * step // count for step in range(1, count)})
     cuts = [f"{{ts '{cut}'}}" if isinstance(cut, datetime) else cut for cut in cuts]
     return [

@@ -14,7 +14,7 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "ignoreNullField
 
 
 def publish_json(rows: DataFrame, folder: str) -> str:
-    """Publish one JSON object per row, with ISO times and explicit nulls. Returns the files' path."""
+    """Publish one JSON object per row, with ISO times and explicit nulls; return the path."""
     return _publish(rows.sparkSession, rows.write.format("json").options(**_JSON_OPTIONS), folder)
 
 

@@ -40,7 +40,7 @@ class Store:
         self.base = base
 
     def working_copy(self) -> Store:
-        """A copy that lasts for this run, on which a job can be tried without changing the store."""
+        """A copy that lasts for this run, to try a job on without changing the store."""
         return Store(self.spark, scratch_folder(self.spark, "store"), base=self)
 
     def table(self, layout: Layout) -> Table:

@@ -135,7 +135,7 @@ class Table:
             self.replace(self.read(before=versions.next_version(writes)), writes[-1].version)
 
     def discard_own_writes(self, before: int) -> None:
-        """Delete the folders that this very object wrote and that version ``before`` does not need."""
+        """Delete the folders that this very object wrote and version ``before`` does not need."""
         needed = versions.live_writes(self.spark, self.folder, before + 1)
         while needed and self._own_writes and self._own_writes[0].version < needed[0].version:
             self._discard(self._own_writes[0])
@@ -189,8 +189,9 @@ class Table:
         key = list(self.layout.key)
         newest = changes = self._load(upserts)
         if len(upserts) > 1:
-            # With the day among the partition keys, a filter on it still reaches the scan.
-            history = Window.partitionBy(*key, *self.layout.partition_columns)
+            # Naming the day lets a filter on it reach the scan. Wrapping the key makes a later
+            # join shuffle for itself, without which it could not split a hot key.
+            history = Window.partitionBy(F.struct(*key), *self.layout.partition_columns)
             age = F.row_number().over(history.orderBy(F.desc("version")))
             newest = changes.withColumn("_age", age).where("_age = 1")
         newest = newest.drop("version", "write", "_age")

@@ -59,7 +59,7 @@ class LogSource:
     def start(
         self, spark: SparkSession, folder: str, job: Callable[[DataFrame, bool], Job], follow: bool
     ) -> Job:
-        """Call ``job(lines, follow)``, which starts a stream that keeps its checkpoint in ``folder``.
+        """Call ``job(lines, follow)``, which starts a stream with its checkpoint in ``folder``.
 
         To begin at the end, the very first start runs the job once over a stream that only records
         the files that are there. All that arrive later count, even while the job is stopped.

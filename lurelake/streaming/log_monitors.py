@@ -146,7 +146,8 @@ def stream_attack_logs(
         attempts = changes.where(IS_LOGIN).selectExpr(
             "* EXCEPT (src_ip)", "if(kind = 'login_success', 'success', 'failed') AS result"
         )
-        output.append(attempts.join(join_aggregated(owners, countries, "src_ip"), "session_id"), number)
+        located = join_aggregated(owners, countries, "src_ip")
+        output.append(attempts.join(located, "session_id"), number)
 
     changes = track_log(events, actions=IS_LOGIN).select(
         "session_id", "kind", "event_time", "username", "password", "src_ip"

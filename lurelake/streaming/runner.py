@@ -93,7 +93,7 @@ def add_to_totals(totals: Table, additions: DataFrame, number: int) -> None:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them as it starts."""
+    """Fill in the state settings that the session leaves open, for a starting stream to copy."""
     open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in open_settings:
         spark.conf.set(name, _STATE_SETTINGS[name])

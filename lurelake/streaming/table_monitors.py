@@ -183,9 +183,15 @@ def stream_active_threats(
         active = affected.groupBy("hour_start", "ip_id").agg(*totals).join(attackers, "ip_id")
         output.upsert(active.withColumnRenamed("src_ip", "ip_address"), number)
 
-    activity = sessions.selectExpr(
-        "session_id", "ip_id", "1 AS sessions_started", "0 AS commands_run", "start_time AS last_activity"
-    ).union(commands.where("session_id IS NOT NULL").selectExpr("session_id", "NULL", "0", "1", "event_time"))
+    starts = sessions.selectExpr(
+        "session_id", "ip_id", "start_time AS last_activity", "1 AS sessions_started"
+    )
+    typed = commands.where("session_id IS NOT NULL").selectExpr(
+        "session_id", "event_time AS last_activity", "1 AS commands_run"
+    )
+    activity = starts.unionByName(typed, allowMissingColumns=True).fillna(
+        0, ["sessions_started", "commands_run"]
+    )
     # Every row also touches its session's row without an hour, which brings the owner along.
     counts = (
         activity.withColumn("hour_start", bucket_start("last_activity"))

@@ -41,10 +41,12 @@ def routed_count(lines):
 
 
 def stored_contents(store):
-    owned = store.sessions.join(store.attackers, "ip_id", "left")
+    sessions = store.sessions.join(store.attackers, "ip_id", "left").select(
+        "session_id", "src_ip", "start_time", "end_time", "duration_seconds"
+    )
     return {
         "attackers": bag(store.attackers, "src_ip", "first_seen", "last_seen"),
-        "sessions": bag(owned, "session_id", "src_ip", "start_time", "end_time", "duration_seconds"),
+        "sessions": bag(sessions),
         "auth_attempts": bag(
             store.auth_attempts, "session_id", "event_time", "username", "password", "is_success"
         ),
@@ -52,6 +54,10 @@ def stored_contents(store):
     }
 
 
+def whole_store(store):
+    return {name: bag(rows) for name, rows in store.snapshot()._asdict().items()}
+
+
 def _events(lines):
     for line in lines:
         try:

@@ -15,11 +15,12 @@ def evaluate(spark, function, texts):
     return dict(rows.select("text", function(F.col("text"))).collect())
 
 
-def parsed(text):
+def expected_key(text):
     try:
-        return ipaddress.ip_address(text)
+        address = ipaddress.ip_address(text)
     except ValueError:
         return None
+    return f"{address.version}{address:b}"
 
 
 def test_keys_agree_with_the_standard_library(spark):
@@ -30,7 +31,7 @@ def test_keys_agree_with_the_standard_library(spark):
     texts |= {".".join(dice.choices(octets, k=dice.randint(3, 5))) for _ in range(1500)}
     texts |= {"", "::", "1.2.3.4\n", "::1\n", " 1.2.3.4", "1.2.3.4:22", "١.٢.٣.٤", "1:" * 5000}
     keys = evaluate(spark, address_key, texts)
-    assert keys == {text: parsed(text) and f"{parsed(text).version}{parsed(text):b}" for text in texts}
+    assert keys == {text: expected_key(text) for text in texts}
     assert sum(key is not None for key in keys.values()) > 500
 
 

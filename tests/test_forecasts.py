@@ -29,12 +29,10 @@ def hour(index):
 
 def hourly(spark, volumes_by_name, ending_at=None):
     """Sparse hourly counts. Each series begins at START, or else ends at hour ``ending_at``."""
-    rows = [
-        (name, hour(index if ending_at is None else ending_at + 1 - len(volumes) + index), int(volume))
-        for name, volumes in volumes_by_name.items()
-        for index, volume in enumerate(volumes)
-        if volume
-    ]
+    rows = []
+    for name, volumes in volumes_by_name.items():
+        first = 0 if ending_at is None else ending_at + 1 - len(volumes)
+        rows += [(name, hour(i), int(count)) for i, count in enumerate(volumes, first) if count]
     return small_table(spark, rows, "name string, hour_start timestamp_ntz, attack_volume bigint")
 
 
@@ -77,7 +75,8 @@ def test_risk_levels(spark):
     rows = small_table(spark, cases, "volume int, recent int")
 
     def levels(thresholds):
-        return [row[0] for row in rows.select(forecast_risk(rows.volume, rows.recent, thresholds)).collect()]
+        risks = rows.select(forecast_risk(rows.volume, rows.recent, thresholds))
+        return [level for (level,) in risks.collect()]
 
     assert levels(Thresholds()) == ["High", "High", "Medium", "Medium", "Low", "Low"]
     assert levels(Thresholds(medium=30, high=90)) == ["Medium"] * 4 + ["Low"] * 2
@@ -120,7 +119,9 @@ def test_each_series_gets_its_own_model_or_falls_back(spark):
     def train(histories, labels, settings):
         if len(labels) == 30 - settings.window:
             raise MemoryError("made to fail")
-        return neural.train_network(histories, labels * (np.nan if len(labels) == 25 else 1), settings)
+        if len(labels) == 31 - settings.window:
+            labels = labels * np.nan
+        return neural.train_network(histories, labels, settings)
 
     lengths = {"short": 17, None: 18, "fails": 30, "diverges": 31}
     volumes = {"flat": [7] * 20, **{name: daily_wave(size) for name, size in lengths.items()}}
@@ -149,11 +150,13 @@ def test_runs_are_appended_to_an_old_layout_table(store):
     old = Layout("predictions", LEGACY_PREDICTIONS.columns)
     write_table(store.root, old, [{"prediction_id": 70, "hour_target": NOW, "predicted_volume": 5}])
     forecast = forecast_attacks(store, NOW, ForecastSettings(horizon=0))
-    assert bag(forecast, "model_name", *baseline.PREDICTION) == {("weighted_baseline", 0, 0, 1, "Low"): 1}
+    rows = forecast.select("model_name", *baseline.PREDICTION).collect()
+    assert rows == [("weighted_baseline", 0, 0, 1, "Low")]
     run_id = save_forecast(store, forecast.withColumn("note", F.lit("n" * 300)), at(1))
     assert sorted(bag(store.predictions, "prediction_id")) == [(70,), (71,), (72,)]
     assert len(bag(store.predictions, "forecast_run_id")) == 3
-    assert bag(latest_forecast(store.predictions), "forecast_run_id", "note") == {(run_id, "n" * 255): 1}
+    (newest,) = latest_forecast(store.predictions).collect()
+    assert (newest.forecast_run_id, newest.note) == (run_id, "n" * 255)
 
 
 def assert_sound_network_forecast(rows, volumes, allowed_share):
@@ -170,7 +173,8 @@ def assert_sound_network_forecast(rows, volumes, allowed_share):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_accuracy_on_generated_tables(spark, data_dir, scale):
     folder = str(data_dir / scale)
-    volumes = run_sql(folder, statement("hourly_volume")).sort_by("hour_start").to_pandas().attack_volume
+    history = run_sql(folder, statement("hourly_volume")).sort_by("hour_start")
+    volumes = history["attack_volume"].to_pandas()
     predictable = volumes.autocorr() > 0.7
     forecast = forecasts.forecast_attacks(spark, folder).toPandas()
     assert_sound_network_forecast(forecast, volumes, 0.9 if predictable else 1.3)

@@ -1,6 +1,7 @@
 import gzip
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from lurelake import schemas
@@ -8,18 +9,15 @@ from lurelake.plans.cycle import ingest_enrich_score
 from lurelake.plans.ingest import backfill, ingest_log
 from lurelake.sources.tables import read_plain
 from lurelake.streaming.ingest import LogSource, live_ingest, stream_events
-from tests.line_by_line import expected_contents, routed_count, stored_contents
+from tests.line_by_line import expected_contents, routed_count, stored_contents, whole_store
 from tests.samples import NOW, RANGES, bag, deliver, event, frame, log_frame, messy_log
 
 LOG = messy_log()
 
 
-def whole_store(store):
-    return {name: bag(rows) for name, rows in store.snapshot()._asdict().items()}
-
-
 def test_pieces_equal_the_whole_and_a_replay_changes_nothing(spark, store):
-    routed = [ingest_log(store, log_frame(spark, piece)) for piece in (LOG[:250], ["junk"], LOG[250:])]
+    pieces = [LOG[:250], ["junk"], LOG[250:]]
+    routed = [ingest_log(store, log_frame(spark, piece)) for piece in pieces]
     assert sum(routed) == routed_count(LOG)
     assert stored_contents(store) == expected_contents(LOG)
     before = whole_store(store)
@@ -37,6 +35,20 @@ def test_a_batch_too_large_to_broadcast_merges_the_same(spark, store, settings,
     assert stored_contents(store) == expected_contents(LOG)
 
 
+def test_tasks_that_are_lost_halfway_leave_no_trace(spark, store, settings):
+    def lose_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("simulated loss of an executor")
+            yield batch
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    lines = log_frame(spark, LOG)
+    unreliable = lines.mapInArrow(lose_first_attempt, lines.schema)
+    assert ingest_log(store, unreliable) == routed_count(LOG)
+    assert stored_contents(store) == expected_contents(LOG)
+
+
 def test_backfill_orders_files_by_name_and_lines_across_splits(store, tmp_path, settings, crash):
     settings({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"})
     logs = tmp_path / "logs"

@@ -7,24 +7,23 @@ from lurelake.plans import maintenance
 from lurelake.plans.geolocation import geolocate_attackers
 from lurelake.session import small_table
 from lurelake.sources.database import Database
+from tests.line_by_line import whole_store
 from tests.samples import ADDRESSES, NOW, at, bag, frame, odd_tables, write_tables
 
 
-def whole_store(store):
-    return {name: bag(rows) for name, rows in store.snapshot()._asdict().items()}
-
-
 def test_tables_and_views_answer_sql(spark, odd_store):
     tables = maintenance.register_sql_views(odd_store)
     owned = tables.sessions.join(tables.attackers, "ip_id")
     assert spark.sql("SELECT sum(attack_count) FROM IP_GEOLOCATION").first()[0] == owned.count()
-    assert spark.table("attack_logs").count() == owned.join(tables.auth_attempts, "session_id").count()
+    attempts = owned.join(tables.auth_attempts, "session_id")
+    assert spark.table("attack_logs").count() == attempts.count()
 
 
 @pytest.mark.parametrize("stopped_at", ["commands", "attackers"])
 def test_a_purge_is_finished_by_running_it_again(spark, odd_store, crash, stopped_at):
     tables, addresses = odd_tables(), set(ADDRESSES[:14])
-    doomed = {row["ip_id"]: row["src_ip"] for row in tables["attackers"] if row["src_ip"] in addresses}
+    named = [row for row in tables["attackers"] if row["src_ip"] in addresses]
+    doomed = {row["ip_id"]: row["src_ip"] for row in named}
     theirs = {row["session_id"] for row in tables["sessions"] if row["ip_id"] in doomed}
     gone = {"ip_id": set(doomed), "src_ip": set(doomed.values()), "session_id": theirs}
     targets = small_table(spark, [(address,) for address in addresses] * 2, "src_ip string")
@@ -35,13 +34,15 @@ def test_a_purge_is_finished_by_running_it_again(spark, odd_store, crash, stoppe
         maintenance.purge_attackers(odd_store, targets)
     for layout in schemas.STORE_TABLES:
         kept = [row for row in tables[layout.name] if not any(row.get(k) in gone[k] for k in gone)]
-        assert bag(layout.conform(odd_store.table(layout).read())) == bag(frame(spark, layout, kept))
+        left = layout.conform(odd_store.table(layout).read())
+        assert bag(left) == bag(frame(spark, layout, kept))
 
 
 def test_compaction_and_a_second_migration_change_no_row(spark, odd_store, odd_dir):
     older = spark.read.parquet(f"{odd_dir}/legacy_predictions.parquet")
     maintenance.migrate_predictions(odd_store, older)
-    upsert = odd_store.table(schemas.SESSIONS).upsert(odd_store.sessions.where("duration_seconds = 5"))
+    sessions = odd_store.table(schemas.SESSIONS)
+    upsert = sessions.upsert(sessions.read().where("duration_seconds = 5"))
     before = whole_store(odd_store)
     assert [path.endswith(upsert.path) for path in maintenance.compact_store(odd_store)] == [True]
     maintenance.migrate_predictions(odd_store, older)
@@ -49,7 +50,8 @@ def test_compaction_and_a_second_migration_change_no_row(spark, odd_store, odd_d
 
 
 def test_a_database_gives_back_every_value(spark, odd_store, store):
-    long_text = {"cmd_id": 2**62, "event_time": at(days=1, hours=2, minutes=40), "input_text": "é\n" * 40_000}
+    in_clock_change = at(days=1, hours=2, minutes=40)
+    long_text = {"cmd_id": 2**62, "event_time": in_clock_change, "input_text": "é\n" * 40_000}
     odd_store.table(schemas.COMMANDS).append(frame(spark, schemas.COMMANDS, [long_text]))
     database = Database("jdbc:derby:memory:copies;create=true", connections=3)
     for _ in range(2):
@@ -58,11 +60,20 @@ def test_a_database_gives_back_every_value(spark, odd_store, store):
     assert whole_store(store) == whole_store(odd_store)
 
 
+def test_an_existing_database_may_name_columns_differently(spark):
+    columns = {"cmd_id": "int", "timestamp": "timestamp_ntz", "input": "string"}
+    theirs = schemas.Layout("commands", columns)
+    database = Database("jdbc:derby:memory:existing;create=true")
+    database.write(theirs, frame(spark, theirs, [{"cmd_id": 1, "timestamp": NOW, "input": "ls"}]))
+    assert database.read(spark, schemas.COMMANDS).collect() == [(1, None, NOW, "ls")]
+
+
 def test_the_database_comes_from_the_session(spark, settings):
     # The account is made up for the test.
-    settings({"spark.lurelake.jdbc.url": "jdbc:other:db", "spark.lurelake.jdbc.password": "made-up"})
+    options = {"url": "jdbc:other:db", "password": "made-up", "numPartitions": "2"}
+    settings({f"spark.lurelake.jdbc.{name}": value for name, value in options.items()})
     database = Database.from_session(spark)
-    assert database == Database("jdbc:other:db", {"password": "made-up"})
+    assert database == Database("jdbc:other:db", {"password": "made-up"}, connections=2)
     assert "made-up" not in repr(database)
 
 

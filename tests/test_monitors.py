@@ -1,4 +1,4 @@
-"""Each monitor, fed in several micro-batches with a crash and a restart, equals its SQL statement."""
+"""Each monitor, fed in micro-batches with a crash and a restart, equals its SQL statement."""
 
 import pyarrow.parquet as pq
 import pytest

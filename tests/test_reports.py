@@ -20,6 +20,12 @@ from tests.samples import NOW, at, bag, frame
 HOUR = Period.ending(NOW)
 
 
+def as_text_or_number(value):
+    if isinstance(value, (int, float, Decimal)):
+        return None, float(value)
+    return value.isoformat() if isinstance(value, datetime) else value, None
+
+
 def cells_of(spark, folder, names):
     """Each cell of the named queries' results, as (query, row, column, text, number)."""
     cells = Counter()
@@ -29,9 +35,7 @@ def cells_of(spark, folder, names):
             values = row.asDict()
             row_no = values.pop("row_no", position)
             for column, value in values.items():
-                text = value.isoformat() if isinstance(value, datetime) else value
-                pair = (text, None) if text is None or isinstance(text, str) else (None, float(text))
-                cells[(name, row_no, column, *pair)] += 1
+                cells[(name, row_no, column, *as_text_or_number(value))] += 1
     return cells
 
 
@@ -57,7 +61,9 @@ def test_a_new_export_replaces_the_last(spark, odd_store, tmp_path):
         lambda store: threats.attackers_page(store.attackers, limit=0),
         lambda store: threats.attackers_page(store.attackers, limit=1001),
         lambda store: threats.attackers_page(store.attackers, offset=-1),
-        lambda store: threats.active_threats(store.attackers, store.sessions, store.commands, NOW, 0),
+        lambda store: threats.active_threats(
+            store.attackers, store.sessions, store.commands, NOW, minutes=0
+        ),
         lambda store: forecast_runs.latest_forecast(store.predictions, limit=169),
         lambda store: publishing.ExportSettings(window_minutes=1441),
         lambda store: publishing.ExportSettings(page_offsets=(0, -1)),
@@ -101,11 +107,12 @@ def test_a_feed_reaches_past_a_flood_of_ownerless_rows(spark):
     attackers = frame(spark, ATTACKERS, [{"ip_id": 1, "src_ip": "100.64.0.1"}])
     sessions = frame(spark, SESSIONS, [{"session_id": "owned", "ip_id": 1}])
     commands = [
-        {"cmd_id": age, "session_id": "owned" if age >= 500 else "lost", "event_time": at(seconds=-age)}
-        for age in range(510)
+        {"cmd_id": age, "session_id": session, "event_time": at(seconds=-age)}
+        for age, session in enumerate(["lost"] * 500 + ["owned"] * 10)
     ]
     feed = activity.latest_commands(frame(spark, COMMANDS, commands), sessions, attackers, HOUR, 2)
-    assert sorted(bag(feed, "row_no", "event_time")) == [(1, at(seconds=-500)), (2, at(seconds=-501))]
+    times = dict(feed.select("row_no", "event_time").collect())
+    assert times == {1: at(seconds=-500), 2: at(seconds=-501)}
 
 
 def test_active_threats_need_no_broadcast(spark, odd_dir, monkeypatch):
@@ -116,7 +123,8 @@ def test_active_threats_need_no_broadcast(spark, odd_dir, monkeypatch):
 
 def test_an_aware_clock_time_is_read_in_utc(spark, odd_dir):
     elsewhere = at(hours=5).replace(tzinfo=timezone(timedelta(hours=5)))
-    assert bag(reports.top_usernames(spark, odd_dir, elsewhere)) == bag(reports.top_usernames(spark, odd_dir))
+    in_utc = bag(reports.top_usernames(spark, odd_dir, NOW))
+    assert bag(reports.top_usernames(spark, odd_dir, elsewhere)) == in_utc
 
 
 def test_usernames_fold_case_and_accents_but_not_spaces(spark):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lurelake.operators import neural, series
 from lurelake.operators.joins import join_aggregated, with_owner
 from lurelake.queries import ingest, reports
+from lurelake.schemas import ATTACKERS
 from lurelake.session import shared_folder
 from tests.samples import NOW
 
@@ -25,7 +26,7 @@ def plan_of(capsys, settings):
 
 def test_a_line_is_parsed_once(spark, odd_dir, plan_of):
     for query in (ingest.valid_events, ingest.build_sessions, ingest.build_commands):
-        assert plan_of(query(spark, odd_dir)).count("from_json") == 1
+        assert plan_of(query(spark, odd_dir)).count("from_json(StructField") == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan_of):
@@ -35,7 +36,7 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan_of):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_a_hot_key_is_split_across_tasks(spark, plan_of, settings):
+def test_a_hot_key_is_split_across_tasks(spark, store, plan_of, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,6 +53,9 @@ def test_a_hot_key_is_split_across_tasks(spark, plan_of, settings):
     assert plan_of(with_owner(attempts, sessions, attackers, "src_ip")).count("skew=true") == 2
     aggregated = attackers.groupBy("ip_id").agg(F.min("src_ip"))
     assert "skew=true" in plan_of(join_aggregated(sessions, aggregated, "ip_id"))
+    for write in (store.table(ATTACKERS).replace, *[store.table(ATTACKERS).upsert] * 2):
+        write(attackers)
+    assert "skew=true" in plan_of(sessions.join(store.attackers, "ip_id"))
 
 
 def test_series_train_in_separate_tasks(spark, settings):

@@ -110,8 +110,9 @@ def test_a_constant_feature_scales_to_exactly_zero(spark):
 
 def test_a_huge_session_does_not_overflow(spark):
     activity = spark.sql(
-        """SELECT 1 AS ip_id, TIMESTAMP_NTZ '2025-03-01 06:59:59' AS start_time, 9 AS duration_seconds,
-                  40000000000 AS attempts, 10000000000 AS successes, 30000000000 AS commands"""
+        """SELECT 1 AS ip_id, TIMESTAMP_NTZ '2025-03-01 06:59:59' AS start_time,
+                  9 AS duration_seconds, 40000000000 AS attempts, 10000000000 AS successes,
+                  30000000000 AS commands"""
     )
     assert features.features_by(activity, "ip_id").first() == (1, 1, 0.25, *[2**63 - 1] * 2, 1, 1)
 
@@ -138,7 +139,8 @@ def test_no_cluster_stays_empty_when_the_draw_misses_rare_points(spark):
 
 @pytest.mark.parametrize(("size", "counts"), [(1, [1]), (3, [3]), (14, [4]), (15, [3, 4, 5])])
 def test_identical_points_share_one_cluster(spark, size, counts):
-    candidates = clusters.fit_candidates(point_frame(spark, np.full((size, 6), 0.1)), UNSCALED, size)
+    identical = point_frame(spark, np.full((size, 6), 0.1))
+    candidates = clusters.fit_candidates(identical, UNSCALED, size)
     rows = clusters.describe_candidates(spark, candidates)
     assert sorted(bag(rows, "k", "attackers", "silhouette", "chosen")) == [
         (count, size, None, count == counts[0]) for count in counts
@@ -153,10 +155,10 @@ def test_silhouettes(spark, size, tolerance):
     rows = point_frame(spark, points, cluster_group=labels, labelling=np.zeros(size, int))
     exact = brute_silhouettes(points, labels)
     found = {row.cluster_group: row[2:] for row in cluster_silhouettes(rows).collect()}
-    assert found == {
-        label: ((labels == label).sum(), pytest.approx(exact[labels == label].mean(), abs=tolerance))
-        for label in set(labels)
-    }
+    assert set(found) == set(labels)
+    for label, size_and_mean in found.items():
+        own = exact[labels == label]
+        assert size_and_mean == pytest.approx((len(own), own.mean()), abs=tolerance)
 
 
 def test_kmeans_clusters(spark, folder, scaled):
@@ -183,17 +185,20 @@ def test_select_cluster_count(spark, folder, scaled):
         assert list(fit.attackers) == list(np.bincount(labels))
         assert fit.cost.max() == pytest.approx(np.square(gaps.min(axis=1)).sum())
         assert fit.cost.max() <= 1.1 * best_cost(points, count)
-        assert fit.silhouette.max() == pytest.approx(brute_silhouettes(points, labels).mean(), abs=0.01)
+        exact = brute_silhouettes(points, labels).mean()
+        assert fit.silhouette.max() == pytest.approx(exact, abs=0.01)
 
 
 def test_cluster_silhouette(spark, folder, scaled):
-    stored = dict(Store(spark, folder).attackers.selectExpr("ip_id", "nvl(cluster_group, -1)").collect())
+    attackers = Store(spark, folder).attackers
+    stored = dict(attackers.selectExpr("ip_id", "nvl(cluster_group, -1)").collect())
     labels = np.array([stored[ip_id] for ip_id in scaled[0]])
     points, labels = scaled[1][labels >= 0], labels[labels >= 0]
     exact = brute_silhouettes(points, labels)
+    members = {label: exact[labels == label] for label in sorted(set(labels))}
     expected = [
-        pytest.approx((label, (labels == label).sum(), exact[labels == label].mean(), exact.mean()), abs=0.01)
-        for label in sorted(set(labels))
+        pytest.approx((label, len(own), own.mean(), exact.mean()), abs=0.01)
+        for label, own in members.items()
     ]
     assert sorted(bag(scoring.cluster_silhouette(spark, folder))) == expected
 

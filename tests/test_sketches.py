@@ -25,10 +25,11 @@ EXACT_ATTACKER_COUNTS = """
 
 def test_attacker_counts(spark, data_dir, odd_dir):
     for folder in (str(data_dir / "sf0.1"), odd_dir):
-        exact = sorted(tuple(row.values()) for row in run_sql(folder, EXACT_ATTACKER_COUNTS).to_pylist())
+        rows = run_sql(folder, EXACT_ATTACKER_COUNTS).to_pylist()
+        exact = sorted(tuple(row.values()) for row in rows)
         found = sorted(bag(reports.approx_attacker_counts(spark, folder)))
         assert [row[:3] for row in found] == [row[:3] for row in exact]
-        estimates, counts = (np.array([row[3:] for row in rows]) for rows in (found, exact))
+        estimates, counts = (np.array([row[3:] for row in side]) for side in (found, exact))
         assert (np.abs(estimates - counts) <= np.maximum(2, 0.05 * counts)).all()
 
 
@@ -61,8 +62,8 @@ def test_top_credentials_among_far_more_pairs_than_a_sketch_holds(spark, data_di
     )
     generated = spark.read.parquet(str(data_dir / "sf0.1" / "auth_attempts.parquet"))
     for attempts in (made_up.selectExpr("pair[0] AS username", "pair[1] AS password"), generated):
-        exact = {row[:2]: row[2] for row in attempts.groupBy("username", "password").count().collect()}
-        total = sum(exact.values())
+        exact = bag(attempts, "username", "password")
+        total = exact.total()
         found = {row[:2]: row[2:] for row in sketches.approx_top_credentials(attempts).collect()}
         assert {pair for pair, count in exact.items() if count >= 0.001 * total} <= set(found)
         for pair, (estimate, total_attempts) in found.items():
