@@ -23,7 +23,8 @@ from lurelake.sources.database import SETTINGS_PREFIX, Database
 from lurelake.sources.exports import publish_json, published_path
 from lurelake.sources.logs import ACTIVE_FILE, in_arrival_order, read_log
 from lurelake.sources.store import Store
-from lurelake.streaming import log_monitors
+from lurelake.sources.tables import follow_plain
+from lurelake.streaming import log_monitors, table_monitors
 from lurelake.streaming.ingest import LogSource, live_ingest, stream_events
 from lurelake.streaming.runner import Monitor
 
@@ -52,6 +53,7 @@ SAVE = option("--out", "write the whole result to this new Parquet folder instea
 MODEL = option("--model", "folder of the cluster model (default: the store)")
 RANGES = option("--ip-ranges", "Parquet table of network and country")
 RESPONSES = option("--responses", "Parquet table of location answers", required=True)
+ONCE = option("--once", "stop when all that has arrived is read", action="store_true")
 PATTERN = option("pattern", "glob of the log files")
 LOG_FORMAT = (
     option("--event-prefix", "what precedes each event type", default=EVENT_PREFIX),
@@ -62,10 +64,17 @@ LOG_SOURCE = (
     option("--files", "glob of the file names to read", default="*"),
     option("--from-start", "also read the files that are already there", action="store_true"),
     option("--files-per-batch", "most files in one micro-batch", type=int),
-    option("--once", "stop at the end of the log", action="store_true"),
+    ONCE,
     *LOG_FORMAT,
 )
 
+TABLE_MONITOR_INPUTS = {
+    "top_usernames": [schemas.AUTH_ATTEMPTS],
+    "successful_logins": [schemas.AUTH_ATTEMPTS],
+    "country_totals": [schemas.SESSIONS],
+    "active_threats": [schemas.SESSIONS, schemas.COMMANDS],
+}
+
 
 @command("backfill", PATTERN, *LOG_FORMAT)
 def _backfill(store: Store, args: Namespace) -> None:
@@ -101,10 +110,25 @@ def _monitor(store: Store, args: Namespace) -> None:
         return getattr(log_monitors, f"stream_{args.name}")(events, *lookups, folder, follow)
 
     if args.name == "events":
-        monitor = stream_events(store.spark, source, folder, follow=not args.once)
+        _await(stream_events(store.spark, source, folder, follow=not args.once))
     else:
-        monitor = source.start(store.spark, folder, job, follow=not args.once)
-    print(f"{monitor.result().count()} rows in {monitor.output.folder}")
+        _await(source.start(store.spark, folder, job, follow=not args.once))
+
+
+@command(
+    "monitor-tables",
+    option("name", "the table to keep current", choices=list(TABLE_MONITOR_INPUTS)),
+    option("feeds", "folder whose <table>.parquet subfolders receive new rows"),
+    ONCE,
+)
+def _monitor_tables(store: Store, args: Namespace) -> None:
+    """Keep a table under the store's monitors folder current from arriving Parquet files."""
+    feeds = TABLE_MONITOR_INPUTS[args.name]
+    inputs = [follow_plain(store.spark, args.feeds, layout) for layout in feeds]
+    if schemas.SESSIONS in feeds:
+        inputs.append(store.attackers)
+    start = getattr(table_monitors, f"stream_{args.name}")
+    _await(start(*inputs, f"{store.root}/monitors/{args.name}", follow=not args.once))
 
 
 @command(
@@ -292,6 +316,10 @@ def _log_source(args: Namespace) -> LogSource:
     )
 
 
+def _await(monitor: Monitor) -> None:
+    print(f"{monitor.result().count()} rows in {monitor.output.folder}")
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.out:
         rows.write.parquet(args.out)

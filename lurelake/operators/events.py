@@ -72,25 +72,14 @@ def classify_lines(lines: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
     is missing or the time does not parse, one of :data:`ROUTES`, or else ``unrouted``.
     ``duration_seconds`` is a close's logged duration in whole seconds, 0 if it logged none.
     """
-    kind = F.when(F.expr("NOT is_object"), "malformed").when(
-        F.expr(
-            "(eventid <> '' AND session_id <> '' AND src_ip <> '' AND event_time IS NOT NULL)"
-            " IS NOT TRUE"
-        ),
-        "invalid",
-    )
-    event_type = F.col("eventid")
-    for name, routed_kind in ROUTES.items():
-        kind = kind.when(event_type == prefix + name, routed_kind)
     # Only the rare close without a usable duration is parsed again, to tell absent from null.
     duration = F.expr(
         f"""CASE WHEN NOT {IS_CLOSE} THEN NULL
                  WHEN duration IS NOT NULL THEN try_cast(round(duration) AS int)
                  WHEN NOT array_contains(json_object_keys(line), 'duration') THEN 0 END"""
     )
-    timed = with_column_once(_decode(lines), "event_time", parse_event_time(F.col("raw_timestamp")))
     return (
-        with_column_once(timed, "kind", kind.otherwise("unrouted"))
+        _with_kind(lines, prefix)
         .withColumn("duration_seconds", duration)
         .drop("line", "is_object", "eventid", "raw_timestamp", "duration")
     )
@@ -132,6 +121,29 @@ def ingest_counts(lines: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
     )
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that ingest skips, whole, each with the first ``reason`` that applies."""
+    missing = " ".join(
+        f"WHEN ({_FIELDS[key]} <> '') IS NOT TRUE THEN 'no {key}'"
+        for key in ("eventid", "session", "src_ip", "timestamp")
+    )
+    reason = f"CASE WHEN NOT is_object THEN 'not one object' {missing} ELSE 'bad timestamp' END"
+    rejected = _with_kind(lines, EVENT_PREFIX).where(f"NOT ({IS_VALID})")
+    return rejected.selectExpr(*lines.columns, f"{reason} AS reason")
+
+
+def _with_kind(lines: DataFrame, prefix: str) -> DataFrame:
+    """Add the fields, ``event_time`` and ``kind``."""
+    is_complete = "eventid <> '' AND session_id <> '' AND src_ip <> '' AND event_time IS NOT NULL"
+    kind = F.when(F.expr("NOT is_object"), "malformed")
+    kind = kind.when(F.expr(f"({is_complete}) IS NOT TRUE"), "invalid")
+    event_type = F.col("eventid")
+    for name, routed_kind in ROUTES.items():
+        kind = kind.when(event_type == prefix + name, routed_kind)
+    timed = with_column_once(_decode(lines), "event_time", parse_event_time(F.col("raw_timestamp")))
+    return with_column_once(timed, "kind", kind.otherwise("unrouted"))
+
+
 def _decode(lines: DataFrame) -> DataFrame:
     """Add ``is_object`` and the fields."""
     schema = ", ".join(f"`{key}` string" for key in [*_FIELDS, _MARK])

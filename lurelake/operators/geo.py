@@ -80,6 +80,25 @@ def lookup_country(addresses: DataFrame, ip_ranges: DataFrame | None) -> DataFra
     )
 
 
+def country_conflicts(
+    attackers: DataFrame, locations: DataFrame, ip_ranges: DataFrame
+) -> DataFrame:
+    """The attackers whose own row, stored location and address range name different countries.
+
+    A known country is never looked up again, so this is how a stale one comes to light.
+    """
+    sources = ["attacker_country", "location_country", "range_country"]
+    named = f"array_except(array({', '.join(sources)}), array(NULL, '', '{UNKNOWN}'))"
+    stored = attackers.selectExpr("ip_id", "src_ip", "country AS attacker_country")
+    return (
+        lookup_country(stored, ip_ranges)
+        .withColumnRenamed("country", "range_country")
+        .join(locations.selectExpr("src_ip", "country AS location_country"), "src_ip", "left")
+        .where(f"size({named}) > 1")
+        .select("ip_id", "src_ip", *sources)
+    )
+
+
 def clean_geo_responses(responses: DataFrame) -> DataFrame:
     """The latest successful answer for each address, with its gaps filled by defaults."""
 

@@ -1,4 +1,4 @@
-"""The store's two views, and checks of its keys and links."""
+"""Flat views across the store's tables, and checks of its keys and links."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
 from lurelake.operators import entities
+from lurelake.operators.features import session_activity
 from lurelake.operators.joins import with_owner
 from lurelake.sources.store import Snapshot
 
@@ -30,6 +31,40 @@ def ip_geolocation(attackers: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_details(tables: Snapshot) -> DataFrame:
+    """Every session with its owner, if it has one, and its numbers of attempts and commands."""
+    activity = session_activity(tables.sessions, tables.auth_attempts, tables.commands)
+    return activity.join(tables.attackers, "ip_id", "left").select(
+        "session_id",
+        "src_ip",
+        "country",
+        "start_time",
+        "end_time",
+        "duration_seconds",
+        "attempts",
+        "commands",
+    )
+
+
+def attacker_totals(tables: Snapshot) -> DataFrame:
+    """Every attacker with the totals of the sessions that it owns."""
+    totals = {
+        "sessions": "count(*)",
+        "closed_sessions": "count(end_time)",
+        "total_duration": "sum(duration_seconds)",
+        "attempts": "sum(attempts)",
+        "commands": "sum(commands)",
+    }
+    by_owner = (
+        session_activity(tables.sessions, tables.auth_attempts, tables.commands)
+        .groupBy("ip_id")
+        .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
+    )
+    return tables.attackers.join(by_owner, "ip_id", "left").selectExpr(
+        "src_ip", "country", "last_seen", *(f"coalesce({name}, 0) AS {name}" for name in totals)
+    )
+
+
 def session_counts(sessions: DataFrame) -> DataFrame:
     """Sessions per ``ip_id``. Counting before a join leaves a hot attacker with a single row."""
     return sessions.groupBy("ip_id").agg(F.expr("count(*) AS sessions"))

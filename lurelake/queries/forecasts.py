@@ -79,6 +79,11 @@ def baseline_backtest(spark: SparkSession, folder: str, now: datetime = STORE_NO
     return baseline.baseline_backtest(materialize(hourly_volume(spark, folder, now)))
 
 
+def surges_by_country(spark: SparkSession, folder: str, now: datetime = STORE_NOW) -> DataFrame:
+    """The hours in which a country sent more attempts than its forecast's band allowed."""
+    return baseline.surges(materialize(hourly_volume_by_country(spark, folder, now)), _COUNTRY)
+
+
 def save_forecast_run(
     spark: SparkSession, folder: str, now: datetime = STORE_NOW, run_id: str = BASELINE_RUN_ID
 ) -> DataFrame:

@@ -38,6 +38,12 @@ def lookup_country(spark: SparkSession, folder: str) -> DataFrame:
     return geo.lookup_country(unplaced, read_plain(spark, folder, IP_RANGES))
 
 
+def country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The attackers on whose country their row, their location and the address ranges disagree."""
+    store, ip_ranges = Store(spark, folder), read_plain(spark, folder, IP_RANGES)
+    return geo.country_conflicts(store.attackers, store.attacker_geolocation, ip_ranges)
+
+
 def clean_geo_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One clean record per address from the location service's answers."""
     return geo.clean_geo_responses(read_plain(spark, folder, GEO_RESPONSES))

@@ -31,6 +31,11 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return events.ingest_counts(read_log_table(spark, folder))
 
 
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed and invalid lines, with the reason for skipping each."""
+    return events.rejected_lines(read_log_table(spark, folder))
+
+
 def build_attackers(spark: SparkSession, folder: str) -> DataFrame:
     """The attackers of the log alone, neither located nor scored."""
     attackers = entities.build_attackers(_events(spark, folder))

@@ -17,6 +17,8 @@ from lurelake.schemas import Layout
 from lurelake.sources import files, versions
 from lurelake.sources.versions import APPEND, REPLACE, UPSERT, Write
 
+MOST_APPENDS = 500
+
 
 class WriteConflict(RuntimeError):
     """Another job changed the table between this job's read and its write. Run the job again."""
@@ -129,9 +131,10 @@ class Table:
         """Fold all appends and upserts into one folder, which makes reads a plain scan again.
 
         The folder takes the number of the newest version in it, so other jobs can go on writing.
+        Appends alone cost a reader little, and a few of them are not worth rewriting a table for.
         """
         writes = self._live_writes()
-        if writes and writes[-1].kind != REPLACE:
+        if len(writes) > MOST_APPENDS or any(write.kind == UPSERT for write in writes):
             self.replace(self.read(before=versions.next_version(writes)), writes[-1].version)
 
     def discard_own_writes(self, before: int) -> None:

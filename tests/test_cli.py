@@ -3,6 +3,8 @@ import logging
 import pytest
 
 from lurelake import cli, schemas
+from lurelake.queries.statements import statement
+from tests.comparison import run_sql
 from tests.line_by_line import expected_contents, routed_count, stored_contents
 from tests.samples import deliver, messy_log
 
@@ -42,6 +44,12 @@ def test_a_day_in_the_life_of_a_store(run, store, odd_dir, tmp_path):
     assert "|3 " in run("sql", "SELECT count(*) FROM predictions")
 
 
+def test_a_table_monitor(run, odd_dir, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    rows = run_sql(odd_dir, statement("stream_top_usernames")).num_rows
+    assert run("monitor-tables", "top_usernames", odd_dir, "--once").startswith(f"{rows} rows")
+
+
 def test_a_stateful_monitor_can_start_at_the_end_of_the_log(run, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
     logs = tmp_path / "logs"

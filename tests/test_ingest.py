@@ -106,6 +106,17 @@ def test_following_from_the_end_skips_only_what_was_there_at_first(spark, tmp_pa
     }
 
 
+def test_a_sensors_own_folder_is_read_as_its_files_rotate(spark, tmp_path):
+    logs = tmp_path / "logs"
+    source = LogSource(str(logs), "honeypot.json.*", from_start=True)
+    for number in (1, 2):
+        deliver(logs, "honeypot.json", [event("session.connect", f"s{number}")])
+        (logs / "honeypot.json").rename(logs / f"honeypot.json.{number}")
+        deliver(logs, "honeypot.json", [event("session.connect", f"s{number + 1}")])
+        events = stream_events(spark, source, str(tmp_path / "job"), follow=False).result()
+    assert bag(events, "session_id") == {("s1",): 1, ("s2",): 1}
+
+
 def test_a_running_stream_waits_for_its_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("lurelake.streaming.runner.REFRESH_INTERVAL", "100 milliseconds")
     logs = tmp_path / "not yet"
