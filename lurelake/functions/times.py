@@ -26,7 +26,7 @@ def utc_now() -> datetime:
 
 
 def time_literal(moment: datetime) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{in_utc(moment).isoformat()}'")
+    return F.expr(_time_sql(moment))
 
 
 def hour_literal(moment: datetime) -> Column:
@@ -62,6 +62,25 @@ def day_column(time_column: str) -> str:
     return f"{time_column}_day"
 
 
+def minute_column(time_column: str) -> str:
+    """Name of the column that numbers the minute of ``time_column``."""
+    return f"{time_column}_minute"
+
+
+def coarse_times(time_column: str, time: str | None = None) -> dict[str, str]:
+    """The columns that are stored beside ``time_column``, with SQL for their value at ``time``.
+
+    Spark cannot skip Parquet row groups by a TIMESTAMP_NTZ filter. It can skip partitions by the
+    day, and within a day it can skip row groups by the minute's number.
+    """
+    time = time or time_column
+    since_epoch = f"({time} - TIMESTAMP_NTZ '1970-01-01')"
+    return {
+        minute_column(time_column): f"{since_epoch} div INTERVAL '1' MINUTE",
+        day_column(time_column): f"CAST({time} AS date)",
+    }
+
+
 def distinct_days(rows: DataFrame, time_column: str) -> list[date]:
     """The days that ``rows`` touch. Their number is bounded by the calendar."""
     days = rows.selectExpr(f"collect_set(CAST({time_column} AS date))").first()[0]
@@ -101,9 +120,14 @@ class Period:
         return started if self.end is None else started & (time <= time_literal(self.end))
 
     def restrict(self, rows: DataFrame, time_column: str) -> DataFrame:
-        """The rows in the period. Day partitions outside it, if any, are not read."""
-        day = day_column(time_column)
-        if day in rows.columns:
-            last = date.max if self.end is None else in_utc(self.end).date()
-            rows = rows.where(f"{day} BETWEEN DATE '{in_utc(self.start).date()}' AND DATE '{last}'")
-        return rows.where(self.contains(time_column))
+        """The rows in the period. Of a stored table, only the parts that overlap it are read."""
+        rows = rows.where(self.contains(time_column))
+        first = coarse_times(time_column, _time_sql(self.start))
+        last = coarse_times(time_column, _time_sql(self.end or datetime.max))
+        for name in sorted(first.keys() & rows.columns):
+            rows = rows.where(f"{name} >= {first[name]} AND {name} <= {last[name]}")
+        return rows
+
+
+def _time_sql(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{in_utc(moment).isoformat()}'"

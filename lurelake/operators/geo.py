@@ -55,10 +55,16 @@ def lookup_country(addresses: DataFrame, ip_ranges: DataFrame | None) -> DataFra
     ranges = with_column_once(
         ip_ranges.select("network", "country"), "_prefix", network_key(F.col("network"))
     ).where("_prefix IS NOT NULL")
-    # At most 33 IPv4 and 129 IPv6 entries, whatever the size of the range table.
-    cuts = ranges.selectExpr(
-        "collect_set(struct(left(_prefix, 1) AS family, length(_prefix) AS size))"
-    ).scalar()
+    # At most 129 entries per family, whatever the size of the range table.
+    cuts = (
+        ip_ranges.selectExpr(
+            "if(contains(network, ':'), '6', '4') AS family",
+            "try_cast(substring_index(network, '/', -1) AS int) AS bits",
+        )
+        .where("bits BETWEEN 0 AND 128")
+        .selectExpr("collect_set(struct(family, bits + 1 AS size))")
+        .scalar()
+    )
     # The empty prefix matches no range and keeps an address that no other prefix places.
     prefixes = """array_append(
         transform(filter(_cuts, cut -> startswith(_key, cut.family)), cut -> left(_key, cut.size)),

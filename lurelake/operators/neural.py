@@ -177,7 +177,7 @@ def _with_fits(statistics: DataFrame, fits: DataFrame, keys: Sequence[str]) -> D
         fits = fits.select(F.struct(*keys).alias("_series"), F.expr(f"{fit} AS _fit"))
         both = statistics.withColumn("_series", F.struct(*keys)).join(fits, "_series", "left")
     else:
-        both = statistics.withColumn("_fit", fits.selectExpr(fit).scalar())
+        both = statistics.withColumn("_fit", fits.selectExpr(f"first({fit})").scalar())
     return both.select(*statistics.columns, "_fit.*")
 
 

@@ -173,7 +173,7 @@ def _cells(panel: str, table: DataFrame) -> DataFrame:
         if isinstance(field.dataType, NumericType):
             text, number = "NULL", field.name
         elif isinstance(field.dataType, TimestampNTZType):
-            text = f"replace(string({field.name}), ' ', 'T')"
+            text = f"replace(substring_index(string({field.name}), '.', 1), ' ', 'T')"
         return f"""struct('{field.name}' AS field, string({text}) AS text_value,
                           double({number}) AS number_value)"""
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurelake.functions.times import day_column
+from lurelake.functions.times import coarse_times
 
 UNKNOWN = "Unknown"
 NOT_CLUSTERED = -1
@@ -26,8 +26,8 @@ FEATURES = (
 class Layout:
     """A table's name, typed columns and key.
 
-    A table with a ``time_column`` is partitioned by that column's day. A row's time must not
-    change once it is written.
+    A table with a ``time_column`` is partitioned by that column's day and sorted by it. A row's
+    time must not change once it is written.
     """
 
     name: str
@@ -40,8 +40,9 @@ class Layout:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     @property
-    def partition_columns(self) -> list[str]:
-        return [day_column(self.time_column)] if self.time_column else []
+    def derived_columns(self) -> dict[str, str]:
+        """The further columns of the stored table, and the SQL that computes them."""
+        return coarse_times(self.time_column) if self.time_column else {}
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly the declared columns; those that it lacks become null."""

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lurelake.functions.times import distinct_days, on_days
+from lurelake.functions.times import day_column, distinct_days, minute_column, on_days
 from lurelake.operators.joins import join_aggregated
 from lurelake.schemas import Layout
 from lurelake.sources import files, versions
@@ -79,7 +79,7 @@ class Table:
         self._own_writes: list[Write] = []
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, with the day column if the table is partitioned.
+        """The rows as they are now, with the layout's derived columns.
 
         Later writes do not change the returned DataFrame.
         """
@@ -123,7 +123,7 @@ class Table:
         """Add rows, each taking the place of the stored row with its key. Only they are written."""
         return self._write(rows, UPSERT, version)
 
-    def read_write(self, write: Write) -> DataFrame:
+    def rows_of(self, write: Write) -> DataFrame:
         """The rows of one write."""
         return self._load([write]).select(*self.layout.columns)
 
@@ -156,17 +156,19 @@ class Table:
         if self._next_version is None:
             self._live_writes()
         write = self._save(rows, kind, self._next_version)
-        if len(versions.finished_writes(self.spark, self.folder, write.version)) > 1:
+        if versions.is_overtaken(self.spark, self.folder, write):
             self._discard(write)
             raise WriteConflict(f"{self.folder} changed while this job was writing to it.")
         self._next_version += 1
         return write
 
     def _save(self, rows: DataFrame, kind: str, version: int) -> Write:
-        rows = self._with_day(self.layout.conform(rows))
-        if days := self.layout.partition_columns:
+        rows = self._with_derived(self.layout.conform(rows))
+        if time := self.layout.time_column:
+            day = day_column(time)
             # Rebalancing merges small days into few files and splits a busy day over many tasks.
-            writer = rows.hint("rebalance", *days).write.partitionBy(*days)
+            rows = rows.hint("rebalance", day).sortWithinPartitions(day, time)
+            writer = rows.write.partitionBy(day)
         else:
             writer = rows.write
         write = versions.save_version(writer.format("parquet"), self.folder, kind, version)
@@ -192,9 +194,9 @@ class Table:
         key = list(self.layout.key)
         newest = changes = self._load(upserts)
         if len(upserts) > 1:
-            # Naming the day lets a filter on it reach the scan. Wrapping the key makes a later
-            # join shuffle for itself, without which it could not split a hot key.
-            history = Window.partitionBy(F.struct(*key), *self.layout.partition_columns)
+            # Naming the derived columns lets their filters reach the scan. Wrapping the key makes
+            # a later join shuffle for itself, without which it could not split a hot key.
+            history = Window.partitionBy(F.struct(*key), *self.layout.derived_columns)
             age = F.row_number().over(history.orderBy(F.desc("version")))
             newest = changes.withColumn("_age", age).where("_age = 1")
         newest = newest.drop("version", "write", "_age")
@@ -206,19 +208,19 @@ class Table:
         if self._origin is not None:
             return self._origin()
         if files.exists(self.spark, plain_path(self.root, self.layout)):
-            return self._with_day(read_plain(self.spark, self.root, self.layout))
+            return self._with_derived(read_plain(self.spark, self.root, self.layout))
         return None
 
     def _load(self, writes: list[Write]) -> DataFrame:
-        days = [f"{day} date" for day in self.layout.partition_columns]
-        schema = ", ".join([self.layout.ddl, "version bigint", "write string", *days])
+        schema = f"{self.layout.ddl}, version bigint, write string"
+        if time := self.layout.time_column:
+            schema += f", {minute_column(time)} bigint, {day_column(time)} date"
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*(write.path for write in writes))
 
     def _empty(self) -> DataFrame:
-        return self._with_day(self.layout.empty(self.spark))
+        return self._with_derived(self.layout.empty(self.spark))
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        for day in self.layout.partition_columns:
-            rows = rows.selectExpr("*", f"CAST({self.layout.time_column} AS date) AS {day}")
-        return rows
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        derived = [f"{value} AS {name}" for name, value in self.layout.derived_columns.items()]
+        return rows.selectExpr("*", *derived) if derived else rows

@@ -39,9 +39,14 @@ def save_version(writer: DataFrameWriter, folder: str, kind: str, version: int)
     return Write(version, kind, path)
 
 
-def finished_writes(spark: SparkSession, folder: str, version: int | str = "*") -> list[Write]:
-    markers = files.matching(spark, f"{folder}/version={version}/write=*/_SUCCESS")
-    return sorted(map(Write.at, markers))
+def finished_writes(spark: SparkSession, folder: str) -> list[Write]:
+    return sorted(map(Write.at, files.matching(spark, f"{folder}/version=*/write=*/_SUCCESS")))
+
+
+def is_overtaken(spark: SparkSession, folder: str, write: Write) -> bool:
+    """Whether another write has the version of the finished ``write``, or has replaced it."""
+    since = [other for other in finished_writes(spark, folder) if other.version >= write.version]
+    return sum(other.version == write.version or other.kind == REPLACE for other in since) > 1
 
 
 def live_writes(spark: SparkSession, folder: str, before: int | None = None) -> list[Write]:
@@ -63,10 +68,12 @@ def next_version(writes: list[Write]) -> int:
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Subfolders that no new reader opens: replaced writes, and failed ones that were made anew.
+    """The subfolders from before the last replacement, which no new reader opens.
 
     A retention job may delete them once the readers that started earlier have finished.
     """
     live = live_writes(spark, folder)
+    if not live or live[0].kind != REPLACE:
+        return []
     found = map(Write.at, files.matching(spark, f"{folder}/version=*/write=*"))
-    return [old.path for old in found if old.version < next_version(live) and old not in live]
+    return [old.path for old in found if old.version <= live[0].version and old != live[0]]

@@ -175,7 +175,7 @@ def stream_attacker_features(events: DataFrame, folder: str, follow: bool = True
             .join(before.select("session_id", F.struct(*counts).alias("old")), "session_id", "left")
             .withColumns({name: F.expr(f"{name} + coalesce(old.{name}, 0)") for name in counts})
         )
-        after = activity.read_write(activity.upsert(after, number))
+        after = activity.rows_of(activity.upsert(after, number))
         shares = features.session_shares(after, "src_ip").unionByName(
             features.session_shares(before, "src_ip", sign=-1)
         )

@@ -179,7 +179,7 @@ def stream_active_threats(
                 lambda: waiting.replace(hours.join(arrived, "session_id", "left_anti"), number),
             ],
         )
-        affected = owned.read_matching(owned.read_write(write), ["hour_start", "ip_id"])
+        affected = owned.read_matching(owned.rows_of(write), ["hour_start", "ip_id"])
         active = affected.groupBy("hour_start", "ip_id").agg(*totals).join(attackers, "ip_id")
         output.upsert(active.withColumnRenamed("src_ip", "ip_address"), number)
 

@@ -10,7 +10,7 @@ from lurelake.plans.ingest import backfill, ingest_log
 from lurelake.sources.tables import read_plain
 from lurelake.streaming.ingest import LogSource, live_ingest, stream_events
 from tests.line_by_line import expected_contents, routed_count, stored_contents, whole_store
-from tests.samples import NOW, RANGES, bag, deliver, event, frame, log_frame, messy_log
+from tests.samples import NOW, RANGES, bag, deliver, event, frame, log_frame, messy_log, write_table
 
 LOG = messy_log()
 
@@ -35,6 +35,12 @@ def test_a_batch_too_large_to_broadcast_merges_the_same(spark, store, settings,
     assert stored_contents(store) == expected_contents(LOG)
 
 
+def test_a_new_attacker_takes_no_id_that_a_session_already_names(spark, store):
+    write_table(store.root, schemas.SESSIONS, [{"session_id": "orphan", "ip_id": 2**40}])
+    ingest_log(store, log_frame(spark, [event("session.connect")]))
+    assert store.attackers.first().ip_id > 2**40
+
+
 def test_tasks_that_are_lost_halfway_leave_no_trace(spark, store, settings):
     def lose_first_attempt(batches):
         for number, batch in enumerate(batches):

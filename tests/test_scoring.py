@@ -12,11 +12,13 @@ from lurelake.operators import clusters, features, kmeans
 from lurelake.operators.quantiles import exact_quantiles
 from lurelake.operators.scaling import Scaler
 from lurelake.operators.silhouette import cluster_silhouettes
+from lurelake.plans.ingest import ingest_log
 from lurelake.plans.scoring import refit_model, score_attackers
-from lurelake.queries import scoring
+from lurelake.queries import monitors, scoring
 from lurelake.queries.statements import statement
 from lurelake.schemas import CLUSTER_MODEL, FEATURES
 from lurelake.session import materialize
+from lurelake.sources.logs import read_log_table
 from lurelake.sources.models import load_model
 from tests.comparison import run_sql
 from tests.samples import NOW, bag, odd_tables, write_tables
@@ -236,6 +238,14 @@ def test_the_second_run_reuses_the_model_and_changes_nothing(odd_store, tmp_path
     assert (sorted(tmp_path.rglob("*")), bag(odd_store.attackers)) == (files, attackers)
 
 
+def test_scoring_can_take_its_features_from_a_monitor(spark, store, odd_dir):
+    ingest_log(store, read_log_table(spark, odd_dir))
+    recounted, monitored = store.working_copy(), store.working_copy()
+    assert score_attackers(recounted, odd_dir)
+    score_attackers(monitored, odd_dir, features=monitors.stream_attacker_features(spark, odd_dir))
+    assert bag(monitored.attackers) == bag(recounted.attackers)
+
+
 @pytest.mark.parametrize("active", [1, 3])
 def test_too_few_attackers_save_no_model(store, active):
     tables = {

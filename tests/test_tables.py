@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -25,7 +26,7 @@ def durations(rows):
 
 def test_a_missing_table_is_empty_with_its_schema(store, tmp_path):
     for layout in STORE_TABLES:
-        rows = store.table(layout).read().drop(*layout.partition_columns)
+        rows = store.table(layout).read().drop(*layout.derived_columns)
         assert rows.dtypes == list(layout.columns.items()) and rows.isEmpty()
     assert list(tmp_path.iterdir()) == []
 
@@ -82,6 +83,17 @@ def test_a_period_reads_only_its_days(spark, store):
     assert durations(Period.ending(NOW).restrict(table.read(), "start_time")) == [("b", 2)]
 
 
+def test_a_period_within_a_day_reaches_parquet_as_minutes(spark, store, capsys, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    times = [datetime(1970, 1, 1, 0, minute, 30) for minute in range(5)]
+    rows = [{"cmd_id": number, "event_time": time} for number, time in enumerate(times)]
+    store.table(COMMANDS).append(frame(spark, COMMANDS, rows))
+    found = Period(times[1], times[3]).restrict(store.commands, "event_time")
+    found.explain()
+    assert "LessThanOrEqual(event_time_minute,3)" in capsys.readouterr().out
+    assert sorted(bag(found, "cmd_id")) == [(1,), (2,), (3,)]
+
+
 def test_the_highest_id_looks_past_empty_appends(spark, store):
     write_table(store.root, COMMANDS, [{"cmd_id": 2**40, "event_time": NOW}])
     table = store.table(COMMANDS)
