@@ -19,11 +19,12 @@ from lurelake.operators.neural import ForecastSettings
 from lurelake.plans import cycle, forecasting, geolocation, ingest, maintenance, publishing, scoring
 from lurelake.queries.catalog import named_queries
 from lurelake.session import build_session
+from lurelake.sources import files
 from lurelake.sources.database import SETTINGS_PREFIX, Database
 from lurelake.sources.exports import publish_json, published_path
 from lurelake.sources.logs import ACTIVE_FILE, in_arrival_order, read_log
 from lurelake.sources.store import Store
-from lurelake.sources.tables import follow_plain
+from lurelake.sources.tables import WriteConflict, follow_plain
 from lurelake.streaming import log_monitors, table_monitors
 from lurelake.streaming.ingest import LogSource, live_ingest, stream_events
 from lurelake.streaming.runner import Monitor
@@ -33,6 +34,9 @@ Option = tuple[str, dict]
 
 _COMMANDS: dict[str, tuple[Command, tuple[Option, ...]]] = {}
 
+# Any other command would take a mistyped folder for an empty store, and report that all is quiet.
+_CAN_START_A_STORE = {"backfill", "live-ingest", "cycle", "monitor", "migrate", "database"}
+
 
 def option(flag: str, summary: str, **details) -> Option:
     return flag, {"help": summary, **details}
@@ -238,11 +242,13 @@ def _migrate(store: Store, args: Namespace) -> None:
 )
 def _purge(store: Store, args: Namespace) -> None:
     """Remove attackers with everything that belongs to them."""
+    if not (args.addresses or args.seen_before):
+        raise ValueError("Name the attackers with --addresses or --seen-before.")
     attackers = store.attackers
     doomed = attackers.src_ip.isin(args.addresses)
     if args.seen_before:
         doomed |= attackers.last_seen < time_literal(args.seen_before)
-    maintenance.purge_attackers(store, attackers.where(doomed))
+    print(f"{maintenance.purge_attackers(store, attackers.where(doomed))} attackers removed")
 
 
 @command("database", option("direction", "to or from the database", choices=["to", "from"]))
@@ -252,6 +258,7 @@ def _database(store: Store, args: Namespace) -> None:
         raise ValueError(f"Set {SETTINGS_PREFIX}url in the Spark configuration.")
     database = Database.from_session(store.spark)
     if args.direction == "to":
+        _require(store)
         maintenance.copy_to_database(store, database)
     else:
         maintenance.copy_from_database(database, store)
@@ -280,7 +287,7 @@ def _query(store: Store, args: Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="lurelake", description="Threat analytics for honeypot logs.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.add_argument("store", help="folder of the store")
@@ -290,7 +297,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lurelake").setLevel(logging.INFO)
-    args.run(Store(build_session(), args.store), args)
+    store = Store(build_session(), args.store)
+    try:
+        if args.command not in _CAN_START_A_STORE:
+            _require(store)
+        args.run(store, args)
+    except (ValueError, FileNotFoundError, WriteConflict) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
+
+
+def _require(store: Store) -> None:
+    if not files.exists(store.spark, store.root):
+        raise FileNotFoundError(f"There is no store at {store.root}.")
 
 
 def _read(store: Store, path: str, layout: schemas.Layout) -> DataFrame:

@@ -21,8 +21,8 @@ def top(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame
 
     Each task keeps its own best rows, so only ``limit`` rows reach the numbering.
     """
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(limit).select(position.alias("row_no"), "*")
+    best = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return best.selectExpr("monotonically_increasing_id() + 1 AS row_no", "*")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

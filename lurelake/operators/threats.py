@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.functions.numbers import require_between, rounded_ratio
@@ -113,15 +113,10 @@ def cluster_summary(attackers: DataFrame) -> DataFrame:
             F.expr("try_divide(double(sum(risk_score)), count(risk_score)) AS avg_risk"),
         )
     )
-    # The windows see one row per cluster.
-    in_order = Window.orderBy("cluster_group")
-    everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return clusters.select(
-        "cluster_group",
-        F.row_number().over(in_order).cast("bigint").alias("row_no"),
-        "attacker_count",
-        "avg_risk",
-        (F.col("attacker_count") / F.sum("attacker_count").over(everyone)).alias("attacker_share"),
+    numbered = number_rows(clusters, ["cluster_group"])
+    share = F.col("attacker_count") / numbered.selectExpr("sum(attacker_count)").scalar()
+    return numbered.select(
+        "cluster_group", "row_no", "attacker_count", "avg_risk", share.alias("attacker_share")
     )
 
 

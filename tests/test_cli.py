@@ -1,4 +1,5 @@
 import logging
+import os
 
 import pytest
 
@@ -39,12 +40,24 @@ def test_a_day_in_the_life_of_a_store(run, store, odd_dir, tmp_path):
     assert "latest_forecast" in run("export", "--out", tmp_path / "api", *now)
     assert "2025-03-30 04:00:00" in run("query", "next_hour_prediction", *now)
     assert "version=0" in run("compact")
-    run("purge", "--seen-before", "2026-01-01")
+    everyone = store.attackers.count()
+    assert run("purge", "--seen-before", "2026-01-01") == f"{everyone} attackers removed\n"
     assert store.table(schemas.COMMANDS).read().isEmpty()
     assert "|3 " in run("sql", "SELECT count(*) FROM predictions")
 
 
-def test_a_table_monitor(run, odd_dir, settings):
+def test_mistakes_end_in_a_message(run, store, capsys):
+    with pytest.raises(SystemExit):
+        run("query", "top_countries")
+    assert "There is no store" in capsys.readouterr().err
+    os.mkdir(store.root)
+    with pytest.raises(SystemExit):
+        run("purge")
+    assert "--addresses" in capsys.readouterr().err
+
+
+def test_a_table_monitor(run, store, odd_dir, settings):
+    os.mkdir(store.root)
     settings({"spark.sql.shuffle.partitions": "2"})
     rows = run_sql(odd_dir, statement("stream_top_usernames")).num_rows
     assert run("monitor-tables", "top_usernames", odd_dir, "--once").startswith(f"{rows} rows")
