@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from lurelake import schemas
 from lurelake.functions.bands import Thresholds
 from lurelake.functions.times import Period, time_literal, utc_now
-from lurelake.operators import geo, views
+from lurelake.operators import geo, integrity
 from lurelake.operators.events import EVENT_PREFIX, valid_events
 from lurelake.operators.neural import ForecastSettings
 from lurelake.plans import cycle, forecasting, geolocation, ingest, maintenance, publishing, scoring
@@ -220,7 +220,7 @@ def _dashboard(store: Store, args: Namespace) -> None:
 @command("check")
 def _check(store: Store, args: Namespace) -> None:
     """Report on the store's keys and links."""
-    views.integrity_report(store.snapshot()).show(truncate=False)
+    integrity.integrity_report(store.snapshot()).show(truncate=False)
 
 
 @command("compact")

@@ -106,6 +106,8 @@ def _feed(
 ) -> DataFrame:
     """The newest owned events, without shuffling the sessions when it can be avoided.
 
+    ``ties`` order events of the same time, and end in their id.
+
     Nearly every event has an owner, so a shortlist of the newest is broadcast to the two parent
     tables; their unique ids keep it within its limit. If enough of it survives, that is the exact
     answer. Otherwise the whole period is joined.
@@ -119,4 +121,4 @@ def _feed(
     feed = materialize(top(attackers.join(F.broadcast(in_session), "ip_id"), order, limit))
     if feed.count() == limit:
         return feed
-    return top(with_owner(events, sessions, attackers, "src_ip", "country"), order, limit)
+    return top(with_owner(events, ties[-1], sessions, attackers), order, limit)

@@ -1,8 +1,12 @@
-"""Joins along attackers, sessions and their events that stay balanced when one key is hot."""
+"""Joins along attackers, sessions and their events that stay balanced when one key is hot.
+
+Most operators count events per session or attacker first, and their joins are one to one. The
+helpers here are for the joins that must keep every row.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +14,13 @@ from pyspark.sql import functions as F
 from lurelake.schemas import UNKNOWN
 from lurelake.session import materialize
 
+# A key with this share of the rows is salted. Milder skew is left to adaptive execution.
+HOT_SHARE = 0.02
+
 BROADCAST_BYTES = 64 * 2**20
+
 _BYTES_PER_ENTRY = 48
+_PROBED_SHARE = 0.01
 
 Prefilter = Callable[[DataFrame], DataFrame]
 
@@ -21,27 +30,49 @@ def with_known_country(attackers: DataFrame) -> DataFrame:
     return attackers.withColumn("country", F.expr(f"coalesce(country, '{UNKNOWN}')"))
 
 
-def with_owner(
-    rows: DataFrame, sessions: DataFrame, attackers: DataFrame, *columns: str
-) -> DataFrame:
-    """Add ``columns`` of the attacker who owns each row's session; rows without one are dropped.
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """At most ``1 / HOT_SHARE`` values of ``key``, among which are the hot ones.
 
-    Both joins read straight from a shuffle, which lets adaptive execution split the partition of
-    a hot attacker or a hot session.
+    They are found from a sample, without a shuffle of rows. A wrong guess can cost a join some
+    time, but cannot change its result.
     """
-    owners = sessions.select("session_id", "ip_id").join(attackers, "ip_id")
-    return rows.join(owners.select("session_id", *columns), "session_id")
+    probe = rows.select(key).sample(_PROBED_SHARE, seed=0).dropna()
+    return probe.freqItems([key], HOT_SHARE).first()[0]
 
 
-def join_aggregated(
-    many: DataFrame, one: DataFrame, key: str | list[str], how: str = "inner"
+def salted_join(
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hot: Sequence | None = None,
 ) -> DataFrame:
-    """Join rows that may share a hot ``key`` to a side that was just aggregated by that key.
+    """Join each row of ``many`` to its match in ``one``, dealing hot keys out over all tasks.
 
-    Such a side would be joined where it lies, and adaptive execution could then not split the hot
-    partition. Redistributing the smaller side first keeps that possible.
+    Rows with a ``hot`` or null key get a salt from ``spread_by``, columns that tell them apart.
+    Only the rows of ``one`` with a hot key are repeated, once per salt. ``how`` is inner or any
+    kind of left join. Unless given, the hot keys are looked for in ``many``.
     """
-    return many.join(one.hint("rebalance"), key, how)
+    is_hot = F.col(key).isin(hot_keys(many, key) if hot is None else hot)
+    salts = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return many.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def with_attacker(sessions: DataFrame, attackers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each session to the attacker that owns it."""
+    return salted_join(sessions, attackers, "ip_id", ["session_id"], how)
+
+
+def with_owner(
+    events: DataFrame, event_id: str, sessions: DataFrame, attackers: DataFrame
+) -> DataFrame:
+    """Join each event to the attacker that owns its session. Events without one are dropped."""
+    owned = with_attacker(sessions.select("session_id", "ip_id"), attackers)
+    return salted_join(events, owned, "session_id", [event_id])
 
 
 def unfiltered(table: DataFrame) -> DataFrame:

@@ -1,22 +1,26 @@
-"""Flat views across the store's tables, and checks of its keys and links."""
+"""Flat views across the store's tables."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType
 
-from lurelake.operators import entities
 from lurelake.operators.features import session_activity
-from lurelake.operators.joins import with_owner
-from lurelake.sources.store import Snapshot
+from lurelake.operators.joins import with_attacker, with_owner
+from lurelake.schemas import Snapshot
+
 
+def attack_logs(
+    attempts: DataFrame, sessions: DataFrame, attackers: DataFrame, lazy: bool = False
+) -> DataFrame:
+    """Every login attempt with the address that owns its session.
 
-def attack_logs(attempts: DataFrame, sessions: DataFrame, attackers: DataFrame) -> DataFrame:
-    """Every login attempt with the address that owns its session."""
-    owned = with_owner(attempts, sessions, attackers, "src_ip")
+    A ``lazy`` view reads nothing until it is queried, and leaves hot keys to adaptive execution.
+    """
+    if lazy:
+        owned = attempts.join(sessions.join(attackers, "ip_id"), "session_id")
+    else:
+        owned = with_owner(attempts, "attempt_id", sessions, attackers)
     return owned.select("event_time", "src_ip", "username", "password")
 
 
@@ -33,8 +37,8 @@ def ip_geolocation(attackers: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def session_details(tables: Snapshot) -> DataFrame:
     """Every session with its owner, if it has one, and its numbers of attempts and commands."""
-    activity = session_activity(tables.sessions, tables.auth_attempts, tables.commands)
-    return activity.join(tables.attackers, "ip_id", "left").select(
+    owned = with_attacker(tables.sessions, tables.attackers, "left")
+    return session_activity(owned, tables.auth_attempts, tables.commands).select(
         "session_id",
         "src_ip",
         "country",
@@ -68,71 +72,3 @@ def attacker_totals(tables: Snapshot) -> DataFrame:
 def session_counts(sessions: DataFrame) -> DataFrame:
     """Sessions per ``ip_id``. Counting before a join leaves a hot attacker with a single row."""
     return sessions.groupBy("ip_id").agg(F.expr("count(*) AS sessions"))
-
-
-def integrity_report(tables: Snapshot) -> DataFrame:
-    """Per table and view: its rows, those without a parent, repeated ones, and the newest time.
-
-    Parquet enforces neither unique nor foreign keys, so this is where a breach shows.
-    """
-    attackers, sessions, attempts, commands, locations, predictions = tables
-    parts = {
-        "attackers": _tally(attackers, "last_seen"),
-        "sessions": _tally(sessions, "start_time", parent=attackers.select("ip_id")),
-        "auth_attempts": _tally(
-            attempts, "event_time", sessions.select("session_id"), entities.ATTEMPT_KEY
-        ),
-        "commands": _tally(
-            entities.with_input_key(commands),
-            "event_time",
-            sessions.select("session_id"),
-            entities.COMMAND_KEY,
-        ),
-        "attacker_geolocation": _tally(
-            locations, "updated_at", parent=attackers.select("src_ip").distinct()
-        ),
-        "predictions": _tally(predictions, "created_at"),
-        "attack_logs": _tally(attack_logs(attempts, sessions, attackers), "event_time"),
-        "ip_geolocation": _tally(ip_geolocation(attackers, sessions), "NULL::timestamp_ntz"),
-    }
-    named = (part.selectExpr(f"'{name}' AS object_name", "*") for name, part in parts.items())
-    return reduce(DataFrame.unionByName, named)
-
-
-def content_summary(rows: DataFrame) -> DataFrame:
-    """One row of figures that a lossy copy of ``rows`` would change."""
-    fields = rows.schema.fields
-    nulls = [f"count_if({field.name} IS NULL)" for field in fields]
-    lengths = [f"coalesce(sum(length({f.name})), 0)" for f in fields if f.dataType == StringType()]
-    times = [field.name for field in fields if field.dataType == TimestampNTZType()]
-    return rows.selectExpr(
-        "count(*) AS row_count",
-        f"{' + '.join(nulls)} AS null_values",
-        f"{' + '.join(['0L', *lengths])} AS text_length",
-        f"array_min(array({', '.join(f'min({time})' for time in times)})) AS earliest",
-        f"array_max(array({', '.join(f'max({time})' for time in times)})) AS latest",
-    )
-
-
-def _tally(
-    rows: DataFrame, time: str, parent: DataFrame | None = None, key: list[str] | None = None
-) -> DataFrame:
-    """Fold rows by natural ``key``, then by parent, so that only distinct links are joined."""
-    totals = [
-        F.expr("coalesce(sum(row_count), 0) AS row_count"),
-        F.expr("coalesce(sum(repeated_rows), 0) AS repeated_rows"),
-        F.expr("max(newest) AS newest"),
-    ]
-    if key:
-        rows = rows.groupBy(*key).agg(F.expr("count(*) AS row_count"))
-        rows = rows.selectExpr("*", "if(session_id IS NULL, 0, row_count - 1) AS repeated_rows")
-    else:
-        rows = rows.selectExpr("*", "1 AS row_count", "0 AS repeated_rows")
-    rows = rows.selectExpr("*", f"{time} AS newest")
-    unlinked = "0L"
-    if parent is not None:
-        (link,) = parent.columns
-        parents = parent.selectExpr(link, "true AS linked")
-        rows = rows.groupBy(link).agg(*totals).join(parents, link, "left")
-        unlinked = "coalesce(sum(row_count) FILTER (WHERE linked IS NULL), 0)"
-    return rows.agg(totals[0], F.expr(f"{unlinked} AS unlinked_rows"), *totals[1:])

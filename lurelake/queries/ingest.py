@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelake.operators import entities, events
+from lurelake.operators.joins import with_attacker
 from lurelake.plans import cycle, ingest
 from lurelake.queries import STORE_NOW
 from lurelake.schemas import ATTACKERS, AUTH_ATTEMPTS, COMMANDS, GEO_RESPONSES, IP_RANGES, Layout
@@ -74,8 +75,8 @@ def merge_sessions(spark: SparkSession, folder: str) -> DataFrame:
     close = "struct(end_time, duration_seconds)"
     before = store.base.sessions.selectExpr("session_id", f"{close} AS old")
     return (
-        store.sessions.join(before, "session_id", "left")
-        .join(store.attackers, "ip_id", "left")
+        with_attacker(store.sessions, store.attackers, "left")
+        .join(before, "session_id", "left")
         .selectExpr(
             "session_id",
             "src_ip",

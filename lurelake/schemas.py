@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,17 @@ class Layout:
         return self.conform(spark.range(0)).limit(0)
 
 
+class Snapshot(NamedTuple):
+    """The six tables as they were at one moment. Later writes to the store do not show."""
+
+    attackers: DataFrame
+    sessions: DataFrame
+    auth_attempts: DataFrame
+    commands: DataFrame
+    attacker_geolocation: DataFrame
+    predictions: DataFrame
+
+
 ATTACKERS = Layout(
     "attackers",
     {

@@ -2,27 +2,14 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelake import schemas
-from lurelake.schemas import Layout
+from lurelake.schemas import Layout, Snapshot
 from lurelake.session import scratch_folder
 from lurelake.sources.tables import Table
 
 
-class Snapshot(NamedTuple):
-    """The six tables as they were at one moment. Later writes to the store do not show."""
-
-    attackers: DataFrame
-    sessions: DataFrame
-    auth_attempts: DataFrame
-    commands: DataFrame
-    attacker_geolocation: DataFrame
-    predictions: DataFrame
-
-
 class Store:
     """Attackers own sessions, which hold login attempts and commands; locations and forecasts
     lie beside them.

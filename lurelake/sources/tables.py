@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurelake.functions.times import day_column, distinct_days, minute_column, on_days
-from lurelake.operators.joins import join_aggregated
 from lurelake.schemas import Layout
 from lurelake.sources import files, versions
 from lurelake.sources.versions import APPEND, REPLACE, UPSERT, Write
@@ -95,8 +94,9 @@ class Table:
             return self.layout.empty(self.spark)
         if time := self.layout.time_column:
             stored = on_days(stored, time, distinct_days(rows, time))
-        wanted = rows.select(*on).distinct()
-        return self.layout.conform(join_aggregated(stored, wanted, list(on), "left_semi"))
+        # Adaptive execution can split a hot key only if the join shuffles both sides itself.
+        wanted = rows.select(*on).distinct().hint("rebalance")
+        return self.layout.conform(stored.join(wanted, list(on), "left_semi"))
 
     def highest_id(self) -> int:
         """The greatest key, or 0, of a table whose appends each bring greater keys than before.

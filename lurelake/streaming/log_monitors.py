@@ -15,7 +15,7 @@ from lurelake.operators import entities, features
 from lurelake.operators.activity import count_session_starts
 from lurelake.operators.events import IS_COMMAND, IS_LOGIN
 from lurelake.operators.geo import lookup_country
-from lurelake.operators.joins import join_aggregated
+from lurelake.operators.joins import salted_join
 from lurelake.schemas import Layout
 from lurelake.sources.tables import Table
 from lurelake.streaming.runner import Monitor, add_to_totals, start_monitor
@@ -146,8 +146,9 @@ def stream_attack_logs(
         attempts = changes.where(IS_LOGIN).selectExpr(
             "* EXCEPT (src_ip)", "if(kind = 'login_success', 'success', 'failed') AS result"
         )
-        located = join_aggregated(owners, countries, "src_ip")
-        output.append(attempts.join(located, "session_id"), number)
+        located = salted_join(owners, countries, "src_ip", ["session_id"])
+        within_session = ["event_time", "username", "password"]
+        output.append(salted_join(attempts, located, "session_id", within_session), number)
 
     changes = track_log(events, actions=IS_LOGIN).select(
         "session_id", "kind", "event_time", "username", "password", "src_ip"

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lurelake.operators import neural, series
-from lurelake.operators.joins import join_aggregated, with_owner
+from lurelake.operators.joins import salted_join
+from lurelake.operators.views import attack_logs
 from lurelake.queries import ingest, reports
-from lurelake.schemas import ATTACKERS
+from lurelake.schemas import ATTACKERS, AUTH_ATTEMPTS
 from lurelake.session import shared_folder
-from tests.samples import NOW
+from tests.samples import NOW, bag
 
 
 @pytest.fixture
@@ -36,7 +37,18 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan_of):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_a_hot_key_is_split_across_tasks(spark, store, plan_of, settings):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_evens_out_hot_and_null_keys_and_changes_no_row(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    many = spark.range(30_000).selectExpr("id", "array(0, NULL, id)[int(id % 3)] AS ip_id")
+    one = spark.range(0, 30_000, 2).selectExpr("id AS ip_id", "string(id) AS src_ip")
+    salted = salted_join(many, one, "ip_id", ["id"], how)
+    assert bag(salted) == bag(many.join(one, "ip_id", how))
+    tasks = bag(salted, F.spark_partition_id())
+    assert max(tasks.values()) < 0.25 * tasks.total()
+
+
+def test_adaptive_execution_can_split_a_hot_key_after_upserts(spark, store, plan_of, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,15 +59,13 @@ def test_a_hot_key_is_split_across_tasks(spark, store, plan_of, settings):
         }
     )
     hot, ids = "if(id % 3 = 0, 0, id)", spark.range(0, 60_000, 1, 8)
-    attackers = ids.selectExpr("id AS ip_id", "string(id) AS src_ip")
     sessions = ids.selectExpr("md5(string(id)) AS session_id", f"{hot} AS ip_id")
     attempts = ids.selectExpr(f"md5(string({hot})) AS session_id", "sha(string(id)) AS password")
-    assert plan_of(with_owner(attempts, sessions, attackers, "src_ip")).count("skew=true") == 2
-    aggregated = attackers.groupBy("ip_id").agg(F.min("src_ip"))
-    assert "skew=true" in plan_of(join_aggregated(sessions, aggregated, "ip_id"))
-    for write in (store.table(ATTACKERS).replace, *[store.table(ATTACKERS).upsert] * 2):
-        write(attackers)
-    assert "skew=true" in plan_of(sessions.join(store.attackers, "ip_id"))
+    table = store.table(ATTACKERS)
+    for write in (table.replace, table.upsert, table.upsert):
+        write(ids.selectExpr("id AS ip_id", "string(id) AS src_ip"))
+    view = attack_logs(AUTH_ATTEMPTS.conform(attempts), sessions, store.attackers, lazy=True)
+    assert plan_of(view).count("skew=true") == 2
 
 
 def test_series_train_in_separate_tasks(spark, settings):
