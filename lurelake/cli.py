@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -21,7 +21,7 @@ from lurelake.queries.catalog import named_queries
 from lurelake.session import build_session
 from lurelake.sources import files
 from lurelake.sources.database import SETTINGS_PREFIX, Database
-from lurelake.sources.exports import publish_json, published_path
+from lurelake.sources.exports import publish_json, published_path, superseded_results
 from lurelake.sources.logs import ACTIVE_FILE, in_arrival_order, read_log
 from lurelake.sources.store import Store
 from lurelake.sources.tables import WriteConflict, follow_plain
@@ -223,10 +223,15 @@ def _check(store: Store, args: Namespace) -> None:
     integrity.integrity_report(store.snapshot()).show(truncate=False)
 
 
-@command("compact")
+@command(
+    "compact",
+    option("--published", "also list replaced results in these folders", nargs="+", default=[]),
+)
 def _compact(store: Store, args: Namespace) -> None:
     """Compact the tables, and list the folders that are no longer read."""
-    print(*maintenance.compact_store(store), sep="\n")
+    results = [path for out in args.published for path in superseded_results(store.spark, out)]
+    for path in [*maintenance.compact_store(store), *results]:
+        print(path)
 
 
 @command("migrate", option("older", "Parquet table of forecasts in either layout"))
@@ -273,7 +278,7 @@ def _sql(store: Store, args: Namespace) -> None:
 
 @command(
     "query",
-    option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"),
+    option("name", "one of the queries below", choices=sorted(named_queries()), metavar="name"),
     NOW,
     ROWS,
     SAVE,
@@ -294,6 +299,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for flag, details in options:
             subparser.add_argument(flag, **details)
         subparser.set_defaults(run=run, now=utc_now())
+    _list_queries(commands.choices["query"])
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lurelake").setLevel(logging.INFO)
@@ -306,6 +312,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
+def _list_queries(parser: ArgumentParser) -> None:
+    summaries = (f"  {name}\n      {query.__doc__}" for name, query in named_queries().items())
+    parser.epilog = "\n".join(["queries:", *summaries])
+    parser.formatter_class = RawDescriptionHelpFormatter
+
+
 def _require(store: Store) -> None:
     if not files.exists(store.spark, store.root):
         raise FileNotFoundError(f"There is no store at {store.root}.")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurelake.operators.events import valid_events
+from lurelake.operators.events import LOGIN_KINDS, events_of_kinds, valid_events
 from lurelake.schemas import AUTH_ATTEMPTS, COMMANDS, FEATURES, IP_RANGES, SESSIONS
 from lurelake.session import scratch_folder
 from lurelake.sources.logs import read_log_table
@@ -20,7 +20,8 @@ def stream_attack_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct login attempts and successes per hour, from the log."""
-    return log_monitors.stream_hourly_volume(_events(spark, folder), **_once(spark)).result()
+    logins = events_of_kinds(read_log_table(spark, folder, as_stream=True), LOGIN_KINDS)
+    return log_monitors.stream_hourly_volume(logins, **_once(spark)).result()
 
 
 def stream_attack_logs(spark: SparkSession, folder: str) -> DataFrame:

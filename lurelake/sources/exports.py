@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lurelake.sources.versions import REPLACE, live_writes, next_version, save_version
+from lurelake.sources import files, versions
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "ignoreNullFields": "false"}
 
@@ -27,11 +27,18 @@ def publish_table(rows: DataFrame, folder: str) -> DataFrame:
 
 def published_path(spark: SparkSession, folder: str) -> str:
     """Where the files of the result last published to ``folder`` lie."""
-    writes = live_writes(spark, folder)
+    writes = versions.live_writes(spark, folder)
     if not writes:
         raise FileNotFoundError(f"Nothing has been published to {folder}.")
     return writes[-1].path
 
 
+def superseded_results(spark: SparkSession, parent: str) -> list[str]:
+    """The folders of replaced results, for every result that is published under ``parent``."""
+    folders = files.matching(spark, f"{parent}/*")
+    return [path for folder in folders for path in versions.superseded_folders(spark, folder)]
+
+
 def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
-    return save_version(writer, folder, REPLACE, next_version(live_writes(spark, folder))).path
+    version = versions.next_version(versions.live_writes(spark, folder))
+    return versions.save_version(writer, folder, versions.REPLACE, version).path

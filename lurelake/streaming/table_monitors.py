@@ -1,7 +1,8 @@
 """Monitors over streams of sessions, login attempts and commands.
 
 Each keeps a dashboard panel's table under ``folder`` current. Running counts live in keyed state,
-and a micro-batch rewrites only the hours or windows that it touches.
+and a micro-batch rewrites only the hours or windows that it touches. Where a monitor looks up
+``attackers``, it takes them as fixed for as long as it runs.
 """
 
 from __future__ import annotations
