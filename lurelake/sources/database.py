@@ -17,7 +17,6 @@ SETTINGS_PREFIX = "spark.lurelake.jdbc."
 # Names that existing databases give to two of the columns.
 COLUMN_ALIASES = {"timestamp": "event_time", "input": "input_text"}
 
-_IN_MEMORY_URL = "jdbc:derby:memory:lurelake;create=true"
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 _WRITE_ATTEMPTS = 3
 
@@ -45,9 +44,7 @@ class Database:
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if "url" not in options and not runs_locally(spark):
-            raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
-        url = options.pop("url", _IN_MEMORY_URL)
+        url = options.pop("url", None) or _in_memory_url(spark)
         connections = int(options.pop("numPartitions", cls.connections))
         return cls(url, options, connections)
 
@@ -92,6 +89,14 @@ class Database:
         return f"{mark}{column}{mark}"
 
 
+def _in_memory_url(spark: SparkSession) -> str:
+    if not runs_locally(spark):
+        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
+    # Derby would otherwise leave a log file in the working directory.
+    spark.sparkContext.setSystemProperty("derby.stream.error.field", "java.lang.System.err")
+    return "jdbc:derby:memory:lurelake;create=true"
+
+
 def _ranges(column: str, low: int | datetime, high: int | datetime, count: int) -> list[str] | None:
     """SQL conditions that split a table by ``column``, each row meeting exactly one.
 

@@ -6,7 +6,6 @@ folder, pass a ``file_pattern`` that leaves out the active file, such as ``honey
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -24,8 +23,6 @@ from lurelake.sources.store import Store
 from lurelake.sources.tables import Table
 from lurelake.streaming import runner
 
-logger = logging.getLogger(__name__)
-
 Job = TypeVar("Job", runner.Monitor, "LiveIngest")
 
 EVENTS = Layout(

@@ -71,6 +71,21 @@ def test_backfill_orders_files_by_name_and_lines_across_splits(store, tmp_path,
     assert set(bag(store.attackers, "country")) == {("Unknown",)}
 
 
+def test_hostile_lines_do_not_stop_a_backfill(store, tmp_path):
+    # The garbage is made up for the test.
+    hostile = [
+        b"\xff\xfe\x00{",
+        b'{"a":' * 100_000,
+        b'{"duration":' + b"9" * 5000 + b"}",
+        event("session.closed", duration="1e999").encode(),
+        event("command.input", input="\ud83d\x00" + "x" * 3_000_000).encode(),
+        event("login.failed", username="@").encode().replace(b"@", b"\xc3"),
+    ]
+    (tmp_path / "honeypot.json").write_bytes(b"\n".join(hostile))
+    assert backfill(store, f"{tmp_path}/honeypot.json") == 3
+    assert len(store.commands.first().input_text) == 3_000_002
+
+
 def test_backfill_without_a_matching_file_writes_nothing(store, tmp_path):
     assert backfill(store, f"{tmp_path}/missing/honeypot.json*") == 0
     assert backfill(store, f"{tmp_path}/honeypot.json") == 0

@@ -149,12 +149,8 @@ def test_identical_points_share_one_cluster(spark, size, counts):
     ]
 
 
-@pytest.mark.parametrize(("size", "tolerance"), [(300, 1e-6), (5000, 0.01)])
-def test_silhouettes(spark, size, tolerance):
-    random = np.random.default_rng(2)
-    points = random.lognormal(0, 1, (size, 6)) * (random.random((size, 1)) < 0.7)
-    labels = np.where(np.arange(size) == 0, 9, (points[:, 0] > 1).astype(int) + (points[:, 1] > 4))
-    rows = point_frame(spark, points, cluster_group=labels, labelling=np.zeros(size, int))
+def assert_silhouettes(spark, points, labels, tolerance):
+    rows = point_frame(spark, points, cluster_group=labels, labelling=np.zeros_like(labels))
     exact = brute_silhouettes(points, labels)
     found = {row.cluster_group: row[2:] for row in cluster_silhouettes(rows).collect()}
     assert set(found) == set(labels)
@@ -163,6 +159,21 @@ def test_silhouettes(spark, size, tolerance):
         assert size_and_mean == pytest.approx((len(own), own.mean()), abs=tolerance)
 
 
+@pytest.mark.parametrize(("size", "tolerance"), [(300, 1e-6), (5000, 0.01)])
+def test_silhouettes(spark, size, tolerance):
+    random = np.random.default_rng(2)
+    points = random.lognormal(0, 1, (size, 6)) * (random.random((size, 1)) < 0.7)
+    labels = np.where(np.arange(size) == 0, 9, (points[:, 0] > 1).astype(int) + (points[:, 1] > 4))
+    assert_silhouettes(spark, points, labels, tolerance)
+
+
+def test_silhouettes_of_clusters_that_are_nearly_all_one_point(spark):
+    labels = np.arange(6000) % 2
+    points = np.eye(6)[labels]
+    points[:20] += np.random.default_rng(3).standard_normal((20, 6))
+    assert_silhouettes(spark, points, labels, 0.01)
+
+
 def test_kmeans_clusters(spark, folder, scaled):
     ids, points = scaled
     result = scoring.kmeans_clusters(spark, folder).toArrow().sort_by("ip_id")
