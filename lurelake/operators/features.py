@@ -61,26 +61,27 @@ def features_by(activity: DataFrame, owner: str, weighted: bool = True) -> DataF
     return sums.select(owner, *features_from_sums())
 
 
-def session_shares(
-    activity: DataFrame, owner: str, weighted: bool = True, sign: int = 1
-) -> DataFrame:
-    """Each session's share of its owner's sums. With ``sign`` -1 the share is taken back."""
-    repeats = {"per_attempt": "attempts", "per_command": "commands"}
-    return activity.selectExpr(
-        "*",
-        *(
-            f"CAST({f'greatest({count}, 1)' if weighted else 1} AS decimal(18,0)) AS {name}"
-            for name, count in repeats.items()
-        ),
-    ).selectExpr(
+def session_shares(activity: DataFrame, owner: str, weighted: bool = True) -> DataFrame:
+    """Each session's share of its owner's sums."""
+
+    def repeats(count: str) -> Column:
+        return F.expr(f"greatest({count}, 1)" if weighted else "1").cast("decimal(18,0)")
+
+    factors = {"per_attempt": repeats("attempts"), "per_command": repeats("commands")}
+    return activity.withColumns(factors).selectExpr(
         owner,
-        f"{sign}L AS total_sessions",
-        *(f"{'-' if sign < 0 else ''}({share}) AS {name}" for name, share in FEATURE_SUMS.items()),
+        "1L AS total_sessions",
+        *(f"{share} AS {name}" for name, share in FEATURE_SUMS.items()),
         "start_time AS first_start",
         "start_time AS last_start",
     )
 
 
+def taken_back(shares: DataFrame) -> DataFrame:
+    """Shares that cancel ``shares`` when both are added up."""
+    return shares.withColumns({name: -F.col(name) for name in ("total_sessions", *FEATURE_SUMS)})
+
+
 def add_up(shares: DataFrame, owner: str) -> DataFrame:
     """Fold shares, or earlier sums of shares, into one row per ``owner``."""
     return shares.groupBy(owner).agg(

@@ -75,10 +75,6 @@ def with_owner(
     return salted_join(events, owned, "session_id", [event_id])
 
 
-def unfiltered(table: DataFrame) -> DataFrame:
-    return table
-
-
 def prefilter(keys: DataFrame) -> Prefilter:
     """A filter that cuts a table down to the rows matching ``keys``, a single text column.
 
@@ -89,5 +85,5 @@ def prefilter(keys: DataFrame) -> Prefilter:
     keys = materialize(keys)
     size = keys.selectExpr(f"sum(octet_length({key}) + {_BYTES_PER_ENTRY})").first()[0] or 0
     if size > BROADCAST_BYTES:
-        return unfiltered
+        return lambda table: table
     return lambda table: table.join(F.broadcast(keys), key, "left_semi")

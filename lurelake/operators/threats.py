@@ -20,6 +20,7 @@ from lurelake.operators.views import session_counts
 from lurelake.schemas import NOT_CLUSTERED, UNKNOWN
 
 LARGEST_PAGE = 1000
+ACTIVE_MINUTES = 60
 LONGEST_WINDOW_MINUTES = 1440
 
 # Pages that end beyond this row are cut from a distributed sort, not from a top-k.
@@ -153,7 +154,11 @@ def risk_clusters(
 
 
 def active_threats(
-    attackers: DataFrame, sessions: DataFrame, commands: DataFrame, now: datetime, minutes: int = 60
+    attackers: DataFrame,
+    sessions: DataFrame,
+    commands: DataFrame,
+    now: datetime,
+    minutes: int = ACTIVE_MINUTES,
 ) -> DataFrame:
     """Attackers that started a session or ran a command in the last ``minutes``, riskiest first.
 
@@ -172,8 +177,11 @@ def overview_kpis(
 ) -> DataFrame:
     """Active threats, mean risk of the hundred riskiest, clusters, and the first forecast hour."""
     riskiest = attackers.select("risk_score").orderBy(F.desc("risk_score")).limit(100)
+    # Older commands can change an active attacker's last command time, but not who is active.
+    recent = Period.since(now, ACTIVE_MINUTES).restrict(commands, "event_time")
+    active = _active_attackers(attackers, sessions, recent, now, ACTIVE_MINUTES)
     figures = {
-        "active_threats": (_active_attackers(attackers, sessions, commands, now, 60), "count(*)"),
+        "active_threats": (active, "count(*)"),
         "average_risk": (
             riskiest,
             "CAST(bround(coalesce(try_divide(sum(risk_score), count(risk_score)), 0), 1)"

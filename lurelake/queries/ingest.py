@@ -11,7 +11,6 @@ from lurelake.operators.joins import with_attacker
 from lurelake.plans import cycle, ingest
 from lurelake.queries import STORE_NOW
 from lurelake.schemas import ATTACKERS, AUTH_ATTEMPTS, COMMANDS, GEO_RESPONSES, IP_RANGES, Layout
-from lurelake.session import staged
 from lurelake.sources.logs import read_log_table
 from lurelake.sources.store import Store
 from lurelake.sources.tables import read_plain
@@ -70,8 +69,8 @@ def merge_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions after merging the log, each marked as inserted, updated or unchanged."""
     store = Store(spark, folder).working_copy()
     needed = ["seq", "kind", "session_id", "src_ip", "event_time", "duration_seconds"]
-    with staged(spark, _events(spark, folder).select(*needed)) as parsed:
-        ingest.merge_sessions(store, parsed)
+    with ingest.as_batch(spark, _events(spark, folder).select(*needed)) as batch:
+        ingest.merge_sessions(store, batch)
     close = "struct(end_time, duration_seconds)"
     before = store.base.sessions.selectExpr("session_id", f"{close} AS old")
     return (
@@ -93,14 +92,16 @@ def merge_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def merge_auth_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """The login attempts after merging the log. Those that it added have no ``stored_id``."""
     store = Store(spark, folder).working_copy()
-    ingest.merge_auth_attempts(store, _logins(spark, folder))
+    with ingest.as_batch(spark, _logins(spark, folder)) as batch:
+        ingest.merge_auth_attempts(store, batch)
     return _with_stored_ids(store, AUTH_ATTEMPTS)
 
 
 def merge_commands(spark: SparkSession, folder: str) -> DataFrame:
     """The commands after merging the log. Those that it added have no ``stored_id``."""
     store = Store(spark, folder).working_copy()
-    ingest.merge_commands(store, _commands(spark, folder))
+    with ingest.as_batch(spark, _commands(spark, folder)) as batch:
+        ingest.merge_commands(store, batch)
     return _with_stored_ids(store, COMMANDS)
 
 

@@ -178,7 +178,7 @@ def stream_attacker_features(events: DataFrame, folder: str, follow: bool = True
         )
         after = activity.rows_of(activity.upsert(after, number))
         shares = features.session_shares(after, "src_ip").unionByName(
-            features.session_shares(before, "src_ip", sign=-1)
+            features.taken_back(features.session_shares(before, "src_ip"))
         )
         earlier = output.read_matching(touched, ["src_ip"], before=number).select(*shares.columns)
         sums = features.add_up(shares.unionByName(earlier), "src_ip")
