@@ -13,20 +13,20 @@ from tests.samples import odd_tables, write_tables
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend.
 
-    As on a cluster, a task that fails is tried again.
+    As on a cluster, a task that fails is tried again, and workers start in a folder from which
+    they cannot import the package.
     """
-    home = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*,2]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Europe/Berlin",
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Europe/Berlin",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setSystemProperty("derby.system.home", str(home))
     return session
 
 
