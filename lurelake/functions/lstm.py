@@ -25,7 +25,8 @@ _PREDICTION_BATCH = 128
 class _Layer:
     """One LSTM layer. Its gates are stacked as output, input, forget and candidate.
 
-    ``weights`` multiplies a step's previous output, its input and a constant 1 at once.
+    ``weights`` multiplies a step's previous output, its input and a constant 1 at once. What a
+    pass returns holds until the next one, which reuses the arrays.
     """
 
     def __init__(self, inputs: int, units: int, random: np.random.Generator, dtype: type):
@@ -34,50 +35,68 @@ class _Layer:
         bias = np.repeat([0, 0, 1, 0], units)[:, None]
         self.units = units
         self.weights = np.hstack([recurrent, incoming, bias]).astype(dtype)
+        self._arrays: dict[tuple, np.ndarray] = {}
 
     def forward(self, inputs: np.ndarray) -> np.ndarray:
         steps, _, samples = inputs.shape
-        units, dtype = self.units, self.weights.dtype
-        self.feed = feed = np.ones((steps + 1, self.weights.shape[1], samples), dtype)
-        feed[0, :units], feed[:-1, units:-1] = 0, inputs
-        self.gates = np.empty((steps, 4, units, samples), dtype)
-        self.cells = cells = np.zeros((steps + 1, units, samples), dtype)
-        self.squashed = squashed = np.empty((steps, units, samples), dtype)
-        # The sigmoid of x is (tanh(x / 2) + 1) / 2, so one tanh serves all four gates.
-        weights = self.weights.copy()
-        weights[: 3 * units] *= 0.5
-        for step, gates in enumerate(self.gates):
-            np.tanh(weights @ feed[step], out=gates.reshape(-1, samples))
-            sigmoids = gates[:3]
-            sigmoids *= 0.5
-            sigmoids += 0.5
-            np.add(gates[1] * gates[3], gates[2] * cells[step], out=cells[step + 1])
-            np.tanh(cells[step + 1], out=squashed[step])
-            np.multiply(gates[0], squashed[step], out=feed[step + 1, :units])
+        units = self.units
+        self.feed = feed = self._array("feed", steps + 1, self.weights.shape[1], samples)
+        self.gates = self._array("gates", steps, 4, units, samples)
+        self.cells = cells = self._array("cells", steps + 1, units, samples)
+        self.squashed = squashed = self._array("squashed", steps, units, samples)
+        feed[:-1, units:-1], feed[:, -1] = inputs, 1
+        # The sigmoid is 1 / (1 + exp(-x)) and tanh is 2 / (1 + exp(-2x)) - 1, so one exp serves all.
+        reach = np.repeat([1, 1, 1, 2], units)[:, None].repeat(samples, 1).astype(feed.dtype)
+        weights, one = self.weights * -reach[:, :1], feed.dtype.type(1)
+        with np.errstate(over="ignore"):
+            for step, stacked in enumerate(self.gates.reshape(steps, -1, samples)):
+                np.exp(weights.dot(feed[step]), out=stacked)
+                stacked += one
+                np.divide(reach, stacked, out=stacked)
+                gates, cell = self.gates[step], cells[step + 1]
+                candidate = np.subtract(gates[3], one, out=gates[3])
+                np.add(gates[1] * candidate, gates[2] * cells[step], out=cell)
+                np.multiply(gates[0], np.tanh(cell, out=squashed[step]), out=feed[step + 1, :units])
         return feed[1:, :units]
 
     def backward(self, upstream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the gradient of the last forward's outputs, those of its inputs and its weights."""
         steps, units, samples = upstream.shape
         shown, admitted, kept, candidate = self.gates.swapaxes(0, 1)
-        through_cell = shown * (1 - np.square(self.squashed))
-        slopes = self.gates * (1 - self.gates)
+        through_cell = shown - self.feed[1:, :units] * self.squashed
+        slopes = np.subtract(1, self.gates, out=self._array("slopes", *self.gates.shape))
+        slopes *= self.gates
         slopes[:, 0] *= self.squashed
         slopes[:, 1] *= candidate
         slopes[:, 2] *= self.cells[:-1]
-        slopes[:, 3] = admitted * (1 - np.square(candidate))
+        np.multiply(admitted, 1 - np.square(candidate), out=slopes[:, 3])
         stacked = slopes.reshape(steps, -1, samples)
         transposed = np.ascontiguousarray(self.weights[:, :-1].T)
-        to_feed = np.zeros((steps + 1, len(transposed), samples), slopes.dtype)
+        to_feed = self._array("to_feed", steps + 1, len(transposed), samples)
         to_cell = np.zeros((units, samples), slopes.dtype)
         for step in reversed(range(steps)):
+            by_output, by_cell = slopes[step, 0], slopes[step, 1:]
             to_output = upstream[step] + to_feed[step + 1, :units]
             to_cell += to_output * through_cell[step]
-            slopes[step, 0] *= to_output
-            slopes[step, 1:] *= to_cell
-            np.matmul(transposed, stacked[step], out=to_feed[step])
+            by_output *= to_output
+            by_cell *= to_cell
+            transposed.dot(stacked[step], out=to_feed[step])
             to_cell *= kept[step]
-        return to_feed[:-1, units:], np.tensordot(stacked, self.feed[:-1], ([0, 2], [0, 2]))
+        to_weights = self._by_unit("to_gates", stacked) @ self._by_unit("fed", self.feed[:-1]).T
+        return to_feed[:-1, units:], to_weights
+
+    def _by_unit(self, name: str, values: np.ndarray) -> np.ndarray:
+        """One row per unit, over all steps and samples."""
+        swapped = values.swapaxes(0, 1)
+        rows = self._array(name, *swapped.shape)
+        rows[:] = swapped
+        return rows.reshape(len(rows), -1)
+
+    def _array(self, name: str, *shape: int) -> np.ndarray:
+        """A work array that starts as zeros. Fresh memory would cost as much as the arithmetic."""
+        if (name, shape) not in self._arrays:
+            self._arrays[name, shape] = np.zeros(shape, self.weights.dtype)
+        return self._arrays[name, shape]
 
 
 class Network:
@@ -96,8 +115,8 @@ class Network:
         """One prediction for each row of ``histories``."""
         starts = range(0, len(histories), _PREDICTION_BATCH)
         batches = (histories[start : start + _PREDICTION_BATCH] for start in starts)
-        states = np.hstack([self._encode(batch, dropout=0)[0][-1] for batch in batches])
-        return (self.head @ states + self.offset).astype(np.float64)
+        outputs = [self.head @ self._encode(batch, dropout=0)[0][-1] for batch in batches]
+        return (np.hstack(outputs) + self.offset).astype(np.float64)
 
     def gradients(
         self, histories: np.ndarray, labels: np.ndarray, dropout: float = DROPOUT
@@ -107,7 +126,7 @@ class Network:
         misses = self.head @ states[-1] + self.offset - labels
         errors = (2 / len(labels) * misses).astype(self.dtype)
         gradients = [states[-1] @ errors, errors.sum(keepdims=True)]
-        upstream = np.zeros_like(states)
+        upstream = np.zeros((histories.shape[1], *states[-1].shape), self.dtype)
         upstream[-1] = np.outer(self.head, errors)
         for layer, mask in zip(reversed(self.layers), reversed(masks)):
             upstream, to_weights = layer.backward(upstream * mask)
@@ -129,9 +148,12 @@ class Network:
         return self
 
     def _encode(self, histories: np.ndarray, dropout: float) -> tuple[np.ndarray, list]:
+        """The top layer's last output, and each layer's dropout mask."""
         states, masks = histories.T[:, None, :], []
         for layer in self.layers:
             states = layer.forward(states)
+            if layer is self.layers[-1]:
+                states = states[-1:]
             kept = self.random.random(states.shape, self.dtype) >= dropout if dropout else True
             masks.append(kept * self.dtype(1 / (1 - dropout)))
             states = states * masks[-1]

@@ -6,9 +6,10 @@ shrinks to a row per task before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurelake.functions.times import bucket_start
 from lurelake.operators.events import IS_CLOSE, IS_COMMAND, IS_LOGIN, IS_ROUTED
 from lurelake.operators.numbering import with_new_ids
 from lurelake.schemas import ATTACKERS, NOT_CLUSTERED, UNKNOWN
@@ -125,6 +126,26 @@ def build_session_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def build_hourly_attempts(events: DataFrame) -> DataFrame:
+    """Distinct login attempts per hour and address that owns their session, in one log scan.
+
+    A session has shrunk to a row per hour before its rows are brought together to find its owner.
+    """
+    attempt = f"if({IS_LOGIN}, struct(kind, event_time, {_USERNAME}, {_PASSWORD}), NULL) AS attempt"
+    hour = bucket_start("event_time").alias("hour_start")
+    return (
+        events.where(IS_ROUTED)
+        .groupBy("session_id", hour, F.expr(attempt))
+        .agg(F.expr("min(struct(seq, src_ip)) AS opening"))
+        .groupBy("session_id", "hour_start")
+        .agg(F.expr("min(opening) AS opening"), F.expr("count(attempt) AS attempts"))
+        .withColumn("src_ip", F.min("opening").over(Window.partitionBy("session_id"))["src_ip"])
+        .where("attempts > 0")
+        .groupBy("src_ip", "hour_start")
+        .agg(F.expr("sum(attempts) AS attack_volume"))
+    )
+
+
 def session_marks(events: DataFrame) -> DataFrame:
     """What each routed event says about its session.
 

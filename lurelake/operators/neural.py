@@ -1,8 +1,8 @@
-"""LSTM forecasts, one network per series, with the baseline as the fallback.
+"""LSTM forecasts for each series, with the baseline as the fallback.
 
-Spark counts the attempts, fills the gaps, scales the volumes and cuts the windows. A task then
-receives one series' windows, which number one per hour of history however large the data is, and
-fits that series' network. Different series train side by side.
+Spark counts the attempts, fills the gaps, scales the volumes and cuts the windows. A task then fits
+one network to at most a year of one series' windows, however large the data is. A longer series is
+dealt out to several networks, whose predictions are averaged. All networks train side by side.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from lurelake.functions.bands import Thresholds
 from lurelake.functions.lstm import Network
 from lurelake.functions.numbers import require_between
-from lurelake.functions.times import add_hours
+from lurelake.functions.times import add_hours, hours_between
 from lurelake.operators import baseline
 from lurelake.operators.series import WINDOW_HOURS, fill_hours, training_windows, with_ages
 from lurelake.session import materialize
@@ -39,8 +39,11 @@ _NOTE = """CASE WHEN path IS NOT NULL THEN 'LSTM forecast; bands follow its trai
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """How to forecast. ``min_points`` is the shortest series worth a network: three windows unless
-    given."""
+    """How to forecast.
+
+    ``min_points`` is the shortest series worth a network: three windows unless given.
+    ``days_per_network`` is the most history that one task trains on.
+    """
 
     window: int = WINDOW_HOURS
     epochs: int = 10
@@ -48,10 +51,16 @@ class ForecastSettings:
     min_points: int | None = None
     thresholds: Thresholds = Thresholds()
     seed: int = 42
+    days_per_network: int = 366
 
     def __post_init__(self) -> None:
         require_between("window", self.window, 1)
         require_between("epochs", self.epochs, 1)
+        require_between("days_per_network", self.days_per_network, 1)
+
+    @property
+    def steps(self) -> int:
+        return max(self.horizon, 1)
 
     @property
     def fewest_hours(self) -> int:
@@ -77,13 +86,10 @@ def auto_forecast(
 
     ``model_name`` and ``note`` say which happened.
     """
-    series_keys = list(keys) or ["_series"]
-    hourly = materialize(hourly if keys else hourly.withColumn("_series", F.lit(0)))
-    long_enough = with_ages(hourly, now, series_keys).where(f"hours >= {settings.fewest_hours}")
-    series = fill_hours(long_enough.select(*hourly.columns), now, series_keys)
-    fits = lstm_paths(series, series_keys, settings, train)
-    both = _with_fits(baseline.series_statistics(hourly, now, keys), fits, keys)
-    expected = baseline.expected_volumes(both, settings.horizon).withColumns(
+    hourly = materialize(hourly)
+    paths = lstm_paths(fill_hours(hourly, now, keys), keys, settings, train)
+    both = _with_fits(baseline.series_statistics(hourly, now, keys), paths, keys, settings.steps)
+    expected = baseline.expected_volumes(both, settings.steps).withColumns(
         {
             "expected_volume": F.expr("coalesce(path[horizon_hours - 1], expected_volume)"),
             "error_scale": F.expr("nvl2(path, greatest(training_error, 1), error_scale)"),
@@ -109,10 +115,10 @@ def lstm_paths(
     settings: ForecastSettings = ForecastSettings(),
     train: Trainer = train_network,
 ) -> DataFrame:
-    """Per gap-free series: the ``path`` of its next volumes and the mean ``training_error``.
+    """Per network: the ``path`` of its gap-free series' next volumes, and its ``training_error``.
 
     Each step is clipped to the series' range and fed back as input. If a fit raises or diverges,
-    its series gets a ``failure`` message instead and the others go on.
+    it gives a ``failure`` message instead and the others go on. A short series gives no row.
     """
 
     def forecast(windows: pa.Table) -> list[dict]:
@@ -121,7 +127,7 @@ def lstm_paths(
             network = train(histories, labels, settings)
             error = np.abs(network.predict(histories) - labels).mean()
             recent = np.append(histories[-1], labels[-1])
-            for _ in range(max(settings.horizon, 1)):
+            for _ in range(settings.steps):
                 step = network.predict(recent[None, -settings.window :])
                 recent = np.append(recent, np.clip(step, 0, 1))
             if not np.isfinite(error + recent.sum()):
@@ -132,7 +138,9 @@ def lstm_paths(
         return [{"path": path, "training_error": error * spread}]
 
     fields = "path array<double>, training_error double, failure string"
-    return _per_series(training_windows(series, keys, settings.window), keys, forecast, fields)
+    windows = training_windows(series, keys, settings.window)
+    windows = windows.where(_series_hours() >= settings.fewest_hours)
+    return _per_network(_dealt_out(windows, settings, shared=1), keys, forecast, fields)
 
 
 def compare_models(
@@ -161,45 +169,71 @@ def compare_models(
     marked = aged.selectExpr(*series.columns, f"age >= {held_out} AS for_training")
     windows = training_windows(marked, keys, settings.window, scale_on="for_training")
     fields = "hour_start timestamp_ntz, lstm_volume double"
+    by_network = (
+        _per_network(_dealt_out(windows, settings, shared=held_out), keys, predict, fields)
+        .groupBy(*keys, "hour_start")
+        .agg(F.expr("avg(lstm_volume) AS lstm_volume"))
+    )
     by_baseline = baseline.baseline_backtest(series, keys, hours=1).select(
         *keys,
         add_hours(F.col("origin_hour"), F.col("horizon_hours")).alias("hour_start"),
         F.col("actual_volume").alias("attack_volume"),
         F.col("predicted_volume").alias("baseline_volume"),
     )
-    return by_baseline.join(_per_series(windows, keys, predict, fields), [*keys, "hour_start"])
+    return by_baseline.join(by_network, [*keys, "hour_start"])
 
 
-def _with_fits(statistics: DataFrame, fits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series' statistics beside its fit, if any. The one keyless series may even be empty."""
-    fit = "struct(path, training_error, failure)"
+def _with_fits(
+    statistics: DataFrame, paths: DataFrame, keys: Sequence[str], steps: int
+) -> DataFrame:
+    """Each series' statistics beside the mean of its ``paths``, unless it has none or one failed."""
+    means = ", ".join(f"avg(path[{step}])" for step in range(steps))
+    fit = F.expr(
+        f"""struct(if(every(path IS NOT NULL), array({means}), NULL) AS path,
+                   avg(training_error) AS training_error, max(failure) AS failure) AS _fit"""
+    )
     if keys:
-        fits = fits.select(F.struct(*keys).alias("_series"), F.expr(f"{fit} AS _fit"))
+        # Within a struct, a null key matches itself.
+        fits = paths.groupBy(F.struct(*keys).alias("_series")).agg(fit)
         both = statistics.withColumn("_series", F.struct(*keys)).join(fits, "_series", "left")
     else:
-        both = statistics.withColumn("_fit", fits.selectExpr(f"first({fit})").scalar())
+        both = statistics.withColumn("_fit", paths.select(fit).scalar())
     return both.select(*statistics.columns, "_fit.*")
 
 
-def _per_series(
+def _series_hours() -> Column:
+    return hours_between(F.col("first_hour"), F.col("last_hour")) + 1
+
+
+def _dealt_out(windows: DataFrame, settings: ForecastSettings, shared: int) -> DataFrame:
+    """Deal each series' windows out to its networks day by day. All get the last ``shared``."""
+    places = {
+        "_age": hours_between(F.col("hour_start"), F.col("last_hour")) - shared,
+        "_dealt": _series_hours() - settings.window - shared,
+    }
+    count = f"((_dealt - 1) div {24 * settings.days_per_network} + 1)"
+    networks = f"if(_age < 0, sequence(0L, {count} - 1), array((_age div 24) % {count}))"
+    return windows.withColumns(places).selectExpr(*windows.columns, f"explode({networks}) _network")
+
+
+def _per_network(
     windows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], list[dict]], fields: str
 ) -> DataFrame:
-    """Run ``work`` on each series' windows in time order, and put the keys before its rows."""
+    """Run ``work`` on each network's windows in time order, and put the keys before its rows."""
     schema = StructType([*(windows.schema[key] for key in keys), *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 
-    def run(series: pa.Table) -> pa.Table:
-        key = {name: series[name][0].as_py() for name in keys}
-        rows = [{**key, **row} for row in work(series.sort_by("hour_start"))]
+    def run(share: pa.Table) -> pa.Table:
+        key = {name: share[name][0].as_py() for name in keys}
+        rows = [{**key, **row} for row in work(share.sort_by("hour_start"))]
         return pa.Table.from_pylist(rows, arrow_schema)
 
-    if not keys:
-        return windows.groupBy().applyInArrow(run, schema)
     # Training is heavy on little data, so adaptive execution must not merge tasks by their size.
-    # It leaves a fixed count alone, and the hash keeps an earlier shuffle from standing in for it.
-    tasks = max(_FEWEST_TASKS, 4 * windows.sparkSession.sparkContext.defaultParallelism)
-    spread = windows.withColumn("_task", F.xxhash64(*keys)).repartition(tasks, "_task")
-    return spread.groupBy("_task", *keys).applyInArrow(run, schema)
+    # It leaves a fixed count alone.
+    cores = windows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(_FEWEST_TASKS if keys else 1, 4 * cores)
+    network = [*keys, "_network"]
+    return windows.repartition(tasks, *network).groupBy(*network).applyInArrow(run, schema)
 
 
 def _unpack(windows: pa.Table) -> tuple[np.ndarray, np.ndarray, int, int]:

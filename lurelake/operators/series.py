@@ -20,6 +20,8 @@ from lurelake.session import materialize
 
 WINDOW_HOURS = 24
 
+_SPAN = {"first_hour": "min(hour_start)", "last_hour": "max(hour_start)"}
+
 
 def hourly_counts(attempts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``attack_volume`` per ``keys`` and ``hour_start``. Hours without attempts have no row."""
@@ -27,20 +29,20 @@ def hourly_counts(attempts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return attempts.groupBy(*keys, hour).agg(F.expr("count(*) AS attack_volume"))
 
 
-def hourly_counts_by_owner(attempts: DataFrame, sessions: DataFrame, owner: str) -> DataFrame:
-    """Hourly counts per ``owner`` column of the sessions. Attempts are counted before the join."""
+def hourly_counts_by_attacker(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Hourly counts per ``ip_id`` that owns the sessions. Attempts are counted before the join."""
     by_session = hourly_counts(attempts, ["session_id"])
-    owned = by_session.join(sessions.select("session_id", owner), "session_id")
-    return roll_up(owned.where(f"{owner} IS NOT NULL"), [owner])
+    owners = sessions.where("ip_id IS NOT NULL").select("session_id", "ip_id")
+    return roll_up(by_session.join(owners, "session_id"), ["ip_id"])
 
 
 def hourly_counts_by_country(
-    attempts: DataFrame, sessions: DataFrame, attackers: DataFrame, owner: str = "ip_id"
+    attempts: DataFrame, sessions: DataFrame, attackers: DataFrame
 ) -> DataFrame:
     """Hourly counts per country of the attacker that owns each attempt's session."""
-    countries = with_known_country(attackers.select(owner, "country"))
-    by_owner = hourly_counts_by_owner(attempts, sessions, owner)
-    return roll_up(by_owner.join(countries, owner), ["country"])
+    countries = with_known_country(attackers.select("ip_id", "country"))
+    by_attacker = hourly_counts_by_attacker(attempts, sessions)
+    return roll_up(by_attacker.join(countries, "ip_id"), ["country"])
 
 
 def roll_up(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,9 +67,7 @@ def with_ages(hourly: DataFrame, now: datetime, keys: Sequence[str] = ()) -> Dat
     Adds the series' ``last_hour`` and its length in ``hours``, and the row's ``age``: the hours
     from it to the last one.
     """
-    spans = with_series_values(
-        hourly, keys, first_hour="min(hour_start)", last_hour="max(hour_start)"
-    )
+    spans = with_series_values(hourly, keys, **_SPAN)
     last = F.greatest("last_hour", hour_literal(now))
     return spans.withColumns(
         {
@@ -136,20 +136,20 @@ def training_windows(
     """From gap-free series, each ``history`` of ``length`` hours with the next as its ``label``.
 
     Volumes are scaled so that ``low`` is 0 and ``high`` is 1. These are the extremes of the hours
-    that meet the SQL condition ``scale_on``, which keeps held-out hours out of the scaling.
+    that meet the SQL condition ``scale_on``, which keeps held-out hours out of the scaling. Rows
+    also name their series' ``first_hour`` and ``last_hour``.
     """
     volume = f"if({scale_on}, attack_volume, NULL)"
-    ranged = with_series_values(series, keys, low=f"min({volume})", high=f"max({volume})")
+    extent = {"low": f"min({volume})", "high": f"max({volume})", **_SPAN}
     scaled = "transform(volumes, volume -> (volume - low) / greatest(high - low, 1))"
     return (
-        volume_windows(ranged, keys, length)
+        volume_windows(with_series_values(series, keys, **extent), keys, length)
         .withColumn("volumes", F.expr(scaled))
         .selectExpr(
             *keys,
             "hour_start",
             f"slice(volumes, 1, {length}) AS history",
             f"volumes[{length}] AS label",
-            "low",
-            "high",
+            *extent,
         )
     )

@@ -12,7 +12,7 @@ from lurelake.operators.events import valid_events
 from lurelake.plans import forecasting
 from lurelake.queries import LOG_NOW, STORE_NOW
 from lurelake.schemas import IP_RANGES
-from lurelake.session import materialize, staged
+from lurelake.session import materialize
 from lurelake.sources.logs import read_log_table
 from lurelake.sources.store import Store
 from lurelake.sources.tables import read_plain
@@ -50,7 +50,8 @@ def hourly_seasonality(spark: SparkSession, folder: str, now: datetime = STORE_N
 
 def training_windows(spark: SparkSession, folder: str, now: datetime = STORE_NOW) -> DataFrame:
     """The scaled pairs of 24 past hours and next hour that the network learns from."""
-    return series.training_windows(hourly_volume(spark, folder, now)).drop("low", "high")
+    windows = series.training_windows(hourly_volume(spark, folder, now))
+    return windows.select("hour_start", "history", "label")
 
 
 def baseline_forecast(spark: SparkSession, folder: str, now: datetime = STORE_NOW) -> DataFrame:
@@ -63,7 +64,7 @@ def baseline_forecast_by_attacker(
 ) -> DataFrame:
     """Each attacker's expected login attempts in each of the next 24 hours, unrounded."""
     store = Store(spark, folder)
-    hourly = series.hourly_counts_by_owner(store.auth_attempts, store.sessions, "ip_id")
+    hourly = series.hourly_counts_by_attacker(store.auth_attempts, store.sessions)
     statistics = baseline.series_statistics(hourly, now, ["ip_id"])
     known = statistics.join(store.attackers, "ip_id", "left_semi")
     return baseline.expected_volumes(known).selectExpr(
@@ -120,13 +121,11 @@ def forecast_accuracy(spark: SparkSession, folder: str, now: datetime = STORE_NO
 
 def log_to_country_forecast(spark: SparkSession, folder: str, now: datetime = LOG_NOW) -> DataFrame:
     """Each country's baseline forecast, straight from the raw log."""
-    parsed = valid_events(read_log_table(spark, folder)).drop("file_name", "input_text")
-    with staged(spark, parsed) as events:
-        sessions = materialize(entities.build_sessions(events).select("session_id", "src_ip"))
-        owners = sessions.select("src_ip").distinct()
-        located = geo.lookup_country(owners, read_plain(spark, folder, IP_RANGES))
-        attempts = entities.build_auth_attempts(events)
-        hourly = materialize(series.hourly_counts_by_country(attempts, sessions, located, "src_ip"))
+    events = valid_events(read_log_table(spark, folder))
+    by_owner = materialize(entities.build_hourly_attempts(events))
+    owners = by_owner.select("src_ip").distinct()
+    located = geo.lookup_country(owners, read_plain(spark, folder, IP_RANGES))
+    hourly = series.roll_up(by_owner.join(located, "src_ip"), _COUNTRY)
     return baseline.baseline_forecast(hourly, now, _COUNTRY)
 
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -136,6 +137,25 @@ def test_each_series_gets_its_own_model_or_falls_back(spark):
     assert bag(alone) == bag(result.where("name IS NULL").drop("name"))
 
 
+def test_a_long_series_is_dealt_out_to_networks_and_no_window_is_left_out(spark):
+    class MeanOfLabels:
+        def __init__(self, histories, labels, settings):
+            assert len(labels) <= 2 * 24 + 1
+            self.level = labels.mean()
+
+        def predict(self, histories):
+            return np.full(len(histories), self.level)
+
+    # Six days of windows and the last one, which every network gets, fill three networks evenly.
+    volumes = np.random.default_rng(4).integers(1, 10**6, QUICK.window + 6 * 24 + 1)
+    counts, settings = hourly(spark, {"a": volumes}), replace(QUICK, days_per_network=2)
+    expected = round((volumes[QUICK.window :].sum() + 2 * volumes[-1]) / (6 * 24 + 3))
+    for rows, keys in ((counts, KEYS), (counts.drop("name"), [])):
+        forecast = neural.auto_forecast(rows, START, keys, settings, MeanOfLabels)
+        assert bag(forecast, "model_name", "predicted_volume") == {("lstm_recursive", expected): 5}
+        assert neural.compare_models(rows, START, keys, settings, held_out=10).count() == 10
+
+
 def test_no_prediction_sees_its_own_or_a_later_hour(spark):
     calm = daily_wave(60)
     volumes = {"calm": calm, "storm": [*calm[:55], *[9000] * 5], "too short": calm[:27]}
