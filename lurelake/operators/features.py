@@ -17,15 +17,19 @@ LAST_NIGHT_HOUR = 6
 RISK_WEIGHTS = {"session_score": 0.4, "command_score": 0.3, "success_rate": 0.3}
 
 # What a session adds to its attacker's sums. Its attempts repeat per command and its commands per
-# attempt. The sums are decimals because a huge session's products outgrow 64 bits.
-FEATURE_SUMS = {
-    "success_sum": "successes * per_command",
-    "attempt_sum": "attempts * per_command",
-    "command_sum": "commands * per_attempt",
-    "duration_sum": "coalesce(duration_seconds, 0) * (per_attempt * per_command)",
-    "night_weight": f"if(hour(start_time) <= {LAST_NIGHT_HOUR}, per_attempt * per_command, 0)",
-    "weight": "per_attempt * per_command",
+# attempt. A huge session's products outgrow 64 bits, so totals are summed as decimals. Sums that
+# only enter a ratio are doubles, which cost a fraction of that.
+TOTAL_SUMS = {
+    "command_sum": "CAST(commands AS decimal(18,0)) * per_attempt",
+    "duration_sum": "CAST(coalesce(duration_seconds, 0) AS decimal) * per_attempt * per_command",
 }
+RATIO_SUMS = {
+    "success_sum": "double(successes) * per_command",
+    "attempt_sum": "double(attempts) * per_command",
+    "weight": "double(per_attempt) * per_command",
+    "night_weight": "if(at_night, double(per_attempt) * per_command, 0)",
+}
+FEATURE_SUMS = {**TOTAL_SUMS, **RATIO_SUMS}
 
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -63,11 +67,11 @@ def features_by(activity: DataFrame, owner: str, weighted: bool = True) -> DataF
 
 def session_shares(activity: DataFrame, owner: str, weighted: bool = True) -> DataFrame:
     """Each session's share of its owner's sums."""
-
-    def repeats(count: str) -> Column:
-        return F.expr(f"greatest({count}, 1)" if weighted else "1").cast("decimal(18,0)")
-
-    factors = {"per_attempt": repeats("attempts"), "per_command": repeats("commands")}
+    factors = {
+        "per_attempt": F.expr("greatest(attempts, 1)" if weighted else "1L"),
+        "per_command": F.expr("greatest(commands, 1)" if weighted else "1L"),
+        "at_night": F.expr(f"hour(start_time) <= {LAST_NIGHT_HOUR}"),
+    }
     return activity.withColumns(factors).selectExpr(
         owner,
         "1L AS total_sessions",

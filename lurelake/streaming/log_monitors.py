@@ -69,7 +69,8 @@ ATTACKER_FEATURES = Layout(
         "total_commands": "bigint",
         "attack_frequency": "double",
         "night_activity_ratio": "double",
-        **dict.fromkeys(features.FEATURE_SUMS, "decimal(38,0)"),
+        **dict.fromkeys(features.TOTAL_SUMS, "decimal(38,0)"),
+        **dict.fromkeys(features.RATIO_SUMS, "double"),
         "first_start": "timestamp_ntz",
         "last_start": "timestamp_ntz",
     },
