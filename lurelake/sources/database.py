@@ -20,6 +20,10 @@ COLUMN_ALIASES = {"timestamp": "event_time", "input": "input_text"}
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 _WRITE_ATTEMPTS = 3
 
+# A text column gets the first of these VARCHAR widths that holds all its values. Only longer text
+# becomes a large object, which databases store, compare and index far less readily.
+_VARCHAR_WIDTHS = (255, 1024)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -55,8 +59,10 @@ class Database:
         copy is therefore counted, and made anew if the count is off.
         """
         rows = layout.conform(rows)
-        expected = rows.count()
+        expected, short_texts = _measure(rows)
         settings = self._settings(dbtable=layout.name, numPartitions=str(self.connections))
+        if short_texts:
+            settings.setdefault("createTableColumnTypes", ", ".join(short_texts))
         for _ in range(_WRITE_ATTEMPTS):
             rows.write.save(format="jdbc", mode="overwrite", **settings)
             if self._ask(rows.sparkSession, layout, "COUNT(*)")[0] == expected:
@@ -89,6 +95,18 @@ class Database:
         return f"{mark}{column}{mark}"
 
 
+def _measure(rows: DataFrame) -> tuple[int, list[str]]:
+    """The number of rows, and a VARCHAR declaration for each text column that fits one."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    longest = (f"coalesce(max(octet_length({name})), 0)" for name in texts)
+    count, *lengths = rows.selectExpr("count(*)", *longest).first()
+    return count, [
+        f"{name} VARCHAR({min(width for width in _VARCHAR_WIDTHS if width >= length)})"
+        for name, length in zip(texts, lengths)
+        if length <= max(_VARCHAR_WIDTHS)
+    ]
+
+
 def _in_memory_url(spark: SparkSession) -> str:
     if not runs_locally(spark):
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
