@@ -26,7 +26,7 @@ from lurelake.sources.logs import ACTIVE_FILE, in_arrival_order, read_log
 from lurelake.sources.store import Store
 from lurelake.sources.tables import WriteConflict, follow_plain
 from lurelake.streaming import log_monitors, table_monitors
-from lurelake.streaming.ingest import LogSource, live_ingest, stream_events
+from lurelake.streaming.ingest import LogSource, follow_store, live_ingest, stream_events
 from lurelake.streaming.runner import Monitor
 
 Command = Callable[[Store, Namespace], None]
@@ -122,15 +122,19 @@ def _monitor(store: Store, args: Namespace) -> None:
 @command(
     "monitor-tables",
     option("name", "the table to keep current", choices=list(TABLE_MONITOR_INPUTS)),
-    option("feeds", "folder whose <table>.parquet subfolders receive new rows"),
+    option("feeds", "follow this folder's <table>.parquet subfolders instead", nargs="?"),
     ONCE,
 )
 def _monitor_tables(store: Store, args: Namespace) -> None:
-    """Keep a table under the store's monitors folder current from arriving Parquet files."""
-    feeds = TABLE_MONITOR_INPUTS[args.name]
-    inputs = [follow_plain(store.spark, args.feeds, layout) for layout in feeds]
-    if schemas.SESSIONS in feeds:
-        inputs.append(store.attackers)
+    """Keep a table under the store's monitors folder current as ingest adds rows to the store."""
+    layouts = TABLE_MONITOR_INPUTS[args.name]
+    if args.feeds:
+        inputs = [follow_plain(store.spark, args.feeds, layout) for layout in layouts]
+    else:
+        streams = follow_store(store)
+        inputs = [streams[layout.name] for layout in layouts]
+    if schemas.SESSIONS in layouts:
+        inputs.append(store.table(schemas.ATTACKERS))
     start = getattr(table_monitors, f"stream_{args.name}")
     _await(start(*inputs, f"{store.root}/monitors/{args.name}", follow=not args.once))
 

@@ -11,6 +11,7 @@ from lurelake.functions.addresses import AddressPolicy, address_key, is_public_i
 from lurelake.functions.evaluation import with_column_once
 from lurelake.functions.numbers import require_between
 from lurelake.functions.times import time_literal
+from lurelake.operators.joins import broadcast_size, lookup_join
 from lurelake.operators.numbering import number_rows
 from lurelake.schemas import ATTACKER_GEOLOCATION, UNKNOWN
 
@@ -55,29 +56,25 @@ def lookup_country(addresses: DataFrame, ip_ranges: DataFrame | None) -> DataFra
     ranges = with_column_once(
         ip_ranges.select("network", "country"), "_prefix", network_key(F.col("network"))
     ).where("_prefix IS NOT NULL")
-    # At most 129 entries per family, whatever the size of the range table.
-    cuts = (
-        ip_ranges.selectExpr(
-            "if(contains(network, ':'), '6', '4') AS family",
-            "try_cast(substring_index(network, '/', -1) AS int) AS bits",
-        )
-        .where("bits BETWEEN 0 AND 128")
-        .selectExpr("collect_set(struct(family, bits + 1 AS size))")
-        .scalar()
+    # At most 129 lengths per family, whatever the size of the range table.
+    in_use = "collect_set(length(_prefix)) FILTER (WHERE startswith(_prefix, '{}'))"
+    size, *lengths = ranges.selectExpr(
+        broadcast_size(*ranges.columns), in_use.format(4), in_use.format(6)
+    ).first()
+    # The null prefix matches no range and keeps an address that no other prefix places.
+    ipv4, ipv6 = (
+        ", ".join(["string(NULL)", *(f"left(_key, {length})" for length in sorted(family))])
+        for family in lengths
     )
-    # The empty prefix matches no range and keeps an address that no other prefix places.
-    prefixes = """array_append(
-        transform(filter(_cuts, cut -> startswith(_key, cut.family)), cut -> left(_key, cut.size)),
-        '')"""
     columns = addresses.columns
+    probes = addresses.withColumn("_key", address_key(F.col("src_ip"))).selectExpr(
+        *columns, f"explode(if(startswith(_key, '4'), array({ipv4}), array({ipv6}))) AS _prefix"
+    )
     return (
-        addresses.select("*", address_key(F.col("src_ip")).alias("_key"), cuts.alias("_cuts"))
-        .selectExpr(*columns, f"explode({prefixes}) AS _prefix")
-        .withColumn("_kept", F.expr("_prefix = ''"))
-        .join(ranges, "_prefix", "left")
-        .where("_kept OR network IS NOT NULL")
+        lookup_join(probes, ranges, "_prefix", columns, size)
+        .where("_prefix IS NULL OR network IS NOT NULL")
         .groupBy(*columns)
-        .agg(F.expr("min(struct(-length(_prefix), network, country)) AS _range"))
+        .agg(F.expr("min(struct(-nvl(length(_prefix), 0), network, country)) AS _range"))
         .selectExpr(
             *columns,
             "_range.network AS network",

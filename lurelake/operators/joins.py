@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.schemas import UNKNOWN
-from lurelake.session import materialize
 
 # A key with this share of the rows is salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.02
@@ -75,15 +74,27 @@ def with_owner(
     return salted_join(events, owned, "session_id", [event_id])
 
 
-def prefilter(keys: DataFrame) -> Prefilter:
-    """A filter that cuts a table down to the rows matching ``keys``, a single text column.
+def broadcast_size(*texts: str) -> str:
+    """An SQL aggregate: the bytes that broadcasting these text columns would take."""
+    lengths = " + ".join(f"coalesce(octet_length({text}), 0)" for text in texts)
+    return f"coalesce(sum({lengths} + {_BYTES_PER_ENTRY}), 0)"
 
-    The keys are measured first. Within :data:`BROADCAST_BYTES` they are broadcast, and a table
-    shrinks at the scan. Otherwise the filter leaves it whole, for the caller's shuffle join.
+
+def lookup_join(
+    many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], size: int
+) -> DataFrame:
+    """A left join that broadcasts ``one`` if its measured ``size`` allows, and is else salted."""
+    if size > BROADCAST_BYTES:
+        return salted_join(many, one, key, spread_by, "left")
+    return many.join(F.broadcast(one), key, "left")
+
+
+def prefilter(keys: DataFrame, size: int) -> Prefilter:
+    """A filter that cuts a table down to the rows matching ``keys``.
+
+    If their measured ``size`` allows, the keys are broadcast and a table shrinks at the scan.
+    Otherwise the filter leaves it whole, for the caller's shuffle join.
     """
-    (key,) = keys.columns
-    keys = materialize(keys)
-    size = keys.selectExpr(f"sum(octet_length({key}) + {_BYTES_PER_ENTRY})").first()[0] or 0
     if size > BROADCAST_BYTES:
         return lambda table: table
-    return lambda table: table.join(F.broadcast(keys), key, "left_semi")
+    return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from lurelake.functions.numbers import require_between, rounded_ratio
 from lurelake.functions.times import Period
 from lurelake.operators.forecast_runs import latest_forecast
-from lurelake.operators.joins import prefilter, with_known_country
+from lurelake.operators.joins import broadcast_size, prefilter, with_known_country
 from lurelake.operators.numbering import number_rows, top
 from lurelake.operators.views import session_counts
 from lurelake.schemas import NOT_CLUSTERED, UNKNOWN
+from lurelake.session import materialize
 
 LARGEST_PAGE = 1000
 ACTIVE_MINUTES = 60
@@ -244,7 +245,9 @@ def _active_attackers(
     # table can be cut by time. Both can be cut to the sessions that the window names.
     started = window.restrict(sessions, "start_time").select("session_id")
     typing = window.restrict(commands, "event_time").select("session_id").distinct()
-    sessions, commands = map(prefilter(started.union(typing)), (sessions, commands))
+    named = materialize(started.union(typing))
+    (size,) = named.selectExpr(broadcast_size("session_id")).first()
+    sessions, commands = map(prefilter(named, size), (sessions, commands))
     last_commands = commands.groupBy("session_id").agg(F.expr("max(event_time) AS last_command"))
     activity = (
         sessions.join(last_commands, "session_id", "left")

@@ -98,6 +98,21 @@ class Table:
         wanted = rows.select(*on).distinct().hint("rebalance")
         return self.layout.conform(stored.join(wanted, list(on), "left_semi"))
 
+    def follow(self) -> DataFrame:
+        """Stream the stored rows, and then those of each append and upsert.
+
+        A row can come more than once, as when a job that stopped halfway is run again.
+        """
+        name = self.layout.name
+        writes = versions.live_writes(self.spark, self.folder)
+        start = f"{name}.parquet"
+        if writes and writes[0].kind == REPLACE:
+            start = f"{name}/version={writes[0].version}/write={REPLACE}-*"
+        later = (f"{name}/version=*/write={kind}-*" for kind in (APPEND, UPSERT))
+        options = {**stream_options(None), "recursiveFileLookup": True, "ignoreMissingFiles": True}
+        reader = self.spark.readStream.schema(self.layout.ddl).options(**options)
+        return reader.parquet(f"{self.root}/{{{start},{','.join(later)}}}")
+
     def highest_id(self) -> int:
         """The greatest key, or 0, of a table whose appends each bring greater keys than before.
 
@@ -113,15 +128,25 @@ class Table:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> Write:
         """Make ``rows`` the whole table."""
-        return self._write(rows, REPLACE, version)
+        return self._write(self._arranged(rows), REPLACE, version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> Write:
         """Add rows whose keys the table does not hold yet."""
-        return self._write(rows, APPEND, version)
+        return self._write(self._arranged(rows), APPEND, version)
+
+    def append_numbered(self, rows: DataFrame) -> Write:
+        """Add rows that have no id yet, with ids above all stored ones. Ids may leave gaps.
+
+        Each writing task counts in a range of its own, so numbering costs no shuffle, and a
+        retried task cannot collide with another.
+        """
+        (key,) = self.layout.key
+        fresh_id = F.monotonically_increasing_id() + (self.highest_id() + 1)
+        return self._write(self._arranged(rows).withColumn(key, fresh_id), APPEND, None)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> Write:
         """Add rows, each taking the place of the stored row with its key. Only they are written."""
-        return self._write(rows, UPSERT, version)
+        return self._write(self._arranged(rows), UPSERT, version)
 
     def rows_of(self, write: Write) -> DataFrame:
         """The rows of one write."""
@@ -162,15 +187,18 @@ class Table:
         self._next_version += 1
         return write
 
-    def _save(self, rows: DataFrame, kind: str, version: int) -> Write:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the stored columns, and in the order of their files."""
         rows = self._with_derived(self.layout.conform(rows))
-        if time := self.layout.time_column:
-            day = day_column(time)
-            # Rebalancing merges small days into few files and splits a busy day over many tasks.
-            rows = rows.hint("rebalance", day).sortWithinPartitions(day, time)
-            writer = rows.write.partitionBy(day)
-        else:
-            writer = rows.write
+        if not (time := self.layout.time_column):
+            return rows
+        day = day_column(time)
+        # Rebalancing merges small days into few tasks and splits a busy day over many.
+        return rows.hint("rebalance", day).sortWithinPartitions(day, time, *self.layout.columns)
+
+    def _save(self, rows: DataFrame, kind: str, version: int) -> Write:
+        time = self.layout.time_column
+        writer = rows.write.partitionBy(day_column(time)) if time else rows.write
         write = versions.save_version(writer.format("parquet"), self.folder, kind, version)
         self._own_writes.append(write)
         return write

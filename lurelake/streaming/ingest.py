@@ -14,9 +14,10 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lurelake.operators.entities import ATTEMPT_KEY, COMMAND_KEY, with_input_key
 from lurelake.operators.events import EVENT_PREFIX, valid_events
 from lurelake.plans.ingest import ingest_log
-from lurelake.schemas import Layout
+from lurelake.schemas import AUTH_ATTEMPTS, COMMANDS, SESSIONS, Layout
 from lurelake.sources import files
 from lurelake.sources.logs import ACTIVE_FILE, follow_log, in_arrival_order
 from lurelake.sources.store import Store
@@ -109,6 +110,21 @@ def live_ingest(
     return source.start(store.spark, folder, job, follow)
 
 
+def follow_store(store: Store) -> dict[str, DataFrame]:
+    """Streams, by table name, of the store's sessions, attempts and commands as ingest adds them.
+
+    Each comes once. A session comes with its owner and start, which never change.
+    """
+    sessions, attempts, commands = (
+        store.table(layout).follow() for layout in (SESSIONS, AUTH_ATTEMPTS, COMMANDS)
+    )
+    return {
+        SESSIONS.name: sessions.select("session_id", "ip_id", "start_time").distinct(),
+        AUTH_ATTEMPTS.name: attempts.dropDuplicates(ATTEMPT_KEY),
+        COMMANDS.name: with_input_key(commands).dropDuplicates(COMMAND_KEY).drop("input_key"),
+    }
+
+
 def stream_events(
     spark: SparkSession, source: LogSource, folder: str, follow: bool = True
 ) -> runner.Monitor:

@@ -2,7 +2,7 @@
 
 Each keeps a dashboard panel's table under ``folder`` current. Running counts live in keyed state,
 and a micro-batch rewrites only the hours or windows that it touches. Where a monitor looks up
-``attackers``, it takes them as fixed for as long as it runs.
+``attackers``, a DataFrame is taken as fixed and a table is read afresh for each micro-batch.
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ def stream_successful_logins(
 
 
 def stream_country_totals(
-    sessions: DataFrame, attackers: DataFrame, folder: str, follow: bool = True
+    sessions: DataFrame, attackers: DataFrame | Table, folder: str, follow: bool = True
 ) -> Monitor:
     """Keep each hour's sessions, distinct attackers and mean risk per country current.
 
@@ -137,7 +137,7 @@ def stream_country_totals(
 
     def update(changed: DataFrame, number: int) -> None:
         visits.upsert(changed, number)
-        active = visits.read_matching(changed, ["hour_start"]).join(attackers, "ip_id")
+        active = _with_attacker(visits.read_matching(changed, ["hour_start"]), attackers)
         output.upsert(country_totals(active, "hour_start"), number)
 
     counts = (
@@ -149,7 +149,11 @@ def stream_country_totals(
 
 
 def stream_active_threats(
-    sessions: DataFrame, commands: DataFrame, attackers: DataFrame, folder: str, follow: bool = True
+    sessions: DataFrame,
+    commands: DataFrame,
+    attackers: DataFrame | Table,
+    folder: str,
+    follow: bool = True,
 ) -> Monitor:
     """Keep each hour's active attackers current from arriving sessions and commands.
 
@@ -181,7 +185,7 @@ def stream_active_threats(
             ],
         )
         affected = owned.read_matching(owned.rows_of(write), ["hour_start", "ip_id"])
-        active = affected.groupBy("hour_start", "ip_id").agg(*totals).join(attackers, "ip_id")
+        active = _with_attacker(affected.groupBy("hour_start", "ip_id").agg(*totals), attackers)
         output.upsert(active.withColumnRenamed("src_ip", "ip_address"), number)
 
     starts = sessions.selectExpr(
@@ -201,3 +205,7 @@ def stream_active_threats(
         .agg(*totals, F.expr("max(ip_id) AS ip_id"))
     )
     return Monitor(start_monitor(counts, folder, update, follow, [owned, waiting, output]), output)
+
+
+def _with_attacker(hours: DataFrame, attackers: DataFrame | Table) -> DataFrame:
+    return hours.join(attackers.read() if isinstance(attackers, Table) else attackers, "ip_id")

@@ -73,7 +73,7 @@ def test_only_cidr_text_is_a_network(spark):
     assert evaluate(spark, network_key, expected) == expected
 
 
-def test_the_narrowest_range_wins_with_or_without_a_broadcast(spark, settings):
+def test_the_narrowest_range_wins_with_or_without_a_broadcast(spark, settings, monkeypatch):
     dice = random.Random(4)
     addresses = [ipaddress.IPv4Address(100 << 24 | dice.getrandbits(12)) for _ in range(150)]
     addresses += [ipaddress.IPv6Address(0x3A << 120 | dice.getrandbits(12)) for _ in range(150)]
@@ -87,8 +87,9 @@ def test_the_narrowest_range_wins_with_or_without_a_broadcast(spark, settings):
         expected[str(address)] = str(max(around, key=lambda net: net.prefixlen, default="Unknown"))
     ranges = frame(spark, IP_RANGES, [{"network": str(n), "country": str(n)} for n in networks])
     rows = small_table(spark, [(text,) for text in expected], "src_ip string")
-    for threshold in ("10MB", "-1"):
+    for threshold in (10 * 2**20, -1):
         settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        monkeypatch.setattr("lurelake.operators.joins.BROADCAST_BYTES", threshold)
         assert dict(lookup_country(rows, ranges).select("src_ip", "country").collect()) == expected
 
 

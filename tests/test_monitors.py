@@ -6,13 +6,16 @@ from pyspark.errors import StreamingQueryException
 
 from lurelake import Store
 from lurelake.operators.events import valid_events
+from lurelake.plans.ingest import ingest_log
+from lurelake.plans.maintenance import compact_store
 from lurelake.queries.statements import statement
-from lurelake.schemas import AUTH_ATTEMPTS, COMMANDS, IP_RANGES, LOG_LINES, SESSIONS
+from lurelake.schemas import ATTACKERS, AUTH_ATTEMPTS, COMMANDS, IP_RANGES, LOG_LINES, SESSIONS
 from lurelake.sources.logs import follow_log, in_arrival_order
 from lurelake.sources.tables import follow_plain, read_plain
 from lurelake.streaming import log_monitors, table_monitors
+from lurelake.streaming.ingest import follow_store
 from tests.comparison import assert_same_table, run_sql
-from tests.samples import arrow_table, deliver, make_newest, messy_log, odd_tables
+from tests.samples import arrow_table, deliver, log_frame, make_newest, messy_log, odd_tables
 
 TABLES = odd_tables()
 PIECES = 3
@@ -82,6 +85,22 @@ def test_a_monitor_can_follow_log_files(spark, odd_dir, tmp_path, settings):
     assert_matches_statement(result, odd_dir, "stream_attack_rate")
 
 
+def test_monitors_can_follow_a_store_through_ingest_and_compaction(spark, store, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    for lines in (messy_log()[:300], messy_log()[200:]):
+        compact_store(store)
+        ingest_log(store, log_frame(spark, lines))
+        sessions, attempts, commands = follow_store(store).values()
+        threats = table_monitors.stream_active_threats(
+            sessions, commands, store.table(ATTACKERS), f"{tmp_path}/threats", follow=False
+        ).result()
+        names = table_monitors.stream_top_usernames(attempts, f"{tmp_path}/names", False).result()
+    for name, rows in store.snapshot()._asdict().items():
+        rows.write.parquet(f"{tmp_path}/copy/{name}.parquet")
+    assert_matches_statement(threats, tmp_path / "copy", "stream_active_threats")
+    assert_matches_statement(names, tmp_path / "copy", "stream_top_usernames")
+
+
 def test_a_long_running_monitor_clears_up_after_itself(
     spark, odd_dir, tmp_path, settings, monkeypatch
 ):

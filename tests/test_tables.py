@@ -104,6 +104,16 @@ def test_the_highest_id_looks_past_empty_appends(spark, store):
     assert table.highest_id() == 2**41
 
 
+def test_numbered_appends_get_fresh_ids_from_every_task(spark, store, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    write_table(store.root, COMMANDS, [{"cmd_id": 2**40, "event_time": NOW}])
+    rows = spark.range(200).selectExpr("date_add(DATE '2025-03-01', int(id % 9)) AS event_time")
+    for _ in range(2):
+        store.table(COMMANDS).append_numbered(rows)
+    ids = bag(store.commands, "cmd_id")
+    assert len(ids) == ids.total() == 401 and min(ids) == (2**40,)
+
+
 def test_files_in_the_old_layout_gain_null_columns(store):
     old = Layout("predictions", LEGACY_PREDICTIONS.columns)
     write_table(store.root, old, [{"prediction_id": 1, "hour_target": NOW, "predicted_volume": 5}])
