@@ -59,7 +59,7 @@ class Database:
         copy is therefore counted, and made anew if the count is off.
         """
         rows = layout.conform(rows)
-        expected, short_texts = _measure(rows)
+        expected, short_texts = self._measure(rows)
         settings = self._settings(dbtable=layout.name, numPartitions=str(self.connections))
         if short_texts:
             settings.setdefault("createTableColumnTypes", ", ".join(short_texts))
@@ -80,6 +80,19 @@ class Database:
         rows = spark.read.jdbc(self.url, layout.name, predicates=ranges, properties=settings)
         return layout.conform(rows.withColumnsRenamed(COLUMN_ALIASES))
 
+    def _measure(self, rows: DataFrame) -> tuple[int, list[str]]:
+        """The number of rows, and a VARCHAR declaration for each text column that fits one."""
+        # Spark sends Derby a null text as a large object, which a VARCHAR column refuses.
+        null_length = max(_VARCHAR_WIDTHS) + 1 if self.url.startswith("jdbc:derby") else 0
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        longest = (f"nvl(max(nvl(octet_length({name}), {null_length})), 0)" for name in texts)
+        count, *lengths = rows.selectExpr("count(*)", *longest).first()
+        return count, [
+            f"{name} VARCHAR({min(width for width in _VARCHAR_WIDTHS if width >= length)})"
+            for name, length in zip(texts, lengths)
+            if length <= max(_VARCHAR_WIDTHS)
+        ]
+
     def _ask(self, spark: SparkSession, layout: Layout, *aggregates: str) -> Row:
         """Have the database itself compute ``aggregates`` over a table."""
         listed = ", ".join(f"{aggregate} AS a{at}" for at, aggregate in enumerate(aggregates))
@@ -95,18 +108,6 @@ class Database:
         return f"{mark}{column}{mark}"
 
 
-def _measure(rows: DataFrame) -> tuple[int, list[str]]:
-    """The number of rows, and a VARCHAR declaration for each text column that fits one."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    longest = (f"coalesce(max(octet_length({name})), 0)" for name in texts)
-    count, *lengths = rows.selectExpr("count(*)", *longest).first()
-    return count, [
-        f"{name} VARCHAR({min(width for width in _VARCHAR_WIDTHS if width >= length)})"
-        for name, length in zip(texts, lengths)
-        if length <= max(_VARCHAR_WIDTHS)
-    ]
-
-
 def _in_memory_url(spark: SparkSession) -> str:
     if not runs_locally(spark):
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
