@@ -145,6 +145,9 @@ class Network:
                 mean += (1 - MEAN_DECAY) * (gradient - mean)
                 square += (1 - SQUARE_DECAY) * (np.square(gradient) - square)
                 value -= rate * mean / (np.sqrt(square) + EPSILON)
+        # A burst in one of the last batches leaves every prediction too high, and a long calm too
+        # low. The offset with the least squared error is known exactly, so training ends on it.
+        self.offset += (labels - self.predict(histories)).mean()
         return self
 
     def _encode(self, histories: np.ndarray, dropout: float) -> tuple[np.ndarray, list]:

@@ -187,17 +187,23 @@ def _with_fits(
     statistics: DataFrame, paths: DataFrame, keys: Sequence[str], steps: int
 ) -> DataFrame:
     """Each series' statistics beside the mean of its ``paths``, unless it has none or one failed."""
-    means = ", ".join(f"avg(path[{step}])" for step in range(steps))
-    fit = F.expr(
-        f"""struct(if(every(path IS NOT NULL), array({means}), NULL) AS path,
-                   avg(training_error) AS training_error, max(failure) AS failure) AS _fit"""
-    )
+    networks = "sort_array(collect_list(struct(path, training_error, failure))) AS networks"
+
+    def mean(value: str) -> str:
+        return f"aggregate(networks, 0D, (total, one) -> total + one.{value}) / size(networks)"
+
+    path = f"transform(sequence(0, {steps - 1}), step -> {mean('path[step]')})"
+    fit = f"""struct(if(array_max(networks.failure) IS NULL, {path}, NULL) AS path,
+                     {mean("training_error")} AS training_error,
+                     array_max(networks.failure) AS failure) AS _fit"""
     if keys:
         # Within a struct, a null key matches itself.
-        fits = paths.groupBy(F.struct(*keys).alias("_series")).agg(fit)
-        both = statistics.withColumn("_series", F.struct(*keys)).join(fits, "_series", "left")
+        fits = paths.groupBy(F.struct(*keys).alias("_series")).agg(F.expr(networks))
+        keyed = statistics.withColumn("_series", F.struct(*keys))
+        both = keyed.join(fits.selectExpr("_series", fit), "_series", "left")
     else:
-        both = statistics.withColumn("_fit", paths.select(fit).scalar())
+        fits = paths.selectExpr(networks).where("size(networks) > 0")
+        both = statistics.withColumn("_fit", fits.selectExpr(fit).scalar())
     return both.select(*statistics.columns, "_fit.*")
 
 

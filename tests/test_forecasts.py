@@ -109,6 +109,16 @@ def test_gradients_match_finite_differences():
             assert (gradient * step).sum() == pytest.approx(slope, rel=1e-5)
 
 
+@pytest.mark.parametrize("burst_hour", range(30, 200, 25))
+def test_one_huge_burst_does_not_shift_the_level(burst_hour):
+    volumes = 0.001 * np.random.default_rng(7).random(200)
+    volumes[burst_hour] = 1
+    windows = np.lib.stride_tricks.sliding_window_view(volumes, 25)
+    histories, labels = windows[:, :-1], windows[:, -1]
+    misses = Network(seed=42).fit(histories, labels, epochs=10).predict(histories) - labels
+    assert np.abs(misses).mean() <= 1.3 * np.abs(volumes - volumes.mean()).mean()
+
+
 def test_the_network_continues_a_daily_rhythm(spark):
     wave = daily_wave(24 * 21)
     rows = neural.auto_forecast(hourly(spark, {"a": wave[:-24]}), START, KEYS).toPandas()
