@@ -102,8 +102,8 @@ def _any(networks: Sequence[str]) -> str:
 
 
 def _dotted_bits(text: Column) -> Column:
-    octets = F.split(text, r"\.").cast("array<bigint>")
-    return F.array_join(F.transform(octets, lambda octet: F.lpad(F.bin(octet), 8, "0")), "")
+    octets = (F.split_part(text, F.lit("."), F.lit(place)) for place in range(1, 5))
+    return F.concat(*(F.lpad(F.bin(octet.try_cast("bigint")), 8, "0") for octet in octets))
 
 
 def _group_bits(group: Column) -> Column:

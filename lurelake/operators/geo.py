@@ -57,10 +57,16 @@ def lookup_country(addresses: DataFrame, ip_ranges: DataFrame | None) -> DataFra
         ip_ranges.select("network", "country"), "_prefix", network_key(F.col("network"))
     ).where("_prefix IS NOT NULL")
     # At most 129 lengths per family, whatever the size of the range table.
-    in_use = "collect_set(length(_prefix)) FILTER (WHERE startswith(_prefix, '{}'))"
-    size, *lengths = ranges.selectExpr(
-        broadcast_size(*ranges.columns), in_use.format(4), in_use.format(6)
-    ).first()
+    size, *lengths = (
+        ip_ranges.selectExpr("*", "try_cast(substring_index(network, '/', -1) AS int) AS bits")
+        .where("bits BETWEEN 0 AND 128")
+        .selectExpr(
+            broadcast_size("network", "country", "space(bits + 1)"),
+            "collect_set(bits + 1) FILTER (WHERE NOT contains(network, ':'))",
+            "collect_set(bits + 1) FILTER (WHERE contains(network, ':'))",
+        )
+        .first()
+    )
     # The null prefix matches no range and keeps an address that no other prefix places.
     ipv4, ipv6 = (
         ", ".join(["string(NULL)", *(f"left(_key, {length})" for length in sorted(family))])
