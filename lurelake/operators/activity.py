@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,17 +108,20 @@ def _feed(
 
     ``ties`` order events of the same time, and end in their id.
 
-    Nearly every event has an owner, so a shortlist of the newest is broadcast to the two parent
-    tables; their unique ids keep it within its limit. If enough of it survives, that is the exact
+    Nearly every event has an owner and a session of the last day, so the newest are looked up in
+    those sessions, and failing that a longer shortlist in all of them. Each is broadcast, and the
+    parents' unique ids keep it within its limit. If enough of one survives, that is the exact
     answer. Otherwise the whole period is joined.
     """
     require_between("limit", limit, 1, LONGEST_FEED)
     order = [F.desc("event_time"), *ties]
     events = period.restrict(events, "event_time").where("session_id IS NOT NULL")
     attackers = with_known_country(attackers.select("ip_id", "src_ip", "country"))
-    shortlist = events.orderBy(*order).limit(limit * _SHORTLIST_FACTOR)
-    in_session = sessions.select("session_id", "ip_id").join(F.broadcast(shortlist), "session_id")
-    feed = materialize(top(attackers.join(F.broadcast(in_session), "ip_id"), order, limit))
-    if feed.count() == limit:
-        return feed
+    recent = Period(period.start - timedelta(days=1), period.end).restrict(sessions, "start_time")
+    for size, parents in ((limit, recent), (limit * _SHORTLIST_FACTOR, sessions)):
+        shortlist = F.broadcast(events.orderBy(*order).limit(size))
+        in_session = parents.select("session_id", "ip_id").join(shortlist, "session_id")
+        feed = materialize(top(attackers.join(F.broadcast(in_session), "ip_id"), order, limit))
+        if feed.count() == limit:
+            return feed
     return top(with_owner(events, ties[-1], sessions, attackers), order, limit)

@@ -117,6 +117,19 @@ def test_a_feed_reaches_past_a_flood_of_ownerless_rows(spark):
     assert times == {1: at(seconds=-500), 2: at(seconds=-501)}
 
 
+def test_a_feed_does_not_skip_a_new_event_of_an_old_session(spark):
+    attackers = frame(spark, ATTACKERS, [{"ip_id": 1, "src_ip": "100.64.0.1"}])
+    starts = {"old": at(days=-30), "new": at(-1)}
+    sessions = [{"session_id": name, "ip_id": 1, "start_time": starts[name]} for name in starts]
+    commands = [
+        {"cmd_id": age, "session_id": name, "event_time": at(seconds=-age), "input_text": name}
+        for age, name in enumerate(["new", "old", "new", "new"])
+    ]
+    tables = frame(spark, COMMANDS, commands), frame(spark, SESSIONS, sessions), attackers
+    feed = activity.latest_commands(*tables, HOUR, 2)
+    assert dict(feed.select("row_no", "command").collect()) == {1: "new", 2: "old"}
+
+
 def test_active_threats_need_no_broadcast(spark, odd_dir, monkeypatch):
     usual = bag(reports.active_threats(spark, odd_dir))
     monkeypatch.setattr("lurelake.operators.joins.BROADCAST_BYTES", 0)
