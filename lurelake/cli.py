@@ -24,7 +24,7 @@ from lurelake.sources.database import SETTINGS_PREFIX, Database
 from lurelake.sources.exports import publish_json, published_path, superseded_results
 from lurelake.sources.logs import ACTIVE_FILE, in_arrival_order, read_log
 from lurelake.sources.store import Store
-from lurelake.sources.tables import WriteConflict, follow_plain
+from lurelake.sources.tables import Table, WriteConflict, follow_plain
 from lurelake.streaming import log_monitors, table_monitors
 from lurelake.streaming.ingest import LogSource, follow_store, live_ingest, stream_events
 from lurelake.streaming.runner import Monitor
@@ -58,6 +58,7 @@ MODEL = option("--model", "folder of the cluster model (default: the store)")
 RANGES = option("--ip-ranges", "Parquet table of network and country")
 RESPONSES = option("--responses", "Parquet table of location answers", required=True)
 ONCE = option("--once", "stop when all that has arrived is read", action="store_true")
+MONITORED = option("--from-monitor", "take the counts that a monitor keeps", action="store_true")
 PATTERN = option("pattern", "glob of the log files")
 LOG_FORMAT = (
     option("--event-prefix", "what precedes each event type", default=EVENT_PREFIX),
@@ -106,7 +107,7 @@ def _live_ingest(store: Store, args: Namespace) -> None:
 )
 def _monitor(store: Store, args: Namespace) -> None:
     """Keep a table under the store's monitors folder current from arriving log files."""
-    source, folder = _log_source(args), f"{store.root}/monitors/{args.name}"
+    source, folder = _log_source(args), _monitor_folder(store, args.name)
 
     def job(lines: DataFrame, follow: bool) -> Monitor:
         events = valid_events(in_arrival_order(lines), source.prefix)
@@ -136,7 +137,7 @@ def _monitor_tables(store: Store, args: Namespace) -> None:
     if schemas.SESSIONS in layouts:
         inputs.append(store.table(schemas.ATTACKERS))
     start = getattr(table_monitors, f"stream_{args.name}")
-    _await(start(*inputs, f"{store.root}/monitors/{args.name}", follow=not args.once))
+    _await(start(*inputs, _monitor_folder(store, args.name), follow=not args.once))
 
 
 @command(
@@ -157,10 +158,13 @@ def _geolocate(store: Store, args: Namespace) -> None:
     print(f"{outcome.resolved} addresses resolved")
 
 
-@command("score", MODEL, option("--retrain", "train a new model first", action="store_true"))
+@command(
+    "score", MODEL, option("--retrain", "train a new model first", action="store_true"), MONITORED
+)
 def _score(store: Store, args: Namespace) -> None:
     """Refresh every active attacker's risk score and cluster."""
-    print(f"{scoring.score_attackers(store, args.model, args.retrain)} attackers scored")
+    features = _monitored(store, args, log_monitors.ATTACKER_FEATURES)
+    print(f"{scoring.score_attackers(store, args.model, args.retrain, features)} attackers scored")
 
 
 @command("refit", MODEL)
@@ -186,13 +190,15 @@ def _cycle(store: Store, args: Namespace) -> None:
     option("--min-points", "fewest hours to train on (default: three windows)", type=int),
     option("--medium", "hourly attempts that are a medium risk", type=int, default=20),
     option("--high", "hourly attempts that are a high risk", type=int, default=50),
+    MONITORED,
     NOW,
 )
 def _forecast(store: Store, args: Namespace) -> None:
     """Forecast hourly login attempts and append the run to the predictions."""
     thresholds = Thresholds(args.medium, args.high)
     settings = ForecastSettings(args.window, args.epochs, args.horizon, args.min_points, thresholds)
-    forecasting.forecast_attacks(store, args.now, settings).show(max(args.horizon, 1), False)
+    hourly = _monitored(store, args, log_monitors.HOURLY_VOLUME)
+    forecasting.forecast_attacks(store, args.now, settings, hourly).show(settings.steps, False)
 
 
 @command(
@@ -350,6 +356,19 @@ def _log_source(args: Namespace) -> LogSource:
     )
 
 
+def _monitor_folder(store: Store, name: str) -> str:
+    return f"{store.root}/monitors/{name}"
+
+
+def _monitored(store: Store, args: Namespace, layout: schemas.Layout) -> DataFrame | None:
+    if not args.from_monitor:
+        return None
+    table = Table(store.spark, _monitor_folder(store, layout.name), layout)
+    if not files.exists(store.spark, table.folder):
+        raise FileNotFoundError(f"The {layout.name} monitor has not run on {store.root}.")
+    return table.read()
+
+
 def _await(monitor: Monitor) -> None:
     print(f"{monitor.result().count()} rows in {monitor.output.folder}")
 

@@ -71,3 +71,15 @@ def test_a_stateful_monitor_can_start_at_the_end_of_the_log(run, tmp_path, setti
     deliver(logs, "honeypot.json.2", LOG[100:])
     attempts = len(expected_contents(LOG[100:])["auth_attempts"])
     assert run("monitor", "attack_logs", logs, "--once").startswith(f"{attempts} rows")
+
+
+def test_a_forecast_can_take_its_counts_from_a_monitor(run, tmp_path, settings, capsys):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    logs, forecast = tmp_path / "logs", ["forecast", "--now", "2025-03-30T03:00:00"]
+    deliver(logs, "honeypot.json", LOG)
+    run("backfill", logs / "*")
+    with pytest.raises(SystemExit):
+        run(*forecast, "--from-monitor")
+    assert "has not run" in capsys.readouterr().err
+    run("monitor", "hourly_volume", logs, "--once", "--from-start")
+    assert run(*forecast, "--from-monitor") == run(*forecast)
