@@ -45,7 +45,7 @@ class _Layer:
         self.cells = cells = self._array("cells", steps + 1, units, samples)
         self.squashed = squashed = self._array("squashed", steps, units, samples)
         feed[:-1, units:-1], feed[:, -1] = inputs, 1
-        # The sigmoid is 1 / (1 + exp(-x)) and tanh is 2 / (1 + exp(-2x)) - 1, so one exp serves all.
+        # One exp serves all gates: sigmoid is 1 / (1 + exp(-x)), tanh is 2 / (1 + exp(-2x)) - 1.
         reach = np.repeat([1, 1, 1, 2], units)[:, None].repeat(samples, 1).astype(feed.dtype)
         weights, one = self.weights * -reach[:, :1], feed.dtype.type(1)
         with np.errstate(over="ignore"):

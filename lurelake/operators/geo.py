@@ -11,7 +11,7 @@ from lurelake.functions.addresses import AddressPolicy, address_key, is_public_i
 from lurelake.functions.evaluation import with_column_once
 from lurelake.functions.numbers import require_between
 from lurelake.functions.times import time_literal
-from lurelake.operators.joins import broadcast_size, lookup_join
+from lurelake.operators.joins import broadcast_size, lookup_join, salted_join
 from lurelake.operators.numbering import number_rows
 from lurelake.schemas import ATTACKER_GEOLOCATION, UNKNOWN
 
@@ -37,7 +37,8 @@ def geo_candidates(attackers: DataFrame, policy: AddressPolicy = AddressPolicy()
 def lookup_batches(candidates: DataFrame, batch_size: int = LOOKUP_BATCH_SIZE) -> DataFrame:
     """Queue the candidates, most recently seen first, and cut the queue into requests."""
     require_between("batch_size", batch_size, 1)
-    queue = number_rows(candidates.select("src_ip", "last_seen"), [F.desc("last_seen"), "src_ip"])
+    order = [F.desc("last_seen"), "src_ip", "ip_id"]
+    queue = number_rows(candidates.select("ip_id", "src_ip", "last_seen"), order)
     return queue.selectExpr(
         "src_ip", "last_seen", "row_no", f"(row_no - 1) div {batch_size} + 1 AS batch_no"
     )
@@ -99,10 +100,10 @@ def country_conflicts(
     sources = ["attacker_country", "location_country", "range_country"]
     named = f"array_except(array({', '.join(sources)}), array(NULL, '', '{UNKNOWN}'))"
     stored = attackers.selectExpr("ip_id", "src_ip", "country AS attacker_country")
+    located = locations.selectExpr("src_ip", "country AS location_country")
     return (
-        lookup_country(stored, ip_ranges)
+        lookup_country(salted_join(stored, located, "src_ip", ["ip_id"], "left"), ip_ranges)
         .withColumnRenamed("country", "range_country")
-        .join(locations.selectExpr("src_ip", "country AS location_country"), "src_ip", "left")
         .where(f"size({named}) > 1")
         .select("ip_id", "src_ip", *sources)
     )
@@ -157,5 +158,5 @@ def location_changes(stored: DataFrame, answers: DataFrame, now: datetime) -> Da
 
 def located_attackers(attackers: DataFrame, answers: DataFrame) -> DataFrame:
     """The attackers that have an answer, with its country and provider in place of their own."""
-    located = answers.select("src_ip", "country", "isp")
-    return attackers.drop("country", "isp").join(located, "src_ip").select(*attackers.columns)
+    unplaced, places = attackers.drop("country", "isp"), answers.select("src_ip", "country", "isp")
+    return salted_join(unplaced, places, "src_ip", ["ip_id"]).select(*attackers.columns)

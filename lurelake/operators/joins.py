@@ -51,7 +51,7 @@ def salted_join(
 
     Rows with a ``hot`` or null key get a salt from ``spread_by``, columns that tell them apart.
     Only the rows of ``one`` with a hot key are repeated, once per salt. ``how`` is inner or any
-    kind of left join. Unless given, the hot keys are looked for in ``many``.
+    kind of left join. Keys are text or numbers; unless given, hot ones are looked for in ``many``.
     """
     is_hot = F.col(key).isin(hot_keys(many, key) if hot is None else hot)
     salts = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))

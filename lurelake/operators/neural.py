@@ -186,7 +186,7 @@ def compare_models(
 def _with_fits(
     statistics: DataFrame, paths: DataFrame, keys: Sequence[str], steps: int
 ) -> DataFrame:
-    """Each series' statistics beside the mean of its ``paths``, unless it has none or one failed."""
+    """Each series' statistics beside the mean of its ``paths``, if it has any and none failed."""
     networks = "sort_array(collect_list(struct(path, training_error, failure))) AS networks"
 
     def mean(value: str) -> str:

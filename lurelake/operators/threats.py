@@ -62,8 +62,8 @@ def attackers_pages(attackers: DataFrame, limit: int, offsets: Sequence[int]) ->
 
 def highest_risk_ips(attackers: DataFrame, limit: int = 10) -> DataFrame:
     """The riskiest attackers of all time, active or not."""
-    ranked = top(attackers.select("src_ip", "risk_score", "cluster_group"), _by_risk(), limit)
-    return ranked.withColumnRenamed("src_ip", "ip_address")
+    ranked = top(attackers, _by_risk(), limit)
+    return ranked.selectExpr("row_no", "src_ip AS ip_address", "risk_score", "cluster_group")
 
 
 def top_risk_ips(
@@ -166,7 +166,8 @@ def active_threats(
     Login attempts alone do not make a session active.
     """
     active = _active_attackers(attackers, sessions, commands, now, minutes)
-    return number_rows(active, _by_risk()).selectExpr("src_ip AS ip_address", "* EXCEPT (src_ip)")
+    ranked = number_rows(active, _by_risk())
+    return ranked.selectExpr("src_ip AS ip_address", "* EXCEPT (ip_id, src_ip)")
 
 
 def overview_kpis(
@@ -209,25 +210,34 @@ def attack_map(
         .groupBy("ip_id")
         .agg(F.expr("count(*) AS sessions"), F.expr("sum(logins) AS logins"))
     )
-    placed = "FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL)"
-    return (
+    by_address = (
         activity.join(attackers.select("ip_id", "src_ip"), "ip_id")
-        .join(locations.fillna(UNKNOWN, ["country", "city"]), "src_ip")
+        .groupBy("src_ip")
+        .agg(
+            F.expr("count(*) AS attackers"),
+            F.expr("sum(sessions) AS sessions"),
+            F.expr("sum(logins) AS logins"),
+        )
+    )
+
+    def mean(axis: str) -> Column:
+        placed = "FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL)"
+        return rounded_ratio(f"sum({axis} * attackers) {placed}", f"sum(attackers) {placed}", 10, 6)
+
+    return (
+        by_address.join(locations.fillna(UNKNOWN, ["country", "city"]), "src_ip")
         .groupBy("country", "city")
         .agg(
-            F.expr("count(*) AS attacker_ips"),
+            F.expr("sum(attackers) AS attacker_ips"),
             F.expr("sum(sessions) AS attack_count"),
             F.expr("coalesce(sum(logins), 0) AS successful_logins"),
-            *(
-                rounded_ratio(f"sum({axis}) {placed}", f"count(*) {placed}", 10, 6).alias(axis)
-                for axis in ("latitude", "longitude")
-            ),
+            *(mean(axis).alias(axis) for axis in ("latitude", "longitude")),
         )
     )
 
 
 def _by_risk() -> list[Column | str]:
-    return [F.desc("risk_score"), "src_ip"]
+    return [F.desc("risk_score"), "src_ip", "ip_id"]
 
 
 def _with_sessions_in(
@@ -258,6 +268,5 @@ def _active_attackers(
             F.expr("max(last_command) AS last_command_time"),
         )
     )
-    return attackers.join(activity, "ip_id").select(
-        "src_ip", "country", "risk_score", "cluster_group", "last_session_time", "last_command_time"
-    )
+    shown = attackers.select("ip_id", "src_ip", "country", "risk_score", "cluster_group")
+    return shown.join(activity, "ip_id")

@@ -59,8 +59,8 @@ def geolocate_attackers(spark: SparkSession, folder: str, now: datetime = STORE_
     """The locations after the geolocation job, each beside its attacker's country and provider."""
     store = Store(spark, folder).working_copy()
     geolocation.geolocate_attackers(store, read_plain(spark, folder, GEO_RESPONSES), now)
-    attackers = store.attackers.selectExpr(
-        "src_ip", "country AS attacker_country", "isp AS attacker_isp"
+    attackers = store.attackers.groupBy("src_ip").agg(
+        *(F.min_by(name, "ip_id").alias(f"attacker_{name}") for name in ("country", "isp"))
     )
     return store.attacker_geolocation.join(attackers, "src_ip", "left")
 

@@ -88,15 +88,25 @@ class Table:
     def read_matching(
         self, rows: DataFrame, on: Sequence[str], before: int | None = None
     ) -> DataFrame:
-        """The stored rows that agree with one of ``rows``, read only from the days they touch."""
+        """The few stored rows that agree with each of ``rows``, read from the days they touch."""
         stored = self._rows(before)
         if stored is None:
             return self.layout.empty(self.spark)
         if time := self.layout.time_column:
             stored = on_days(stored, time, distinct_days(rows, time))
-        # Adaptive execution can split a hot key only if the join shuffles both sides itself.
-        wanted = rows.select(*on).distinct().hint("rebalance")
-        return self.layout.conform(stored.join(wanted, list(on), "left_semi"))
+        return self.layout.conform(stored.join(rows.select(*on).distinct(), list(on), "left_semi"))
+
+    def read_hours(self, rows: DataFrame) -> DataFrame:
+        """Of a table whose times are whole hours, all rows in the hours that ``rows`` touch.
+
+        The calendar bounds the hours, so they become a filter that reaches the files.
+        """
+        derived = self.layout.derived_columns
+        touched = rows.selectExpr(*(f"collect_set({value})" for value in derived.values())).first()
+        stored = self.read()
+        for name, values in zip(derived, touched):
+            stored = stored.where(F.col(name).isin(values))
+        return self.layout.conform(stored)
 
     def follow(self) -> DataFrame:
         """Stream the stored rows, and then those of each append and upsert.

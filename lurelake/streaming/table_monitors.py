@@ -137,7 +137,7 @@ def stream_country_totals(
 
     def update(changed: DataFrame, number: int) -> None:
         visits.upsert(changed, number)
-        active = _with_attacker(visits.read_matching(changed, ["hour_start"]), attackers)
+        active = _with_attacker(visits.read_hours(changed), attackers)
         output.upsert(country_totals(active, "hour_start"), number)
 
     counts = (
@@ -184,8 +184,9 @@ def stream_active_threats(
                 lambda: waiting.replace(hours.join(arrived, "session_id", "left_anti"), number),
             ],
         )
-        affected = owned.read_matching(owned.rows_of(write), ["hour_start", "ip_id"])
-        active = _with_attacker(affected.groupBy("hour_start", "ip_id").agg(*totals), attackers)
+        touched = owned.rows_of(write).select("hour_start", "ip_id")
+        by_attacker = owned.read_hours(touched).groupBy(*touched.columns).agg(*totals)
+        active = _with_attacker(by_attacker.join(touched.distinct(), touched.columns), attackers)
         output.upsert(active.withColumnRenamed("src_ip", "ip_address"), number)
 
     starts = sessions.selectExpr(

@@ -240,6 +240,15 @@ def odd_tables(seed=2):
     }
 
 
+def hot_tables():
+    """The odd tables, with every third row a copy of one and the same row but for its key."""
+    tables = odd_tables()
+    for layout in (*schemas.STORE_TABLES, schemas.LOG_LINES, schemas.GEO_RESPONSES):
+        rows, key = tables[layout.name], next(iter(layout.columns))
+        rows[::3] = [{**rows[1], key: row[key]} for row in rows[::3]]
+    return tables
+
+
 LEGACY_PREDICTIONS = schemas.Layout(
     "legacy_predictions",
     {

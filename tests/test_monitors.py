@@ -85,7 +85,7 @@ def test_a_monitor_can_follow_log_files(spark, odd_dir, tmp_path, settings):
     assert_matches_statement(result, odd_dir, "stream_attack_rate")
 
 
-def test_monitors_can_follow_a_store_through_ingest_and_compaction(spark, store, tmp_path, settings):
+def test_monitors_follow_a_store_through_ingest_and_compaction(spark, store, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
     for lines in (messy_log()[:300], messy_log()[200:]):
         compact_store(store)
