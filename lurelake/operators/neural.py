@@ -1,8 +1,8 @@
 """LSTM forecasts for each series, with the baseline as the fallback.
 
 Spark counts the attempts, fills the gaps, scales the volumes and cuts the windows. A task then fits
-one network to at most a year of one series' windows, however large the data is. A longer series is
-dealt out to several networks, whose predictions are averaged. All networks train side by side.
+one network to all windows of one series, which has a row per hour however many attempts there are.
+All series train side by side.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,8 +29,9 @@ from lurelake.session import materialize
 MODEL_NAME = "lstm_recursive"
 HELD_OUT_HOURS = 72
 
-# With this many training tasks, a few dozen series seldom queue up behind one another.
-_FEWEST_TASKS = 256
+# Series are hashed to tasks. With this many tasks each, they seldom queue behind one another.
+_TASKS_PER_SERIES = 3
+_MOST_TASKS_PER_CORE = 32
 
 _NOTE = """CASE WHEN path IS NOT NULL THEN 'LSTM forecast; bands follow its training error.'
                 WHEN failure IS NOT NULL THEN concat('Baseline, as training failed: ', failure)
@@ -39,10 +40,8 @@ _NOTE = """CASE WHEN path IS NOT NULL THEN 'LSTM forecast; bands follow its trai
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """How to forecast.
-
-    ``min_points`` is the shortest series worth a network: three windows unless given.
-    ``days_per_network`` is the most history that one task trains on.
+    """How to forecast. ``min_points``, the shortest series worth a network, defaults to three
+    windows.
     """
 
     window: int = WINDOW_HOURS
@@ -51,12 +50,10 @@ class ForecastSettings:
     min_points: int | None = None
     thresholds: Thresholds = Thresholds()
     seed: int = 42
-    days_per_network: int = 366
 
     def __post_init__(self) -> None:
         require_between("window", self.window, 1)
         require_between("epochs", self.epochs, 1)
-        require_between("days_per_network", self.days_per_network, 1)
 
     @property
     def steps(self) -> int:
@@ -88,7 +85,7 @@ def auto_forecast(
     """
     hourly = materialize(hourly)
     paths = lstm_paths(fill_hours(hourly, now, keys), keys, settings, train)
-    both = _with_fits(baseline.series_statistics(hourly, now, keys), paths, keys, settings.steps)
+    both = _with_fits(baseline.series_statistics(hourly, now, keys), paths, keys)
     expected = baseline.expected_volumes(both, settings.steps).withColumns(
         {
             "expected_volume": F.expr("coalesce(path[horizon_hours - 1], expected_volume)"),
@@ -115,7 +112,7 @@ def lstm_paths(
     settings: ForecastSettings = ForecastSettings(),
     train: Trainer = train_network,
 ) -> DataFrame:
-    """Per network: the ``path`` of its gap-free series' next volumes, and its ``training_error``.
+    """Per gap-free series: the ``path`` of its next volumes, and its network's ``training_error``.
 
     Each step is clipped to the series' range and fed back as input. If a fit raises or diverges,
     it gives a ``failure`` message instead and the others go on. A short series gives no row.
@@ -138,9 +135,9 @@ def lstm_paths(
         return [{"path": path, "training_error": error * spread}]
 
     fields = "path array<double>, training_error double, failure string"
-    windows = training_windows(series, keys, settings.window)
-    windows = windows.where(_series_hours() >= settings.fewest_hours)
-    return _per_network(_dealt_out(windows, settings, shared=1), keys, forecast, fields)
+    hours = hours_between(F.col("first_hour"), F.col("last_hour")) + 1
+    windows = training_windows(series, keys, settings.window).where(hours >= settings.fewest_hours)
+    return _per_series(windows, keys, forecast, fields)
 
 
 def compare_models(
@@ -169,11 +166,7 @@ def compare_models(
     marked = aged.selectExpr(*series.columns, f"age >= {held_out} AS for_training")
     windows = training_windows(marked, keys, settings.window, scale_on="for_training")
     fields = "hour_start timestamp_ntz, lstm_volume double"
-    by_network = (
-        _per_network(_dealt_out(windows, settings, shared=held_out), keys, predict, fields)
-        .groupBy(*keys, "hour_start")
-        .agg(F.expr("avg(lstm_volume) AS lstm_volume"))
-    )
+    by_network = _per_series(windows, keys, predict, fields)
     by_baseline = baseline.baseline_backtest(series, keys, hours=1).select(
         *keys,
         add_hours(F.col("origin_hour"), F.col("horizon_hours")).alias("hour_start"),
@@ -183,63 +176,38 @@ def compare_models(
     return by_baseline.join(by_network, [*keys, "hour_start"])
 
 
-def _with_fits(
-    statistics: DataFrame, paths: DataFrame, keys: Sequence[str], steps: int
-) -> DataFrame:
-    """Each series' statistics beside the mean of its ``paths``, if it has any and none failed."""
-    networks = "sort_array(collect_list(struct(path, training_error, failure))) AS networks"
-
-    def mean(value: str) -> str:
-        return f"aggregate(networks, 0D, (total, one) -> total + one.{value}) / size(networks)"
-
-    path = f"transform(sequence(0, {steps - 1}), step -> {mean('path[step]')})"
-    fit = f"""struct(if(array_max(networks.failure) IS NULL, {path}, NULL) AS path,
-                     {mean("training_error")} AS training_error,
-                     array_max(networks.failure) AS failure) AS _fit"""
+def _with_fits(statistics: DataFrame, paths: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series' statistics beside its row of ``paths``, if it has one."""
+    fit = F.struct("path", "training_error", "failure").alias("_fit")
     if keys:
         # Within a struct, a null key matches itself.
-        fits = paths.groupBy(F.struct(*keys).alias("_series")).agg(F.expr(networks))
-        keyed = statistics.withColumn("_series", F.struct(*keys))
-        both = keyed.join(fits.selectExpr("_series", fit), "_series", "left")
+        series = F.struct(*keys).alias("_series")
+        both = statistics.select("*", series).join(paths.select(series, fit), "_series", "left")
     else:
-        fits = paths.selectExpr(networks).where("size(networks) > 0")
-        both = statistics.withColumn("_fit", fits.selectExpr(fit).scalar())
+        both = statistics.withColumn("_fit", paths.select(fit).scalar())
     return both.select(*statistics.columns, "_fit.*")
 
 
-def _series_hours() -> Column:
-    return hours_between(F.col("first_hour"), F.col("last_hour")) + 1
-
-
-def _dealt_out(windows: DataFrame, settings: ForecastSettings, shared: int) -> DataFrame:
-    """Deal each series' windows out to its networks day by day. All get the last ``shared``."""
-    places = {
-        "_age": hours_between(F.col("hour_start"), F.col("last_hour")) - shared,
-        "_dealt": _series_hours() - settings.window - shared,
-    }
-    count = f"((_dealt - 1) div {24 * settings.days_per_network} + 1)"
-    networks = f"if(_age < 0, sequence(0L, {count} - 1), array((_age div 24) % {count}))"
-    return windows.withColumns(places).selectExpr(*windows.columns, f"explode({networks}) _network")
-
-
-def _per_network(
+def _per_series(
     windows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], list[dict]], fields: str
 ) -> DataFrame:
-    """Run ``work`` on each network's windows in time order, and put the keys before its rows."""
+    """Run ``work`` on each series' windows in time order, and put the keys before its rows."""
     schema = StructType([*(windows.schema[key] for key in keys), *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 
-    def run(share: pa.Table) -> pa.Table:
-        key = {name: share[name][0].as_py() for name in keys}
-        rows = [{**key, **row} for row in work(share.sort_by("hour_start"))]
+    def run(own: pa.Table) -> pa.Table:
+        key = {name: own[name][0].as_py() for name in keys}
+        rows = [{**key, **row} for row in work(own.sort_by("hour_start"))]
         return pa.Table.from_pylist(rows, arrow_schema)
 
-    # Training is heavy on little data, so adaptive execution must not merge tasks by their size.
-    # It leaves a fixed count alone.
-    cores = windows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(_FEWEST_TASKS if keys else 1, 4 * cores)
-    network = [*keys, "_network"]
-    return windows.repartition(tasks, *network).groupBy(*network).applyInArrow(run, schema)
+    if keys:
+        # Training is heavy on little data, so adaptive execution must not merge tasks by their
+        # size. It leaves a fixed count alone.
+        windows = materialize(windows)
+        series = windows.select(*keys).distinct().count()
+        most_tasks = _MOST_TASKS_PER_CORE * windows.sparkSession.sparkContext.defaultParallelism
+        windows = windows.repartition(min(_TASKS_PER_SERIES * series + 1, most_tasks), *keys)
+    return windows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def _unpack(windows: pa.Table) -> tuple[np.ndarray, np.ndarray, int, int]:
