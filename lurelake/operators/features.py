@@ -31,8 +31,6 @@ RATIO_SUMS = {
 }
 FEATURE_SUMS = {**TOTAL_SUMS, **RATIO_SUMS}
 
-_LARGEST_BIGINT = 2**63 - 1
-
 
 def session_activity(sessions: DataFrame, attempts: DataFrame, commands: DataFrame) -> DataFrame:
     """Sessions with their numbers of ``attempts``, ``successes`` and ``commands``."""
@@ -96,21 +94,27 @@ def add_up(shares: DataFrame, owner: str) -> DataFrame:
 
 
 def features_from_sums() -> list[Column]:
-    """The six features, from the columns of :func:`add_up`. Totals stop at the largest bigint."""
+    """The six features, from the columns of :func:`add_up`. The two totals stay exact decimals."""
     hours = "((last_start - first_start) div INTERVAL '1' HOUR + 1)"
     # Sessions per hour, rounded half up to four places by integer division.
     frequency = f"((20000 * total_sessions + {hours}) div (2 * {hours})) / 10000"
     features = [
         "total_sessions",
         "coalesce(try_divide(double(success_sum), double(attempt_sum)), 0) AS success_rate",
-        f"bigint(least(duration_sum, {_LARGEST_BIGINT})) AS total_duration",
-        f"bigint(least(command_sum, {_LARGEST_BIGINT})) AS total_commands",
+        "CAST(duration_sum AS decimal(38,0)) AS total_duration",
+        "CAST(command_sum AS decimal(38,0)) AS total_commands",
         f"coalesce({frequency}, 0) AS attack_frequency",
         "double(night_weight) / double(weight) AS night_activity_ratio",
     ]
     return [F.expr(feature) for feature in features]
 
 
+def with_bigint_totals(features: DataFrame, *totals: str) -> DataFrame:
+    """Show decimal ``totals`` as bigint. One that does not fit is an error, in any SQL mode."""
+    fitted = "coalesce(try_cast({0} AS bigint), raise_error('{0} does not fit in a bigint'))"
+    return features.withColumns({name: F.expr(fitted.format(name)) for name in totals})
+
+
 def with_risk_scores(features: DataFrame) -> DataFrame:
     """Add a ``risk_score`` from 0 to 100, with its ``session_score`` and ``command_score``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelake.operators.events import LOGIN_KINDS, events_of_kinds, valid_events
+from lurelake.operators.features import with_bigint_totals
 from lurelake.schemas import AUTH_ATTEMPTS, COMMANDS, FEATURES, IP_RANGES, SESSIONS
 from lurelake.session import scratch_folder
 from lurelake.sources.logs import read_log_table
@@ -33,7 +34,8 @@ def stream_attack_logs(spark: SparkSession, folder: str) -> DataFrame:
 def stream_attacker_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each attacker's six features, from the log."""
     monitor = log_monitors.stream_attacker_features(_events(spark, folder), **_once(spark))
-    return monitor.result().select("src_ip", *FEATURES)
+    shown = monitor.result().select("src_ip", *FEATURES)
+    return with_bigint_totals(shown, "total_duration", "total_commands")
 
 
 def stream_top_usernames(spark: SparkSession, folder: str) -> DataFrame:

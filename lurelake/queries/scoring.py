@@ -19,17 +19,15 @@ from lurelake.sources.store import Store
 from lurelake.sources.tables import read_plain
 
 
-def attacker_features(spark: SparkSession, folder: str, weighted: bool = True) -> DataFrame:
+def attacker_features(spark: SparkSession, folder: str) -> DataFrame:
     """The six features that scoring uses, with each session weighted by attempts times commands."""
-    store = Store(spark, folder)
-    return features.attacker_features(
-        store.attackers, store.sessions, store.auth_attempts, store.commands, weighted
-    )
+    return features.with_bigint_totals(_features(spark, folder, weighted=True), "total_commands")
 
 
 def attacker_features_plain(spark: SparkSession, folder: str) -> DataFrame:
     """The six features as true totals, with each session, attempt and command counted once."""
-    return attacker_features(spark, folder, weighted=False)
+    plain = _features(spark, folder, weighted=False)
+    return features.with_bigint_totals(plain, "total_duration", "total_commands")
 
 
 def risk_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +58,7 @@ def kmeans_clusters(
     population = Population(Store(spark, folder))
     model = []
     if size := population.size:
-        (fit,) = fit_kmeans(population.points, size, [min(count, size)])
+        (fit,) = fit_kmeans(population.points, [min(count, size)])
         model = clusters.as_clusters(population.scaler, fit.centers)
     placed = population.capped.withColumn("nearest", clusters.nearest_cluster(model))
     return placed.selectExpr("ip_id", "nearest.cluster_group", "sqrt(nearest.squared) AS distance")
@@ -125,10 +123,18 @@ def log_to_risk_ranking(spark: SparkSession, folder: str, limit: int = 100) -> D
     shown = ["risk_score", "total_sessions", "total_commands", "success_rate"]
     order = [F.desc("risk_score"), F.desc("total_sessions"), "src_ip"]
     ranked = top(scored.select("src_ip", *shown), order, limit)
+    ranked = features.with_bigint_totals(ranked, "total_commands")
     located = geo.lookup_country(ranked, read_plain(spark, folder, IP_RANGES))
     return located.select("row_no", "src_ip", "country", *shown)
 
 
+def _features(spark: SparkSession, folder: str, weighted: bool) -> DataFrame:
+    store = Store(spark, folder)
+    return features.attacker_features(
+        store.attackers, store.sessions, store.auth_attempts, store.commands, weighted
+    )
+
+
 def _scored_attackers(store: Store, scored: int) -> DataFrame:
     active = store.sessions.select("ip_id").distinct().withColumn("active", F.lit(scored > 0))
     return store.attackers.join(active, "ip_id", "left").selectExpr(

@@ -65,8 +65,8 @@ ATTACKER_FEATURES = Layout(
         "src_ip": "string",
         "total_sessions": "bigint",
         "success_rate": "double",
-        "total_duration": "bigint",
-        "total_commands": "bigint",
+        "total_duration": "decimal(38,0)",
+        "total_commands": "decimal(38,0)",
         "attack_frequency": "double",
         "night_activity_ratio": "double",
         **dict.fromkeys(features.TOTAL_SUMS, "decimal(38,0)"),

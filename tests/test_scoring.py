@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lurelake import Store
 from lurelake.operators import clusters, features, kmeans
@@ -116,7 +117,10 @@ def test_a_huge_session_does_not_overflow(spark):
                   9 AS duration_seconds, 40000000000 AS attempts, 10000000000 AS successes,
                   30000000000 AS commands"""
     )
-    assert features.features_by(activity, "ip_id").first() == (1, 1, 0.25, *[2**63 - 1] * 2, 1, 1)
+    found = features.features_by(activity, "ip_id")
+    assert found.first() == (1, 1, 0.25, 9 * 12 * 10**20, 12 * 10**20, 1, 1)
+    with pytest.raises(SparkRuntimeException, match="total_commands does not fit"):
+        features.with_bigint_totals(found, "total_commands").collect()
 
 
 @pytest.mark.parametrize("count", [3, 5])
@@ -127,16 +131,18 @@ def test_planted_clusters_are_recovered(spark, count):
     assert len(best.fit.centers) == len(set(zip(found, labels))) == count
 
 
-def test_a_small_seeding_draw_still_fits_all_points(spark, scaled):
+def test_a_fit_does_not_depend_on_how_the_points_are_split(spark, scaled):
     points = scaled[1]
-    (fit,) = kmeans.fit_kmeans(point_frame(spark, points), len(points), [4], seeding_points=300)
+    rows = point_frame(spark, points)
+    (fit,), (again,) = (kmeans.fit_kmeans(materialize(rows.repartition(n)), [4]) for n in (1, 5))
     assert fit.sizes.sum() == len(points) and fit.cost <= 1.1 * best_cost(points, 4)
+    assert again.centers == pytest.approx(fit.centers)
 
 
-def test_no_cluster_stays_empty_when_the_draw_misses_rare_points(spark):
-    points = np.vstack([np.zeros((3000, 6)), np.eye(6)[:3]])
-    (fit,) = kmeans.fit_kmeans(point_frame(spark, points), len(points), [4], 2, seeding_points=20)
-    assert sorted(fit.sizes) == [1, 1, 1, 3000]
+def test_seeding_sees_rare_points_among_very_many(spark):
+    points = np.vstack([np.zeros((100_000, 6)), np.eye(6)[:3]])
+    (fit,) = kmeans.fit_kmeans(materialize(point_frame(spark, points)), [4], starts=1)
+    assert sorted(fit.sizes) == [1, 1, 1, 100_000] and fit.iterations == 1
 
 
 @pytest.mark.parametrize(("size", "counts"), [(1, [1]), (3, [3]), (14, [4]), (15, [3, 4, 5])])
@@ -152,7 +158,7 @@ def test_identical_points_share_one_cluster(spark, size, counts):
 def assert_silhouettes(spark, points, labels, tolerance):
     rows = point_frame(spark, points, cluster_group=labels, labelling=np.zeros_like(labels))
     exact = brute_silhouettes(points, labels)
-    found = {row.cluster_group: row[2:] for row in cluster_silhouettes(rows).collect()}
+    found = {row.cluster_group: row[2:] for row in cluster_silhouettes(rows, tolerance).collect()}
     assert set(found) == set(labels)
     for label, size_and_mean in found.items():
         own = exact[labels == label]
@@ -174,6 +180,14 @@ def test_silhouettes_of_clusters_that_are_nearly_all_one_point(spark):
     assert_silhouettes(spark, points, labels, 0.01)
 
 
+@pytest.mark.parametrize("jitter", [0, 1e-3])
+def test_silhouettes_of_identical_scanners_under_stale_labels(spark, jitter):
+    labels = np.repeat([0, 0, 1, 1], [15_000, 3000, 1000, 200])
+    spread = np.repeat([jitter, 1, jitter, 1], [15_000, 3000, 1000, 200])
+    points = spread[:, None] * np.random.default_rng(4).standard_normal((len(labels), 6))
+    assert_silhouettes(spark, points, labels, 0.01)
+
+
 def test_kmeans_clusters(spark, folder, scaled):
     ids, points = scaled
     result = scoring.kmeans_clusters(spark, folder).toArrow().sort_by("ip_id")
