@@ -11,7 +11,7 @@ from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.functions.evaluation import with_column_once
@@ -59,6 +59,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": _MARK,
 }
 
+# Text that the parser may have made of a number, or of a value that holds numbers.
+_MAY_BE_REWRITTEN = r"^(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|\W*+Infinity\W?)\z)"
+
+# All of a JSON text up to its next number outside a string, and then that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+
 
 def parse_log(lines: DataFrame) -> DataFrame:
     """The fields of each line that is exactly one JSON object. Other lines give no row."""
@@ -151,15 +157,33 @@ def _decode(lines: DataFrame) -> DataFrame:
         {"parsed": F.from_json("line", schema, _STRICT_JSON), "is_whole": _nothing_follows()}
     )
     is_object = F.expr(f"parsed IS NOT NULL AND parsed.{_MARK} IS NULL AND is_whole")
-    fields = (f"parsed.`{key}` AS {name}" for key, name in _FIELDS.items())
+    texts = [key for key in _FIELDS if key != "duration"]
+    marks = f'"?<{_MARK}|{_MARK}>"?'
+    fields = (
+        f"coalesce(regexp_replace(logged.`{key}`, '{marks}', ''), parsed.`{key}`) AS {_FIELDS[key]}"
+        for key in texts
+    )
     duration = F.col("duration")
     return (
         with_column_once(parsed, "is_object", is_object)
-        .selectExpr("* EXCEPT (parsed, is_whole)", *fields)
+        .withColumn("logged", _with_logged_numbers(texts))
+        .selectExpr("* EXCEPT (parsed, logged, is_whole)", *fields, "parsed.duration")
         .withColumn("duration", F.when(duration.rlike(_DECIMAL_TEXT), duration.cast("double")))
     )
 
 
+def _with_logged_numbers(keys: Collection[str]) -> Column:
+    """The ``keys`` of the rare line that may hold a number in one, with each number in marks.
+
+    ``from_json`` passes numbers through a double, which would make the passwords 1.10 and 1.1 the
+    same. Such a line is parsed again with its numbers turned into strings.
+    """
+    is_suspect = reduce(or_, (F.col("parsed")[key].rlike(_MAY_BE_REWRITTEN) for key in keys))
+    quoted = F.regexp_replace("line", _UP_TO_NUMBER, f'$1"<{_MARK}$2{_MARK}>"')
+    schema = f"array<struct<{', '.join(f'`{key}`: string' for key in keys)}>>"
+    return F.when(F.col("is_object") & is_suspect, F.get(F.from_json(quoted, schema), 0))
+
+
 def _nothing_follows() -> Column:
     """Whether the object that a line starts with is all of it; ``from_json`` ignores the rest.
 

@@ -95,16 +95,17 @@ def country_conflicts(
 ) -> DataFrame:
     """The attackers whose own row, stored location and address range name different countries.
 
-    A known country is never looked up again, so this is how a stale one comes to light.
+    A known country is never looked up again, so this is how a stale one comes to light. Empty
+    text and Unknown, in any case, name no country.
     """
     sources = ["attacker_country", "location_country", "range_country"]
-    named = f"array_except(array({', '.join(sources)}), array(NULL, '', '{UNKNOWN}'))"
+    named = F.filter(F.array(*sources), lambda name: ~F.lower(name).isin("", UNKNOWN.lower()))
     stored = attackers.selectExpr("ip_id", "src_ip", "country AS attacker_country")
     located = locations.selectExpr("src_ip", "country AS location_country")
     return (
         lookup_country(salted_join(stored, located, "src_ip", ["ip_id"], "left"), ip_ranges)
         .withColumnRenamed("country", "range_country")
-        .where(f"size({named}) > 1")
+        .where(F.size(F.array_distinct(named)) > 1)
         .select("ip_id", "src_ip", *sources)
     )
 

@@ -4,7 +4,6 @@ WITH origins AS (
          SELECT country, hour_start AS origin,
                 row_number() OVER (ORDER BY country, hour_start) AS series
          FROM hourly_volume_by_country
-         QUALIFY row_number() OVER (PARTITION BY country ORDER BY hour_start) >= 24
      ),
      dense AS (
          SELECT series, hour_start, attack_volume

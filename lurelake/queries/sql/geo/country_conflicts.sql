@@ -5,4 +5,4 @@ FROM attackers a
 JOIN (${address_countries}) r USING (src_ip)
 LEFT JOIN attacker_geolocation g USING (src_ip)
 WHERE list_unique(list_filter([a.country, g.country, r.country],
-                              lambda name: name NOT IN ('', 'Unknown'))) > 1
+                              lambda name: lower(name) NOT IN ('', 'unknown'))) > 1

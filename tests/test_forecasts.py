@@ -1,4 +1,3 @@
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -147,23 +146,28 @@ def test_each_series_gets_its_own_model_or_falls_back(spark):
     assert bag(alone) == bag(result.where("name IS NULL").drop("name"))
 
 
-def test_a_long_series_is_dealt_out_to_networks_and_no_window_is_left_out(spark):
+def test_one_network_learns_all_windows_of_a_long_series(spark):
+    volumes = np.random.default_rng(4).integers(1, 10**6, 400 * 24)
+
     class MeanOfLabels:
         def __init__(self, histories, labels, settings):
-            assert len(labels) <= 2 * 24 + 1
+            assert len(labels) == 400 * 24 - settings.window
             self.level = labels.mean()
 
         def predict(self, histories):
             return np.full(len(histories), self.level)
 
-    # Six days of windows and the last one, which every network gets, fill three networks evenly.
-    volumes = np.random.default_rng(4).integers(1, 10**6, QUICK.window + 6 * 24 + 1)
-    counts, settings = hourly(spark, {"a": volumes}), replace(QUICK, days_per_network=2)
-    expected = round((volumes[QUICK.window :].sum() + 2 * volumes[-1]) / (6 * 24 + 3))
+    counts, expected = hourly(spark, {"a": volumes}), round(volumes[QUICK.window :].mean())
     for rows, keys in ((counts, KEYS), (counts.drop("name"), [])):
-        forecast = neural.auto_forecast(rows, START, keys, settings, MeanOfLabels)
+        forecast = neural.auto_forecast(rows, START, keys, QUICK, MeanOfLabels)
         assert bag(forecast, "model_name", "predicted_volume") == {("lstm_recursive", expected): 5}
-        assert neural.compare_models(rows, START, keys, settings, held_out=10).count() == 10
+        assert neural.compare_models(rows, START, keys, QUICK, held_out=10).count() == 10
+
+
+def test_a_surge_on_the_first_day_is_reported(spark):
+    volumes = {"tenth": [1] * 10 + [5000], "second": [4, 7], "calm": [4, 6]}
+    found = baseline.surges(hourly(spark, volumes), KEYS).collect()
+    assert sorted(found) == [("second", hour(1), 7, 4, 6), ("tenth", hour(10), 5000, 1, 2)]
 
 
 def test_no_prediction_sees_its_own_or_a_later_hour(spark):
