@@ -20,14 +20,16 @@ from lurelake.plans import cycle, forecasting, geolocation, ingest, maintenance,
 from lurelake.queries.catalog import named_queries
 from lurelake.session import build_session
 from lurelake.sources import files
+from lurelake.sources.answers import read_answers
 from lurelake.sources.database import SETTINGS_PREFIX, Database
-from lurelake.sources.exports import publish_json, published_path, superseded_results
+from lurelake.sources.exports import publish_json, published_path
 from lurelake.sources.logs import ACTIVE_FILE, in_arrival_order, read_log
 from lurelake.sources.store import Store
-from lurelake.sources.tables import Table, WriteConflict, follow_plain
+from lurelake.sources.tables import follow_plain
 from lurelake.streaming import log_monitors, table_monitors
 from lurelake.streaming.ingest import LogSource, follow_store, live_ingest, stream_events
 from lurelake.streaming.runner import Monitor
+from lurelake.streaming.tables import MonitorTable
 
 Command = Callable[[Store, Namespace], None]
 Option = tuple[str, dict]
@@ -56,7 +58,12 @@ ROWS = option("--rows", "rows to print", type=int, default=50)
 SAVE = option("--out", "write the whole result to this new Parquet folder instead of printing")
 MODEL = option("--model", "folder of the cluster model (default: the store)")
 RANGES = option("--ip-ranges", "Parquet table of network and country")
-RESPONSES = option("--responses", "Parquet table of location answers", required=True)
+RESPONSES = (
+    option("--responses", "Parquet table of location answers", required=True),
+    option("--json", "the answers are the service's own JSON files instead", action="store_true"),
+)
+INTO = option("--into", "new folder for the resulting store", required=True)
+ANY_CASE = option("--ignore-case", "take other case or accents for a repeat", action="store_true")
 ONCE = option("--once", "stop when all that has arrived is read", action="store_true")
 MONITORED = option("--from-monitor", "take the counts that a monitor keeps", action="store_true")
 PATTERN = option("pattern", "glob of the log files")
@@ -81,17 +88,24 @@ TABLE_MONITOR_INPUTS = {
 }
 
 
-@command("backfill", PATTERN, *LOG_FORMAT)
+@command("backfill", PATTERN, *LOG_FORMAT, ANY_CASE)
 def _backfill(store: Store, args: Namespace) -> None:
     """Replay log files into the store."""
-    routed = ingest.backfill(store, args.pattern, args.event_prefix, args.active_file)
-    print(f"{routed} routed events")
+    settings = args.event_prefix, args.active_file, args.ignore_case
+    print(f"{ingest.backfill(store, args.pattern, *settings)} routed events")
 
 
-@command("live-ingest", *LOG_SOURCE, RANGES)
+@command(
+    "live-ingest",
+    *LOG_SOURCE,
+    RANGES,
+    ANY_CASE,
+    option("--position", "folder that keeps the place in the log (default: in the store)"),
+)
 def _live_ingest(store: Store, args: Namespace) -> None:
     """Keep the store current from arriving log files."""
-    running = live_ingest(_log_source(args), store, _ip_ranges(store, args), follow=not args.once)
+    source, ranges = _log_source(args), _ip_ranges(store, args)
+    running = live_ingest(source, store, ranges, not args.once, args.position, args.ignore_case)
     print(f"{running.result()} routed events")
 
 
@@ -135,7 +149,7 @@ def _monitor_tables(store: Store, args: Namespace) -> None:
         streams = follow_store(store)
         inputs = [streams[layout.name] for layout in layouts]
     if schemas.SESSIONS in layouts:
-        inputs.append(store.table(schemas.ATTACKERS))
+        inputs.append(store)
     start = getattr(table_monitors, f"stream_{args.name}")
     _await(start(*inputs, _monitor_folder(store, args.name), follow=not args.once))
 
@@ -151,7 +165,7 @@ def _lookup_queue(store: Store, args: Namespace) -> None:
     print(publish_json(queue, args.out))
 
 
-@command("geolocate", RESPONSES, NOW)
+@command("geolocate", *RESPONSES, NOW)
 def _geolocate(store: Store, args: Namespace) -> None:
     """Apply a location service's answers to the attackers of unknown country."""
     outcome = geolocation.geolocate_attackers(store, _responses(store, args), args.now)
@@ -174,7 +188,7 @@ def _refit(store: Store, args: Namespace) -> None:
     print(f"{len(model)} clusters refitted in {fit.iterations} iterations")
 
 
-@command("cycle", PATTERN, *LOG_FORMAT, RANGES, RESPONSES, MODEL, NOW)
+@command("cycle", PATTERN, *LOG_FORMAT, RANGES, *RESPONSES, MODEL, NOW)
 def _cycle(store: Store, args: Namespace) -> None:
     """Ingest log files, geolocate and score, in that order."""
     lines = read_log(store.spark, args.pattern, args.active_file)
@@ -233,15 +247,10 @@ def _check(store: Store, args: Namespace) -> None:
     integrity.integrity_report(store.snapshot()).show(truncate=False)
 
 
-@command(
-    "compact",
-    option("--published", "also list replaced results in these folders", nargs="+", default=[]),
-)
+@command("compact", INTO)
 def _compact(store: Store, args: Namespace) -> None:
-    """Compact the tables, and list the folders that are no longer read."""
-    results = [path for out in args.published for path in superseded_results(store.spark, out)]
-    for path in [*maintenance.compact_store(store), *results]:
-        print(path)
+    """Write the store to a new folder, with its many batches folded into one."""
+    maintenance.compact_store(store, Store(store.spark, args.into))
 
 
 @command("migrate", option("older", "Parquet table of forecasts in either layout"))
@@ -252,31 +261,37 @@ def _migrate(store: Store, args: Namespace) -> None:
 
 @command(
     "purge",
+    INTO,
     option("--addresses", "remove these attackers", nargs="+", default=[]),
     option("--seen-before", "remove those last seen before", type=datetime.fromisoformat),
 )
 def _purge(store: Store, args: Namespace) -> None:
-    """Remove attackers with everything that belongs to them."""
+    """Write the store to a new folder, without some attackers and all that belongs to them."""
     if not (args.addresses or args.seen_before):
         raise ValueError("Name the attackers with --addresses or --seen-before.")
     attackers = store.attackers
     doomed = attackers.src_ip.isin(args.addresses)
     if args.seen_before:
         doomed |= attackers.last_seen < time_literal(args.seen_before)
-    print(f"{maintenance.purge_attackers(store, attackers.where(doomed))} attackers removed")
+    into = Store(store.spark, args.into)
+    print(f"{maintenance.purge_attackers(store, attackers.where(doomed), into)} attackers removed")
 
 
-@command("database", option("direction", "to or from the database", choices=["to", "from"]))
+@command("database", option("direction", "which way rows go", choices=["to", "from", "update"]))
 def _database(store: Store, args: Namespace) -> None:
-    """Replace the tables of the session's JDBC database with the store's, or the other way."""
+    """Copy the store to the session's JDBC database, start it from there, or update that."""
     if not store.spark.conf.get(f"{SETTINGS_PREFIX}url", None):
         raise ValueError(f"Set {SETTINGS_PREFIX}url in the Spark configuration.")
     database = Database.from_session(store.spark)
+    if args.direction == "from":
+        maintenance.copy_from_database(database, store)
+        return
+    _require(store)
     if args.direction == "to":
-        _require(store)
         maintenance.copy_to_database(store, database)
     else:
-        maintenance.copy_from_database(database, store)
+        for table, (inserted, updated) in maintenance.write_back(store, database).items():
+            print(f"{table}: {inserted} inserted, {updated} updated")
 
 
 @command("sql", option("statement", "Spark SQL over the tables and views"), ROWS, SAVE)
@@ -318,7 +333,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if args.command not in _CAN_START_A_STORE:
             _require(store)
         args.run(store, args)
-    except (ValueError, FileNotFoundError, WriteConflict) as problem:
+    except (ValueError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
@@ -342,6 +357,10 @@ def _ip_ranges(store: Store, args: Namespace) -> DataFrame | None:
 
 
 def _responses(store: Store, args: Namespace) -> DataFrame:
+    if args.json:
+        return read_answers(store.spark, args.responses)
+    if "query_ip" not in store.spark.read.parquet(args.responses).columns:
+        raise ValueError(f"{args.responses} has no column query_ip.")
     return _read(store, args.responses, schemas.GEO_RESPONSES)
 
 
@@ -363,10 +382,10 @@ def _monitor_folder(store: Store, name: str) -> str:
 def _monitored(store: Store, args: Namespace, layout: schemas.Layout) -> DataFrame | None:
     if not args.from_monitor:
         return None
-    table = Table(store.spark, _monitor_folder(store, layout.name), layout)
+    table = MonitorTable(store.spark, _monitor_folder(store, layout.name), layout)
     if not files.exists(store.spark, table.folder):
         raise FileNotFoundError(f"The {layout.name} monitor has not run on {store.root}.")
-    return table.read()
+    return table.latest()
 
 
 def _await(monitor: Monitor) -> None:

@@ -110,8 +110,8 @@ def _feed(
 
     Nearly every event has an owner and a session of the last day, so the newest are looked up in
     those sessions, and failing that a longer shortlist in all of them. Each is broadcast, and the
-    parents' unique ids keep it within its limit. If enough of one survives, that is the exact
-    answer. Otherwise the whole period is joined.
+    parents' unique ids keep it within its limit. If enough of one survives, or it holds all the
+    events of a quiet period, that is the exact answer. Otherwise the whole period is joined.
     """
     require_between("limit", limit, 1, LONGEST_FEED)
     order = [F.desc("event_time"), *ties]
@@ -119,9 +119,11 @@ def _feed(
     attackers = with_known_country(attackers.select("ip_id", "src_ip", "country"))
     recent = Period(period.start - timedelta(days=1), period.end).restrict(sessions, "start_time")
     for size, parents in ((limit, recent), (limit * _SHORTLIST_FACTOR, sessions)):
-        shortlist = F.broadcast(events.orderBy(*order).limit(size))
-        in_session = parents.select("session_id", "ip_id").join(shortlist, "session_id")
+        shortlist = materialize(events.orderBy(*order).limit(size))
+        listed = shortlist.count()
+        owners = parents.select("session_id", "ip_id")
+        in_session = owners.join(F.broadcast(shortlist), "session_id")
         feed = materialize(top(attackers.join(F.broadcast(in_session), "ip_id"), order, limit))
-        if feed.count() == limit:
+        if feed.count() == min(listed, limit) or (parents is sessions and listed < size):
             return feed
     return top(with_owner(events, ties[-1], sessions, attackers), order, limit)

@@ -6,6 +6,8 @@ shrinks to a row per task before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ ANY_CASE = "UNICODE_CI_AI"
 ATTEMPT_KEY = ["session_id", "event_time", "username", "password", "is_success"]
 COMMAND_KEY = ["session_id", "event_time", "input_key"]
 
-# Within a session these columns of session_marks() identify an attempt or a command.
+# Within a session these columns of event_marks() identify an attempt or a command.
 ACTION_KEY = ["kind", "event_time", "username", "password", "input_key"]
 
 # A session's columns within the aggregates of session_ends().
@@ -35,6 +37,7 @@ SESSION_FIELDS = [
     "closing.duration_seconds",
 ]
 
+_TYPED = ("username", "password", "input_key")
 _USERNAME = f"substring(coalesce(username, ''), 1, {USERNAME_LENGTH})"
 _PASSWORD = f"substring(coalesce(password, ''), 1, {PASSWORD_LENGTH})"
 _INPUT_KEY = f"substring(coalesce(input_text, ''), 1, {COMMAND_KEY_LENGTH})"
@@ -62,18 +65,19 @@ def build_attackers(events: DataFrame) -> DataFrame:
     return as_new_attackers(sightings(events).withColumn("country", F.lit(UNKNOWN)))
 
 
-def build_sessions(events: DataFrame) -> DataFrame:
+def build_sessions(events: DataFrame, **aggregates: str) -> DataFrame:
     """One row per session: the first routed arrival opens it and the last arriving close ends it.
 
     Any routed event can open a session, since its connect may have been logged before the reader
-    started. The opening event's address owns the session.
+    started. The opening event's address owns the session. Further SQL ``aggregates`` over its
+    routed events can be named.
     """
     return (
         events.where(IS_ROUTED)
-        .selectExpr("session_id", *_ENDS)
+        .selectExpr("*", *_ENDS)
         .groupBy("session_id")
-        .agg(*session_ends())
-        .select("session_id", *SESSION_FIELDS)
+        .agg(*session_ends(), *(F.expr(of).alias(name) for name, of in aggregates.items()))
+        .select("session_id", *SESSION_FIELDS, *aggregates)
     )
 
 
@@ -92,23 +96,33 @@ def build_auth_attempts(events: DataFrame, ignore_case: bool = False) -> DataFra
     )
     if not ignore_case:
         return attempts.select(*ATTEMPT_KEY).distinct()
-    credentials = [F.collate(name, ANY_CASE) for name in ("username", "password")]
     return (
-        attempts.groupBy("session_id", "event_time", *credentials, "is_success")
+        attempts.groupBy(*compared(ATTEMPT_KEY, ignore_case))
         .agg(F.min_by(F.struct("username", "password"), "seq").alias("spelling"))
         .select("session_id", "event_time", "spelling.*", "is_success")
     )
 
 
-def build_commands(events: DataFrame) -> DataFrame:
-    """The distinct commands, each with its ``input_key`` and its first arrival's whole text."""
-    return (
+def build_commands(events: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """The distinct commands, each with its ``input_key`` and its first arrival's whole text.
+
+    With ``ignore_case``, keys that differ only in case or accents are the same.
+    """
+    return with_input_key(
         with_input_key(events.where(IS_COMMAND))
-        .groupBy(*COMMAND_KEY)
+        .groupBy(*compared(COMMAND_KEY, ignore_case))
         .agg(F.expr("min_by(coalesce(input_text, ''), seq) AS input_text"))
     )
 
 
+def compared(key: Sequence[str], ignore_case: bool) -> list[Column]:
+    """The columns of an attempt's or command's key, in the form in which they are compared."""
+    return [
+        F.collate(name, ANY_CASE).alias(name) if ignore_case and name in _TYPED else F.col(name)
+        for name in key
+    ]
+
+
 def with_input_key(commands: DataFrame) -> DataFrame:
     """Add ``input_key``, the part of ``input_text`` that tells two commands apart."""
     return commands.withColumn("input_key", F.expr(_INPUT_KEY))
@@ -117,9 +131,7 @@ def with_input_key(commands: DataFrame) -> DataFrame:
 def build_session_activity(events: DataFrame) -> DataFrame:
     """Sessions with their numbers of distinct attempts, successes and commands, in one log scan."""
     return (
-        session_marks(events)
-        .groupBy("session_id", *ACTION_KEY)
-        .agg(*session_ends())
+        distinct_marks(events)
         .groupBy("session_id")
         .agg(*session_ends(), *action_counts())
         .select("session_id", *SESSION_FIELDS, "attempts", "successes", "commands")
@@ -146,7 +158,7 @@ def build_hourly_attempts(events: DataFrame) -> DataFrame:
     )
 
 
-def session_marks(events: DataFrame) -> DataFrame:
+def event_marks(events: DataFrame) -> DataFrame:
     """What each routed event says about its session.
 
     ``opening`` and ``closing`` hold the values that the event would open and close the session
@@ -164,6 +176,11 @@ def session_marks(events: DataFrame) -> DataFrame:
     )
 
 
+def distinct_marks(events: DataFrame) -> DataFrame:
+    """:func:`event_marks`, folded to a row per attempt or command and one for a session's rest."""
+    return event_marks(events).groupBy("session_id", *ACTION_KEY).agg(*session_ends())
+
+
 def session_ends() -> list[Column]:
     """Aggregates that keep the first ``opening`` and the last ``closing`` to arrive."""
     return [F.min("opening").alias("opening"), F.max("closing").alias("closing")]

@@ -157,7 +157,16 @@ def location_changes(stored: DataFrame, answers: DataFrame, now: datetime) -> Da
     )
 
 
-def located_attackers(attackers: DataFrame, answers: DataFrame) -> DataFrame:
-    """The attackers that have an answer, with its country and provider in place of their own."""
-    unplaced, places = attackers.drop("country", "isp"), answers.select("src_ip", "country", "isp")
-    return salted_join(unplaced, places, "src_ip", ["ip_id"]).select(*attackers.columns)
+def place_changes(attackers: DataFrame, answers: DataFrame) -> DataFrame:
+    """The ``ip_id``, country and provider of each attacker for which an answer has other ones."""
+    stored = attackers.selectExpr("ip_id", "src_ip", "struct(country, isp) AS stored")
+    placed = salted_join(stored, answers.select("src_ip", "country", "isp"), "src_ip", ["ip_id"])
+    return placed.where("struct(country, isp) != stored").select("ip_id", "country", "isp")
+
+
+def lookup_outcomes(candidates: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add whether each candidate was ``resolved``, only ``failed``, or went ``unanswered``."""
+    outcome = F.expr("if(any(status <=> 'success'), 'resolved', 'failed') AS outcome")
+    outcomes = responses.groupBy(F.col("query_ip").alias("src_ip")).agg(outcome)
+    answered = salted_join(candidates, outcomes, "src_ip", ["ip_id"], "left")
+    return answered.fillna("unanswered", ["outcome"])

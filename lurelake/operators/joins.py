@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.schemas import UNKNOWN
+from lurelake.session import materialize
 
 # A key with this share of the rows is salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.02
@@ -89,12 +90,38 @@ def lookup_join(
     return many.join(F.broadcast(one), key, "left")
 
 
-def prefilter(keys: DataFrame, size: int) -> Prefilter:
+def distinct_keys(keys: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct rows of ``keys``, materialized, and the bytes that broadcasting them takes."""
+    distinct = materialize(keys.distinct())
+    size = broadcast_size(*(f"string({name})" for name in keys.columns))
+    return distinct, distinct.selectExpr(size).first()[0]
+
+
+def prefilter(keys: DataFrame) -> Prefilter:
     """A filter that cuts a table down to the rows matching ``keys``.
 
-    If their measured ``size`` allows, the keys are broadcast and a table shrinks at the scan.
-    Otherwise the filter leaves it whole, for the caller's shuffle join.
+    If their measured size allows, the distinct keys are broadcast and a table shrinks at the scan.
+    Otherwise the filter leaves it whole, for the caller's shuffle join. No key means no scan.
     """
+    distinct, size = distinct_keys(keys)
+    if not size:
+        return lambda table: table.limit(0)
     if size > BROADCAST_BYTES:
         return lambda table: table
-    return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return lambda table: table.join(F.broadcast(distinct), keys.columns, "left_semi")
+
+
+def semi_join(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match ``keys``. The table is shuffled only if these are too many to broadcast."""
+    distinct, size = distinct_keys(keys)
+    wanted = distinct if size > BROADCAST_BYTES else F.broadcast(distinct)
+    return table.join(wanted, keys.columns, "left_semi")
+
+
+def exclusion(keys: DataFrame) -> Prefilter:
+    """A filter that drops the rows matching one column of ``keys``, by broadcast or else salted."""
+    distinct, size = distinct_keys(keys)
+    (key,) = keys.columns
+    if size > BROADCAST_BYTES:
+        return lambda table: salted_join(table, distinct, key, table.columns, "left_anti")
+    return lambda table: table.join(F.broadcast(distinct), key, "left_anti")

@@ -6,7 +6,7 @@ Every order ends in a unique column, so that a limit always cuts in the same pla
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from lurelake.functions.numbers import require_between, rounded_ratio
 from lurelake.functions.times import Period
 from lurelake.operators.forecast_runs import latest_forecast
-from lurelake.operators.joins import broadcast_size, prefilter, with_known_country
+from lurelake.operators.joins import prefilter, with_known_country
 from lurelake.operators.numbering import number_rows, top
 from lurelake.operators.views import session_counts
 from lurelake.schemas import NOT_CLUSTERED, UNKNOWN
-from lurelake.session import materialize
 
 LARGEST_PAGE = 1000
 ACTIVE_MINUTES = 60
@@ -160,12 +159,15 @@ def active_threats(
     commands: DataFrame,
     now: datetime,
     minutes: int = ACTIVE_MINUTES,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Attackers that started a session or ran a command in the last ``minutes``, riskiest first.
 
-    Login attempts alone do not make a session active.
+    Login attempts alone do not make a session active. Given a store's session ``marks``, only the
+    window's part of them is read, and no session or command.
     """
-    active = _active_attackers(attackers, sessions, commands, now, minutes)
+    require_between("minutes", minutes, 1, LONGEST_WINDOW_MINUTES)
+    active = _active_attackers(attackers, sessions, commands, Period.since(now, minutes), marks)
     ranked = number_rows(active, _by_risk())
     return ranked.selectExpr("src_ip AS ip_address", "* EXCEPT (ip_id, src_ip)")
 
@@ -176,12 +178,14 @@ def overview_kpis(
     commands: DataFrame,
     predictions: DataFrame,
     now: datetime,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Active threats, mean risk of the hundred riskiest, clusters, and the first forecast hour."""
     riskiest = attackers.select("risk_score").orderBy(F.desc("risk_score")).limit(100)
     # Older commands can change an active attacker's last command time, but not who is active.
-    recent = Period.since(now, ACTIVE_MINUTES).restrict(commands, "event_time")
-    active = _active_attackers(attackers, sessions, recent, now, ACTIVE_MINUTES)
+    window = Period.since(now, ACTIVE_MINUTES)
+    recent = window.restrict(commands, "event_time")
+    active = _active_attackers(attackers, sessions, recent, window, marks)
     figures = {
         "active_threats": (active, "count(*)"),
         "average_risk": (
@@ -246,21 +250,38 @@ def _with_sessions_in(
     return attackers.join(session_counts(period.restrict(sessions, "start_time")), "ip_id", how)
 
 
+def _looked_up_marks(sessions: DataFrame, commands: DataFrame, window: Period) -> DataFrame:
+    """The owners, starts and command times of the sessions that the window names.
+
+    An old session can run a new command, but older days are searched only for the sessions that
+    the last day lacks. A new session can hold older commands, which are searched by its id.
+    """
+    last_day = Period(window.start - timedelta(days=1))
+    recent = last_day.restrict(sessions, "start_time")
+    started = window.restrict(sessions, "start_time")
+    typed = window.restrict(commands, "event_time").where("session_id IS NOT NULL")
+    unresolved = typed.select("session_id").distinct().join(recent, "session_id", "left_anti")
+    owned = recent.unionByName(prefilter(unresolved)(sessions))
+    typed = typed.unionByName(prefilter(started.select("session_id"))(commands))
+    return owned.select("session_id", "ip_id", "start_time").unionByName(
+        typed.selectExpr("session_id", "event_time AS last_command"), allowMissingColumns=True
+    )
+
+
 def _active_attackers(
-    attackers: DataFrame, sessions: DataFrame, commands: DataFrame, now: datetime, minutes: int
+    attackers: DataFrame,
+    sessions: DataFrame,
+    commands: DataFrame,
+    window: Period,
+    marks: DataFrame | None,
 ) -> DataFrame:
-    require_between("minutes", minutes, 1, LONGEST_WINDOW_MINUTES)
-    window = Period.since(now, minutes)
-    # An old session can run a new command, and a new session can hold older commands, so neither
-    # table can be cut by time. Both can be cut to the sessions that the window names.
-    started = window.restrict(sessions, "start_time").select("session_id")
-    typing = window.restrict(commands, "event_time").select("session_id").distinct()
-    named = materialize(started.union(typing))
-    (size,) = named.selectExpr(broadcast_size("session_id")).first()
-    sessions, commands = map(prefilter(named, size), (sessions, commands))
-    last_commands = commands.groupBy("session_id").agg(F.expr("max(event_time) AS last_command"))
+    if marks is None:
+        marks = _looked_up_marks(sessions, commands, window)
+    else:
+        marks = window.restrict(marks, "active_at")
     activity = (
-        sessions.join(last_commands, "session_id", "left")
+        marks.groupBy("session_id")
+        .agg(*(F.max(name).alias(name) for name in ("ip_id", "start_time", "last_command")))
         .where(window.contains("start_time") | window.contains("last_command"))
         .groupBy("ip_id")
         .agg(

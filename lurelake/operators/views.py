@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,10 @@ def session_details(tables: Snapshot) -> DataFrame:
     )
 
 
-def attacker_totals(tables: Snapshot) -> DataFrame:
-    """Every attacker with the totals of the sessions that it owns."""
+def attacker_totals(
+    tables: Snapshot, shown: Sequence[str] = ("src_ip", "country", "last_seen")
+) -> DataFrame:
+    """Every attacker's ``shown`` columns, with the totals of the sessions that it owns."""
     totals = {
         "sessions": "count(*)",
         "closed_sessions": "count(end_time)",
@@ -65,10 +69,21 @@ def attacker_totals(tables: Snapshot) -> DataFrame:
         .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
     )
     return tables.attackers.join(by_owner, "ip_id", "left").selectExpr(
-        "src_ip", "country", "last_seen", *(f"coalesce({name}, 0) AS {name}" for name in totals)
+        *shown, *(f"coalesce({name}, 0) AS {name}" for name in totals)
     )
 
 
+def session_marks(sessions: DataFrame, commands: DataFrame) -> DataFrame:
+    """Each session's owner, start and last command, and the later of the two as ``active_at``.
+
+    Commands without a session get a mark with no such time, in case the session arrives later.
+    """
+    typed = commands.groupBy("session_id").agg(F.expr("max(event_time) AS last_command"))
+    active_at = F.expr("if(is_known, greatest(start_time, last_command), NULL)")
+    known = sessions.selectExpr("session_id", "ip_id", "start_time", "true AS is_known")
+    return known.join(typed, "session_id", "full").withColumn("active_at", active_at)
+
+
 def session_counts(sessions: DataFrame) -> DataFrame:
     """Sessions per ``ip_id``. Counting before a join leaves a hot attacker with a single row."""
     return sessions.groupBy("ip_id").agg(F.expr("count(*) AS sessions"))

@@ -14,7 +14,7 @@ from lurelake.functions.numbers import require_between
 from lurelake.functions.times import Period
 from lurelake.operators import activity, forecast_runs, threats
 from lurelake.session import run_together
-from lurelake.sources.exports import publish_json, publish_table
+from lurelake.sources.exports import Save, publish_json, publish_table
 from lurelake.sources.store import Store
 
 T = TypeVar("T")
@@ -38,27 +38,32 @@ class ExportSettings:
 
 
 def export_api_results(
-    store: Store, now: datetime, folder: str, settings: ExportSettings = ExportSettings()
+    store: Store,
+    now: datetime,
+    folder: str,
+    settings: ExportSettings = ExportSettings(),
+    save: Save | None = None,
 ) -> dict[str, str]:
     """Publish each endpoint as JSON under ``folder``. Returns the path of each one's files."""
     attackers, sessions, _, commands, _, predictions = store.snapshot()
+    window, marks = settings.window_minutes, store.session_marks
     endpoints = {
         "attackers_page": partial(
             threats.attackers_pages, attackers, settings.page_limit, settings.page_offsets
         ),
         "cluster_summary": partial(threats.cluster_summary, attackers),
         "active_threats": partial(
-            threats.active_threats, attackers, sessions, commands, now, settings.window_minutes
+            threats.active_threats, attackers, sessions, commands, now, window, marks
         ),
         "latest_forecast": partial(
             forecast_runs.latest_forecast, predictions, settings.forecast_limit
         ),
     }
-    return _publish_all(store, endpoints, publish_json, folder)
+    return _publish_all(store, endpoints, partial(publish_json, save=save), folder)
 
 
 def refresh_dashboard(
-    store: Store, now: datetime, folder: str, period: Period | None = None
+    store: Store, now: datetime, folder: str, period: Period | None = None, save: Save | None = None
 ) -> dict[str, DataFrame]:
     """Publish each panel's table under ``folder``, all from one snapshot of the store.
 
@@ -78,7 +83,7 @@ def refresh_dashboard(
         "next_hour_prediction": partial(forecast_runs.next_hour_prediction, predictions, now),
         "future_predictions": partial(forecast_runs.future_predictions, predictions, now),
     }
-    return _publish_all(store, panels, publish_table, folder)
+    return _publish_all(store, panels, partial(publish_table, save=save), folder)
 
 
 def _publish_all(

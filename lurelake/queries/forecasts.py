@@ -90,9 +90,7 @@ def save_forecast_run(
 ) -> DataFrame:
     """The predictions after appending a baseline forecast as a new run."""
     store = Store(spark, folder).working_copy()
-    labels = {"model_name": F.lit(baseline.MODEL_NAME), "note": F.lit("Baseline requested.")}
-    forecast = baseline_forecast(spark, folder, now).withColumns(labels)
-    forecasting.save_forecast(store, forecast, now, run_id)
+    forecasting.save_baseline_forecast(store, now, run_id)
     return store.predictions
 
 

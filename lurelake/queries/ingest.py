@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from lurelake.operators.joins import with_attacker
 from lurelake.plans import cycle, ingest
 from lurelake.queries import STORE_NOW
 from lurelake.schemas import ATTACKERS, AUTH_ATTEMPTS, COMMANDS, GEO_RESPONSES, IP_RANGES, Layout
+from lurelake.session import run_together
 from lurelake.sources.logs import read_log_table
 from lurelake.sources.store import Store
 from lurelake.sources.tables import read_plain
@@ -105,6 +107,19 @@ def merge_commands(spark: SparkSession, folder: str) -> DataFrame:
     return _with_stored_ids(store, COMMANDS)
 
 
+def ingest_any_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts and commands after a merge that takes other case or accents for a repeat."""
+    store, kinds = Store(spark, folder).working_copy(), [*events.LOGIN_KINDS, "command"]
+    with ingest.as_batch(spark, events.events_of_kinds(read_log_table(spark, folder), kinds)) as batch:
+        merges = (ingest.merge_auth_attempts, ingest.merge_commands)
+        run_together(spark, [partial(merge, store, batch, ignore_case=True) for merge in merges])
+    attempts, commands = (
+        _with_stored_ids(store, layout).selectExpr(f"'{layout.name}' AS table_name", "*")
+        for layout in (AUTH_ATTEMPTS, COMMANDS)
+    )
+    return attempts.unionByName(commands, allowMissingColumns=True)
+
+
 def ingest_enrich_score(spark: SparkSession, folder: str, now: datetime = STORE_NOW) -> DataFrame:
     """The attackers after a full cycle of ingest, geolocation and scoring."""
     store = Store(spark, folder).working_copy()
@@ -132,7 +147,7 @@ def _with_stored_ids(store: Store, layout: Layout) -> DataFrame:
     """A working copy's table, showing ids only for the base's rows. New ids lie above those."""
     (key,) = layout.key
     highest = store.base.table(layout).read().selectExpr(f"max({key})").scalar()
-    rows = layout.conform(store.table(layout).read()).withColumn("highest", highest)
+    rows = layout.conform(getattr(store, layout.name)).withColumn("highest", highest)
     return rows.selectExpr(
         f"if({key} <= highest, {key}, NULL) AS stored_id", f"* EXCEPT ({key}, highest)"
     )

@@ -35,14 +35,15 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
 def active_threats(spark: SparkSession, folder: str, now: datetime = STORE_NOW) -> DataFrame:
     """Attackers that started a session or ran a command in the last hour, riskiest first."""
     store = Store(spark, folder)
-    return threats.active_threats(store.attackers, store.sessions, store.commands, now)
+    tables = store.attackers, store.sessions, store.commands
+    return threats.active_threats(*tables, now, marks=store.session_marks)
 
 
 def overview_kpis(spark: SparkSession, folder: str, now: datetime = STORE_NOW) -> DataFrame:
     """The dashboard's four headline numbers."""
     store = Store(spark, folder)
     return threats.overview_kpis(
-        store.attackers, store.sessions, store.commands, store.predictions, now
+        store.attackers, store.sessions, store.commands, store.predictions, now, store.session_marks
     )
 
 

@@ -40,6 +40,11 @@ class Layout:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def values(self) -> list[str]:
+        """The columns outside the key."""
+        return [name for name in self.columns if name not in self.key]
+
     @property
     def derived_columns(self) -> dict[str, str]:
         """The further columns of the stored table, and the SQL that computes them."""
@@ -55,6 +60,14 @@ class Layout:
             )
         )
 
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        derived = [f"{value} AS {name}" for name, value in self.derived_columns.items()]
+        return rows.selectExpr("*", *derived) if derived else rows
+
+    def changes(self, name: str, *values: str) -> Layout:
+        """The layout of a table that records new ``values`` for rows of this one."""
+        return Layout(name, {column: self.columns[column] for column in self.key + values}, self.key)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(0)).limit(0)
 
@@ -161,6 +174,24 @@ PREDICTIONS = Layout(
 
 STORE_TABLES = (ATTACKERS, SESSIONS, AUTH_ATTEMPTS, COMMANDS, ATTACKER_GEOLOCATION, PREDICTIONS)
 
+ATTACKER_SIGHTINGS = ATTACKERS.changes("attacker_sightings", "first_seen", "last_seen")
+ATTACKER_PLACES = ATTACKERS.changes("attacker_places", "country", "isp")
+ATTACKER_SCORES = ATTACKERS.changes("attacker_scores", "cluster_group", "risk_score")
+SESSION_CLOSES = SESSIONS.changes("session_closes", "end_time", "duration_seconds")
+
+# A session's owner, start and last command so far, filed under the later of the two times.
+SESSION_MARKS = Layout(
+    "session_marks",
+    {
+        "session_id": "string",
+        "ip_id": "bigint",
+        "start_time": "timestamp_ntz",
+        "last_command": "timestamp_ntz",
+        "active_at": "timestamp_ntz",
+    },
+    time_column="active_at",
+)
+
 LOG_LINES = Layout("log_lines", {"seq": "bigint", "file_name": "string", "line": "string"})
 
 IP_RANGES = Layout("ip_ranges", {"network": "string", "country": "string"})

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lurelake.schemas import Layout
-from lurelake.session import runs_locally
+from lurelake.session import runs_locally, staged
 
 SETTINGS_PREFIX = "spark.lurelake.jdbc."
 
@@ -19,12 +22,20 @@ COLUMN_ALIASES = {"timestamp": "event_time", "input": "input_text"}
 
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 _WRITE_ATTEMPTS = 3
+_MYSQL = ("jdbc:mysql", "jdbc:mariadb")
 
 # A text column gets the first of these VARCHAR widths that holds all its values. Only longer text
 # becomes a large object, which databases store, compare and index far less readily.
 _VARCHAR_WIDTHS = (255, 1024)
 
 
+class Changes(NamedTuple):
+    """The numbers of rows that a merge added to a table and changed in it."""
+
+    inserted: int
+    updated: int
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC ``url`` with further ``options`` of Spark's JDBC source, such as user and password.
@@ -69,16 +80,72 @@ class Database:
                 return
         raise RuntimeError(f"Table {layout.name} does not hold the {expected} rows written to it.")
 
+    def merge(self, layout: Layout, rows: DataFrame) -> Changes:
+        """Insert the ``rows`` whose key the existing table lacks, and update those that differ.
+
+        Spark finds them and writes them in parallel to a table of this run's own. The database then
+        merges that in by itself, so its table keeps its names, types, keys and indexes.
+        """
+        spark, key = rows.sparkSession, list(layout.key)
+        values = F.struct(*layout.values)
+        stored = self.read(spark, layout).select(*key, values.alias("stored"))
+        compared = layout.conform(rows).join(stored, key, "left")
+        with staged(spark, compared.where(~values.eqNullSafe(F.col("stored")))) as changed:
+            count, updated = changed.selectExpr("count(*)", "count(stored)").first()
+            if count:
+                incoming = replace(layout, name=f"incoming_{uuid.uuid4().hex[:16]}")
+                self.write(incoming, changed)
+                try:
+                    self.execute(spark, self._merge_statement(spark, incoming.name, layout))
+                finally:
+                    self.execute(spark, f"DROP TABLE {incoming.name}")
+        return Changes(count - updated, updated)
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Have the database run SQL statements that return no rows."""
+        jvm, settings = spark._jvm, self._settings(query=statements[0])
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            jvm.PythonUtils.toScalaMap(settings)
+        )
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        try:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """Read the table in parallel ranges of its numeric key, or else of its first time."""
         key = layout.key[0]
         times = (name for name, kind in layout.columns.items() if kind == "timestamp_ntz")
-        column = self._quote(key if layout.columns[key] == "bigint" else next(times))
+        names = self._column_names(spark, layout)
+        column = self._quote(names[key if layout.columns[key] == "bigint" else next(times)])
         low, high = self._ask(spark, layout, f"MIN({column})", f"MAX({column})")
         ranges = None if low is None else _ranges(column, low, high, self.connections)
         settings = self._settings()
         rows = spark.read.jdbc(self.url, layout.name, predicates=ranges, properties=settings)
-        return layout.conform(rows.withColumnsRenamed(COLUMN_ALIASES))
+        return layout.conform(rows.toDF(*names))
+
+    def _column_names(self, spark: SparkSession, layout: Layout) -> dict[str, str]:
+        """The table's own name for each of its columns."""
+        theirs = spark.read.jdbc(self.url, layout.name, properties=self._settings()).columns
+        return {COLUMN_ALIASES.get(name.lower(), name.lower()): name for name in theirs}
+
+    def _merge_statement(self, spark: SparkSession, source: str, layout: Layout) -> str:
+        theirs = {ours: self._quote(own) for ours, own in self._column_names(spark, layout).items()}
+        if missing := [name for name in layout.columns if name not in theirs]:
+            raise ValueError(f"The database's table {layout.name} lacks {', '.join(missing)}.")
+        new = {name: f"s.{self._quote(name)}" for name in layout.columns}
+        columns, values = ", ".join(map(theirs.get, new)), ", ".join(new.values())
+        updates = ", ".join(f"{theirs[name]} = {new[name]}" for name in layout.values)
+        if self.url.startswith(_MYSQL):
+            return f"""INSERT INTO {layout.name} ({columns}) SELECT {values} FROM {source} s
+                       ON DUPLICATE KEY UPDATE {updates}"""
+        same_key = " AND ".join(f"t.{theirs[name]} = {new[name]}" for name in layout.key)
+        return f"""MERGE INTO {layout.name} t USING {source} s ON ({same_key})
+                   WHEN MATCHED THEN UPDATE SET {updates}
+                   WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})"""
 
     def _measure(self, rows: DataFrame) -> tuple[int, list[str]]:
         """The number of rows, and a VARCHAR declaration for each text column that fits one."""
@@ -104,7 +171,7 @@ class Database:
         return {**_DEFAULT_OPTIONS, **self.options, "url": self.url, **more}
 
     def _quote(self, column: str) -> str:
-        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        mark = "`" if self.url.startswith(_MYSQL) else '"'
         return f"{mark}{column}{mark}"
 
 

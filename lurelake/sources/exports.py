@@ -1,44 +1,48 @@
 """Results published for dashboards and other programs.
 
-Publishing again replaces a result. The new one is written beside the old and takes over only when
-it is complete, so a reader never finds a result missing or half written.
+The library never deletes an earlier result. By default each one goes to a new numbered subfolder
+and takes over when it is complete. A caller that wants another arrangement, such as one folder that
+is overwritten, passes its own ``save``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lurelake.sources import files, versions
+from lurelake.sources import files
+
+# Runs a prepared writer for a result's folder, and returns the path that then holds the files.
+Save = Callable[[DataFrameWriter, str], str]
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "ignoreNullFields": "false"}
+_RUN = "run-" + "[0-9]" * 9
 
 
-def publish_json(rows: DataFrame, folder: str) -> str:
+def publish_json(rows: DataFrame, folder: str, save: Save | None = None) -> str:
     """Publish one JSON object per row, with ISO times and explicit nulls; return the path."""
-    return _publish(rows.sparkSession, rows.write.format("json").options(**_JSON_OPTIONS), folder)
+    writer = rows.write.format("json").options(**_JSON_OPTIONS)
+    return save(writer, folder) if save else _save_as_new_run(rows.sparkSession, writer, folder)
 
 
-def publish_table(rows: DataFrame, folder: str) -> DataFrame:
+def publish_table(rows: DataFrame, folder: str, save: Save | None = None) -> DataFrame:
     """Publish ``rows`` as Parquet, and return the published table."""
-    spark = rows.sparkSession
-    path = _publish(spark, rows.write.format("parquet"), folder)
+    spark, writer = rows.sparkSession, rows.write.format("parquet")
+    path = save(writer, folder) if save else _save_as_new_run(spark, writer, folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def published_path(spark: SparkSession, folder: str) -> str:
-    """Where the files of the result last published to ``folder`` lie."""
-    writes = versions.live_writes(spark, folder)
-    if not writes:
+    """The newest complete run in ``folder``."""
+    complete = files.matching(spark, f"{folder}/{_RUN}/_SUCCESS")
+    if not complete:
         raise FileNotFoundError(f"Nothing has been published to {folder}.")
-    return writes[-1].path
-
-
-def superseded_results(spark: SparkSession, parent: str) -> list[str]:
-    """The folders of replaced results, for every result that is published under ``parent``."""
-    folders = files.matching(spark, f"{parent}/*")
-    return [path for folder in folders for path in versions.superseded_folders(spark, folder)]
+    return complete[-1].removesuffix("/_SUCCESS")
 
 
-def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
-    version = versions.next_version(versions.live_writes(spark, folder))
-    return versions.save_version(writer, folder, versions.REPLACE, version).path
+def _save_as_new_run(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
+    runs = [int(path.rpartition("-")[2]) for path in files.matching(spark, f"{folder}/{_RUN}")]
+    path = f"{folder}/run-{max(runs, default=0) + 1:09}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    return path

@@ -1,12 +1,28 @@
-"""The store: six related tables under one folder."""
+"""The store: six related tables under one folder.
+
+No row is ever rewritten. What changes about an attacker or a session goes to a table of its own,
+owned by the one job that finds it out, and is joined in on read:
+
+- ingest writes ``attackers``, ``sessions``, ``auth_attempts``, ``commands``,
+  ``attacker_sightings``, ``session_closes`` and ``session_marks``;
+- geolocation writes ``attacker_geolocation`` and ``attacker_places``;
+- scoring writes ``attacker_scores`` and ``cluster_model``;
+- forecasting writes ``predictions``.
+
+These jobs can therefore run side by side. Spark drops a join whose columns a query does not use.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lurelake import schemas
+from lurelake.operators.views import session_marks
 from lurelake.schemas import Layout, Snapshot
-from lurelake.session import scratch_folder
+from lurelake.session import run_together, scratch_folder
 from lurelake.sources.tables import Table
 
 
@@ -25,25 +41,46 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.base = base
+        self._bases = (*base._bases, base.root) if base else ()
 
     def working_copy(self) -> Store:
         """A copy that lasts for this run, to try a job on without changing the store."""
         return Store(self.spark, scratch_folder(self.spark, "store"), base=self)
 
     def table(self, layout: Layout) -> Table:
-        origin = self.base.table(layout).read if self.base else None
-        return Table(self.spark, self.root, layout, origin)
+        return Table(self.spark, self.root, layout, self._bases)
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(**{table.name: self.table(table).read() for table in schemas.STORE_TABLES})
+        return Snapshot(*(getattr(self, name) for name in Snapshot._fields))
+
+    def start_with(
+        self, tables: Snapshot, marks: DataFrame | None = None, rebalance: bool = True
+    ) -> None:
+        """Fill a new store with ``tables``. Their session ``marks`` are worked out unless given."""
+        if marks is None:
+            marks = session_marks(tables.sessions, tables.commands)
+        targets = [self.table(layout) for layout in (*schemas.STORE_TABLES, schemas.SESSION_MARKS)]
+        if any(table.is_imported() or table.is_written() for table in targets):
+            raise ValueError(f"{self.root} already holds a store; name a new folder.")
+        contents = zip(targets, [*tables, marks])
+        run_together(self.spark, [partial(to.start_with, rows, rebalance) for to, rows in contents])
 
     @property
     def attackers(self) -> DataFrame:
-        return self.table(schemas.ATTACKERS).read()
+        rows = self.table(schemas.ATTACKERS).read()
+        if (sightings := self.table(schemas.ATTACKER_SIGHTINGS)).is_written():
+            span = F.expr("struct(min(first_seen) AS earliest, max(last_seen) AS latest) AS seen")
+            rows = rows.join(sightings.read().groupBy("ip_id").agg(span), "ip_id", "left")
+            rows = rows.selectExpr(
+                "* EXCEPT (first_seen, last_seen, seen)",
+                "least(first_seen, seen.earliest) AS first_seen",
+                "greatest(last_seen, seen.latest) AS last_seen",
+            )
+        return self._changed(self._changed(rows, schemas.ATTACKER_PLACES), schemas.ATTACKER_SCORES)
 
     @property
     def sessions(self) -> DataFrame:
-        return self.table(schemas.SESSIONS).read()
+        return self._changed(self.table(schemas.SESSIONS).read(), schemas.SESSION_CLOSES)
 
     @property
     def auth_attempts(self) -> DataFrame:
@@ -55,8 +92,25 @@ class Store:
 
     @property
     def attacker_geolocation(self) -> DataFrame:
-        return self.table(schemas.ATTACKER_GEOLOCATION).read()
+        return self.table(schemas.ATTACKER_GEOLOCATION).latest()
 
     @property
     def predictions(self) -> DataFrame:
         return self.table(schemas.PREDICTIONS).read()
+
+    @property
+    def keeps_session_marks(self) -> bool:
+        """Imported sessions and commands have no marks, until the store is compacted."""
+        return not any(self.table(of).is_imported() for of in (schemas.SESSIONS, schemas.COMMANDS))
+
+    @property
+    def session_marks(self) -> DataFrame | None:
+        return self.table(schemas.SESSION_MARKS).read() if self.keeps_session_marks else None
+
+    def _changed(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """``rows`` with the latest values that the table ``layout`` has for their keys."""
+        if not (table := self.table(layout)).is_written():
+            return rows
+        changes = table.latest().select(*layout.key, F.struct(*layout.values).alias("change"))
+        values = {name: F.expr(f"nvl2(change, change.{name}, {name})") for name in layout.values}
+        return rows.join(changes, list(layout.key), "left").withColumns(values).drop("change")

@@ -1,26 +1,24 @@
-"""Parquet tables: plain ones to read, and ones that take appends and upserts.
+"""Plain Parquet tables that only grow.
 
-Parquet has no MERGE. An upsert therefore writes only its own rows, as a new version, and a read
-lets them take the place of older rows with the same key until the table is compacted.
+Every write is an ordinary Spark write into a new partition, ``<table>/batch=<n>``, so any Parquet
+reader can open the folder and no write can undo another. Each table has one job that writes it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurelake.functions.times import day_column, distinct_days, minute_column, on_days
+from lurelake.functions.times import day_column, minute_column
+from lurelake.operators.numbering import number_rows
 from lurelake.schemas import Layout
-from lurelake.sources import files, versions
-from lurelake.sources.versions import APPEND, REPLACE, UPSERT, Write
+from lurelake.sources import files
 
-MOST_APPENDS = 500
-
-
-class WriteConflict(RuntimeError):
-    """Another job changed the table between this job's read and its write. Run the job again."""
+# The batch of the rows that a table starts with. Appends count on from it.
+FIRST_BATCH = 0
 
 
 def plain_path(root: str, layout: Layout) -> str:
@@ -49,216 +47,117 @@ def stream_options(files_per_batch: int | None) -> dict[str, str]:
     return options
 
 
-class Table:
-    """The table ``layout.name`` under ``root``.
+def latest_by_key(history: DataFrame, layout: Layout) -> DataFrame:
+    """Of each key's rows, the one with the highest ``batch``."""
+    values = (F.max_by(name, "batch").alias(name) for name in layout.values)
+    return history.groupBy(*layout.key).agg(*values).select(*layout.columns)
 
-    Until it is first replaced, it starts from the rows that ``origin`` returns, or else from a
-    plain ``<root>/<name>.parquet``, or else from nothing.
 
-    A write follows the version that this object last read. If another job has taken that place, the
-    write is withdrawn with a :class:`WriteConflict`, so that neither job undoes the other's work.
+class Table:
+    """The table ``layout.name`` under ``root``.
 
-    A stream passes its batch number as ``version`` when it writes and as ``before`` when it reads.
-    A replayed batch then sees what it saw the first time, and its rows count once.
+    It holds the rows of an imported ``<root>/<name>.parquet``, if there is one, and of its batches.
+    The same goes for each of ``bases``, which are only read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        layout: Layout,
-        origin: Callable[[], DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, bases: Sequence[str] = ()):
         self.spark = spark
         self.root = root
         self.layout = layout
         self.folder = f"{root}/{layout.name}"
-        self._origin = origin
-        self._next_version: int | None = None
-        self._own_writes: list[Write] = []
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, with the layout's derived columns.
-
-        Later writes do not change the returned DataFrame.
-        """
-        rows = self._rows(before)
-        return self._empty() if rows is None else rows
-
-    def read_matching(
-        self, rows: DataFrame, on: Sequence[str], before: int | None = None
-    ) -> DataFrame:
-        """The few stored rows that agree with each of ``rows``, read from the days they touch."""
-        stored = self._rows(before)
-        if stored is None:
-            return self.layout.empty(self.spark)
-        if time := self.layout.time_column:
-            stored = on_days(stored, time, distinct_days(rows, time))
-        return self.layout.conform(stored.join(rows.select(*on).distinct(), list(on), "left_semi"))
-
-    def read_hours(self, rows: DataFrame) -> DataFrame:
-        """Of a table whose times are whole hours, all rows in the hours that ``rows`` touch.
-
-        The calendar bounds the hours, so they become a filter that reaches the files.
-        """
-        derived = self.layout.derived_columns
-        touched = rows.selectExpr(*(f"collect_set({value})" for value in derived.values())).first()
-        stored = self.read()
-        for name, values in zip(derived, touched):
-            stored = stored.where(F.col(name).isin(values))
-        return self.layout.conform(stored)
+        self._roots = [*bases, root]
+
+    def is_imported(self) -> bool:
+        return any(files.exists(self.spark, plain_path(root, self.layout)) for root in self._roots)
+
+    def is_written(self) -> bool:
+        return any(files.exists(self.spark, f"{root}/{self.layout.name}") for root in self._roots)
+
+    def batches(self) -> dict[int, str]:
+        """The folder of each batch, by its number."""
+        patterns = (f"{root}/{self.layout.name}/batch=*" for root in self._roots)
+        paths = (path for pattern in patterns for path in files.matching(self.spark, pattern))
+        return {int(path.rpartition("=")[2]): path for path in paths}
+
+    def read(self) -> DataFrame:
+        """All rows so far, with the layout's derived columns. Later writes do not show."""
+        return self.history().drop("batch")
+
+    def history(self) -> DataFrame:
+        """:meth:`read`, with the ``batch`` that brought each row."""
+        parts = []
+        for root in self._roots:
+            if files.exists(self.spark, plain_path(root, self.layout)):
+                parts.append(self._as_first_batch(read_plain(self.spark, root, self.layout)))
+            if files.exists(self.spark, folder := f"{root}/{self.layout.name}"):
+                parts.append(self._load(folder))
+        return reduce(DataFrame.unionByName, parts or [self._as_first_batch(self._empty())])
+
+    def latest(self) -> DataFrame:
+        """The newest row of each key, for a table that records changes."""
+        if self.batches().keys() <= {FIRST_BATCH}:
+            return self.layout.conform(self.read())
+        return latest_by_key(self.history(), self.layout)
 
     def follow(self) -> DataFrame:
-        """Stream the stored rows, and then those of each append and upsert.
-
-        A row can come more than once, as when a job that stopped halfway is run again.
-        """
+        """Stream the rows so far and then those of each new batch, every row once."""
         name = self.layout.name
-        writes = versions.live_writes(self.spark, self.folder)
-        start = f"{name}.parquet"
-        if writes and writes[0].kind == REPLACE:
-            start = f"{name}/version={writes[0].version}/write={REPLACE}-*"
-        later = (f"{name}/version=*/write={kind}-*" for kind in (APPEND, UPSERT))
-        options = {**stream_options(None), "recursiveFileLookup": True, "ignoreMissingFiles": True}
+        options = {**stream_options(None), "recursiveFileLookup": True}
         reader = self.spark.readStream.schema(self.layout.ddl).options(**options)
-        return reader.parquet(f"{self.root}/{{{start},{','.join(later)}}}")
-
-    def highest_id(self) -> int:
-        """The greatest key, or 0, of a table whose appends each bring greater keys than before.
-
-        Only the newest append that has rows is scanned.
-        """
-        highest = f"max({self.layout.key[0]})"
-        for write in reversed(versions.live_writes(self.spark, self.folder)):
-            if write.kind != APPEND:
-                break
-            if (found := self._load([write]).selectExpr(highest).first()[0]) is not None:
-                return found
-        return self.read().selectExpr(highest).first()[0] or 0
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> Write:
-        """Make ``rows`` the whole table."""
-        return self._write(self._arranged(rows), REPLACE, version)
-
-    def append(self, rows: DataFrame, version: int | None = None) -> Write:
-        """Add rows whose keys the table does not hold yet."""
-        return self._write(self._arranged(rows), APPEND, version)
-
-    def append_numbered(self, rows: DataFrame) -> Write:
-        """Add rows that have no id yet, with ids above all stored ones. Ids may leave gaps.
-
-        Each writing task counts in a range of its own, so numbering costs no shuffle, and a
-        retried task cannot collide with another.
-        """
-        (key,) = self.layout.key
-        fresh_id = F.monotonically_increasing_id() + (self.highest_id() + 1)
-        return self._write(self._arranged(rows).withColumn(key, fresh_id), APPEND, None)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> Write:
-        """Add rows, each taking the place of the stored row with its key. Only they are written."""
-        return self._write(self._arranged(rows), UPSERT, version)
-
-    def rows_of(self, write: Write) -> DataFrame:
-        """The rows of one write."""
-        return self._load([write]).select(*self.layout.columns)
-
-    def compact(self) -> None:
-        """Fold all appends and upserts into one folder, which makes reads a plain scan again.
-
-        The folder takes the number of the newest version in it, so other jobs can go on writing.
-        Appends alone cost a reader little, and a few of them are not worth rewriting a table for.
-        """
-        writes = self._live_writes()
-        if len(writes) > MOST_APPENDS or any(write.kind == UPSERT for write in writes):
-            self.replace(self.read(before=versions.next_version(writes)), writes[-1].version)
-
-    def discard_own_writes(self, before: int) -> None:
-        """Delete the folders that this very object wrote and version ``before`` does not need."""
-        needed = versions.live_writes(self.spark, self.folder, before + 1)
-        while needed and self._own_writes and self._own_writes[0].version < needed[0].version:
-            self._discard(self._own_writes[0])
-
-    def _discard(self, write: Write) -> None:
-        self._own_writes.remove(write)
-        file_system, path = files.locate(self.spark, write.path)
-        file_system.delete(path, True)
-        if not file_system.listStatus(path.getParent()):
-            file_system.delete(path.getParent(), False)
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> Write:
-        if version is not None:
-            return self._save(rows, kind, version)
-        if self._next_version is None:
-            self._live_writes()
-        write = self._save(rows, kind, self._next_version)
-        if versions.is_overtaken(self.spark, self.folder, write):
-            self._discard(write)
-            raise WriteConflict(f"{self.folder} changed while this job was writing to it.")
-        self._next_version += 1
-        return write
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return reader.parquet(f"{self.root}/{{{name}.parquet,{name}/batch=*}}")
+
+    def last_appended_id(self) -> int | None:
+        """The greatest key of the newest append that has rows. No other batch is scanned."""
+        for number, folder in sorted(self.batches().items(), reverse=True):
+            if number != FIRST_BATCH:
+                (highest,) = self._load(folder).select(F.max(*self.layout.key)).first()
+                if highest is not None:
+                    return highest
+        return None
+
+    def start_with(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Write the first batch of a new table. ``rebalance`` is needless if rows come by day."""
+        self._save(self._arranged(rows, rebalance), FIRST_BATCH)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the next batch, and return them as written."""
+        return self._save(self._arranged(rows), self._next_batch())
+
+    def append_numbered(self, rows: DataFrame) -> None:
+        """Append rows that have no id yet, counting on from the highest id in order of time."""
+        (key,), time = self.layout.key, self.layout.time_column
+        numbered = number_rows(self.layout.conform(rows), [time, *self.layout.values])
+        if numbered.isEmpty():
+            return
+        highest = self.last_appended_id() or self.read().select(F.max(key)).first()[0] or 0
+        with_ids = numbered.withColumn(key, F.col("row_no") + highest)
+        self._save(self._arranged(with_ids, rebalance=False), self._next_batch())
+
+    def _next_batch(self) -> int:
+        return max(self.batches(), default=FIRST_BATCH) + 1
+
+    def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """``rows`` with the stored columns, and in the order of their files."""
-        rows = self._with_derived(self.layout.conform(rows))
+        rows = self.layout.with_derived(self.layout.conform(rows))
         if not (time := self.layout.time_column):
             return rows
         day = day_column(time)
         # Rebalancing merges small days into few tasks and splits a busy day over many.
-        return rows.hint("rebalance", day).sortWithinPartitions(day, time, *self.layout.columns)
-
-    def _save(self, rows: DataFrame, kind: str, version: int) -> Write:
-        time = self.layout.time_column
-        writer = rows.write.partitionBy(day_column(time)) if time else rows.write
-        write = versions.save_version(writer.format("parquet"), self.folder, kind, version)
-        self._own_writes.append(write)
-        return write
-
-    def _live_writes(self, before: int | None = None) -> list[Write]:
-        writes = versions.live_writes(self.spark, self.folder, before)
-        self._next_version = versions.next_version(writes)
-        return writes
-
-    def _rows(self, before: int | None) -> DataFrame | None:
-        writes = self._live_writes(before)
-        rows = None if writes and writes[0].kind == REPLACE else self._initial_rows()
-        if added := [write for write in writes if write.kind != UPSERT]:
-            loaded = self._load(added).drop("version", "write")
-            rows = loaded if rows is None else rows.unionByName(loaded)
-        if upserts := [write for write in writes if write.kind == UPSERT]:
-            rows = self._apply_upserts(rows, upserts)
-        return rows
-
-    def _apply_upserts(self, rows: DataFrame | None, upserts: list[Write]) -> DataFrame:
-        key = list(self.layout.key)
-        newest = changes = self._load(upserts)
-        if len(upserts) > 1:
-            # Naming the derived columns lets their filters reach the scan. Wrapping the key makes
-            # a later join shuffle for itself, without which it could not split a hot key.
-            history = Window.partitionBy(F.struct(*key), *self.layout.derived_columns)
-            age = F.row_number().over(history.orderBy(F.desc("version")))
-            newest = changes.withColumn("_age", age).where("_age = 1")
-        newest = newest.drop("version", "write", "_age")
-        if rows is None:
-            return newest
-        return newest.unionByName(rows.join(changes.select(*key), key, "left_anti"))
-
-    def _initial_rows(self) -> DataFrame | None:
-        if self._origin is not None:
-            return self._origin()
-        if files.exists(self.spark, plain_path(self.root, self.layout)):
-            return self._with_derived(read_plain(self.spark, self.root, self.layout))
-        return None
+        return (rows.hint("rebalance", day) if rebalance else rows).sortWithinPartitions(day, time)
+
+    def _save(self, rows: DataFrame, batch: int, mode: str = "error") -> DataFrame:
+        time, folder = self.layout.time_column, f"{self.folder}/batch={batch}"
+        rows.write.parquet(folder, mode, partitionBy=time and day_column(time))
+        return self.layout.conform(self._load(folder))
 
-    def _load(self, writes: list[Write]) -> DataFrame:
-        schema = f"{self.layout.ddl}, version bigint, write string"
+    def _load(self, folder: str) -> DataFrame:
+        schema = self.layout.ddl
         if time := self.layout.time_column:
             schema += f", {minute_column(time)} bigint, {day_column(time)} date"
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(write.path for write in writes))
+        return self.spark.read.schema(f"{schema}, batch bigint").parquet(folder)
 
     def _empty(self) -> DataFrame:
-        return self._with_derived(self.layout.empty(self.spark))
+        return self.layout.empty(self.spark)
 
-    def _with_derived(self, rows: DataFrame) -> DataFrame:
-        derived = [f"{value} AS {name}" for name, value in self.layout.derived_columns.items()]
-        return rows.selectExpr("*", *derived) if derived else rows
+    def _as_first_batch(self, rows: DataFrame) -> DataFrame:
+        return self.layout.with_derived(rows).selectExpr("*", f"{FIRST_BATCH}L AS batch")

@@ -14,7 +14,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lurelake.operators.entities import ATTEMPT_KEY, COMMAND_KEY, with_input_key
+from lurelake.functions.times import day_column
 from lurelake.operators.events import EVENT_PREFIX, valid_events
 from lurelake.plans.ingest import ingest_log
 from lurelake.schemas import AUTH_ATTEMPTS, COMMANDS, SESSIONS, Layout
@@ -44,7 +44,8 @@ class LogSource:
     """Where log files arrive, and how to read them.
 
     Without ``from_start``, the files that are there at the very first start are skipped.
-    ``files_per_batch`` limits a micro-batch; by default it takes all that have arrived.
+    ``files_per_batch`` limits a micro-batch; by default it takes all that have arrived. A running
+    stream looks for new files every ``interval``, by default every ten seconds.
     """
 
     folder: str
@@ -53,6 +54,7 @@ class LogSource:
     files_per_batch: int | None = None
     prefix: str = EVENT_PREFIX
     active_file: str = ACTIVE_FILE
+    interval: str | None = None
 
     def start(
         self, spark: SparkSession, folder: str, job: Callable[[DataFrame, bool], Job], follow: bool
@@ -91,21 +93,24 @@ def live_ingest(
     ip_ranges: DataFrame | None = None,
     follow: bool = True,
     folder: str | None = None,
+    ignore_case: bool = False,
 ) -> LiveIngest:
     """Keep attackers, sessions, login attempts and commands current from arriving log files.
 
     The store itself is the state. A micro-batch that fails is merged again at the next start, and
     merging twice adds nothing. The position in the log is kept in ``folder``, or else in the store.
+    Geolocation, scoring and forecasting can run meanwhile; a backfill cannot.
     """
     folder = folder or f"{store.root}/live_ingest"
     routed_by_batch: dict[int, int] = {}
 
     def merge(batch: DataFrame, number: int) -> None:
         lines = in_arrival_order(batch)
-        routed_by_batch[number] = ingest_log(store, lines, ip_ranges, source.prefix)
+        routed_by_batch[number] = ingest_log(store, lines, ip_ranges, source.prefix, ignore_case)
 
     def job(lines: DataFrame, follow: bool) -> LiveIngest:
-        return LiveIngest(runner.start(lines, folder, merge, follow), routed_by_batch)
+        query = runner.start(lines.writeStream.foreachBatch(merge), folder, follow, source.interval)
+        return LiveIngest(query, routed_by_batch)
 
     return source.start(store.spark, folder, job, follow)
 
@@ -113,16 +118,10 @@ def live_ingest(
 def follow_store(store: Store) -> dict[str, DataFrame]:
     """Streams, by table name, of the store's sessions, attempts and commands as ingest adds them.
 
-    Each comes once. A session comes with its owner and start, which never change.
+    Each comes once, which takes no state. A session comes as it was when it opened.
     """
-    sessions, attempts, commands = (
-        store.table(layout).follow() for layout in (SESSIONS, AUTH_ATTEMPTS, COMMANDS)
-    )
-    return {
-        SESSIONS.name: sessions.select("session_id", "ip_id", "start_time").distinct(),
-        AUTH_ATTEMPTS.name: attempts.dropDuplicates(ATTEMPT_KEY),
-        COMMANDS.name: with_input_key(commands).dropDuplicates(COMMAND_KEY).drop("input_key"),
-    }
+    layouts = (SESSIONS, AUTH_ATTEMPTS, COMMANDS)
+    return {layout.name: store.table(layout).follow() for layout in layouts}
 
 
 def stream_events(
@@ -132,7 +131,9 @@ def stream_events(
     output = Table(spark, folder, EVENTS)
 
     def job(lines: DataFrame, follow: bool) -> runner.Monitor:
-        events = EVENTS.conform(valid_events(lines, source.prefix))
-        return runner.Monitor(runner.start(events, folder, output.append, follow), output)
+        events = EVENTS.with_derived(EVENTS.conform(valid_events(lines, source.prefix)))
+        writer = events.writeStream.format("parquet").option("path", output.folder)
+        by_day = writer.partitionBy(day_column(EVENTS.time_column))
+        return runner.Monitor(runner.start(by_day, folder, follow, source.interval), output)
 
     return source.start(spark, folder, job, follow)

@@ -1,8 +1,10 @@
 """Monitors that work straight from the arriving log, without a store.
 
 Each takes a stream of valid events with their ``seq`` and keeps a table under ``folder`` current.
-The work per micro-batch follows the size of the batch: history is consulted through keyed state,
-and through the day partitions that the batch touches.
+They have no streaming state. A monitor remembers attempts and commands in Parquet, by day, and a
+micro-batch checks its own against only the days that it touches. Sessions have no such bound, so
+their table is scanned for the micro-batch's ids. An earlier micro-batch always opens a session
+before a later one.
 """
 
 from __future__ import annotations
@@ -13,12 +15,25 @@ from pyspark.sql import functions as F
 from lurelake.functions.times import bucket_start
 from lurelake.operators import entities, features
 from lurelake.operators.activity import count_session_starts
-from lurelake.operators.events import IS_COMMAND, IS_LOGIN
+from lurelake.operators.events import IS_LOGIN
 from lurelake.operators.geo import lookup_country
 from lurelake.operators.joins import salted_join
 from lurelake.schemas import Layout
-from lurelake.sources.tables import Table
 from lurelake.streaming.runner import Monitor, add_to_totals, start_monitor
+from lurelake.streaming.tables import MonitorTable
+
+SEEN_SESSIONS = Layout(
+    "seen_sessions",
+    {"session_id": "string", "src_ip": "string", "start_time": "timestamp_ntz"},
+    key=("session_id",),
+)
+
+SEEN_ACTIONS = Layout(
+    "seen_actions",
+    {"session_id": "string", "event_time": "timestamp_ntz", "digest": "binary", "kind": "string"},
+    key=("session_id", "event_time", "digest"),
+    time_column="event_time",
+)
 
 ATTACK_RATE = Layout(
     "attack_rate", {"bucket_start": "timestamp_ntz", "attacks": "bigint"}, key=("bucket_start",)
@@ -41,6 +56,7 @@ ATTACK_LOGS = Layout(
         "src_ip": "string",
         "country": "string",
     },
+    key=("session_id", "event_time", "username", "password", "result"),
     time_column="event_time",
 )
 
@@ -56,7 +72,6 @@ SESSION_ACTIVITY = Layout(
         "commands": "bigint",
     },
     key=("session_id",),
-    time_column="start_time",
 )
 
 ATTACKER_FEATURES = Layout(
@@ -77,84 +92,54 @@ ATTACKER_FEATURES = Layout(
     key=("src_ip",),
 )
 
-_IS_SESSION = "kind IS NULL"
-
-
-def track_log(events: DataFrame, sessions: bool = True, actions: str = "false") -> DataFrame:
-    """What each micro-batch adds to all that the stream has seen.
-
-    It gives the attempts and commands that meet the SQL condition ``actions`` and have not been
-    seen before. With ``sessions`` it also gives, with a null ``kind``, the present state of each
-    session that the batch touches and whether it ``is_new``.
-
-    Unlike ``dropDuplicates``, an aggregate folds repeats before the shuffle, so neither a flood of
-    one line nor a huge session lands on one task. A key is new if the first and the latest
-    micro-batch to bring it are the same, as told by their start times.
-    """
-    marks = entities.session_marks(
-        events.withColumn("seq", F.expr("struct(current_timestamp() AS batch_time, seq)"))
-    )
-    roles = f"array_compact(array(if({sessions}, true, NULL), if({actions}, false, NULL)))"
-    keyed = marks.selectExpr("*", f"explode({roles}) AS as_session").selectExpr(
-        "session_id",
-        *(f"if(as_session, NULL, {name}) AS {name}" for name in entities.ACTION_KEY),
-        *(f"if(as_session, {name}, NULL) AS {name}" for name in ("opening", "closing")),
-        "opening.seq.batch_time AS batch_time",
-    )
-    return (
-        keyed.groupBy("session_id", *entities.ACTION_KEY)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *entities.session_ends())
-        .where(f"is_new OR {_IS_SESSION}")
-        .select("session_id", "is_new", *entities.ACTION_KEY, *entities.SESSION_FIELDS)
-    )
-
 
 def stream_attack_rate(events: DataFrame, folder: str, follow: bool = True) -> Monitor:
     """Keep the number of new sessions per five minutes current."""
-    output = Table(events.sparkSession, folder, ATTACK_RATE)
+    seen, output = tables = _tables(events, folder, SEEN_SESSIONS, ATTACK_RATE)
 
-    def update(started: DataFrame, number: int) -> None:
-        add_to_totals(output, count_session_starts(started), number)
+    def update(sessions: DataFrame, number: int) -> None:
+        add_to_totals(output, count_session_starts(seen.write_unseen(sessions, number)), number)
 
-    started = track_log(events).where("is_new").select("start_time")
-    return Monitor(start_monitor(started, folder, update, follow, [output]), output)
+    return start_monitor(events, folder, update, follow, tables, entities.build_sessions)
 
 
 def stream_hourly_volume(events: DataFrame, folder: str, follow: bool = True) -> Monitor:
     """Keep the hourly numbers of distinct login attempts and successes current."""
-    output = Table(events.sparkSession, folder, HOURLY_VOLUME)
+    seen, output = tables = _tables(events, folder, SEEN_ACTIONS, HOURLY_VOLUME)
+
+    def distinct_attempts(batch: DataFrame) -> DataFrame:
+        return _actions(entities.event_marks(batch.where(IS_LOGIN))).distinct()
 
     def update(attempts: DataFrame, number: int) -> None:
-        counts = attempts.groupBy(bucket_start("event_time").alias("hour_start")).agg(
+        hour = bucket_start("event_time").alias("hour_start")
+        unseen = seen.write_unseen(attempts, number)
+        counts = unseen.groupBy(hour).agg(
             F.expr("count(*) AS attack_volume"),
             F.expr("count_if(kind = 'login_success') AS successes"),
         )
         add_to_totals(output, counts, number)
 
-    attempts = track_log(events, sessions=False, actions=IS_LOGIN).select("kind", "event_time")
-    return Monitor(start_monitor(attempts, folder, update, follow, [output]), output)
+    return start_monitor(events, folder, update, follow, tables, distinct_attempts)
 
 
 def stream_attack_logs(
     events: DataFrame, ip_ranges: DataFrame | None, folder: str, follow: bool = True
 ) -> Monitor:
     """Append each distinct login attempt, with the address and country that own its session."""
-    output = Table(events.sparkSession, folder, ATTACK_LOGS)
+    seen, output = tables = _tables(events, folder, SEEN_SESSIONS, ATTACK_LOGS)
 
-    def update(changes: DataFrame, number: int) -> None:
-        owners = changes.where(_IS_SESSION).select("session_id", "src_ip")
+    def update(marks: DataFrame, number: int) -> None:
+        known = seen.latest_matching(marks, ["session_id"], number)
+        opened = seen.write(_sessions(marks).join(known, "session_id", "left_anti"), number)
+        owners = known.union(opened).select("session_id", "src_ip")
         countries = lookup_country(owners.select("src_ip").distinct(), ip_ranges)
-        attempts = changes.where(IS_LOGIN).selectExpr(
-            "* EXCEPT (src_ip)", "if(kind = 'login_success', 'success', 'failed') AS result"
-        )
         located = salted_join(owners, countries, "src_ip", ["session_id"])
-        within_session = ["event_time", "username", "password"]
-        output.append(salted_join(attempts, located, "session_id", within_session), number)
+        result = F.expr("if(kind = 'login_success', 'success', 'failed')")
+        attempts, key = marks.where(IS_LOGIN).withColumn("result", result), list(ATTACK_LOGS.key)
+        unseen = attempts.join(output.latest_matching(attempts, key, number), key, "left_anti")
+        output.write(salted_join(unseen, located, "session_id", key), number)
 
-    changes = track_log(events, actions=IS_LOGIN).select(
-        "session_id", "kind", "event_time", "username", "password", "src_ip"
-    )
-    return Monitor(start_monitor(changes, folder, update, follow), output)
+    return start_monitor(events, folder, update, follow, tables, entities.distinct_marks)
 
 
 def stream_attacker_features(events: DataFrame, folder: str, follow: bool = True) -> Monitor:
@@ -163,29 +148,48 @@ def stream_attacker_features(events: DataFrame, folder: str, follow: bool = True
     When a session changes, its earlier share of the sums is taken back and its new share added.
     The attacker's other sessions are never read again.
     """
-    activity = Table(events.sparkSession, folder, SESSION_ACTIVITY)
-    output = Table(events.sparkSession, folder, ATTACKER_FEATURES)
-    fields = ["src_ip", "start_time", "duration_seconds"]
-    counts = ["attempts", "successes", "commands"]
-
-    def update(changes: DataFrame, number: int) -> None:
-        touched = changes.where(_IS_SESSION)
-        before = activity.read_matching(touched, ["session_id"], before=number)
-        after = (
-            changes.groupBy("session_id")
-            .agg(*(F.max(name).alias(name) for name in fields), *entities.action_counts())
-            .join(before.select("session_id", F.struct(*counts).alias("old")), "session_id", "left")
-            .withColumns({name: F.expr(f"{name} + coalesce(old.{name}, 0)") for name in counts})
-        )
-        after = activity.rows_of(activity.upsert(after, number))
+    tables = _tables(events, folder, SEEN_ACTIONS, SESSION_ACTIVITY, ATTACKER_FEATURES)
+    seen, activity, output = tables
+
+    def update(marks: DataFrame, number: int) -> None:
+        unseen = seen.write_unseen(_actions(marks), number)
+        before = activity.latest_matching(marks, ["session_id"], number)
+        after = activity.write(_carried_on(before, _sessions(marks), unseen), number)
         shares = features.session_shares(after, "src_ip").unionByName(
             features.taken_back(features.session_shares(before, "src_ip"))
         )
-        earlier = output.read_matching(touched, ["src_ip"], before=number).select(*shares.columns)
+        earlier = output.latest_matching(after, ["src_ip"], number).select(*shares.columns)
         sums = features.add_up(shares.unionByName(earlier), "src_ip")
         kept = [name for name in sums.columns if name != "total_sessions"]
-        output.upsert(sums.select(*kept, *features.features_from_sums()), number)
+        output.write(sums.select(*kept, *features.features_from_sums()), number)
+
+    return start_monitor(events, folder, update, follow, tables, entities.distinct_marks)
+
+
+def _tables(events: DataFrame, folder: str, *layouts: Layout) -> list[MonitorTable]:
+    return [MonitorTable(events.sparkSession, folder, layout) for layout in layouts]
 
-    changes = track_log(events, actions=f"{IS_LOGIN} OR {IS_COMMAND}")
-    changes = changes.select("session_id", "kind", *fields)
-    return Monitor(start_monitor(changes, folder, update, follow, [activity, output]), output)
+
+def _sessions(marks: DataFrame) -> DataFrame:
+    ends = marks.groupBy("session_id").agg(*entities.session_ends())
+    return ends.select("session_id", *entities.SESSION_FIELDS)
+
+
+def _actions(marks: DataFrame) -> DataFrame:
+    digest = F.unhex(F.sha2(F.to_json(F.struct("kind", "username", "password", "input_key")), 256))
+    return SEEN_ACTIONS.conform(marks.where("kind IS NOT NULL").withColumn("digest", digest))
+
+
+def _carried_on(before: DataFrame, sessions: DataFrame, unseen: DataFrame) -> DataFrame:
+    """A micro-batch's ``sessions`` and ``unseen`` actions, added to their activity ``before``."""
+    counts = unseen.groupBy("session_id").agg(*entities.action_counts())
+    return (
+        sessions.join(counts, "session_id", "left")
+        .join(before.select("session_id", F.struct("*").alias("old")), "session_id", "left")
+        .selectExpr(
+            "session_id",
+            *(f"coalesce(old.{name}, {name}) AS {name}" for name in ("src_ip", "start_time")),
+            "nvl2(end_time, duration_seconds, old.duration_seconds) AS duration_seconds",
+            *(f"nvl({name}, 0) + nvl(old.{name}, 0) AS {name}" for name in counts.columns[1:]),
+        )
+    )

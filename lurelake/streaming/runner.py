@@ -1,7 +1,8 @@
 """Starting streams, and the table updates that their micro-batches share.
 
 No stream here has a watermark: an event counts however late it comes, and a repeat is recognised
-however long after. State therefore grows with the distinct keys seen, and is kept in RocksDB.
+however long after. Running counts are kept in RocksDB. Single events never are: they are looked up
+in Parquet tables, in the days that a micro-batch touches.
 """
 
 from __future__ import annotations
@@ -12,16 +13,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lurelake.session import staged
 from lurelake.sources.tables import Table
+from lurelake.streaming.tables import MonitorTable
 
 REFRESH_INTERVAL = "10 seconds"
 
-# After this many micro-batches a monitor compacts the tables that it upserts. What a compaction
-# supersedes stays until the next one, for the readers that are still on it.
-COMPACT_EVERY = 100
+# After this many micro-batches a monitor merges the small folders that they wrote.
+MERGE_EVERY = 100
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,19 +44,20 @@ class Monitor(NamedTuple):
     def result(self) -> DataFrame:
         """Wait for the stream to stop, and read its table."""
         self.query.awaitTermination()
-        return self.output.layout.conform(self.output.read())
+        layout = self.output.layout
+        return self.output.latest() if layout.key else layout.conform(self.output.read())
 
 
-def start(stream: DataFrame, folder: str, handle: BatchHandler, follow: bool) -> StreamingQuery:
-    """Call ``handle`` with the rows that each micro-batch adds or changes, and its number.
+def start(
+    writer: DataStreamWriter, folder: str, follow: bool, interval: str | None = None
+) -> StreamingQuery:
+    """Start a stream that keeps its position in ``folder`` and looks for input every ``interval``.
 
     Without ``follow`` the stream stops when it has read what is there. Started again with the same
     ``folder``, it resumes, repeating at most its last micro-batch.
     """
-    trigger = {"processingTime": REFRESH_INTERVAL} if follow else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{folder}/checkpoint")
+    trigger = {"processingTime": interval or REFRESH_INTERVAL} if follow else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def start_monitor(
@@ -63,32 +65,36 @@ def start_monitor(
     folder: str,
     handle: BatchHandler,
     follow: bool,
-    upserted: Sequence[Table] = (),
-) -> StreamingQuery:
-    """Start a stateful stream whose micro-batches are staged before ``handle`` sees them.
+    tables: Sequence[MonitorTable],
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> Monitor:
+    """Call ``handle`` with the rows that each micro-batch adds or changes, and its number.
 
-    The state is then updated once however often ``handle`` reads the rows. They also belong to the
-    caller's session again, with the adaptive execution that a stateful stream's own session lacks.
+    The rows go through ``reduce`` and are staged, so the input is read and the state is updated
+    once however often ``handle`` reads them. They also belong to the caller's session again, with
+    the adaptive execution that a stateful stream's own session lacks. ``tables`` are those that
+    ``handle`` writes, and the last of them is the monitor's output.
     """
     spark = stream.sparkSession
 
     def handle_staged(batch: DataFrame, number: int) -> None:
-        with staged(spark, batch) as rows:
+        if number % MERGE_EVERY == 0:
+            for table in tables:
+                table.merge_own_batches()
+        with staged(spark, reduce(batch)) as rows:
             handle(rows, number)
-        if (number + 1) % COMPACT_EVERY == 0:
-            for table in upserted:
-                table.compact()
-                table.discard_own_writes(before=number - COMPACT_EVERY)
 
-    return start(stream, folder, handle_staged, follow)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_staged)
+    with _state_defaults(spark):
+        return Monitor(start(writer, folder, follow), tables[-1])
 
 
-def add_to_totals(totals: Table, additions: DataFrame, number: int) -> None:
+def add_to_totals(totals: MonitorTable, additions: DataFrame, number: int) -> None:
     """Add micro-batch ``number``'s counts to the rows of ``totals`` with the same keys."""
     key = totals.layout.key
-    counts = [F.sum(name).alias(name) for name in totals.layout.columns if name not in key]
-    earlier = totals.read_matching(additions, key, before=number)
-    totals.upsert(additions.unionByName(earlier).groupBy(*key).agg(*counts), number)
+    counts = [F.sum(name).alias(name) for name in totals.layout.values]
+    earlier = totals.latest_matching(additions, key, before=number)
+    totals.write(additions.unionByName(earlier).groupBy(*key).agg(*counts), number)
 
 
 @contextmanager

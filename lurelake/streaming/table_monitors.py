@@ -2,7 +2,7 @@
 
 Each keeps a dashboard panel's table under ``folder`` current. Running counts live in keyed state,
 and a micro-batch rewrites only the hours or windows that it touches. Where a monitor looks up
-``attackers``, a DataFrame is taken as fixed and a table is read afresh for each micro-batch.
+``attackers``, a DataFrame is taken as fixed and a store is read afresh for each micro-batch.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from lurelake.functions.times import bucket_start
 from lurelake.operators.threats import country_totals
 from lurelake.schemas import Layout
 from lurelake.session import run_together
-from lurelake.sources.tables import Table
+from lurelake.sources.store import Store
 from lurelake.streaming.runner import REFRESH_INTERVAL, Monitor, start_monitor
+from lurelake.streaming.tables import MonitorTable
 
 TOP_USERNAMES = Layout(
     "top_usernames",
@@ -63,7 +64,9 @@ OWNED_HOURS = Layout(
     time_column="hour_start",
 )
 
-WAITING_HOURS = Layout("waiting_hours", _SESSION_HOUR, key=("session_id", "hour_start"))
+WAITING_HOURS = Layout(
+    "waiting_hours", {**_SESSION_HOUR, "is_waiting": "boolean"}, key=("session_id", "hour_start")
+)
 
 ACTIVE_THREATS = Layout(
     "active_threats",
@@ -88,22 +91,22 @@ def stream_top_usernames(
     Counts only grow, so an hour's new leaders are among its old leaders and the usernames that
     just changed. Rows are keyed by position, and a username that drops out is overwritten.
     """
-    output = Table(attempts.sparkSession, folder, TOP_USERNAMES)
+    output = MonitorTable(attempts.sparkSession, folder, TOP_USERNAMES)
     ranking = Window.partitionBy("hour_start").orderBy(F.desc("attempts"), "username")
 
     def update(changed: DataFrame, number: int) -> None:
-        leaders = output.read_matching(changed, ["hour_start"], before=number).drop("row_no")
+        leaders = output.latest_matching(changed, ["hour_start"], before=number).drop("row_no")
         ranked = (
             changed.unionByName(leaders)
             .groupBy("hour_start", "username")
             .agg(F.expr("max(attempts) AS attempts"))
             .withColumn("row_no", F.row_number().over(ranking))
         )
-        output.upsert(ranked.where(f"row_no <= {limit}"), number)
+        output.write(ranked.where(f"row_no <= {limit}"), number)
 
     hour = bucket_start("event_time").alias("hour_start")
     counts = attempts.groupBy(hour, "username").agg(F.expr("count(*) AS attempts"))
-    return Monitor(start_monitor(counts, folder, update, follow, [output]), output)
+    return start_monitor(counts, folder, update, follow, [output])
 
 
 def stream_successful_logins(
@@ -114,44 +117,44 @@ def stream_successful_logins(
     slide: str = REFRESH_INTERVAL,
 ) -> Monitor:
     """Keep the number of successful logins current for every sliding window that has one."""
-    output = Table(attempts.sparkSession, folder, SUCCESSFUL_LOGINS)
+    output = MonitorTable(attempts.sparkSession, folder, SUCCESSFUL_LOGINS)
     counts = (
         attempts.where("is_success")
         .groupBy(F.window("event_time", width, slide))
         .agg(F.expr("count(*) AS successful_logins"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "successful_logins")
     )
-    return Monitor(start_monitor(counts, folder, output.upsert, follow, [output]), output)
+    return start_monitor(counts, folder, output.write, follow, [output])
 
 
 def stream_country_totals(
-    sessions: DataFrame, attackers: DataFrame | Table, folder: str, follow: bool = True
+    sessions: DataFrame, attackers: DataFrame | Store, folder: str, follow: bool = True
 ) -> Monitor:
     """Keep each hour's sessions, distinct attackers and mean risk per country current.
 
     State counts sessions per hour and attacker. Distinct attackers are then an exact row count,
     and no state value has to hold a country's whole set of them.
     """
-    visits = Table(sessions.sparkSession, folder, ATTACKER_HOURS)
-    output = Table(sessions.sparkSession, folder, COUNTRY_TOTALS)
+    visits = MonitorTable(sessions.sparkSession, folder, ATTACKER_HOURS)
+    output = MonitorTable(sessions.sparkSession, folder, COUNTRY_TOTALS)
 
     def update(changed: DataFrame, number: int) -> None:
-        visits.upsert(changed, number)
-        active = _with_attacker(visits.read_hours(changed), attackers)
-        output.upsert(country_totals(active, "hour_start"), number)
+        visits.write(changed, number)
+        active = _with_attacker(visits.latest_in_hours(changed), attackers)
+        output.write(country_totals(active, "hour_start"), number)
 
     counts = (
         sessions.where("ip_id IS NOT NULL")
         .groupBy(bucket_start("start_time").alias("hour_start"), "ip_id")
         .agg(F.expr("count(*) AS sessions"))
     )
-    return Monitor(start_monitor(counts, folder, update, follow, [visits, output]), output)
+    return start_monitor(counts, folder, update, follow, [visits, output])
 
 
 def stream_active_threats(
     sessions: DataFrame,
     commands: DataFrame,
-    attackers: DataFrame | Table,
+    attackers: DataFrame | Store,
     folder: str,
     follow: bool = True,
 ) -> Monitor:
@@ -159,12 +162,12 @@ def stream_active_threats(
 
     A stream-to-stream join would keep every command for ever, and a huge session's all in one
     place. Here state holds each session's owner and its counts per hour. Counts whose session has
-    not arrived yet wait in a table of their own.
+    not arrived yet wait in a table of their own, until it does.
     """
     spark = sessions.sparkSession
-    owned = Table(spark, folder, OWNED_HOURS)
-    waiting = Table(spark, folder, WAITING_HOURS)
-    output = Table(spark, folder, ACTIVE_THREATS)
+    owned = MonitorTable(spark, folder, OWNED_HOURS)
+    waiting = MonitorTable(spark, folder, WAITING_HOURS)
+    output = MonitorTable(spark, folder, ACTIVE_THREATS)
     totals = [
         F.expr("sum(sessions_started) AS sessions_started"),
         F.expr("sum(commands_run) AS commands_run"),
@@ -173,21 +176,23 @@ def stream_active_threats(
 
     def update(changed: DataFrame, number: int) -> None:
         arrived = changed.where("hour_start IS NULL AND sessions_started > 0")
-        hours = WAITING_HOURS.conform(changed.where("hour_start IS NOT NULL"))
-        unchanged = waiting.read(before=number).join(hours, list(WAITING_HOURS.key), "left_anti")
-        hours = hours.unionByName(unchanged)
-        settled = hours.join(arrived.select("session_id", "ip_id"), "session_id")
-        write, _ = run_together(
+        hours = changed.where("hour_start IS NOT NULL").select(*_SESSION_HOUR)
+        freed = waiting.latest_matching(arrived, ["session_id"], number).where("is_waiting")
+        freed = freed.select(*_SESSION_HOUR)
+        unchanged = freed.join(hours, list(WAITING_HOURS.key), "left_anti")
+        settled = hours.union(unchanged).join(arrived.select("session_id", "ip_id"), "session_id")
+        unowned = hours.join(arrived, "session_id", "left_anti").selectExpr("*", "true is_waiting")
+        written, _ = run_together(
             spark,
             [
-                lambda: owned.upsert(settled.where("ip_id IS NOT NULL"), number),
-                lambda: waiting.replace(hours.join(arrived, "session_id", "left_anti"), number),
+                lambda: owned.write(settled.where("ip_id IS NOT NULL"), number),
+                lambda: waiting.write(unowned.union(freed.selectExpr("*", "false")), number),
             ],
         )
-        touched = owned.rows_of(write).select("hour_start", "ip_id")
-        by_attacker = owned.read_hours(touched).groupBy(*touched.columns).agg(*totals)
+        touched = written.select("hour_start", "ip_id")
+        by_attacker = owned.latest_in_hours(touched).groupBy(*touched.columns).agg(*totals)
         active = _with_attacker(by_attacker.join(touched.distinct(), touched.columns), attackers)
-        output.upsert(active.withColumnRenamed("src_ip", "ip_address"), number)
+        output.write(active.withColumnRenamed("src_ip", "ip_address"), number)
 
     starts = sessions.selectExpr(
         "session_id", "ip_id", "start_time AS last_activity", "1 AS sessions_started"
@@ -205,8 +210,8 @@ def stream_active_threats(
         .groupBy("session_id", "hour_start")
         .agg(*totals, F.expr("max(ip_id) AS ip_id"))
     )
-    return Monitor(start_monitor(counts, folder, update, follow, [owned, waiting, output]), output)
+    return start_monitor(counts, folder, update, follow, [owned, waiting, output])
 
 
-def _with_attacker(hours: DataFrame, attackers: DataFrame | Table) -> DataFrame:
-    return hours.join(attackers.read() if isinstance(attackers, Table) else attackers, "ip_id")
+def _with_attacker(hours: DataFrame, attackers: DataFrame | Store) -> DataFrame:
+    return hours.join(attackers.attackers if isinstance(attackers, Store) else attackers, "ip_id")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -71,6 +72,14 @@ def write_table(folder, layout, rows):
     pq.write_table(arrow_table(layout, rows), f"{folder}/{layout.name}.parquet")
 
 
+def spoil(folder, subfolders):
+    """Corrupt the Parquet files of some subfolders, so that any query that opens them fails."""
+    paths = list(Path(folder).glob(f"{subfolders}/*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"deliberately corrupted for the test")
+
+
 def bag(rows, *columns):
     """A DataFrame's rows as a multiset of tuples."""
     return Counter(tuple(row) for row in rows.select(*columns or ["*"]).collect())

@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from lurelake import cli, schemas
+from lurelake import Store, cli
 from lurelake.queries.statements import statement
 from tests.comparison import run_sql
 from tests.line_by_line import expected_contents, routed_count, stored_contents
@@ -39,10 +39,11 @@ def test_a_day_in_the_life_of_a_store(run, store, odd_dir, tmp_path):
     assert "weighted_baseline" in run("forecast", "--horizon", 3, *now)
     assert "latest_forecast" in run("export", "--out", tmp_path / "api", *now)
     assert "2025-03-30 04:00:00" in run("query", "next_hour_prediction", *now)
-    assert "version=0" in run("compact")
-    everyone = store.attackers.count()
-    assert run("purge", "--seen-before", "2026-01-01") == f"{everyone} attackers removed\n"
-    assert store.table(schemas.COMMANDS).read().isEmpty()
+    run("compact", "--into", tmp_path / "compact")
+    assert stored_contents(Store(store.spark, tmp_path / "compact")) == expected_contents(LOG)
+    purged = run("purge", "--seen-before", "2026-01-01", "--into", tmp_path / "purged")
+    assert purged == f"{store.attackers.count()} attackers removed\n"
+    assert Store(store.spark, tmp_path / "purged").commands.isEmpty()
     assert "|3 " in run("sql", "SELECT count(*) FROM predictions")
 
 

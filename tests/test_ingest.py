@@ -1,4 +1,5 @@
 import gzip
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -6,7 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from lurelake import schemas
 from lurelake.plans.cycle import ingest_enrich_score
+from lurelake.plans.geolocation import geolocate_attackers
 from lurelake.plans.ingest import backfill, ingest_log
+from lurelake.plans.scoring import score_attackers
+from lurelake.session import run_together
 from lurelake.sources.tables import read_plain
 from lurelake.streaming.ingest import LogSource, live_ingest, stream_events
 from tests.line_by_line import expected_contents, routed_count, stored_contents, whole_store
@@ -98,7 +102,7 @@ def test_live_ingest_resumes_after_a_failed_batch(spark, store, tmp_path, crash)
     ranges = frame(spark, schemas.IP_RANGES, RANGES)
     deliver(logs, "honeypot.json.9", LOG[:200])
     deliver(logs, "honeypot.json.10", LOG[200:400])
-    crash("attackers", after_saving=True, on_write=2)
+    crash("attacker_sightings", after_saving=True, on_write=2)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         live_ingest(source, store, ranges, follow=False).result()
     deliver(logs, "honeypot.json", LOG[400:])
@@ -107,7 +111,7 @@ def test_live_ingest_resumes_after_a_failed_batch(spark, store, tmp_path, crash)
     assert dict(store.attackers.select("src_ip", "country").collect())["100.64.1.7"] == "Beland"
 
 
-def test_following_from_the_end_skips_only_what_was_there_at_first(spark, tmp_path, crash):
+def test_following_from_the_end_skips_only_what_was_there_at_first(spark, tmp_path):
     logs = tmp_path / "logs"
     source = LogSource(str(logs), files_per_batch=1)
 
@@ -118,9 +122,10 @@ def test_following_from_the_end_skips_only_what_was_there_at_first(spark, tmp_pa
     assert run().count() == 0
     deliver(logs, "honeypot.json.2", [event("login.failed", "twice")] * 2 + ["junk"])
     deliver(logs, "a b+c%.json", [event("client.version", "other")])
-    crash("events", after_saving=True)
-    with pytest.raises(StreamingQueryException, match="simulated crash"):
-        run()
+    run()
+    # Without its commit, the last micro-batch looks as if the job had died just after writing it.
+    for commit in ("2", ".2.crc"):
+        (tmp_path / "job" / "checkpoint" / "commits" / commit).unlink()
     assert bag(run(), "file_name", "kind", "session_id") == {
         ("honeypot.json.2", "login_failed", "twice"): 2,
         ("a b+c%.json", "unrouted", "other"): 1,
@@ -154,6 +159,48 @@ def test_a_running_stream_waits_for_its_folder(spark, tmp_path, monkeypatch):
     assert monitor.result().count() == 1
 
 
+def test_ingest_can_take_other_case_and_accents_for_a_repeat(store, tmp_path):
+    # The credentials and commands are made up for the test.
+    logs = tmp_path / "logs"
+    spellings = [("Röot", "LS"), ("root", "ls"), ("ROOT", "Ls"), ("root ", "ls ")]
+    lines = [
+        [event("login.failed", username=name), event("command.input", input=typed)]
+        for name, typed in spellings
+    ]
+    deliver(logs, "honeypot.json.1", lines[0] + lines[1])
+    backfill(store, f"{logs}/*", ignore_case=True)
+    deliver(logs, "honeypot.json.2", lines[2] + lines[3])
+    source = LogSource(str(logs), from_start=True)
+    live_ingest(source, store, follow=False, ignore_case=True).result()
+    assert bag(store.auth_attempts, "username") == {("Röot",): 1, ("root ",): 1}
+    assert bag(store.commands, "input_text") == {("LS",): 1, ("ls ",): 1}
+
+
+def test_enrichment_beside_live_ingest_undoes_nothing(spark, odd_store, odd_dir, tmp_path, crash):
+    responses, in_turn = read_plain(spark, odd_dir, schemas.GEO_RESPONSES), odd_store
+    geolocate_attackers(in_turn, responses, NOW)
+    score_attackers(in_turn)
+    ingest_log(in_turn, log_frame(spark, LOG))
+
+    def score_late_and_die():
+        running.query.processAllAvailable()
+        with pytest.raises(OSError, match="simulated crash"):
+            score_attackers(store, as_of=before)
+
+    store = odd_store.base.working_copy()
+    before = store.snapshot()
+    deliver(tmp_path, "honeypot.json", LOG)
+    crash("attacker_scores", after_saving=True)
+    running = live_ingest(LogSource(str(tmp_path), from_start=True, interval="1 second"), store)
+    try:
+        locate = partial(geolocate_attackers, store, responses, NOW, as_of=before)
+        run_together(spark, [locate, score_late_and_die])
+        assert running.query.isActive
+    finally:
+        running.query.stop()
+    assert whole_store(store) == whole_store(in_turn)
+
+
 def test_the_cycle_survives_a_stop_between_stages(spark, odd_store, odd_dir, crash):
     layouts = (schemas.LOG_LINES, schemas.IP_RANGES, schemas.GEO_RESPONSES)
     inputs = [read_plain(spark, odd_dir, layout) for layout in layouts]

@@ -1,14 +1,19 @@
+import json
 from decimal import Decimal
 
 import pytest
 
-from lurelake import schemas
+from lurelake import Store, schemas
 from lurelake.plans import maintenance
 from lurelake.plans.geolocation import geolocate_attackers
+from lurelake.plans.ingest import ingest_log
+from lurelake.plans.scoring import score_attackers
 from lurelake.session import small_table
+from lurelake.sources.answers import read_answers
 from lurelake.sources.database import Database
+from lurelake.sources.models import load_model
 from tests.line_by_line import whole_store
-from tests.samples import ADDRESSES, NOW, at, bag, frame, odd_tables, write_tables
+from tests.samples import ADDRESSES, NOW, at, bag, frame, log_frame, messy_log, odd_tables, write_tables
 
 
 def test_tables_and_views_answer_sql(spark, odd_store):
@@ -20,7 +25,7 @@ def test_tables_and_views_answer_sql(spark, odd_store):
 
 
 @pytest.mark.parametrize("stopped_at", ["commands", "attackers"])
-def test_a_purge_is_finished_by_running_it_again(spark, odd_store, crash, stopped_at):
+def test_a_stopped_purge_can_be_run_again(spark, odd_store, store, tmp_path, crash, stopped_at):
     tables, addresses = odd_tables(), set(ADDRESSES[:14])
     named = [row for row in tables["attackers"] if row["src_ip"] in addresses]
     doomed = {row["ip_id"]: row["src_ip"] for row in named}
@@ -29,24 +34,29 @@ def test_a_purge_is_finished_by_running_it_again(spark, odd_store, crash, stoppe
     targets = small_table(spark, [(address,) for address in addresses] * 2, "src_ip string")
     crash(stopped_at)
     with pytest.raises(OSError, match="simulated crash"):
-        maintenance.purge_attackers(odd_store, targets)
-    for _ in range(2):
-        maintenance.purge_attackers(odd_store, targets)
+        maintenance.purge_attackers(odd_store, targets, Store(spark, tmp_path / "stopped"))
+    once = Store(spark, tmp_path / "once")
+    assert maintenance.purge_attackers(odd_store, targets, once) == len(doomed)
+    assert maintenance.purge_attackers(once, targets, store) == 0
+    assert not theirs & {row.session_id for row in store.session_marks.collect()}
     for layout in schemas.STORE_TABLES:
         kept = [row for row in tables[layout.name] if not any(row.get(k) in gone[k] for k in gone)]
-        left = layout.conform(odd_store.table(layout).read())
+        left = layout.conform(store.table(layout).read())
         assert bag(left) == bag(frame(spark, layout, kept))
 
 
-def test_compaction_and_a_second_migration_change_no_row(spark, odd_store, odd_dir):
+def test_compaction_and_a_second_migration_change_no_row(spark, odd_store, odd_dir, store):
     older = spark.read.parquet(f"{odd_dir}/legacy_predictions.parquet")
     maintenance.migrate_predictions(odd_store, older)
-    sessions = odd_store.table(schemas.SESSIONS)
-    upsert = sessions.upsert(sessions.read().where("duration_seconds = 5"))
-    before = whole_store(odd_store)
-    assert [path.endswith(upsert.path) for path in maintenance.compact_store(odd_store)] == [True]
-    maintenance.migrate_predictions(odd_store, older)
-    assert whole_store(odd_store) == before
+    ingest_log(odd_store, log_frame(spark, messy_log()))
+    score_attackers(odd_store)
+    maintenance.compact_store(odd_store, store)
+    assert not store.table(schemas.ATTACKER_SCORES).batches()
+    assert len(load_model(store.table(schemas.CLUSTER_MODEL))) == 4
+    maintenance.migrate_predictions(store, older)
+    assert whole_store(store) == whole_store(odd_store)
+    with pytest.raises(ValueError, match="already holds a store"):
+        maintenance.compact_store(odd_store, store)
 
 
 def test_a_database_gives_back_every_value(spark, odd_store, store):
@@ -68,6 +78,66 @@ def test_an_existing_database_may_name_columns_differently(spark):
     assert database.read(spark, schemas.COMMANDS).collect() == [(1, None, NOW, "ls")]
 
 
+EXISTING_TABLES = [
+    """attackers (ip_id BIGINT PRIMARY KEY, src_ip VARCHAR(45) NOT NULL UNIQUE, country VARCHAR(99),
+        isp VARCHAR(99), cluster_group INT, risk_score DECIMAL(5,2), first_seen TIMESTAMP,
+        last_seen TIMESTAMP, remark VARCHAR(9) DEFAULT 'theirs')""",
+    """sessions (session_id VARCHAR(64) PRIMARY KEY, ip_id BIGINT REFERENCES attackers,
+        start_time TIMESTAMP, end_time TIMESTAMP, duration_seconds INT)""",
+    """auth_attempts (attempt_id BIGINT PRIMARY KEY, session_id VARCHAR(64) REFERENCES sessions,
+        "timestamp" TIMESTAMP, username VARCHAR(255), password VARCHAR(255), is_success BOOLEAN)""",
+    """commands (cmd_id BIGINT PRIMARY KEY, session_id VARCHAR(64) REFERENCES sessions,
+        "timestamp" TIMESTAMP, "input" CLOB)""",
+]
+
+
+def test_writing_back_keeps_an_existing_database_as_it_is_declared(spark, store):
+    database = Database("jdbc:derby:memory:declared;create=true", connections=2)
+    database.execute(spark, *(f"CREATE TABLE {table}" for table in EXISTING_TABLES))
+    database.execute(spark, "INSERT INTO attackers (ip_id, src_ip) VALUES (-1, 'only there')")
+    for layout in (schemas.ATTACKER_GEOLOCATION, schemas.PREDICTIONS):
+        database.write(layout, layout.empty(spark))
+    for lines in (messy_log()[:100], messy_log()[100:]):
+        ingest_log(store, log_frame(spark, lines))
+        changes = maintenance.write_back(store, database)
+    assert min(changes["sessions"]) > 0
+    assert set(maintenance.write_back(store, database).values()) == {(0, 0)}
+
+    theirs = spark.read.jdbc(database.url, "attackers")
+    assert bag(theirs, "remark") == {("theirs",): store.attackers.count() + 1}
+    database.execute(spark, "DELETE FROM attackers WHERE ip_id = -1")
+    for layout, rows in zip(schemas.STORE_TABLES, store.snapshot()):
+        assert bag(database.read(spark, layout)) == bag(layout.conform(rows))
+    with pytest.raises(Exception, match="foreign key"):
+        database.execute(spark, "DELETE FROM attackers")
+
+
+def test_answers_are_read_under_the_services_own_keys(spark, store, tmp_path):
+    first, second = ADDRESSES[:2]
+    write_tables(store.root, {"attackers": [{"ip_id": 1, "src_ip": first}, {"ip_id": 2, "src_ip": second}]})
+    found = {"status": "success", "query": first, "timezone": {"ignored": True}}
+    newest = {**found, "city": 'Île "B"', "countryCode": "BL", "as": "AS1", "lat": 1e-6, "lon": "?"}
+    failed = {"query": second, "status": "fail", "message": "try later"}
+    lines = {"b.json": [[{**found, "city": "Older"}], [found, newest, None]], "a.json": [found, [failed]]}
+    (tmp_path / "answers").mkdir()
+    for name, values in lines.items():
+        (tmp_path / "answers" / name).write_text("\n".join([*map(json.dumps, values), "[{cut off"]))
+    outcome = geolocate_attackers(store, read_answers(spark, f"{tmp_path}/answers"), NOW)
+    assert outcome.failed.collect() == [(second, "try later", 1)]
+    shown = ["src_ip", "city", "country_code", "asn", "latitude", "longitude"]
+    assert list(bag(store.attacker_geolocation, *shown)) == [
+        (first, 'Île "B"', "BL", "AS1", Decimal("0.000001"), None)
+    ]
+
+
+def test_an_answer_reaches_every_attacker_with_its_address(spark, store):
+    twins = [{"ip_id": 1, "country": None}, {"ip_id": 2, "country": "Aland"}]
+    write_tables(store.root, {"attackers": [{**twin, "src_ip": ADDRESSES[0]} for twin in twins]})
+    answer = {"response_id": 1, "query_ip": ADDRESSES[0], "status": "success", "country": "Beland"}
+    geolocate_attackers(store, frame(spark, schemas.GEO_RESPONSES, [answer]), NOW)
+    assert bag(store.attackers, "country") == {("Beland",): 2}
+
+
 def test_the_database_comes_from_the_session(spark, settings):
     # The account is made up for the test.
     options = {"url": "jdbc:other:db", "password": "made-up", "numPartitions": "2"}

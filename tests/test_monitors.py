@@ -7,15 +7,24 @@ from pyspark.errors import StreamingQueryException
 from lurelake import Store
 from lurelake.operators.events import valid_events
 from lurelake.plans.ingest import ingest_log
-from lurelake.plans.maintenance import compact_store
 from lurelake.queries.statements import statement
-from lurelake.schemas import ATTACKERS, AUTH_ATTEMPTS, COMMANDS, IP_RANGES, LOG_LINES, SESSIONS
+from lurelake.schemas import AUTH_ATTEMPTS, COMMANDS, IP_RANGES, LOG_LINES, SESSIONS
 from lurelake.sources.logs import follow_log, in_arrival_order
 from lurelake.sources.tables import follow_plain, read_plain
 from lurelake.streaming import log_monitors, table_monitors
 from lurelake.streaming.ingest import follow_store
 from tests.comparison import assert_same_table, run_sql
-from tests.samples import arrow_table, deliver, log_frame, make_newest, messy_log, odd_tables
+from tests.samples import (
+    arrow_table,
+    deliver,
+    event,
+    log_frame,
+    log_rows,
+    make_newest,
+    messy_log,
+    odd_tables,
+    write_table,
+)
 
 TABLES = odd_tables()
 PIECES = 3
@@ -54,7 +63,7 @@ def test_batches_crashes_and_restarts_do_not_matter(
     spark, odd_dir, tmp_path, monitor, crash, settings, monkeypatch
 ):
     settings({"spark.sql.shuffle.partitions": "2"})
-    monkeypatch.setattr("lurelake.streaming.runner.COMPACT_EVERY", 2)
+    monkeypatch.setattr("lurelake.streaming.runner.MERGE_EVERY", 2)
     layouts, lookup = MONITORS[monitor]
     lookups = {
         "ip_ranges": [read_plain(spark, odd_dir, IP_RANGES)],
@@ -85,14 +94,23 @@ def test_a_monitor_can_follow_log_files(spark, odd_dir, tmp_path, settings):
     assert_matches_statement(result, odd_dir, "stream_attack_rate")
 
 
-def test_monitors_follow_a_store_through_ingest_and_compaction(spark, store, tmp_path, settings):
+def test_log_monitors_keep_no_state_and_go_by_the_order_of_batches(spark, tmp_path):
+    lines = [event("login.failed", src_ip=address) for address in ("100.64.0.1", "100.64.0.2")]
+    for first_seq, line in zip((100, 0), lines):
+        write_table(tmp_path / "feed" / str(first_seq), LOG_LINES, log_rows([line], first_seq))
+        events = valid_events(follow_plain(spark, f"{tmp_path}/feed/*", LOG_LINES))
+        monitor = log_monitors.stream_attacker_features(events, f"{tmp_path}/job", follow=False)
+        assert bag(monitor.result(), "src_ip", "attempt_sum") == {("100.64.0.1", 1): 1}
+        assert not monitor.query.lastProgress.stateOperators
+
+
+def test_monitors_follow_a_store_as_ingest_adds_to_it(spark, store, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
     for lines in (messy_log()[:300], messy_log()[200:]):
-        compact_store(store)
         ingest_log(store, log_frame(spark, lines))
         sessions, attempts, commands = follow_store(store).values()
         threats = table_monitors.stream_active_threats(
-            sessions, commands, store.table(ATTACKERS), f"{tmp_path}/threats", follow=False
+            sessions, commands, store, f"{tmp_path}/threats", follow=False
         ).result()
         names = table_monitors.stream_top_usernames(attempts, f"{tmp_path}/names", False).result()
     for name, rows in store.snapshot()._asdict().items():
@@ -105,12 +123,12 @@ def test_a_long_running_monitor_clears_up_after_itself(
     spark, odd_dir, tmp_path, settings, monkeypatch
 ):
     settings({"spark.sql.shuffle.partitions": "1"})
-    monkeypatch.setattr("lurelake.streaming.runner.COMPACT_EVERY", 2)
+    monkeypatch.setattr("lurelake.streaming.runner.MERGE_EVERY", 2)
     for number in range(6):
         send_piece(tmp_path, [AUTH_ATTEMPTS], number, pieces=6)
     attempts = follow_plain(spark, tmp_path, AUTH_ATTEMPTS, files_per_batch=1)
     monitor = table_monitors.stream_successful_logins(attempts, f"{tmp_path}/job", follow=False)
     assert_matches_statement(monitor.result(), odd_dir, "stream_successful_logins")
     kept = sorted(path.name for path in (tmp_path / "job" / "successful_logins").iterdir())
-    assert kept == ["version=3", "version=4", "version=5"]
+    assert kept == ["batch=1", "batch=3", "batch=4", "batch=5"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

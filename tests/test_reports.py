@@ -14,7 +14,7 @@ from lurelake.operators.numbering import number_rows, with_new_ids
 from lurelake.plans import publishing
 from lurelake.queries import reports
 from lurelake.schemas import ATTACKERS, AUTH_ATTEMPTS, COMMANDS, PREDICTIONS, SESSIONS
-from lurelake.sources.exports import published_path, superseded_results
+from lurelake.sources.exports import published_path
 from tests.samples import NOW, at, bag, frame
 
 HOUR = Period.ending(NOW)
@@ -53,8 +53,20 @@ def test_a_new_export_replaces_the_last(spark, odd_store, tmp_path):
     folder = Path(published_path(spark, f"{tmp_path}/attackers_page").removeprefix("file:"))
     lines = [line for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]
     assert [json.loads(line)["row_no"] for line in lines] == [2, 3]
-    replaced = superseded_results(spark, str(tmp_path))
-    assert len(replaced) == 4 and all("version=0" in path for path in replaced)
+    assert len(list((tmp_path / "attackers_page").iterdir())) == 2
+
+
+def test_a_caller_can_have_its_folders_overwritten(spark, odd_store, tmp_path):
+    def overwrite(writer, folder):
+        writer.mode("overwrite").save(folder)
+        return folder
+
+    for limit in (5, 2):
+        settings = publishing.ExportSettings(page_limit=limit, page_offsets=(1,))
+        publishing.export_api_results(odd_store, NOW, str(tmp_path), settings, save=overwrite)
+    rows = spark.read.json(f"{tmp_path}/attackers_page")
+    assert rows.count() == 2
+    assert set(rows.columns) == set(threats.attackers_page(odd_store.attackers).columns)
 
 
 @pytest.mark.parametrize(

@@ -3,13 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lurelake.operators import neural, series
+from lurelake import Period, Store
+from lurelake.operators import activity, neural, series, threats
 from lurelake.operators.joins import salted_join
 from lurelake.operators.views import attack_logs
+from lurelake.plans.ingest import ingest_log
+from lurelake.plans.maintenance import compact_store, purge_attackers
 from lurelake.queries import ingest, reports
-from lurelake.schemas import ATTACKERS, AUTH_ATTEMPTS
+from lurelake.schemas import ATTACKER_SCORES, ATTACKERS, AUTH_ATTEMPTS
 from lurelake.session import shared_folder
-from tests.samples import NOW, bag
+from tests.samples import NOW, at, bag, event, log_frame, spoil
 
 
 @pytest.fixture
@@ -25,6 +28,68 @@ def plan_of(capsys, settings):
     return final_plan
 
 
+@pytest.fixture
+def shuffled_by(spark):
+    """A function that runs an action and returns the bytes that it wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def measure(action):
+        before = total()
+        action()
+        return total() - before
+
+    return measure
+
+
+def busy_log(spark, first, count, time):
+    """A made-up login in each of ``count`` new sessions, ten to an address."""
+    template = F.lit(event("login.failed", "%s", "3a00::%x", time.isoformat()))
+    line = F.printf(template, F.md5(F.col("id").cast("string")), F.expr("id div 10"))
+    return spark.range(first, first + count).select(F.col("id").alias("seq"), line.alias("line"))
+
+
+def test_small_jobs_shuffle_nothing_of_a_large_history(spark, store, tmp_path, shuffled_by, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def small_batch(first):
+        return shuffled_by(lambda: ingest_log(store, busy_log(spark, first, 6, NOW)))
+
+    small_batch(0)
+    early = small_batch(5)
+    history = shuffled_by(lambda: ingest_log(store, busy_log(spark, 1000, 100_000, at(hours=-5))))
+    assert small_batch(15) < 2 * early < history / 100
+
+    tables, quiet_hour = (store.auth_attempts, store.sessions, store.attackers), Period.ending(NOW)
+    assert shuffled_by(lambda: activity.latest_logins(*tables, quiet_hour).collect()) < history / 100
+    compact, purged = Store(spark, tmp_path / "compact"), Store(spark, tmp_path / "purged")
+    compact_store(store, compact)
+    target = compact.attackers.where("src_ip = '3a00::0'")
+    assert shuffled_by(lambda: purge_attackers(compact, target, purged)) < history / 100
+    assert purged.auth_attempts.count() == store.auth_attempts.count() - 10
+
+
+def test_active_threats_read_only_the_last_day_of_a_written_store(spark, odd_store, store):
+    def logged(kind, session, minutes):
+        return event(kind, session, f"100.64.9.{len(session)}", at(minutes).isoformat())
+
+    compact_store(odd_store, store)
+    earlier = [logged("session.connect", "old", -9000), logged("session.connect", "early", -5)]
+    later = [logged("command.input", "old", -1), logged("command.input", "early", -9000)]
+    for lines in (earlier, [*later, logged("session.connect", "orphan", -9000)]):
+        ingest_log(store, log_frame(spark, lines))
+    expected = bag(threats.active_threats(store.attackers, store.sessions, store.commands, NOW))
+    assert {"100.64.9.3", "100.64.9.5", "100.64.9.6"} < {row[0] for row in expected}
+    spoil(store.root, "sessions/*/*")
+    spoil(store.root, "commands/*/*")
+    spoil(store.root, "session_marks/*/active_at_day=2025-03-2[0-7]")
+    assert bag(reports.active_threats(spark, store.root)) == expected
+    assert reports.overview_kpis(spark, store.root).first().active_threats == len(expected)
+
+
 def test_a_line_is_parsed_once(spark, odd_dir, plan_of):
     for query in (ingest.valid_events, ingest.build_sessions, ingest.build_commands):
         assert plan_of(query(spark, odd_dir)).count("from_json(StructField") == 1
@@ -48,7 +113,7 @@ def test_salting_evens_out_hot_and_null_keys_and_changes_no_row(spark, settings,
     assert max(tasks.values()) < 0.25 * tasks.total()
 
 
-def test_adaptive_execution_can_split_a_hot_key_after_upserts(spark, store, plan_of, settings):
+def test_adaptive_execution_can_split_a_hot_key_after_changes(spark, store, plan_of, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,9 +126,8 @@ def test_adaptive_execution_can_split_a_hot_key_after_upserts(spark, store, plan
     hot, ids = "if(id % 3 = 0, 0, id)", spark.range(0, 60_000, 1, 8)
     sessions = ids.selectExpr("md5(string(id)) AS session_id", f"{hot} AS ip_id")
     attempts = ids.selectExpr(f"md5(string({hot})) AS session_id", "sha(string(id)) AS password")
-    table = store.table(ATTACKERS)
-    for write in (table.replace, table.upsert, table.upsert):
-        write(ids.selectExpr("id AS ip_id", "string(id) AS src_ip"))
+    for layout in (ATTACKERS, ATTACKER_SCORES, ATTACKER_SCORES):
+        store.table(layout).append(ids.selectExpr("id AS ip_id", "string(id) AS src_ip"))
     view = attack_logs(AUTH_ATTEMPTS.conform(attempts), sessions, store.attackers, lazy=True)
     assert plan_of(view).count("skew=true") == 2
 

@@ -1,14 +1,20 @@
 from datetime import datetime
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from lurelake import Period, Store
-from lurelake.schemas import ATTACKERS, COMMANDS, PREDICTIONS, SESSIONS, STORE_TABLES, Layout
-from lurelake.sources.tables import WriteConflict
-from lurelake.sources.versions import superseded_folders
-from tests.samples import LEGACY_PREDICTIONS, NOW, at, bag, frame, write_table
+from lurelake.schemas import (
+    ATTACKER_PLACES,
+    COMMANDS,
+    PREDICTIONS,
+    SESSION_CLOSES,
+    SESSIONS,
+    STORE_TABLES,
+    Layout,
+)
+from lurelake.streaming.tables import MonitorTable
+from tests.samples import LEGACY_PREDICTIONS, NOW, at, bag, frame, spoil, write_table
 
 
 def sessions(spark, **durations):
@@ -31,56 +37,54 @@ def test_a_missing_table_is_empty_with_its_schema(store, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, store):
-    table = store.table(SESSIONS)
-    table.append(sessions(spark, a=0, b=0))
-    first = table.read()
+def test_the_latest_change_wins_and_an_earlier_read_stays_as_it_was(spark, store):
+    store.table(SESSIONS).append(sessions(spark, a=0, b=0, c=0))
+    first = store.sessions
     for seconds in range(1, 12):
-        table.upsert(sessions(spark, b=seconds, c=seconds))
-    assert durations(first) == [("a", 0), ("b", 0)]
-    assert durations(table.read(before=3)) == [("a", 0), ("b", 2), ("c", 2)]
-    assert durations(store.sessions) == [("a", 0), ("b", 11), ("c", 11)]
-    assert superseded_folders(spark, table.folder) == []
-    table.compact()
-    assert durations(store.sessions) == [("a", 0), ("b", 11), ("c", 11)]
-    superseded = superseded_folders(spark, table.folder)
-    assert len(superseded) == 12 and not any("replace" in path for path in superseded)
+        store.table(SESSION_CLOSES).append(sessions(spark, b=seconds, c=11 - seconds or None))
+    assert durations(first) == [("a", 0), ("b", 0), ("c", 0)]
+    assert durations(store.sessions) == [("a", 0), ("b", 11), ("c", None)]
+
+
+def test_any_parquet_reader_can_open_a_table(spark, store):
+    table = store.table(SESSIONS)
+    table.append(sessions(spark, a=1))
+    table.append(sessions(spark, b=2, c=3))
+    assert durations(spark.read.parquet(table.folder)) == [("a", 1), ("b", 2), ("c", 3)]
 
 
 def test_an_unfinished_write_is_invisible(spark, store):
     table = store.table(SESSIONS)
     table.append(sessions(spark, a=1))
-    # Files without the success mark are what a job leaves if it dies while committing.
-    write_table(f"{table.folder}/version=1/write=replace-dead", SESSIONS, [{"session_id": "x"}])
+    # These files are what a job leaves if it dies before committing.
+    write_table(f"{table.folder}/batch=2/_temporary/0/task_0", SESSIONS, [{"session_id": "x"}])
     assert durations(table.read()) == [("a", 1)]
     table.append(sessions(spark, b=2))
     assert durations(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_a_version_written_twice_counts_once(spark, store):
-    table = store.table(SESSIONS)
+def test_a_replayed_micro_batch_sees_the_same_past_and_counts_once(spark, tmp_path):
+    table, changes = MonitorTable(spark, str(tmp_path), SESSION_CLOSES), sessions(spark, a=2, b=2)
+    table.write(sessions(spark, a=1, c=1), 6)
     for _ in range(2):
-        table.append(sessions(spark, a=1), version=7)
-    assert durations(table.read()) == [("a", 1)]
-
-
-def test_a_write_based_on_a_stale_read_is_withdrawn(spark, store):
-    slow, quick = store.table(SESSIONS), store.table(SESSIONS)
-    stale = slow.read()
-    quick.append(sessions(spark, a=1))
-    with pytest.raises(WriteConflict):
-        slow.replace(stale)
-    assert durations(store.sessions) == [("a", 1)]
+        assert durations(table.latest_matching(changes, ["session_id"], before=7)) == [("a", 1)]
+        assert durations(table.write(changes, 7)) == [("a", 2), ("b", 2)]
+    assert durations(table.latest()) == [("a", 2), ("b", 2), ("c", 1)]
 
 
 def test_a_period_reads_only_its_days(spark, store):
     table = store.table(SESSIONS)
-    old = table.append(sessions(spark, a=0, b=0))
-    table.upsert(sessions(spark, b=1))
-    table.upsert(sessions(spark, b=2))
-    for path in Path(old.path).glob(f"start_time_day={at(days=-2).date()}/*.parquet"):
-        path.write_bytes(b"deliberately corrupted: reading this file would fail")
-    assert durations(Period.ending(NOW).restrict(table.read(), "start_time")) == [("b", 2)]
+    table.append(sessions(spark, a=0, b=0))
+    store.table(SESSION_CLOSES).append(sessions(spark, b=2))
+    spoil(table.folder, f"*/start_time_day={at(days=-2).date()}")
+    assert durations(Period.ending(NOW).restrict(store.sessions, "start_time")) == [("b", 2)]
+
+
+def test_changes_are_read_only_by_queries_that_use_them(spark, store):
+    store.table(SESSIONS).append(sessions(spark, a=0, b=0))
+    store.table(SESSION_CLOSES).append(sessions(spark, b=2))
+    spoil(store.table(SESSION_CLOSES).folder, "*")
+    assert dict(store.sessions.select("session_id", "start_time").collect())["b"] == NOW
 
 
 def test_a_period_within_a_day_reaches_parquet_as_minutes(spark, store, capsys, settings):
@@ -98,20 +102,20 @@ def test_the_highest_id_looks_past_empty_appends(spark, store):
     write_table(store.root, COMMANDS, [{"cmd_id": 2**40, "event_time": NOW}])
     table = store.table(COMMANDS)
     table.append(COMMANDS.empty(spark))
-    assert table.highest_id() == 2**40
+    assert table.last_appended_id() is None
     table.append(frame(spark, COMMANDS, [{"cmd_id": 2**41, "event_time": NOW}]))
     table.append(COMMANDS.empty(spark))
-    assert table.highest_id() == 2**41
+    assert table.last_appended_id() == 2**41
 
 
-def test_numbered_appends_get_fresh_ids_from_every_task(spark, store, settings):
+def test_ids_grow_with_the_rows_and_not_with_the_tasks(spark, store, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     write_table(store.root, COMMANDS, [{"cmd_id": 2**40, "event_time": NOW}])
     rows = spark.range(200).selectExpr("date_add(DATE '2025-03-01', int(id % 9)) AS event_time")
     for _ in range(2):
         store.table(COMMANDS).append_numbered(rows)
-    ids = bag(store.commands, "cmd_id")
-    assert len(ids) == ids.total() == 401 and min(ids) == (2**40,)
+    ids = sorted(row.cmd_id for row in store.commands.collect())
+    assert ids == list(range(2**40, 2**40 + 401))
 
 
 def test_files_in_the_old_layout_gain_null_columns(store):
@@ -125,6 +129,6 @@ def test_a_working_copy_leaves_its_base_alone(spark, odd_dir):
     base = Store(spark, odd_dir)
     files, rows = sorted(Path(odd_dir).rglob("*")), bag(base.attackers)
     copy = base.working_copy()
-    copy.table(ATTACKERS).upsert(copy.attackers.withColumn("isp", F.lit("Other")))
+    copy.table(ATTACKER_PLACES).append(copy.attackers.withColumn("isp", F.lit("Other")))
     assert bag(copy.attackers, "isp") == {("Other",): rows.total()}
     assert bag(base.attackers) == rows and sorted(Path(odd_dir).rglob("*")) == files
