@@ -40,7 +40,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
 
     A null or empty text has no words, and an item without words has no windows. Items that share an
     id are listed once; one with a null id hits words but is not listed. Each row gets the result of
-    its own text, even if its id is null or repeats. An empty benchmark hits nothing.
+    its own text, even if its id is null or repeats. An empty benchmark hits nothing, and no
+    documents give no rows.
     """
     hits = _hits_by_document(docs, benchmark, width)
     row = F.col("row").withField("n_words", F.regexp_count(whole_text("row.text"), F.lit(_WORD)))

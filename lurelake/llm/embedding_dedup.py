@@ -129,7 +129,7 @@ def _unit_vectors(embeddings: pa.ListArray, width: int) -> np.ndarray:
     values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), sizes)
     values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), sizes)
     columns = np.arange(width)
-    return np.where(columns < sizes[:, None], values.take(starts[:, None] + columns, mode="clip"), 0)
+    return values.take(starts[:, None] + columns, mode="clip") * (columns < sizes[:, None])
 
 
 def _principal_axes(distinct: DataFrame, dimensions: int) -> np.ndarray:
@@ -239,8 +239,8 @@ def _join_blocks(
                 np.add.at(links, left, copies[right])
                 np.add.at(links, right, copies[left])
                 lowest = lowest_linked(len(both), lowest[left], lowest[right])[lowest]
-            found = [both.field("place"), ids, links, ids[lowest]]
-            yield pa.record_batch(found, ["place", "vec_id", "links", "linked_id"]).filter(links > 0)
+            found = dict(place=both.field("place"), vec_id=ids, links=links, linked_id=ids[lowest])
+            yield pa.record_batch(found).filter(links > 0)
 
 
 def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame, save: Save) -> DataFrame:

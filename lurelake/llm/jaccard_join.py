@@ -48,6 +48,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     A null, empty or blank text links with nothing, and so does a row with a null id, whose
     component is null. Rows that share an id are compared one by one, and share their component.
+    No rows give no rows. ``docs`` is scanned three times, and should be a stored table.
     """
     return _components(docs, width, percent).select("key.doc_id", "n_shingles", "component_id")
 
@@ -98,10 +99,8 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     summary = per_slice(partial(_summaries, width), F.col("text"), "n_shingles long, digest binary")
     with scratch_tables(docs.sparkSession) as save:
         summaries = save(with_fields(texts, summary).drop("text"))
-        linkable = summaries.where("doc_id IS NOT NULL AND n_shingles > 0").select("doc_id", "digest")
-        firsts = save(
-            linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.expr("count(*) count"))
-        )
+        linkable = summaries.where("doc_id IS NOT NULL AND n_shingles > 0")
+        firsts = save(_first_holders(linkable, "digest"))
         copies = balanced_join(linkable, firsts.where("count > 1"), "digest", ["doc_id"])
         circles = save(_circles(texts, firsts, width, PartEnum(percent), save))
         sets = save(_sets_of(texts, save(circles.select("doc_id").distinct()), width))
@@ -124,6 +123,10 @@ def _summaries(width: int, texts: pa.Array) -> tuple[list[int], list[bytes]]:
     return list(map(len, sets)), [hashlib.blake2b(own, digest_size=16).digest() for own in sets]
 
 
+def _first_holders(rows: DataFrame, value: str) -> DataFrame:
+    return rows.groupBy(value).agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+
+
 def _sign(
     width: int, scheme: PartEnum, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -148,7 +151,9 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFr
         texts.where("doc_id IS NOT NULL")
         .select("doc_id", "text")
         .mapInArrow(partial(_sign, width, scheme), "signature long, doc_id long, is_twin boolean")
-        .selectExpr("signature", "if(is_twin, doc_id, NULL) twin", "if(is_twin, NULL, doc_id) other")
+        .selectExpr(
+            "signature", "if(is_twin, doc_id, NULL) AS twin", "if(is_twin, NULL, doc_id) AS other"
+        )
     )
     holders = F.count("*").over(Window.partitionBy("signature", "twin"))
     shared = signed.withColumn("holders", holders).where("twin IS NOT NULL OR holders > 1")
@@ -158,7 +163,7 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFr
 def _circles(
     texts: DataFrame, firsts: DataFrame, width: int, scheme: PartEnum, save: Save
 ) -> DataFrame:
-    """The candidates, as ``circle`` (a band and a first holder), ``doc_id`` and circle ``count``."""
+    """The candidates, as ``circle`` (a band and a first holder), its ``count`` and ``doc_id``."""
     needed = F.lit([scheme.shared_at_least(band) for band in range(BANDS)])[F.col("band")]
     holders = save(
         _shared_signatures(texts, width, scheme)
@@ -168,11 +173,7 @@ def _circles(
         .join(firsts.selectExpr("first AS doc_id").distinct(), "doc_id")
         .select("doc_id", "band", F.explode("signatures").alias("signature"))
     )
-    buckets = save(
-        holders.groupBy("signature")
-        .agg(F.min("doc_id").alias("first"), F.expr("count(*) count"))
-        .where("count > 1")
-    )
+    buckets = save(_first_holders(holders, "signature").where("count > 1"))
     members = save(
         balanced_join(holders, buckets, "signature", ["doc_id"])
         .selectExpr("struct(band, first) AS circle", "doc_id")

@@ -48,7 +48,7 @@ def fit_language_model(
     more than ``tolerance`` standard deviations above the mean of the examples rightly given to it.
     ``most_grams`` bounds the models' size. A repeated row counts as often as it comes.
     """
-    usable = examples.select(F.col("lang").cast("string").alias("label"), whole_text().alias("text"))
+    usable = examples.select(F.expr("string(lang) AS label"), whole_text().alias("text"))
     usable = usable.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
     characters, by_fold = fit_char_models(usable, order, kneser_ney, most_grams)
     labels = characters.labels
@@ -76,7 +76,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's posterior probability among those learned, and a tie goes to the
     first in alphabetical order. A rejected text still shows its best language. A text that is null
     or has no letter is ``und`` with score 0, no cross-entropy, and rejected. A model without
-    examples calls every other text ``und`` too, but has no grounds to reject it.
+    examples calls every other text ``und`` too, but has no grounds to reject it. Every row is
+    judged on its own, and no rows give no rows.
     """
     return with_fields(docs, per_slice(partial(_identify, model), whole_text(), _VERDICT))
 

@@ -24,7 +24,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     numbers, from 0, of the lines that went. A text that loses all its lines becomes empty.
 
     Null and empty texts stay as they are. Null ids come first, and texts that share an id are
-    ordered by their hash. Rows equal in id and text are one document, and all get its result.
+    ordered by their hash. Rows equal in id and text are one document, and all get its result. No
+    rows give no rows.
     """
     row = _shortened().withField("removed_lines", F.coalesce("removed_lines", F.array()))
     return with_findings(docs, _removals(docs, min_chars)).select(row.alias("row")).select("row.*")

@@ -72,7 +72,8 @@ def chunk_table(docs: DataFrame, model: SentencePieceProcessor, size: int = 250_
 def encode(docs: DataFrame, model: SentencePieceProcessor, table: pa.Table) -> DataFrame:
     """Add ``ids``: the whole ``text`` as the model encodes it, without begin or end ids.
 
-    A null or empty text has no ids. Every row is encoded on its own, repeated or not.
+    A null or empty text has no ids. Every row is encoded on its own, repeated or not, and no rows
+    give no rows.
     """
     ids = per_slice(lambda texts: [_encoded(model, table, texts)], whole_text(), "ids array<int>")
     return with_fields(docs, ids)
@@ -85,7 +86,8 @@ def decode(rows: DataFrame, model: SentencePieceProcessor) -> DataFrame:
     """
     known = F.filter("ids", lambda piece: piece.between(0, model.get_piece_size() - 1))
     ids = F.coalesce(known, F.array()).cast("array<int>")
-    return with_fields(rows, per_slice(lambda lists: [_decoded(model, lists)], ids, "decoded string"))
+    decoded = per_slice(lambda lists: [_decoded(model, lists)], ids, "decoded string")
+    return with_fields(rows, decoded)
 
 
 def round_trip(docs: DataFrame, model: SentencePieceProcessor, table: pa.Table) -> DataFrame:

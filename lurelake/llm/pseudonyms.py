@@ -36,7 +36,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     The kinds are in :data:`FORMATS`. A span has ``kind``, ``start`` and ``end`` (code points from
     0, end exclusive). Lengths do not change, so spans hold for the old text and the new. Where
     values overlap, the kind listed first wins. Look-alikes that fail validation stay as they are,
-    and so do null and empty texts. Every row is rewritten on its own, repeated or not.
+    and so do null and empty texts. Every row is rewritten on its own, repeated or not, and no rows
+    give no rows.
 
     Whoever has ``key`` can undo the pseudonyms, and texts stay linked only under the same key.
     """

@@ -90,6 +90,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     ``reach`` characters in its scope, and no strong match of its own role overlaps it.
 
     A null or empty text has no spans. Rows are scanned one by one, so ids may be null or repeat.
+    No rows give no rows.
     """
     if reach < 1:
         raise ValueError("reach must be at least 1.")
@@ -98,14 +99,10 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
         parts = save(_located(scanned))
         reported = parts.where("NOT is_weak").unionByName(_linked(parts, reach))
         in_order = "sort_array(collect_list(struct(start, rank, kind, end, role, is_weak)))"
-        spans = reported.groupBy("row").agg(
-            F.expr(
-                f"transform({in_order}, p -> struct(p.kind, p.start, p.end, p.role, p.is_weak))"
-            ).cast(_SPANS).alias("spans")
-        )
-        everything = scanned.select("row", "doc_id").join(spans, "row", "left")
-        no_spans = F.array().cast(_SPANS)
-        return result_table(everything.select("doc_id", F.coalesce("spans", no_spans).alias("spans")))
+        listed = f"transform({in_order}, p -> struct(p.kind, p.start, p.end, p.role, p.is_weak))"
+        by_row = reported.groupBy("row").agg(F.expr(listed).cast(_SPANS).alias("spans"))
+        spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
+        return result_table(scanned.join(by_row, "row", "left").select("doc_id", spans))
 
 
 def _scanned(docs: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1: the chance that the whole ``text`` is toxic.
 
-    A null or empty text gets the score of the bias alone. Every row is scored on its own.
+    A null or empty text gets the score of the bias alone. Every row is scored on its own, repeated
+    or not, and no rows give no rows.
     """
     return with_fields(docs, per_slice(partial(_scores, model), whole_text(), "score double"))
 

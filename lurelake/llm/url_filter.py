@@ -33,6 +33,10 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 class UrlModel(NamedTuple):
     """The two character models, and the line that maps their ratio to the log-odds of rejection."""
@@ -52,8 +56,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict must be {ALLOW} or {BLOCK}.")
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    by_rank = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == ALLOW))
-    fitting = [F.when(_fits(rule), _ruling(rule.host + rule.path, rule.verdict)) for rule in by_rank]
+    by_rank = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == ALLOW))
+    fitting = [F.when(_fits(rule), _ruling(rule.name, rule.verdict)) for rule in by_rank]
     located = pages.withColumns({"host": lower_ascii(host), "path": path})
     return with_fields(located, F.coalesce(*fitting, _ruling(None, None)))
 
@@ -90,7 +94,8 @@ def judge_urls(
     """:func:`apply_rules`, plus ``block_chance`` and a ``verdict`` for URLs that no rule fits.
 
     These are blocked if their chance is above ``block_above``, and else allowed. A null or empty
-    URL has an even chance. Every row is judged on its own and on its whole URL.
+    URL has an even chance. Every row is judged on its own and on its whole URL, and no rows give
+    no rows.
     """
     chance = per_slice(partial(_block_chances, model), whole_text("url"), "block_chance double")
     by_model = F.when(F.col("block_chance") > block_above, BLOCK).otherwise(ALLOW)

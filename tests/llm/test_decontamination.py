@@ -63,7 +63,8 @@ def test_hits_match_brute_force(spark, monkeypatch, is_too_large_to_broadcast):
 
 def test_removing_spans_or_documents(spark):
     rows = [(1, "Keep this. One, two THREE! And this."), (2, "one two four"), (3, None)]
-    docs, items = with_clashing_columns(documents(spark, rows)), benchmark(spark, [(1, "one two three")])
+    docs = with_clashing_columns(documents(spark, rows))
+    items = benchmark(spark, [(1, "one two three")])
     cut = remove_contaminated_spans(docs, items)
     assert sorted(row[:2] for row in cut.collect()) == [(1, "Keep this! And this."), *rows[1:]]
     kept = drop_contaminated(docs, items)
@@ -84,4 +85,5 @@ def test_the_query_matches_brute_force(spark, sample_dir, sample):
         digest = sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
         expected.append((doc_id, words, len(hit), len(found), digest, bool(hit)))
     assert any(row[-1] for row in expected)
-    assert in_any_order(queries.decontamination(spark, sample_dir).collect()) == in_any_order(expected)
+    found = queries.decontamination(spark, sample_dir).collect()
+    assert in_any_order(found) == in_any_order(expected)

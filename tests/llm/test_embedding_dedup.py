@@ -51,7 +51,8 @@ def test_intervals_within_a_block_lose_no_link(spark):
 
 
 def test_distant_blocks_are_never_paired(spark):
-    boxes = [("one", at, [float(at)], [at + 0.8]) for at in range(300)] + [("two", 300, [0.0], [1.0])]
+    boxes = [("one", at, [float(at)], [at + 0.8]) for at in range(300)]
+    boxes.append(("two", 300, [0.0], [1.0]))
     schema = "space string, block bigint, low array<double>, high array<double>"
     pairs = close_blocks(small_table(spark, boxes, schema), radius=0.3, dimensions=1).collect()
     expected = [(at, at) for at in range(301)] + [(at, at + 1) for at in range(299)]

@@ -20,7 +20,7 @@ def test_components_of_a_chain_a_hub_and_odd_links(spark):
     with scratch_tables(spark) as save:
         rows = small_table(spark, [*links, (None, 3)], "a bigint, b bigint")
         found = connected_components(rows, save).collect()
-    assert in_any_order(found) == in_any_order(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
 def test_components_within_a_task():
@@ -48,9 +48,8 @@ def test_only_a_small_table_is_broadcast(spark, monkeypatch):
 
 def test_the_heaviest_rows_stay_within_the_limit(spark):
     table = spark.range(40).selectExpr("pow(2, id div 2) AS weight")
-    assert sorted(row.weight for row in balance.heaviest(table, "weight", 5).collect()) == [
-        2**18, 2**18, 2**19, 2**19
-    ]
+    kept = balance.heaviest(table, "weight", 5).collect()
+    assert sorted(row.weight for row in kept) == [2**18, 2**18, 2**19, 2**19]
     assert balance.heaviest(table, "weight", 40).count() == 40
 
 

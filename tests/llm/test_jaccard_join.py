@@ -42,7 +42,9 @@ def edited(text, edits, chance):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.integers(2, 600), st.integers(30, 99), st.floats(0, 1), st.integers(50, 64), st.integers(0))
+@given(
+    st.integers(2, 600), st.integers(30, 99), st.floats(0, 1), st.integers(50, 64), st.integers(0)
+)
 def test_sets_at_the_threshold_share_enough_signatures(shared, percent, split, bits, seed):
     scheme, apart = PartEnum(percent), shared * 100 // percent - shared
     elements = np.random.default_rng(seed).integers(0, 2**bits, shared + apart, np.uint64)
@@ -87,7 +89,8 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     stay = [(1, text), (4, None), (5, None), (6, "other"), (None, text)]
-    docs = with_clashing_columns(documents(spark, [*stay, (1, text), (2, text), (3, text + " more")]))
+    copies = [(1, text), (2, text), (3, text + " more")]
+    docs = with_clashing_columns(documents(spark, stay + copies))
     kept = drop_near_duplicates(docs).collect()
     assert in_any_order(row[:2] for row in kept) == in_any_order(stay)
     assert_carried(kept)

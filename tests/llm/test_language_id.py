@@ -36,7 +36,8 @@ def textbook_kneser_ney(texts, order, probe):
             return chance(gram[1:])
         once, twice = (list(level.values()).count(count) for count in (1, 2))
         discount = (once + 1) / (once + 2 * twice + 2)
-        return (max(level[gram] - discount, 0) + discount * len(seen) * chance(gram[1:])) / sum(seen)
+        from_shorter = discount * len(seen) * chance(gram[1:])
+        return (max(level[gram] - discount, 0) + from_shorter) / sum(seen)
 
     return sum(-math.log2(chance(gram)) for gram in grams(probe)) / len(probe)
 

@@ -68,7 +68,7 @@ def test_pseudonyms_are_valid_keep_their_format_and_stay_linked(spark):
 
 
 def test_look_alikes_and_odd_texts_stay(spark):
-    texts = ["4111111111111112", "999.1.1.1", "1.2.3.4.5", "2021-02-29", "000-12-3456", "v4.0 of 1999"]
+    texts = ["4111111111111112", "999.1.1.1", "1.2.3.4.5", "2021-02-29", "000-12-3456", "in 1999"]
     texts += ["GB00 WEST 1234 5698 7654 32", "ab4111111111111111", "1" * 100_000, "", None, None]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "pii_spans")
     found = pseudonymize(docs, KEY).collect()

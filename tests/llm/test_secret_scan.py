@@ -15,8 +15,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 
 def strong_spans(text):
     found = [(m.start(), 0, m.end()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 12]
-    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
-    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+    for kind, pattern, least in ((1, "AKIA[A-Z0-9]+", 18), (2, "[0-9a-f]+", 16)):
+        matches = re.finditer(pattern, text)
+        found += [(m.start(), kind, m.end()) for m in matches if len(m[0]) >= least]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
@@ -25,9 +26,11 @@ def test_strong_spans_match_plain_regular_expressions(spark):
     bits += ["ABCDEFG", " ", "🙂", "\n\n", "é"]
     chance = random.Random(4)
     texts = ["".join(chance.choices(bits, k=40)) for _ in range(500)]
-    texts += [None, "", "token=secret: abcdefghijklmnop", "a" * 200_000, f"{prose(1, 50_000)} {ACCESS}"]
+    texts += [None, "", "token=secret: abcdefghijklmnop"]
+    texts += ["a" * 200_000, f"{prose(1, 50_000)} {ACCESS}"]
     rows = [*enumerate(texts), (None, ACCESS), (1, ACCESS), (1, ACCESS)]
-    found = find_secrets(with_clashing_columns(documents(spark, rows), "spans", "matches")).collect()
+    docs = with_clashing_columns(documents(spark, rows), "spans", "matches")
+    found = find_secrets(docs).collect()
     strong = [(doc_id, [span[:3] for span in spans if not span.is_weak]) for doc_id, spans in found]
     expected = [(doc_id, strong_spans(text or "")) for doc_id, text in rows]
     assert sum(len(spans) for _, spans in expected) > 300

@@ -21,7 +21,7 @@ def made_up_url(seed, verdict):
 
 def test_hosts_paths_and_rules(spark):
     cases = {
-        "https://WWW.Example.NET/en/1?q=/x#y": ("www.example.net", "/en/1", "example.net/en/", ALLOW),
+        "https://W.Example.NET/en/1?q=/x#y": ("w.example.net", "/en/1", "example.net/en/", ALLOW),
         "https://notexample.net/en/": ("notexample.net", "/en/", "net/", BLOCK),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK),
         "http://net/": ("net", "/", "net/", BLOCK),
@@ -46,7 +46,7 @@ def test_the_models_judge_what_no_rule_covers(spark):
     rows = [(made_up_url(at, verdict), verdict) for at in range(80) for verdict in (ALLOW, BLOCK)]
     rows += [(None, BLOCK), ("", ALLOW), ("http://x.example/", None), rows[0]]
     model = fit_url_model(with_clashing_columns(small_table(spark, rows, EXAMPLES), "text"))
-    cases = {made_up_url(at, verdict): verdict for at in range(500, 530) for verdict in (ALLOW, BLOCK)}
+    cases = {made_up_url(at, kind): kind for at in range(500, 530) for kind in (ALLOW, BLOCK)}
     cases |= {None: ALLOW, "": ALLOW, made_up_url(1, BLOCK) * 30_000: BLOCK}
     cases |= {"http://win-casino.example/click?bonus=1": ALLOW}
     urls = with_clashing_columns(pages(spark, [*cases, None]), "host", "verdict", "block_chance")
@@ -65,7 +65,8 @@ def test_without_both_verdicts_all_is_allowed(spark, rows):
 
 def test_the_query_matches_plain_string_handling(spark, sample_dir, sample):
     def expected(page_id, url):
-        host, slash, path = (url or "").partition("://")[2].split("#")[0].split("?")[0].partition("/")
+        address = (url or "").partition("://")[2].split("#")[0].split("?")[0]
+        host, slash, path = address.partition("/")
         host, path = host.lower(), slash + path
         fitting = [
             rule.host + rule.path
