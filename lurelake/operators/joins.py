@@ -112,7 +112,7 @@ def prefilter(keys: DataFrame) -> Prefilter:
 
 
 def semi_join(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match ``keys``. The table is shuffled only if these are too many to broadcast."""
+    """The rows that match ``keys``. They are shuffled only if the keys cannot be broadcast."""
     distinct, size = distinct_keys(keys)
     wanted = distinct if size > BROADCAST_BYTES else F.broadcast(distinct)
     return table.join(wanted, keys.columns, "left_semi")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lurelake.operators import baseline, entities, forecast_runs, geo, neural, series
 from lurelake.operators.events import valid_events

@@ -109,8 +109,9 @@ def merge_commands(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_any_case(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts and commands after a merge that takes other case or accents for a repeat."""
-    store, kinds = Store(spark, folder).working_copy(), [*events.LOGIN_KINDS, "command"]
-    with ingest.as_batch(spark, events.events_of_kinds(read_log_table(spark, folder), kinds)) as batch:
+    store = Store(spark, folder).working_copy()
+    typed = events.events_of_kinds(read_log_table(spark, folder), [*events.LOGIN_KINDS, "command"])
+    with ingest.as_batch(spark, typed) as batch:
         merges = (ingest.merge_auth_attempts, ingest.merge_commands)
         run_together(spark, [partial(merge, store, batch, ignore_case=True) for merge in merges])
     attempts, commands = (

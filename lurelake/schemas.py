@@ -66,7 +66,7 @@ class Layout:
 
     def changes(self, name: str, *values: str) -> Layout:
         """The layout of a table that records new ``values`` for rows of this one."""
-        return Layout(name, {column: self.columns[column] for column in self.key + values}, self.key)
+        return Layout(name, {own: self.columns[own] for own in self.key + values}, self.key)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(0)).limit(0)

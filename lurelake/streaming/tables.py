@@ -62,7 +62,8 @@ class MonitorTable(Table):
     def write_unseen(self, rows: DataFrame, number: int) -> DataFrame:
         """:meth:`write` for those of ``rows`` whose key no earlier micro-batch brought."""
         key = list(self.layout.key)
-        return self.write(rows.join(self.latest_matching(rows, key, number), key, "left_anti"), number)
+        seen = self.latest_matching(rows, key, number)
+        return self.write(rows.join(seen, key, "left_anti"), number)
 
     def merge_own_batches(self) -> None:
         """Fold the batches that this object has made since the last call into the last of them.

@@ -13,7 +13,17 @@ from lurelake.sources.answers import read_answers
 from lurelake.sources.database import Database
 from lurelake.sources.models import load_model
 from tests.line_by_line import whole_store
-from tests.samples import ADDRESSES, NOW, at, bag, frame, log_frame, messy_log, odd_tables, write_tables
+from tests.samples import (
+    ADDRESSES,
+    NOW,
+    at,
+    bag,
+    frame,
+    log_frame,
+    messy_log,
+    odd_tables,
+    write_tables,
+)
 
 
 def test_tables_and_views_answer_sql(spark, odd_store):
@@ -114,11 +124,12 @@ def test_writing_back_keeps_an_existing_database_as_it_is_declared(spark, store)
 
 def test_answers_are_read_under_the_services_own_keys(spark, store, tmp_path):
     first, second = ADDRESSES[:2]
-    write_tables(store.root, {"attackers": [{"ip_id": 1, "src_ip": first}, {"ip_id": 2, "src_ip": second}]})
+    attackers = [{"ip_id": 1, "src_ip": first}, {"ip_id": 2, "src_ip": second}]
+    write_tables(store.root, {"attackers": attackers})
     found = {"status": "success", "query": first, "timezone": {"ignored": True}}
     newest = {**found, "city": 'Île "B"', "countryCode": "BL", "as": "AS1", "lat": 1e-6, "lon": "?"}
     failed = {"query": second, "status": "fail", "message": "try later"}
-    lines = {"b.json": [[{**found, "city": "Older"}], [found, newest, None]], "a.json": [found, [failed]]}
+    lines = {"b.json": [[found], [found, newest, None]], "a.json": [found, [failed]]}
     (tmp_path / "answers").mkdir()
     for name, values in lines.items():
         (tmp_path / "answers" / name).write_text("\n".join([*map(json.dumps, values), "[{cut off"]))

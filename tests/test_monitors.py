@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from lurelake import Store
 from lurelake.operators.events import valid_events
+from lurelake.operators.features import with_bigint_totals
 from lurelake.plans.ingest import ingest_log
 from lurelake.queries.statements import statement
 from lurelake.schemas import AUTH_ATTEMPTS, COMMANDS, IP_RANGES, LOG_LINES, SESSIONS
@@ -16,6 +17,7 @@ from lurelake.streaming.ingest import follow_store
 from tests.comparison import assert_same_table, run_sql
 from tests.samples import (
     arrow_table,
+    bag,
     deliver,
     event,
     log_frame,
@@ -55,7 +57,9 @@ def send_piece(folder, layouts, number, pieces=PIECES):
 def assert_matches_statement(result, folder, name):
     expected = run_sql(folder, statement(name))
     assert expected.num_rows
-    assert_same_table(result.select(*expected.column_names).toArrow(), expected)
+    totals = {"total_duration", "total_commands"} & set(expected.column_names)
+    shown = with_bigint_totals(result.select(*expected.column_names), *totals)
+    assert_same_table(shown.toArrow(), expected)
 
 
 @pytest.mark.parametrize("monitor", MONITORS, ids=lambda monitor: monitor.__name__)

@@ -52,7 +52,7 @@ def busy_log(spark, first, count, time):
     return spark.range(first, first + count).select(F.col("id").alias("seq"), line.alias("line"))
 
 
-def test_small_jobs_shuffle_nothing_of_a_large_history(spark, store, tmp_path, shuffled_by, settings):
+def test_small_jobs_do_not_shuffle_the_history(spark, store, tmp_path, shuffled_by, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     def small_batch(first):
@@ -64,7 +64,8 @@ def test_small_jobs_shuffle_nothing_of_a_large_history(spark, store, tmp_path, s
     assert small_batch(15) < 2 * early < history / 100
 
     tables, quiet_hour = (store.auth_attempts, store.sessions, store.attackers), Period.ending(NOW)
-    assert shuffled_by(lambda: activity.latest_logins(*tables, quiet_hour).collect()) < history / 100
+    feed = shuffled_by(lambda: activity.latest_logins(*tables, quiet_hour).collect())
+    assert feed < history / 100
     compact, purged = Store(spark, tmp_path / "compact"), Store(spark, tmp_path / "purged")
     compact_store(store, compact)
     target = compact.attackers.where("src_ip = '3a00::0'")
