@@ -4,7 +4,7 @@ import corpus_pipeline
 from lurelake.llm import queries
 from lurelake.llm.scratch import result_table
 from lurelake.session import small_table
-from tests.llm.corpus import assert_carried, prose, with_clashing_columns
+from tests.llm.corpus import assert_carried, in_any_order, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose("item", 30)
@@ -19,7 +19,7 @@ def folder(spark, tmp_path):
 
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
     clean = {at: f"{prose(at, 60)}\n{prose(-at - 1000, 60)}" for at in range(80)}
-    clean[80] = prose(80, 50_000)
+    clean |= {80: prose(80, 50_000), None: prose("no id", 60)}
     planted = {
         100: prose(100, 80, "абвгдеж"),
         101: None,
@@ -46,7 +46,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
         "decontamination": {106},
         "sentencepiece": set(),
     }
-    assert sorted(row[:2] for row in found) == [*clean.items(), (104, prose(104, 60))]
+    expected = [*clean.items(), (104, prose(104, 60))]
+    assert in_any_order(row[:2] for row in found) == in_any_order(expected)
     model = queries.piece_model()
     assert all(row.ids == model.encode(row.text) and row.restores for row in found)
     assert all(row.n_chars == len(row.text) for row in found)
