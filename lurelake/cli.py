@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -101,10 +102,11 @@ def _backfill(store: Store, args: Namespace) -> None:
     RANGES,
     ANY_CASE,
     option("--position", "folder that keeps the place in the log (default: in the store)"),
+    option("--interval", "time between batches, such as '5 minutes' (default: 10 seconds)"),
 )
 def _live_ingest(store: Store, args: Namespace) -> None:
     """Keep the store current from arriving log files."""
-    source, ranges = _log_source(args), _ip_ranges(store, args)
+    source, ranges = replace(_log_source(args), interval=args.interval), _ip_ranges(store, args)
     running = live_ingest(source, store, ranges, not args.once, args.position, args.ignore_case)
     print(f"{running.result()} routed events")
 
