@@ -130,14 +130,15 @@ def _first_holders(rows: DataFrame, value: str) -> DataFrame:
 def _sign(
     width: int, scheme: PartEnum, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The signatures of texts. All but one holder of a signature in a slice are marked as twins."""
+    """The signatures of texts. All but two holders of a signature in a slice are marked as twins."""
     for batch in batches:
         for part in slices(batch["text"]):
             signed = [scheme.signatures(own) for own in shingle_sets(batch["text"][part], width)]
             signatures = np.concatenate(signed)
-            is_twin = np.ones(len(signatures), bool)
-            is_twin[np.unique(signatures, return_index=True)[1]] = False
             ids = np.repeat(batch["doc_id"][part].to_numpy(), list(map(len, signed)))
+            in_order = np.argsort(signatures, kind="stable")
+            is_twin = np.zeros(len(signatures), bool)
+            is_twin[in_order[2:]] = signatures[in_order[2:]] == signatures[in_order[:-2]]
             yield pa.record_batch({"signature": signatures, "doc_id": ids, "is_twin": is_twin})
 
 
@@ -145,7 +146,7 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFr
     """``signature, doc_id`` for the signatures that have several holders, in a single shuffle.
 
     Twins are known to be shared and are scattered by their ids. So however hot a signature is, only
-    one row per slice of texts gathers in its task.
+    two rows per slice of texts gather in its task.
     """
     signed = (
         texts.where("doc_id IS NOT NULL")

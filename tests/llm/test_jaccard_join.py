@@ -77,6 +77,14 @@ def test_near_copies_and_odd_rows_match_brute_force(spark, monkeypatch, width, p
     assert in_any_order(found) == in_any_order(by_brute_force(rows, width, percent))
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_lone_pairs_link_whether_or_not_they_share_a_task(spark, partitions):
+    chance = random.Random(9)
+    rows = [(at, edited(prose(at // 2, 150), 1, chance)) for at in range(200)]
+    found = similar_documents(documents(spark, rows).repartition(partitions)).collect()
+    assert sorted(row.component_id for row in found) == [at - at % 2 for at in range(200)]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     def words(prefix, count):
         return " ".join(f"{prefix}{at}" for at in range(count))
