@@ -105,7 +105,9 @@ def _north_american_phone(value: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", value)
     country, number = digits[:-10], digits[-10:]
     choices = [string.digits] * 10
-    choices[0], choices[3] = "23456789", "01" if number[3] in "01" else "23456789"
+    # No real area code or exchange starts with 0 or 1, so a valid number stays valid.
+    for first in (0, 3):
+        choices[first] = "01" if number[first] in "01" else "23456789"
     return _refilled(value, [*country, *permute_fields(number, choices, key, "phone 1")])
 
 
@@ -168,9 +170,7 @@ FORMATS = (
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format(
         "phone",
-        _number(
-            r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1 ?[2-9]\d{9}"
-        ),
+        _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"),
         _north_american_phone,
     ),
     Format("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),

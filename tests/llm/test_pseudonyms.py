@@ -19,6 +19,7 @@ VALUES = {
     "219-09-9999": "ssn",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
+    "(017) 555-0143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip",
     "2020-02-29": "date",
@@ -35,6 +36,11 @@ def digits(value):
     return re.sub(r"\D", "", value)
 
 
+def passes_luhn(number):
+    card = list(map(int, number))
+    return (sum(card[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[::2])) % 10 == 0
+
+
 def pseudonyms_of(spark, key):
     values = list(VALUES)
     docs = documents(spark, [(at, f"🙂 é {value}. End") for at, value in enumerate(values)])
@@ -54,8 +60,7 @@ def test_pseudonyms_are_valid_keep_their_format_and_stay_linked(spark):
     new = pseudonyms_of(spark, KEY)
     assert all(new[old] != old and shape(new[old]) == shape(old) for old in VALUES)
 
-    card = [int(digit) for digit in new["4111111111111111"]]
-    assert (sum(card[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[::2])) % 10 == 0
+    assert passes_luhn(new["4111111111111111"])
     iban = new["GB82 WEST 1234 5698 7654 32"].replace(" ", "")
     assert int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.ip_address(new["192.0.2.17"])
@@ -94,4 +99,6 @@ def test_the_query_changes_personal_data_and_nothing_else(spark, sample_dir, sam
     assert len(found) == len(texts) and any(row.pii_spans for row in found)
     for doc_id, text, _ in found:
         assert personal.sub("", text) == personal.sub("", texts[doc_id])
-        assert not set(personal.findall(text)) & set(personal.findall(texts[doc_id]))
+        for old, new in zip(personal.findall(texts[doc_id]), personal.findall(text), strict=True):
+            is_look_alike = old.isdigit() and not passes_luhn(old)
+            assert (new == old) == is_look_alike
