@@ -11,8 +11,8 @@ from lurelake.functions.evaluation import evaluated_once
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column, with null as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def lower_ascii(text: Column) -> Column:

@@ -43,7 +43,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("The key must not be empty.")
-    text = F.col("text").cast("string")
+    text = F.make_valid_utf8(F.col("text").cast("string"))
     return with_fields(docs, per_slice(partial(_pseudonymize_slice, key), text, _RESULT))
 
 

@@ -38,6 +38,12 @@ def test_a_very_long_text_comes_back_whole(spark, model):
     assert (found.ids, found.decoded) == (model.encode(text), text)
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, model):
+    # The text is deliberately corrupted for the test.
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert round_trip(docs, model, chunk_table(docs, model)).select("decoded").first()[0] == "a�b"
+
+
 def test_odd_ids_decode(spark, model):
     word = model.encode("word")
     rows = small_table(spark, [(None,), ([],), ([None, -1, 10**6, *word],)], "ids array<bigint>")
