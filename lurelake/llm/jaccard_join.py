@@ -130,7 +130,7 @@ def _first_holders(rows: DataFrame, value: str) -> DataFrame:
 def _sign(
     width: int, scheme: PartEnum, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The signatures of texts. All but two holders of a signature in a slice are marked as twins."""
+    """The signatures of texts. In a slice, all but two holders of one are marked as twins."""
     for batch in batches:
         for part in slices(batch["text"]):
             signed = [scheme.signatures(own) for own in shingle_sets(batch["text"][part], width)]
