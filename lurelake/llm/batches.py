@@ -7,12 +7,16 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2**21
+Batches = Iterator[pa.RecordBatch]
+
+SLICE_BYTES = 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -20,11 +24,19 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // limit, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(values)])
+    yield from map(slice, starts, [*starts[1:], len(values)])
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back freed memory, which an idle worker would keep through all later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_slice(function: Callable[[pa.Array], Sequence], values: Column, schema: str) -> Column:
     """Apply ``function`` to slices of a column. It returns one array per field of ``schema``."""
+    _prefer_small_batches(SparkSession.active())
     returns = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(returns))
 
@@ -39,6 +51,12 @@ def per_slice(function: Callable[[pa.Array], Sequence], values: Column, schema:
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
+def per_batch(function: Callable[[Batches], Batches], rows: DataFrame, schema: str) -> DataFrame:
+    """Map each task's batches of ``rows`` to any number of batches of ``schema``."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of non-null texts, and the offsets of their starts and of the last end."""
     wide = texts.cast(pa.large_binary())
@@ -51,3 +69,13 @@ def as_lists(rows: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as Arrow lists."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
     return pa.ListArray.from_arrays(offsets, rows.ravel())
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session has chosen a batch size.
+
+    Batches are copied outside the heap on both sides, so with whole documents as rows Spark's
+    default size can take more than an executor's memory overhead. No result depends on the size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelake.llm.balance import heaviest
-from lurelake.llm.batches import as_lists, slices
+from lurelake.llm.batches import Batches, as_lists, per_batch, slices
 from lurelake.llm.hashing import chain
 from lurelake.llm.scratch import scratch_tables
 
@@ -118,9 +118,9 @@ def fit_char_models(
     """
     if order < 2:
         raise ValueError("order must be at least 2.")
+    schema = "label string, fold int, gram array<int>, count bigint"
     counted = (
-        _in_folds(examples)
-        .mapInArrow(partial(_count, order), "label string, fold int, gram array<int>, count bigint")
+        per_batch(partial(_count, order), _in_folds(examples), schema)
         .groupBy("label", "gram")
         .agg(F.array(*(F.expr(f"sum(if(fold = {at}, count, 0))") for at in _FOLDS)).alias("counts"))
         .select(
@@ -149,14 +149,14 @@ def fit_char_models(
 def held_out_entropies(examples: DataFrame, by_fold: Sequence[CharModels]) -> DataFrame:
     """Each example's ``label``, ``length``, and ``entropies`` under the other fold's models."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches) -> Batches:
         for label, fold, texts in _slices_by_model(batches):
             entropies, lengths = by_fold[1 - fold].cross_entropy(texts)
             columns = [pa.repeat(label, len(texts)), lengths, as_lists(entropies)]
             yield pa.record_batch(columns, ["label", "length", "entropies"])
 
     schema = "label string, length bigint, entropies array<double>"
-    return _in_folds(examples).mapInArrow(score, schema)
+    return per_batch(score, _in_folds(examples), schema)
 
 
 class _GramBlock(NamedTuple):
@@ -207,7 +207,7 @@ def _in_folds(examples: DataFrame) -> DataFrame:
     return examples.selectExpr("label", "int(pmod(xxhash64(text), 2)) AS fold", "text")
 
 
-def _slices_by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array]]:
+def _slices_by_model(batches: Batches) -> Iterator[tuple[str, int, pa.Array]]:
     for batch in batches:
         for label, fold in set(zip(batch["label"].to_pylist(), batch["fold"].to_pylist())):
             is_own = pc.and_(pc.equal(batch["label"], label), pc.equal(batch["fold"], fold))
@@ -216,7 +216,7 @@ def _slices_by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, i
                 yield label, fold, texts[part]
 
 
-def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(order: int, batches: Batches) -> Batches:
     for label, fold, texts in _slices_by_model(batches):
         for block in _gram_blocks(texts, order):
             counts = {

@@ -13,7 +13,6 @@ blocks, so no link that matters to a component is lost.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelake.llm.balance import balanced_join, broadcast_if_small
-from lurelake.llm.batches import per_slice, slices
+from lurelake.llm.batches import Batches, per_batch, per_slice, release_memory, slices
 from lurelake.llm.columns import document_key, whole_text, with_fields, with_findings
 from lurelake.llm.components import connected_components, lowest_linked
 from lurelake.llm.hashing import chain, word_hashes
@@ -35,7 +34,7 @@ BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 2**20
 
 _WHITESPACE = b" \t\n\v\f\r"
-_MATRIX_CELLS = 2**22
+_MATRIX_CELLS = 2**21
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -127,9 +126,7 @@ def _first_holders(rows: DataFrame, value: str) -> DataFrame:
     return rows.groupBy(value).agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
 
 
-def _sign(
-    width: int, scheme: PartEnum, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _sign(width: int, scheme: PartEnum, batches: Batches) -> Batches:
     """The signatures of texts. In a slice, all but two holders of one are marked as twins."""
     for batch in batches:
         for part in slices(batch["text"]):
@@ -148,13 +145,10 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFr
     Twins are known to be shared and are scattered by their ids. So however hot a signature is, only
     two rows per slice of texts gather in its task.
     """
-    signed = (
-        texts.where("doc_id IS NOT NULL")
-        .select("doc_id", "text")
-        .mapInArrow(partial(_sign, width, scheme), "signature long, doc_id long, is_twin boolean")
-        .selectExpr(
-            "signature", "if(is_twin, doc_id, NULL) AS twin", "if(is_twin, NULL, doc_id) AS other"
-        )
+    identified = texts.where("doc_id IS NOT NULL").select("doc_id", "text")
+    schema = "signature bigint, doc_id bigint, is_twin boolean"
+    signed = per_batch(partial(_sign, width, scheme), identified, schema).selectExpr(
+        "signature", "if(is_twin, doc_id, NULL) AS twin", "if(is_twin, NULL, doc_id) AS other"
     )
     holders = F.count("*").over(Window.partitionBy("signature", "twin"))
     shared = signed.withColumn("holders", holders).where("twin IS NOT NULL OR holders > 1")
@@ -248,7 +242,7 @@ def _links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _compare_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(percent: int, batches: Batches) -> Batches:
     for batch in batches:
         links = [np.empty((2, 0), np.int64)]
         for tile in batch["members"]:
@@ -257,6 +251,7 @@ def _compare_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             sets = [np.frombuffer(own, np.uint64) for own in members.field("shingles").to_pylist()]
             linked = ids[lowest_linked(len(ids), *_similar_pairs(sets, percent))]
             links.append(np.stack([ids, linked])[:, ids != linked])
+        release_memory()
         yield pa.record_batch(list(np.concatenate(links, axis=1)), ["doc_id", "linked_id"])
 
 

@@ -9,7 +9,6 @@ slice of texts that holds it, which costs far less than shuffling the corpus to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lurelake.llm.balance import heaviest
-from lurelake.llm.batches import per_slice, slices, text_bytes
+from lurelake.llm.batches import Batches, per_batch, per_slice, slices, text_bytes
 from lurelake.llm.columns import whole_text, with_fields
 from lurelake.llm.scratch import scratch_tables
 
@@ -51,15 +50,14 @@ def chunk_table(docs: DataFrame, model: SentencePieceProcessor, size: int = 250_
     It serves any corpus, since what it holds changes the speed of encoding and never the ids.
     """
 
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def recurring(batches: Batches) -> Batches:
         for batch in batches:
             for part in slices(batch["text"]):
                 chunk, count = _chunks(model, batch["text"][part]).values.value_counts().flatten()
                 yield pa.record_batch({"chunk": chunk, "count": count}).filter(pc.greater(count, 1))
 
     counts = (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(recurring, "chunk string, count bigint")
+        per_batch(recurring, docs.select(whole_text().alias("text")), "chunk string, count bigint")
         .where(F.octet_length("chunk") <= LONGEST_TABLE_CHUNK)
         .groupBy("chunk")
         .agg(F.sum("count").alias("count"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.llm.balance import broadcast_if_small
-from lurelake.llm.batches import per_slice, slices
+from lurelake.llm.batches import Batches, per_slice, slices
 from lurelake.llm.columns import whole_text, with_fields
 from lurelake.llm.hashing import chain, word_hashes
 from lurelake.llm.scratch import Save, scratch_tables
@@ -117,9 +117,7 @@ def _shards(docs: DataFrame, labels: DataFrame, most_examples: int, save: Save)
     return examples.groupBy(F.pmod("draw", F.lit(count))).agg(in_order).select("examples")
 
 
-def _learn(
-    learner: Ftrl, start: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _learn(learner: Ftrl, start: np.ndarray, batches: Batches) -> Batches:
     """Per shard, how one online pass over its examples changes ``z`` and ``n``."""
     for batch in batches:
         for shard in batch["examples"]:
