@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
     Roots themselves get no row, and links with a null end are ignored. No round adds to the
     number of links, and a chain of n nodes takes about log n rounds.
     """
-    edges = save(_downward(links))
+    edges, steps = save(_downward(links)), cycle([_small_star, _large_star])
     while not _is_star_forest(edges):
-        edges = save(_large_star(save(_small_star(edges))))
+        edges = save(next(steps)(edges))
     return edges
 
 

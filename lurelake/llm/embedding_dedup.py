@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.llm.balance import balanced_join
-from lurelake.llm.batches import as_lists, per_slice
+from lurelake.llm.batches import Batches, as_lists, per_slice
 from lurelake.llm.components import connected_components, lowest_linked
 from lurelake.llm.scratch import Save, result_table, scratch_tables
 from lurelake.operators.numbering import number_rows
@@ -32,7 +32,7 @@ from lurelake.operators.numbering import number_rows
 # The axes are found among this many leading components, which bounds the covariance matrix.
 MOST_COMPONENTS = 512
 
-_FAN_OUT_BITS = 4
+_FAN_OUT_BITS = 8
 _LEAF_VECTORS = 256
 _ROUNDING = 1e-9
 
@@ -74,7 +74,7 @@ def close_blocks(blocks: DataFrame, radius: float, dimensions: int) -> DataFrame
     Each round splits the pairs of intervals that are left into pairs of shorter intervals.
     """
     boxes = number_rows(blocks.select("space", "block", "low", "high"), ["block"])
-    levels = max(1, math.ceil(boxes.count().bit_length() / _FAN_OUT_BITS))
+    levels = max(1, math.ceil(blocks.count().bit_length() / _FAN_OUT_BITS))
     gap = " + ".join(
         f"pow(greatest(a.low[{axis}] - b.high[{axis}], b.low[{axis}] - a.high[{axis}], 0), 2)"
         for axis in range(dimensions)
@@ -136,7 +136,7 @@ def _principal_axes(distinct: DataFrame, dimensions: int) -> np.ndarray:
     """The directions of greatest variance over all distinct unit vectors, as columns."""
     width = min(distinct.selectExpr("max(size(embedding))").first()[0] or 1, MOST_COMPONENTS)
 
-    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_moments(batches: Batches) -> Batches:
         sums = np.zeros((width + 1, width + 1))
         for batch in batches:
             extended = np.insert(_unit_vectors(batch["embedding"], width), 0, 1, axis=1)
@@ -161,7 +161,7 @@ def _grid_ordered_blocks(
         points = _unit_vectors(embeddings, len(axes)) @ axes
         return [as_lists(np.floor(points / radius).astype(np.int32))]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         for batch in batches:
             ends = pc.run_end_encode(batch["space"]).run_ends.to_pylist()
             for first, end in pairwise([0, *ends]):
@@ -219,8 +219,8 @@ def _close_leaves(
 
 
 def _join_blocks(
-    axes: np.ndarray, radius: float, threshold: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    axes: np.ndarray, radius: float, threshold: float, batches: Batches
+) -> Batches:
     """Per pair of blocks, one row for each linked vector: its links and one id that it reaches."""
     for batch in batches:
         for members, others in zip(batch["members"], batch["others"]):
