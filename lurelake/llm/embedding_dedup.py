@@ -189,12 +189,13 @@ def _grid_ordered_blocks(
 
 
 def _with_contents(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The members of both blocks of each pair; ``others`` is empty if it is one block twice."""
-    return (
-        pairs.join(blocks.selectExpr("block AS first", "members"), "first")
-        .join(blocks.selectExpr("block AS second", "members AS others"), "second")
-        .selectExpr("members", "if(first = second, slice(others, 1, 0), others) AS others")
-    )
+    """The members of each pair's one or two blocks.
+
+    They are gathered by pair, so a block that meets very many others burdens no single task.
+    """
+    sides = pairs.selectExpr("*", "explode(array_distinct(array(first, second))) AS block")
+    gathered = sides.join(blocks, "block").groupBy("first", "second")
+    return gathered.agg(F.collect_list("members").alias("pair")).select("pair")
 
 
 def _close_leaves(
@@ -223,14 +224,14 @@ def _join_blocks(
 ) -> Batches:
     """Per pair of blocks, one row for each linked vector: its links and one id that it reaches."""
     for batch in batches:
-        for members, others in zip(batch["members"], batch["others"]):
-            both = pa.concat_arrays([members.values, others.values])
+        for pair in batch["pair"]:
+            both = pair.values.flatten()
             ids, copies = (both.field(name).to_numpy() for name in ("vec_id", "count"))
             embeddings = both.field("embedding")
             units = _unit_vectors(embeddings, len(embeddings[0]))
             points = _unit_vectors(embeddings, len(axes)) @ axes
-            first = range(len(members))
-            second = range(len(members), len(both)) or first
+            first = range(len(pair[0]))
+            second = range(len(first), len(both)) or first
             links, lowest = np.zeros(len(both), np.int64), np.arange(len(both))
             for a, b in _close_leaves(points, radius, first, second):
                 is_link = units[a] @ units[b].T >= threshold
