@@ -23,14 +23,14 @@ from lurelake.functions.lstm import Network
 from lurelake.functions.numbers import require_between
 from lurelake.functions.times import add_hours, hours_between
 from lurelake.operators import baseline
+from lurelake.operators.numbering import number_rows
 from lurelake.operators.series import WINDOW_HOURS, fill_hours, training_windows, with_ages
 from lurelake.session import materialize
 
 MODEL_NAME = "lstm_recursive"
 HELD_OUT_HOURS = 72
 
-# Series are hashed to tasks. With this many tasks each, they seldom queue behind one another.
-_TASKS_PER_SERIES = 3
+# Each series gets a task of its own, up to this many for each core.
 _MOST_TASKS_PER_CORE = 32
 
 _NOTE = """CASE WHEN path IS NOT NULL THEN 'LSTM forecast; bands follow its training error.'
@@ -200,14 +200,16 @@ def _per_series(
         rows = [{**key, **row} for row in work(own.sort_by("hour_start"))]
         return pa.Table.from_pylist(rows, arrow_schema)
 
-    if keys:
-        # Training is heavy on little data, so adaptive execution must not merge tasks by their
-        # size. It leaves a fixed count alone.
-        windows = materialize(windows)
-        series = windows.select(*keys).distinct().count()
-        most_tasks = _MOST_TASKS_PER_CORE * windows.sparkSession.sparkContext.defaultParallelism
-        windows = windows.repartition(min(_TASKS_PER_SERIES * series + 1, most_tasks), *keys)
-    return windows.groupBy(*keys).applyInArrow(run, schema)
+    if not keys:
+        return windows.groupBy().applyInArrow(run, schema)
+    # Training is heavy on little data, so series are dealt to tasks in turn, the longest first.
+    windows = materialize(windows.withColumn("_series", F.struct(*keys)))
+    numbered = number_rows(windows.groupBy("_series").count(), [F.desc("count"), "_series"])
+    most_tasks = _MOST_TASKS_PER_CORE * windows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(numbered.count(), most_tasks), 1)
+    turns = numbered.selectExpr("_series", f"int((row_no - 1) % {tasks}) AS _task")
+    dealt = windows.join(turns, "_series").repartitionById(tasks, "_task")
+    return dealt.groupBy("_task", *keys).applyInArrow(run, schema)
 
 
 def _unpack(windows: pa.Table) -> tuple[np.ndarray, np.ndarray, int, int]:
