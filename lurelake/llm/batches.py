@@ -20,7 +20,12 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts, or lists, into runs of about ``limit`` bytes or elements. No value is split."""
+    """Cut texts, or lists, into runs of about ``limit`` bytes or elements. No value is split.
+
+    Structs are measured by their first field.
+    """
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // limit, prepend=-1)).tolist()

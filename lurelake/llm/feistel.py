@@ -5,37 +5,47 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 ROUNDS = 10
 
 
-def permute(value: int, size: int, key: bytes, tweak: str) -> int:
+def permute(value: int, size: int, key: bytes, tweak: str, inverse: bool = False) -> int:
     """The image of ``value`` in a permutation of ``range(size)`` chosen by ``key`` and ``tweak``.
 
-    The network permutes the next even number of bits, and is run until its output is in range.
+    The network permutes the next even number of bits, and is run until its output is in range. Its
+    ``inverse`` takes the halves and the rounds in the opposite order.
     """
     half_bits = max(((size - 1).bit_length() + 1) // 2, 1)
     half_bytes, mask = (half_bits + 7) // 8, 2**half_bits - 1
     keyed = hashlib.shake_256(hashlib.sha256(key).digest() + f"{tweak}/{size:x}/".encode())
+    step = -1 if inverse else 1
     while True:
-        left, right = value >> half_bits, value & mask
-        for number in range(ROUNDS):
+        left, right = (value >> half_bits, value & mask)[::step]
+        for number in range(ROUNDS)[::step]:
             function = keyed.copy()
             function.update(bytes([number]) + right.to_bytes(half_bytes, "big"))
             left, right = right, left ^ (int.from_bytes(function.digest(half_bytes), "big") & mask)
-        value = left << half_bits | right
+        high, low = (left, right)[::step]
+        value = high << half_bits | low
         if value < size:
             return value
 
 
-def permute_fields(values: Sequence, choices: Sequence[Sequence], key: bytes, tweak: str) -> list:
-    """Permute the tuples whose every field is one of its ``choices``, as one mixed-radix number."""
-    number = 0
-    for value, own in zip(values, choices, strict=True):
-        number = number * len(own) + own.index(value)
-    number = permute(number, math.prod(map(len, choices)), key, tweak)
-    fields = []
-    for own in reversed(choices):
-        number, at = divmod(number, len(own))
-        fields.append(own[at])
-    return fields[::-1]
+class Cipher(NamedTuple):
+    """The permutations that a key chooses, or their inverses."""
+
+    key: bytes
+    inverse: bool = False
+
+    def fields(self, values: Sequence, choices: Sequence[Sequence], tweak: str) -> list:
+        """Permute the tuples whose every field is among its ``choices``, as mixed-radix numbers."""
+        number = 0
+        for value, own in zip(values, choices, strict=True):
+            number = number * len(own) + own.index(value)
+        number = permute(number, math.prod(map(len, choices)), self.key, tweak, self.inverse)
+        fields = []
+        for own in reversed(choices):
+            number, at = divmod(number, len(own))
+            fields.append(own[at])
+        return fields[::-1]

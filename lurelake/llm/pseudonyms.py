@@ -16,12 +16,12 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.llm.batches import per_slice
 from lurelake.llm.columns import with_fields
-from lurelake.llm.feistel import permute_fields
+from lurelake.llm.feistel import Cipher
 
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
@@ -39,12 +39,32 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     and so do null and empty texts. Every row is rewritten on its own, repeated or not, and no rows
     give no rows.
 
-    Whoever has ``key`` can undo the pseudonyms, and texts stay linked only under the same key.
+    Whoever has ``key`` can :func:`restore` the texts, which stay linked only under the same key.
     """
+    rewrite = partial(_pseudonymize_slice, _cipher(key, inverse=False))
+    return with_fields(docs, per_slice(rewrite, _text(), _RESULT))
+
+
+def restore(docs: DataFrame, key: bytes) -> DataFrame:
+    """Undo :func:`pseudonymize`: put the real values back into ``text`` at its ``pii_spans``.
+
+    A null text stays null. A span that is null, starts before the end of the one before, or holds
+    no valid value of its kind is skipped. Every row is rewritten on its own, and no rows give no
+    rows. A wrong key gives other pseudonyms, not an error.
+    """
+    rewrite = partial(_restore_slice, _cipher(key, inverse=True))
+    marked = F.struct(_text().alias("text"), F.col("pii_spans").alias("spans"))
+    return with_fields(docs, per_slice(rewrite, marked, "text string"))
+
+
+def _cipher(key: bytes, inverse: bool) -> Cipher:
     if not key:
         raise ValueError("The key must not be empty.")
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    return with_fields(docs, per_slice(partial(_pseudonymize_slice, key), text, _RESULT))
+    return Cipher(key, inverse)
+
+
+def _text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string"))
 
 
 def _refilled(template: str, characters: Iterable[str]) -> str:
@@ -56,20 +76,22 @@ def _refilled(template: str, characters: Iterable[str]) -> str:
     )
 
 
-def _scrambled(value: str, key: bytes, tweak: str) -> str:
+def _scrambled(value: str, cipher: Cipher, tweak: str) -> str:
     """Permute the values with the same pattern of letters, digits and other characters."""
     symbols = list(filter(str.isalnum, value.lower()))
     choices = [string.digits if old.isdigit() else string.ascii_lowercase for old in symbols]
-    return _refilled(value, permute_fields(symbols, choices, key, tweak))
+    return _refilled(value, cipher.fields(symbols, choices, tweak))
 
 
-def _email(value: str, key: bytes) -> str:
+def _email(value: str, cipher: Cipher) -> str:
     mailbox, host = value.split("@")
     domain, ending = host.rsplit(".", 1)
-    return f"{_scrambled(mailbox, key, host.lower())}@{_scrambled(domain, key, 'domain')}.{ending}"
+    moved_host = f"{_scrambled(domain, cipher, 'domain')}.{ending}"
+    real_host = moved_host if cipher.inverse else host
+    return f"{_scrambled(mailbox, cipher, real_host.lower())}@{moved_host}"
 
 
-def _iban(value: str, key: bytes) -> str | None:
+def _iban(value: str, cipher: Cipher) -> str | None:
     def check_digits(account: str) -> str:
         number = "".join(str(int(symbol, 36)) for symbol in account + plain[:2])
         return f"{98 - int(number) * 100 % 97:02}"
@@ -77,7 +99,7 @@ def _iban(value: str, key: bytes) -> str | None:
     plain = value.replace(" ", "")
     if len(plain) < 15 or plain[2:4] != check_digits(plain[4:]):
         return None
-    account = _scrambled(plain[4:], key, f"iban {plain[:2]}")
+    account = _scrambled(plain[4:], cipher, f"iban {plain[:2]}")
     return _refilled(value, plain[:2] + check_digits(account) + account)
 
 
@@ -86,66 +108,82 @@ def _luhn_digit(payload: str) -> str:
     return str(-sum(digit if at % 2 else sum(divmod(2 * digit, 10)) for at, digit in digits) % 10)
 
 
-def _card(value: str, key: bytes) -> str | None:
+def _card(value: str, cipher: Cipher) -> str | None:
     digits = re.sub(r"\D", "", value)
     if not 13 <= len(digits) <= 19 or digits[-1] != _luhn_digit(digits[:-1]):
         return None
-    payload = digits[0] + _scrambled(digits[1:-1], key, f"card {digits[0]}")
+    payload = digits[0] + _scrambled(digits[1:-1], cipher, f"card {digits[0]}")
     return _refilled(value, payload + _luhn_digit(payload))
 
 
-def _social_security(value: str, key: bytes) -> str | None:
+def _social_security(value: str, cipher: Cipher) -> str | None:
     fields, choices = list(map(int, value.split("-"))), [_SSN_AREAS, range(1, 100), range(1, 10**4)]
     if not all(field in own for field, own in zip(fields, choices)):
         return None
-    return "{:03}-{:02}-{:04}".format(*permute_fields(fields, choices, key, "ssn"))
+    return "{:03}-{:02}-{:04}".format(*cipher.fields(fields, choices, "ssn"))
 
 
-def _north_american_phone(value: str, key: bytes) -> str:
+def _north_american_phone(value: str, cipher: Cipher) -> str:
     digits = re.sub(r"\D", "", value)
     country, number = digits[:-10], digits[-10:]
     choices = [string.digits] * 10
     # No real area code or exchange starts with 0 or 1, so a valid number stays valid.
     for first in (0, 3):
         choices[first] = "01" if number[first] in "01" else "23456789"
-    return _refilled(value, [*country, *permute_fields(number, choices, key, "phone 1")])
+    return _refilled(value, [*country, *cipher.fields(number, choices, "phone 1")])
 
 
-def _international_phone(value: str, key: bytes) -> str:
+def _international_phone(value: str, cipher: Cipher) -> str:
     digits = re.sub(r"\D", "", value)
-    return _refilled(value, digits[:2] + _scrambled(digits[2:], key, f"phone {digits[:2]}"))
+    return _refilled(value, digits[:2] + _scrambled(digits[2:], cipher, f"phone {digits[:2]}"))
 
 
-def _ip_address(value: str, key: bytes) -> str | None:
+def _ip_address(value: str, cipher: Cipher) -> str | None:
     octets = list(map(int, value.split(".")))
     choices = [_OCTETS_BY_WIDTH[len(octet)] for octet in value.split(".")]
     if not all(octet in own for octet, own in zip(octets, choices)):
         return None
-    return ".".join(map(str, permute_fields(octets, choices, key, "ip")))
+    return ".".join(map(str, cipher.fields(octets, choices, "ip")))
 
 
-def _date(value: str, key: bytes) -> str | None:
+def _date(value: str, cipher: Cipher) -> str | None:
     """Dates with slashes are read month first where that is possible, other ones day first."""
     fields = re.split(r"\D", value)
     orders = ["ymd"] if len(fields[0]) == 4 else ["mdy", "dmy"] if "/" in value else ["dmy"]
     for order in orders:
         try:
-            day = date(*(int(fields[order.index(field)]) for field in "ymd")).toordinal()
+            day = date(*(int(fields[order.index(field)]) for field in "ymd"))
         except ValueError:
             continue
-        if day in DAYS:
-            moved = date.fromordinal(*permute_fields([day], [DAYS], key, "date"))
-            parts = dict(zip("ymd", moved.isoformat().split("-")))
-            return _refilled(value, "".join(parts[field] for field in order))
+        if day.toordinal() in DAYS:
+            parts = dict(zip("ymd", _moved_day(day, cipher).timetuple()))
+            padded = (str(parts[field]).zfill(len(old)) for field, old in zip(order, fields))
+            return _refilled(value, "".join(padded))
     return None
 
 
+def _moved_day(day: date, cipher: Cipher) -> date:
+    """Permute the days that fit the same layouts, so that a pseudonym is read as it was meant.
+
+    Their months and days need as many digits, and either all or none of the days could be a month.
+    """
+
+    def traits(own: date) -> tuple[bool, bool, bool]:
+        return own.month > 9, own.day > 9, own.day > 12
+
+    moved = day
+    while True:
+        moved = date.fromordinal(*cipher.fields([moved.toordinal()], [DAYS], "date"))
+        if traits(moved) == traits(day):
+            return moved
+
+
 class Format(NamedTuple):
     """A kind of personal data. ``replace`` gives a match's pseudonym, or None if it is invalid."""
 
     kind: str
     pattern: re.Pattern
-    replace: Callable[[str, bytes], str | None]
+    replace: Callable[[str, Cipher], str | None]
 
 
 def _number(pattern: str) -> re.Pattern:
@@ -174,29 +212,29 @@ FORMATS = (
         _north_american_phone,
     ),
     Format("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Format("date", _number(r"\d{4}([-/])\d\d\1\d\d|\d\d([./-])\d\d\2\d{4}"), _date),
+    Format("date", _number(r"\d{4}([-/])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2\d{4}"), _date),
     Format("phone", _number(r"\+[2-9](?:[ .-]?\d){7,14}"), _international_phone),
 )
 
 
-def _pseudonymize_slice(key: bytes, texts: pa.Array) -> tuple[tuple, tuple]:
+def _pseudonymize_slice(cipher: Cipher, texts: pa.Array) -> tuple[tuple, tuple]:
     """Only texts with an at sign or some digits close together can hold personal data."""
     may_hold = pc.match_substring_regex(texts, r"@|\d(\D?\d){3}").to_pylist()
     results = (
-        _pseudonymize_text(text, key) if is_worth_it else (text, [])
+        _pseudonymize_text(text, cipher) if is_worth_it else (text, [])
         for text, is_worth_it in zip(texts.to_pylist(), may_hold)
     )
     return tuple(zip(*results))
 
 
-def _pseudonymize_text(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
+def _pseudonymize_text(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]:
     is_taken, found = bytearray(len(text)), []
     for kind, pattern, replace in FORMATS:
         position = 0
         while match := pattern.search(text, position):
             start, end = match.span()
             position = start + 1
-            if not any(is_taken[start:end]) and (pseudonym := replace(match[0], key)):
+            if not any(is_taken[start:end]) and (pseudonym := replace(match[0], cipher)):
                 is_taken[start:end] = b"\1" * (end - start)
                 found.append((start, end, kind, pseudonym))
                 position = end
@@ -206,3 +244,23 @@ def _pseudonymize_text(text: str, key: bytes) -> tuple[str, list[tuple[str, int,
         position = end
     spans = [(kind, start, end) for start, end, kind, _ in sorted(found)]
     return "".join([*pieces, text[position:]]), spans
+
+
+def _restore_slice(cipher: Cipher, rows: pa.StructArray) -> list[list[str | None]]:
+    marked = zip(rows.field("text").to_pylist(), rows.field("spans").to_pylist())
+    return [[text and _restore_text(text, spans or [], cipher) for text, spans in marked]]
+
+
+def _restore_text(text: str, spans: list[dict | None], cipher: Cipher) -> str:
+    pieces, position = [], 0
+    for span in spans:
+        if not span or None in span.values() or not position <= span["start"] < span["end"]:
+            continue
+        value = text[span["start"] : span["end"]]
+        for kind, pattern, replace in FORMATS:
+            fits = kind == span["kind"] and pattern.fullmatch(value)
+            if fits and (real := replace(value, cipher)):
+                pieces += [text[position : span["start"]], real]
+                position = span["end"]
+                break
+    return "".join([*pieces, text[position:]])

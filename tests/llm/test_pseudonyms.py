@@ -1,13 +1,15 @@
 # All personal data and keys in this file are made up for the tests.
 import ipaddress
+import random
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from lurelake.llm import queries
 from lurelake.llm.feistel import permute
-from lurelake.llm.pseudonyms import pseudonymize
+from lurelake.llm.pseudonyms import pseudonymize, restore
+from lurelake.session import small_table
 from tests.llm.corpus import assert_carried, documents, in_any_order, prose, with_clashing_columns
 
 KEY = b"made-up key"
@@ -25,6 +27,9 @@ VALUES = {
     "2020-02-29": "date",
     "29.02.2020": "date",
     "02/29/2020": "date",
+    "29/02/2020": "date",
+    "5.3.1980": "date",
+    "1980-11-5": "date",
 }
 
 
@@ -56,6 +61,12 @@ def test_the_network_permutes_its_range(size):
     assert sorted(permute(value, size, KEY, "t") for value in range(size)) == list(range(size))
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 10, 256, 257, 5000])
+def test_the_inverse_undoes_the_network(size):
+    images = [permute(value, size, KEY, "t") for value in range(size)]
+    assert [permute(image, size, KEY, "t", inverse=True) for image in images] == list(range(size))
+
+
 def test_pseudonyms_are_valid_keep_their_format_and_stay_linked(spark):
     new = pseudonyms_of(spark, KEY)
     assert all(new[old] != old and shape(new[old]) == shape(old) for old in VALUES)
@@ -72,6 +83,41 @@ def test_pseudonyms_are_valid_keep_their_format_and_stay_linked(spark):
     assert not set(new.values()) & set(pseudonyms_of(spark, b"another key").values())
 
 
+def test_dates_stay_apart_in_either_order_and_linked_without_their_zeros(spark):
+    days = [date(2015, 1, 1) + timedelta(step) for step in range(3650)]
+    padded = {day.strftime(layout) for day in days for layout in ("%m/%d/%Y", "%d/%m/%Y")}
+
+    def unpadded(value):
+        return re.sub(r"\b0", "", value)
+
+    values = sorted(padded | set(map(unpadded, padded)))
+    found = pseudonymize(documents(spark, enumerate(values)), KEY).collect()
+    new = {values[row.doc_id]: row.text for row in found}
+    assert len(set(new.values())) == len(values)
+    assert all(new[unpadded(old)] == unpadded(new[old]) for old in padded)
+
+
+def test_the_key_restores_every_text(spark):
+    chance, pieces = random.Random(5), [*VALUES, "4111", "@", "🙂", *" " * 20, *".-/\n"]
+    texts = ["".join(chance.choices(pieces, k=12)) for _ in range(2000)]
+    texts += [*VALUES, None, "", f"{prose(0, 400_000)} 192.0.2.17"]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    hidden = pseudonymize(with_clashing_columns(documents(spark, rows), "spans"), KEY)
+    found = restore(hidden, KEY).collect()
+    assert in_any_order((row.doc_id, row.text) for row in found) == in_any_order(rows)
+    assert_carried(found)
+    assert not {row.text for row in restore(hidden, b"another key").collect()} & set(VALUES)
+
+
+def test_restoring_skips_odd_spans(spark):
+    hidden = pseudonymize(documents(spark, [(1, "at 192.0.2.17")]), KEY)
+    text, schema = hidden.first().text, hidden.schema.toDDL()
+    odd = [None, ("ip", None, 13), ("ip", 0, 2), ("card", 3, 13), ("ip", -10, 13), ("ip", 50, 60)]
+    rows = [(0, text, None), (1, text, odd), (2, None, odd), (3, text, odd + [("ip", 3, 13)] * 2)]
+    found = sorted(restore(small_table(spark, rows, schema), KEY).collect())
+    assert [row.text for row in found] == [text, text, None, "at 192.0.2.17"]
+
+
 def test_look_alikes_and_odd_texts_stay(spark):
     texts = ["4111111111111112", "999.1.1.1", "1.2.3.4.5", "2021-02-29", "000-12-3456", "in 1999"]
     texts += ["GB00 WEST 1234 5698 7654 32", "ab4111111111111111", "1" * 100_000, "", None, None]
@@ -89,7 +135,14 @@ def test_the_end_of_a_very_long_text_is_linked_to_a_short_one(spark):
 
 
 def test_no_documents(spark):
-    assert pseudonymize(documents(spark, []), KEY).collect() == []
+    hidden = pseudonymize(documents(spark, []), KEY)
+    assert hidden.collect() == restore(hidden, KEY).collect() == []
+
+
+def test_the_sample_corpus_comes_back_whole(spark, sample_dir, sample, settings):
+    settings({queries.PSEUDONYM_KEY_SETTING: KEY.decode()})
+    found = restore(queries.pii_pseudonyms(spark, sample_dir), KEY).select("doc_id", "text")
+    assert in_any_order(found.collect()) == in_any_order(sample("documents", "doc_id", "text"))
 
 
 def test_the_query_changes_personal_data_and_nothing_else(spark, sample_dir, sample):
