@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from lurelake.llm.secret_scan import find_secrets
 from lurelake.llm.toxicity import fit_toxicity_model, score_toxicity
 from lurelake.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
 
+# DuckDB statements of the results that SQL can state, each named after its query.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 PIECE_MODEL = "piece_bpe_32k.model"
 TOXIC_FROM = 0.3
 PSEUDONYM_KEY_SETTING = "spark.lurelake.pseudonyms.secret"
