@@ -20,6 +20,7 @@ from lurelake.session import materialize
 
 WINDOW_HOURS = 24
 
+_BLOCK_HOURS = 256
 _SPAN = {"first_hour": "min(hour_start)", "last_hour": "max(hour_start)"}
 
 
@@ -79,15 +80,30 @@ def with_ages(hourly: DataFrame, now: datetime, keys: Sequence[str] = ()) -> Dat
 
 
 def fill_hours(hourly: DataFrame, now: datetime, keys: Sequence[str] = ()) -> DataFrame:
-    """Each series without gaps, from its first hour to at least the hour of ``now``."""
-    # The first row of a series also stands in, with no volume, for all the hours after it.
-    steps = "explode(sequence(0L, if(age = hours - 1, age, 0L))) AS step"
-    rows = with_ages(hourly, now, keys).selectExpr(*keys, "hour_start", "attack_volume", steps)
-    spread = {
-        "hour_start": add_hours(F.col("hour_start"), F.col("step")),
-        "attack_volume": F.expr("if(step = 0, attack_volume, 0)"),
-    }
-    return roll_up(rows.withColumns(spread), keys)
+    """Each series without gaps, from its first hour to at least the hour of ``now``.
+
+    A series is cut into blocks of hours, and each is filled after the shuffle. So no empty hour is
+    shuffled, and a span of centuries, as one wrong date makes, is shared by all tasks.
+    """
+    # The first row of a series also announces, with no volume, all the blocks after its own.
+    own_block = f"age div {_BLOCK_HOURS}"
+    blocks = f"explode(sequence(if(age = hours - 1, 0, {own_block}), {own_block})) AS block"
+    known = f"collect_list(struct(age, attack_volume)) FILTER (WHERE block = {own_block})"
+    ages = f"sequence(block * {_BLOCK_HOURS}, least((block + 1) * {_BLOCK_HOURS}, hours) - 1)"
+    tasks = int(hourly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        with_ages(hourly, now, keys)
+        .selectExpr("*", blocks)
+        .repartition(tasks, *keys, "block")
+        .groupBy(*keys, "block", "last_hour", "hours")
+        .agg(F.expr(f"map_from_entries({known}) AS volumes"))
+        .withColumn("age", F.explode(F.expr(ages)))
+        .select(
+            *keys,
+            add_hours(F.col("last_hour"), -F.col("age")).alias("hour_start"),
+            F.expr("coalesce(volumes[age], 0L) AS attack_volume"),
+        )
+    )
 
 
 def hourly_seasonality(hourly: DataFrame, now: datetime, keys: Sequence[str] = ()) -> DataFrame:

@@ -143,6 +143,19 @@ def test_series_train_in_separate_tasks(spark, settings):
     assert len(set(paths.select(F.spark_partition_id()).collect())) >= 10
 
 
+def test_a_span_of_centuries_is_filled_by_all_tasks_after_the_shuffle(spark, shuffled_by):
+    hours = 2_000_000
+    hourly = spark.range(2).selectExpr(
+        f"timestampadd(HOUR, id * {hours - 1}, TIMESTAMP_NTZ '2025-03-28 12:00:00') AS hour_start",
+        "id + 1 AS attack_volume",
+    )
+    filled = series.fill_hours(hourly, NOW)
+    by_task = filled.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("attack_volume"))
+    assert shuffled_by(by_task.collect) < hours / 10
+    _, counts, volumes = zip(*by_task.collect())
+    assert (sum(counts), sum(volumes)) == (hours, 3) and max(counts) < hours / 4
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
