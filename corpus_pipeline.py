@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lurelake import build_session
 from lurelake.llm.decontamination import drop_contaminated
 from lurelake.llm.jaccard_join import drop_near_duplicates
-from lurelake.llm.language_id import drop_rejected, fit_language_model
+from lurelake.llm.language_id import drop_rejected_examples, fit_language_model
 from lurelake.llm.line_dedup import keep_new_lines
 from lurelake.llm.piece_codec import chunk_table, round_trip
 from lurelake.llm.queries import piece_model, read_table
@@ -29,9 +29,10 @@ from lurelake.llm.scratch import result_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that models of the corpus's own languages reject, and any without a letter.
 
-    A row with a null ``lang`` teaches nothing, but is judged like any other.
+    Each text is judged by models that have not seen it. A row with a null ``lang`` teaches nothing,
+    but is judged like any other.
     """
-    return drop_rejected(docs, fit_language_model(docs))
+    return drop_rejected_examples(docs, fit_language_model(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

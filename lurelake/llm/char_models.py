@@ -146,6 +146,11 @@ def fit_char_models(
     return models_of(_BOTH_FOLDS), [models_of(fold) for fold in _FOLDS]
 
 
+def fold_of(text: Column) -> Column:
+    """The fold that a text and all its copies are dealt to."""
+    return F.pmod(F.xxhash64(text), F.lit(len(_FOLDS))).cast("int")
+
+
 def held_out_entropies(examples: DataFrame, by_fold: Sequence[CharModels]) -> DataFrame:
     """Each example's ``label``, ``length``, and ``entropies`` under the other fold's models."""
 
@@ -204,7 +209,7 @@ def _keys(grams: np.ndarray) -> np.ndarray:
 
 
 def _in_folds(examples: DataFrame) -> DataFrame:
-    return examples.selectExpr("label", "int(pmod(xxhash64(text), 2)) AS fold", "text")
+    return examples.select("label", fold_of(F.col("text")).alias("fold"), "text")
 
 
 def _slices_by_model(batches: Batches) -> Iterator[tuple[str, int, pa.Array]]:

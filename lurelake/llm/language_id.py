@@ -6,18 +6,26 @@ even that is far more than texts of the language need, as for junk or a language
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lurelake.llm.batches import per_slice
-from lurelake.llm.char_models import CharModels, fit_char_models, held_out_entropies, kneser_ney
+from lurelake.llm.char_models import (
+    CharModels,
+    fit_char_models,
+    fold_of,
+    held_out_entropies,
+    kneser_ney,
+)
 from lurelake.llm.columns import whole_text, with_fields
+from lurelake.llm.scratch import scratch_tables
 
 UNDETERMINED = "und"
 
@@ -27,6 +35,9 @@ STEADY_LENGTH = 400
 # A language with fewer calibration texts than this rejects nothing.
 FEWEST_TO_CALIBRATE = 10
 
+# An example that needs over this many times its language's median bits is left out of the spread.
+TRIM_ABOVE = 1.5
+
 _LETTER = r"\p{L}"
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
@@ -37,6 +48,7 @@ class LanguageModel(NamedTuple):
     characters: CharModels
     usual: np.ndarray
     allowed_excess: np.ndarray
+    by_fold: Sequence[CharModels] = ()
 
 
 def fit_language_model(
@@ -45,7 +57,8 @@ def fit_language_model(
     """Learn from all rows of ``text, lang`` that have a language and a letter.
 
     Every example is then scored by models that have not seen it. A language rejects texts that lie
-    more than ``tolerance`` standard deviations above the mean of the examples rightly given to it.
+    more than ``tolerance`` standard deviations above the median of the examples rightly given to
+    it. The deviation is trimmed, so that junk among the examples does not widen it.
     ``most_grams`` bounds the models' size. A repeated row counts as often as it comes.
     """
     usable = examples.select(F.expr("string(lang) AS label"), whole_text().alias("text"))
@@ -53,21 +66,19 @@ def fit_language_model(
     characters, by_fold = fit_char_models(usable, order, kneser_ney, most_grams)
     labels = characters.labels
     own = F.array_position(F.lit(labels).cast("array<string>"), F.col("label")).cast("int")
-    moments = (
+    scored = (
         held_out_entropies(usable, by_fold)
         .withColumn("bits", F.element_at("entropies", own))
-        .withColumn("weight", F.least("length", F.lit(STEADY_LENGTH)))
         .where("bits = array_min(entropies)")
-        .groupBy("label")
-        .agg(F.count("*"), *(F.expr(f"sum(weight * pow(bits, {power}))") for power in range(3)))
+        .select("label", "bits", F.least("length", F.lit(STEADY_LENGTH)).alias("weight"))
     )
     usual, allowed_excess = np.zeros(len(labels)), np.full(len(labels), np.inf)
-    for label, texts, weight, bits, squares in moments.collect():
+    for label, median, texts, variance in _spreads(scored):
         if texts >= FEWEST_TO_CALIBRATE:
-            variance = max((squares - bits**2 / weight) / (texts - 1), 1.0)
-            usual[labels.index(label)] = bits / weight
-            allowed_excess[labels.index(label)] = tolerance * variance**0.5
-    return LanguageModel(characters, usual, allowed_excess)
+            at = labels.index(label)
+            usual[at] = median
+            allowed_excess[at] = tolerance * max(variance, 1.0) ** 0.5
+    return LanguageModel(characters, usual, allowed_excess, by_fold)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -79,26 +90,80 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     examples calls every other text ``und`` too, but has no grounds to reject it. Every row is
     judged on its own, and no rows give no rows.
     """
-    return with_fields(docs, per_slice(partial(_identify, model), whole_text(), _VERDICT))
+    return with_fields(docs, _verdict(model))
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows that :func:`identify_languages` does not reject, unchanged."""
-    return docs.where(~per_slice(partial(_identify, model), whole_text(), _VERDICT)["rejected"])
+    return docs.where(~_verdict(model)["rejected"])
+
+
+def drop_rejected_examples(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """:func:`drop_rejected` for the rows of ``text, lang`` that ``model`` has learned from.
+
+    The full models know these texts by heart, so each is judged by those of the other fold, which
+    have seen no copy of it. A language too small to calibrate keeps its own rows that have a
+    letter, and vouches for no others.
+    """
+    text = whole_text()
+    rows = F.struct(text.alias("text"), fold_of(text).alias("fold"), F.expr("string(lang) AS lang"))
+    judges = [model._replace(characters=other, by_fold=()) for other in reversed(model.by_fold)]
+    return docs.where(~per_slice(partial(_reject, judges), rows, "rejected boolean")["rejected"])
+
+
+def _spreads(scored: DataFrame) -> list[Row]:
+    """Per label: the median of ``bits``, the number of texts, and their trimmed variance.
+
+    Rounding bounds the distinct values that the median has to hold, however many texts there are.
+    """
+    with scratch_tables(scored.sparkSession) as save:
+        scored = save(scored)
+        usual = scored.groupBy("label").agg(F.expr("median(round(bits, 3)) AS usual"))
+        is_usual = f"round(bits, 3) <= {TRIM_ABOVE} * usual"
+        variance = F.expr(f"avg(weight * pow(bits - usual, 2)) FILTER (WHERE {is_usual})")
+        both = scored.join(F.broadcast(usual), "label")
+        return both.groupBy("label", "usual").agg(F.count("*"), variance).collect()
+
+
+def _verdict(model: LanguageModel) -> Column:
+    return per_slice(partial(_identify, model._replace(by_fold=())), whole_text(), _VERDICT)
+
+
+def _reject(judges: Sequence[LanguageModel], rows: pa.StructArray) -> list[np.ndarray]:
+    texts, folds, langs = rows.flatten()
+    rejected = _is_blank(texts)
+    for fold, judge in enumerate(judges):
+        is_small = np.isinf(judge.allowed_excess)
+        if is_small.all():
+            continue
+        is_exempt = pc.is_in(langs, pa.array(judge.characters.labels).filter(is_small))
+        at = np.flatnonzero((folds.to_numpy() == fold) & ~is_exempt.to_numpy(zero_copy_only=False))
+        entropies, lengths = judge.characters.cross_entropy(texts.take(at))
+        rejected[at] |= _is_unusual(judge, np.where(is_small, np.inf, entropies), lengths)
+    return [rejected]
+
+
+def _is_blank(texts: pa.Array) -> np.ndarray:
+    return ~pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+
+
+def _is_unusual(model: LanguageModel, entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
+    excess = (bits - model.usual[best]) * np.sqrt(lengths.clip(max=STEADY_LENGTH))
+    return excess > model.allowed_excess[best]
 
 
 def _identify(model: LanguageModel, texts: pa.Array) -> tuple:
-    is_blank = ~pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+    is_blank = _is_blank(texts)
     if not model.characters.labels:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), is_blank
     entropies, lengths = model.characters.cross_entropy(texts)
     best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
     evidence = lengths.clip(max=STEADY_LENGTH)
     posterior = 1 / np.exp2((bits[:, None] - entropies) * evidence[:, None]).sum(axis=1)
-    is_unusual = (bits - model.usual[best]) * np.sqrt(evidence) > model.allowed_excess[best]
     return (
         pc.if_else(is_blank, UNDETERMINED, pa.array(model.characters.labels).take(best)),
         np.where(is_blank, 0.0, posterior),
         pa.array(bits, mask=is_blank),
-        is_blank | is_unusual,
+        is_blank | _is_unusual(model, entropies, lengths),
     )

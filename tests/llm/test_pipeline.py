@@ -1,3 +1,5 @@
+from string import ascii_lowercase
+
 import pytest
 
 import corpus_pipeline
@@ -54,6 +56,17 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
     assert_carried(found)
 
 
+@pytest.mark.parametrize("rare", [[], [(200, prose(200, 60, "აბგდევ"), "rare")]])
+def test_foreign_texts_and_junk_go_although_they_claim_a_known_language(spark, folder, rare):
+    # The foreign texts and the junk are made up for the test.
+    alphabets = ["абвгдеж", "的一是不了人我在", "αβγδεζηθ", ascii_lowercase, "AQgw019+/="]
+    clean = [(at, prose(at, 80), "xx") for at in range(100)] + rare
+    junk = [(300 + at, prose(at, 200, letters), "xx") for at, letters in enumerate(alphabets)]
+    docs = small_table(spark, [*clean, *junk, *junk], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder).collect()
+    assert sorted(row.doc_id for row in kept) == [doc_id for doc_id, *_ in clean]
+
+
 def test_no_documents(spark, folder):
     small_table(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
