@@ -15,11 +15,14 @@ from lurelake.llm.scratch import Save, result_table, scratch_tables
 from lurelake.llm.suffix_array import longest_earlier_copies, suffix_array
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_count: int = 5) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts at an earlier place in the corpus.
 
     Lines end at a line feed and compare exactly. A run needs ``min_chars`` characters, counting one
-    for the end of each line, so a short line such as a closing brace goes only with its neighbours.
+    for the end of each line, so that short lines which agree by chance stay. A run of any length
+    goes if it holds boilerplate: a line with a letter or digit that occurs ``min_count`` times or
+    more. Mere layout, such as a blank line or a closing brace, goes only with its neighbours.
+
     Places are ordered by ``doc_id`` and then by line. The added ``removed_lines`` has the ascending
     numbers, from 0, of the lines that went. A text that loses all its lines becomes empty.
 
@@ -28,13 +31,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     rows give no rows.
     """
     row = _shortened().withField("removed_lines", F.coalesce("removed_lines", F.array()))
-    return with_findings(docs, _removals(docs, min_chars)).select(row.alias("row")).select("row.*")
+    removals = _removals(docs, min_chars, min_count)
+    return with_findings(docs, removals).select(row.alias("row")).select("row.*")
 
 
-def keep_new_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
+def keep_new_lines(docs: DataFrame, min_chars: int = 40, min_count: int = 5) -> DataFrame:
     """:func:`remove_repeated_lines` without the added column, and the rows that it leaves blank."""
     return (
-        with_findings(docs, _removals(docs, min_chars))
+        with_findings(docs, _removals(docs, min_chars, min_count))
         .withColumn("row", _shortened())
         .where(F.isnull("removed_lines") | F.col("row.text").rlike(r"\S"))
         .select("row.*")
@@ -47,12 +51,15 @@ def _shortened() -> Column:
     return F.col("row").withField("text", text)
 
 
-def _removals(docs: DataFrame, min_chars: int) -> DataFrame:
+def _removals(docs: DataFrame, min_chars: int, min_count: int) -> DataFrame:
     """``removed_lines`` by ``key``, for the documents that lose any."""
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1.")
     with scratch_tables(docs.sparkSession) as save:
-        symbols = save(_as_sequences(_recurring_lines(docs, save), min_chars))
+        # Boilerplate counts as long enough by itself.
+        chars = F.when(F.col("has_word") & (F.col("count") >= min_count), min_chars)
+        lines = _recurring_lines(docs, save).withColumn("chars", F.greatest(chars, "chars"))
+        symbols = save(_as_sequences(lines, min_chars))
         copies = longest_earlier_copies(suffix_array(symbols, save), save)
         run_end = F.expr("if(copied >= fewest_lines, pos + copied, NULL)")
         removals = result_table(
@@ -66,21 +73,25 @@ def _removals(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _recurring_lines(docs: DataFrame, save: Save) -> DataFrame:
-    """Each occurrence of a line that occurs more than once, with the line's id as ``symbol``."""
+    """Each occurrence of a line whose ``count`` is above 1, with the line's id as ``symbol``."""
     digests = F.transform(
         F.split("text", "\n"),
-        lambda line: F.struct(F.unhex(F.md5(line)).alias("digest"), F.length(line).alias("length")),
+        lambda line: F.struct(
+            F.unhex(F.md5(line)).alias("digest"),
+            F.length(line).alias("length"),
+            line.rlike(r"[\p{L}\p{N}]").alias("has_word"),
+        ),
     )
     lines = save(
         docs.where("text != ''")
         .select(document_key().alias("key"), digests.alias("lines"))
         .distinct()
         .selectExpr("key", "posexplode(lines) AS (line_no, line)")
-        .selectExpr("key", "line_no", "line.digest", "line.length + 1 AS chars")
+        .selectExpr("key", "line_no", "line.digest", "line.length + 1 AS chars", "line.has_word")
     )
     recurring = lines.groupBy("digest").count().where("count > 1")
     ids = save(recurring.withColumn("symbol", F.monotonically_increasing_id()))
-    return balanced_join(lines, ids, "digest", ["key", "line_no"]).drop("digest", "count")
+    return balanced_join(lines, ids, "digest", ["key", "line_no"]).drop("digest")
 
 
 def _as_sequences(lines: DataFrame, min_chars: int) -> DataFrame:

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from os.path import commonprefix
 
 import pytest
@@ -12,15 +12,18 @@ from lurelake.session import small_table
 from tests.llm.corpus import assert_carried, documents, in_any_order, with_clashing_columns
 
 
-def by_brute_force(rows, min_chars):
+def by_brute_force(rows, min_chars, min_count=5):
     """Compare each place with every earlier place that has the same line."""
+    counts = Counter(line for _, text in rows if text for line in text.split("\n"))
+    frequent = (line for line, count in counts.items() if count >= min_count)
+    boilerplate = {line for line in frequent if any(map(str.isalnum, line))}
     earlier = defaultdict(list)
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n") if text else [], set()
         for start, line in enumerate(lines):
             runs = (commonprefix([lines[start:], other]) for other in earlier[line])
             run = max(runs, key=len, default=[])
-            if sum(len(line) + 1 for line in run) >= min_chars:
+            if sum(len(line) + 1 for line in run) >= min_chars or boilerplate.intersection(run):
                 removed.update(range(start, start + len(run)))
             earlier[line].append(lines[start:])
         kept = "\n".join(line for at, line in enumerate(lines) if at not in removed)
@@ -52,18 +55,27 @@ def test_suffixes_prefixes_and_copies_match_brute_force(spark):
         assert copies.get(pos, 0) == max(lengths, default=0)
 
 
-def test_removed_runs_match_brute_force(spark):
+@pytest.mark.parametrize("min_count", [5, 10**6])
+def test_removed_runs_match_brute_force(spark, min_count):
     chance = random.Random(7)
     lines = ["", "}", "end", "a line that is long enough by itself", "é🙂 short", "}\r"]
     rows = [(at, "\n".join(chance.choices([*lines, f"own {at}"], k=at % 9))) for at in range(400)]
     rows += [(-1, None), (500, "\n".join(map(str, range(30_000))) + f"\n{lines[3]}")]
     docs = with_clashing_columns(documents(spark, rows), "removed_lines", "pos")
-    found = remove_repeated_lines(docs, min_chars=12).collect()
+    found = remove_repeated_lines(docs, min_chars=12, min_count=min_count).collect()
     results = [(row.doc_id, row.text, row.removed_lines) for row in found]
-    assert in_any_order(results) == in_any_order(by_brute_force(rows, 12))
+    assert in_any_order(results) == in_any_order(by_brute_force(rows, 12, min_count))
     assert_carried(found)
 
 
+def test_short_boilerplate_goes_but_layout_and_chance_repeats_stay(spark):
+    rows = [(at, f"a {at}\nAll rights reserved.\nb {at}\n\nc {at}\n}}") for at in range(5)]
+    rows += [(at, f"a {at}\nYes.\nb {at}") for at in range(5, 9)]
+    found = sorted(remove_repeated_lines(documents(spark, rows)).collect())
+    assert [row.removed_lines for row in found] == [[]] + [[1]] * 4 + [[]] * 4
+    assert sorted(keep_new_lines(documents(spark, rows)).collect()) == [row[:2] for row in found]
+
+
 def test_null_ids_repeated_rows_and_emptied_documents(spark):
     rows = [(None, "first"), (1, "first\nsecond"), (1, "first\nsecond"), (2, "second\n "), (3, "")]
     kept = keep_new_lines(documents(spark, [*rows, (4, None)]), min_chars=5).collect()
