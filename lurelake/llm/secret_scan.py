@@ -2,8 +2,8 @@
 
 Some matches are telling on their own and are always reported. Others, such as a short password, a
 user name or a host, are everyday text, and count only as parts of a credential: a weak secret needs
-an identifier or an endpoint nearby, and those need a secret. "Nearby" is an interval join within
-one scope, which is a paragraph or a section of a configuration file.
+an identifier or an endpoint, and those need a secret. Parts are joined by the interval of text that
+holds them, their scope, which is a whole paragraph or section of a configuration file.
 
 The texts are read once and never shuffled. Only the lengths of matches and gaps leave the scan.
 """
@@ -81,23 +81,21 @@ PARTS = (
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, role: string, is_weak: boolean>>"
 
 
-def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """For every row of ``doc_id, text``, its ``doc_id`` and the ``spans`` found in its whole text.
 
     A span has ``kind``, ``start`` and ``end`` (code points from 0, end exclusive), ``role`` and
     ``is_weak``. Spans are sorted by start, then as in :data:`PARTS`. Matches of one kind are
-    leftmost and do not overlap. A weak match is reported if a complementary part lies within
-    ``reach`` characters in its scope, and no strong match of its own role overlaps it.
+    leftmost and do not overlap. A weak match is reported if a complementary part lies anywhere in
+    its scope, and no strong match of its own role overlaps it.
 
     A null or empty text has no spans. Rows are scanned one by one, so ids may be null or repeat.
     No rows give no rows.
     """
-    if reach < 1:
-        raise ValueError("reach must be at least 1.")
     with scratch_tables(docs.sparkSession) as save:
         scanned = save(_scanned(docs))
         parts = save(_located(scanned))
-        reported = parts.where("NOT is_weak").unionByName(_linked(parts, reach))
+        reported = parts.where("NOT is_weak").unionByName(_linked(parts))
         in_order = "sort_array(collect_list(struct(start, rank, kind, end, role, is_weak)))"
         listed = f"transform({in_order}, p -> struct(p.kind, p.start, p.end, p.role, p.is_weak))"
         by_row = reported.groupBy("row").agg(F.expr(listed).cast(_SPANS).alias("spans"))
@@ -168,28 +166,19 @@ def _located(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
+def _linked(parts: DataFrame) -> DataFrame:
     """The weak parts that complete a credential.
 
-    Intervals meet in cells of ``reach`` characters, so each is compared with a bounded few.
+    A part meets its scope's roles and the nearest strong bounds as aggregates, so no pairs form.
     """
-
-    def in_cells(rows: DataFrame, margin: int) -> DataFrame:
-        cells = f"sequence((start - {margin}) div {reach}, (end + {margin}) div {reach})"
-        return rows.withColumn("cell", F.explode(F.expr(cells)))
-
-    neighbours = in_cells(parts, 0).selectExpr(
-        "row", "scope", "cell", "struct(role, is_weak, start, end) AS other"
-    )
-    is_near = f"other.start <= end + {reach} AND start <= other.end + {reach}"
-    completes = f"(role = '{SECRET}') != (other.role = '{SECRET}')"
-    covers = "role = other.role AND NOT other.is_weak AND other.start < end AND start < other.end"
+    scope, of_role = Window.partitionBy("row", "scope"), Window.partitionBy("row", "scope", "role")
+    is_secret, is_strong = F.col("role") == SECRET, ~F.col("is_weak")
+    is_complete = F.bool_or(is_secret).over(scope) & F.bool_or(~is_secret).over(scope)
+    last_end = F.max(F.when(is_strong, F.col("end"))).over(of_role.orderBy("start"))
+    next_start = F.min(F.when(is_strong, F.col("start"))).over(of_role.orderBy(F.desc("start")))
+    is_covered = ((last_end > F.col("start")) | (next_start < F.col("end"))).eqNullSafe(True)
     return (
-        in_cells(parts.where("is_weak"), reach)
-        .join(neighbours, ["row", "scope", "cell"])
-        .where(is_near)
-        .groupBy(*parts.columns)
-        .agg(F.expr(f"any({completes}) AND NOT any({covers}) AS is_reported"))
-        .where("is_reported")
+        parts.withColumn("is_reported", is_complete & ~is_covered)
+        .where("is_weak AND is_reported")
         .select(*parts.columns)
     )

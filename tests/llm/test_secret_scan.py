@@ -38,6 +38,7 @@ def test_strong_spans_match_plain_regular_expressions(spark):
 
 
 def test_weak_parts_count_only_beside_their_complement(spark):
+    options = "retries = 3\n" * 1000
     cases = {
         "pwd=hunter2": [],
         "user=ann host=db.example": [],
@@ -46,7 +47,9 @@ def test_weak_parts_count_only_beside_their_complement(spark):
         "user=ann\n\npwd=hunter2": [],
         "user=ann\n[other]\npwd=hunter2": [],
         "user=ann" + " " * 200 + "pwd=hunter2": ["user=ann", "pwd=hunter2"],
-        "user=ann" + " " * 201 + "pwd=hunter2": [],
+        "user=ann" + " " * 201 + "pwd=hunter2": ["user=ann", "pwd=hunter2"],
+        f"[db]\npwd=hunter2\n{options}host=db.example": ["pwd=hunter2", "host=db.example"],
+        f"[db]\npwd=hunter2\n{options}[other]\nhost=db.example": [],
         f"{ACCESS} {TOKEN}": [ACCESS, TOKEN],
         "10.0.0.1:5432 password=notreal.notreal": ["10.0.0.1:5432", "password=notreal.notreal"],
         "db://ann:hunter2@db.example": ["db://ann:hunter2@db.example", "://ann:hunter2@"],
