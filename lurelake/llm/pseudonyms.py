@@ -202,7 +202,7 @@ FORMATS = (
     Format("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     Format(
         "card",
-        _number(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
+        _number(r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
         _card,
     ),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),

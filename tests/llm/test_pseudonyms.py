@@ -83,6 +83,17 @@ def test_pseudonyms_are_valid_keep_their_format_and_stay_linked(spark):
     assert not set(new.values()) & set(pseudonyms_of(spark, b"another key").values())
 
 
+def test_a_card_may_start_with_any_digit(spark):
+    numbers = (f"{first}23456789012345{last}" for first in range(10) for last in range(10))
+    cards = list(filter(passes_luhn, numbers))
+    cards += [" ".join(re.findall("....", card)) for card in cards]
+    hidden = pseudonymize(documents(spark, enumerate(cards)), KEY)
+    for at, text, spans in hidden.collect():
+        assert spans == [("card", 0, len(cards[at]))]
+        assert text != cards[at] and passes_luhn(digits(text))
+    assert [row.text for row in sorted(restore(hidden, KEY).collect())] == cards
+
+
 def test_dates_stay_apart_in_either_order_and_linked_without_their_zeros(spark):
     days = [date(2015, 1, 1) + timedelta(step) for step in range(3650)]
     padded = {day.strftime(layout) for day in days for layout in ("%m/%d/%Y", "%d/%m/%Y")}
